@@ -20,8 +20,10 @@ _LOCAL_SETTINGS = {
 }
 
 
-def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a local session with one shuffle partition per core."""
-    chosen = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+def local_session(
+    cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a local session with one shuffle partition per core; `settings` override all others."""
+    sized = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("clicksieve")
-    return builder.config(map=chosen).getOrCreate()
+    return builder.config(map={**_LOCAL_SETTINGS, **sized, **(settings or {})}).getOrCreate()

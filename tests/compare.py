@@ -3,7 +3,8 @@
 import datetime as dt
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -31,6 +32,14 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
         assert len(got) == len(want) and all(map(_same, got, want)), f"{got} != {want}"
 
 
+def assert_one_row_per_key(frame: DataFrame, keys: Sequence[str], candidates: list[tuple]) -> None:
+    """The frame holds exactly one of the candidate rows for each of their keys."""
+    key_of = itemgetter(*map(frame.columns.index, keys))
+    rows = rows_of(frame)
+    assert candidates and not set(rows) - set(candidates)
+    assert Counter(map(key_of, rows)) == dict.fromkeys(map(key_of, candidates), 1)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each stored table of a data folder."""
     connection = duckdb.connect()
