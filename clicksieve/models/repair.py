@@ -1,13 +1,12 @@
 """Put the fields of shifted delimited messages back into their columns.
 
-The publisher skips nulls and leaves commas in the last, free-text column unescaped. So a message
-is its row's non-null columns in order, and repairing it means choosing which columns those were.
-The choice is made by naive Bayes on the *shape* of each field, such as `SA99999999` for a session
-id. The shapes of each column are learned from the topic itself, most of whose messages are
-intact; nothing is assumed about how ids look.
+The publisher skips nulls and leaves commas unescaped. So each field of a message either opens a
+later column or continues the one before, and repairing the message means finding the likeliest
+such path. Fields are judged by their *shape*, such as `SA99999999` for a session id. The shapes
+of each column are learned from the topic itself, most of whose messages are intact, and the
+search runs once per distinct sequence of shapes rather than once per message.
 """
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,13 +21,15 @@ from clicksieve.parallel import side_by_side
 from clicksieve.scratch import materialize
 from clicksieve.sources.inputs import read_input
 
-# Prior chances that a column is null, and that the last column holds commas.
-_NULL_CHANCE = 0.01
-_COMMA_CHANCE = 0.02
+# Log chances that a column is null and that its value goes on after a comma.
+_SKIP_SCORE = math.log(0.01)
+_COMMA_SCORE = math.log(0.02)
+# The share of a column's values that is granted to a shape never seen there.
+_UNSEEN_SHARE = 1e-5
 
 
 def repair_messages(messages: DataFrame, dataset: Dataset) -> DataFrame:
-    """One row per message, with its raw text columns where they most likely belong.
+    """One row per message, with its raw text in the columns where it most likely belongs.
 
     `status` is `intact` if the message had exactly its columns, `repaired` if nulls were put
     back or commas rejoined, and `unreadable` if it has fewer than half of its fields, as junk
@@ -36,27 +37,26 @@ def repair_messages(messages: DataFrame, dataset: Dataset) -> DataFrame:
     """
     width = len(dataset.columns)
     text = F.coalesce(F.col(PAYLOAD).cast("string"), F.lit(""))
-    shaped = messages.select(*POSITION, split_fields(text).alias("fields"), _shape(text).alias("pattern"))
+    shaped = messages.withColumns({"fields": split_fields(text), "pattern": _shapes(text)})
     patterns = materialize(shaped.groupBy("pattern").count(), "patterns")
-    layouts = materialize(_likeliest_layouts(patterns, width), "layouts")
+    paths = materialize(_likeliest_paths(patterns, width), "paths")
 
-    fields, layout = F.col("fields"), F.col("layout")
+    fields, bounds = F.col("fields"), F.col("bounds")
     is_readable = 2 * F.size(fields) >= width
     status = (
         F.when(~is_readable, "unreadable")
-        .when((F.size(fields) == width) & (F.size(layout) == width), "intact")
+        .when(bounds == F.lit(list(range(width + 1))), "intact")
         .otherwise("repaired")
     )
     values = {}
     for column, name in enumerate(dataset.columns):
-        place = F.array_position(layout, column).cast("int")
-        rest = F.array_join(F.slice(fields, place, F.size(fields)), ",")
-        value = rest if column == width - 1 else F.element_at(fields, place)
-        values[name] = F.when(is_readable & (place > 0), value)
+        pieces = bounds[column + 1] - bounds[column]
+        value = F.array_join(F.slice(fields, bounds[column] + 1, pieces), ",")
+        values[name] = F.when(is_readable & (pieces > 0), value)
 
-    repaired = join_lookup(shaped, layouts, ["pattern"]).withColumns(values)
+    placed = join_lookup(shaped.select(*POSITION, "fields", "pattern"), paths, ["pattern"])
     bad_keys = F.array(*(is_null_like(canonical(key)) for key in dataset.keys))
-    return repaired.select(
+    return placed.withColumns(values).select(
         F.lit(dataset.name).alias("dataset"),
         *POSITION,
         status.alias("status"),
@@ -75,52 +75,72 @@ def repair_shifted_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clicks.unionByName(listings, allowMissingColumns=True)
 
 
-def _shape(message: Column) -> Column:
+def _shapes(message: Column) -> Column:
     """The message without spaces, digits as 9, and letters as A except at the start of a field."""
     digits_masked = F.translate(F.upper(message), "012345678 ", "999999999")
     return F.regexp_replace(digits_masked, r"(?<=[^,])\p{L}", "A")
 
 
-def _likeliest_layouts(patterns: DataFrame, width: int) -> DataFrame:
-    """For each distinct `pattern` of shapes, its `layout`: the columns that its fields fill."""
-    shapes = F.split("pattern", ",")
-    fields = patterns.repartition(shuffle_width(patterns), "pattern").select(
-        "pattern",
-        "count",
-        F.least(F.size(shapes), F.lit(width + 1)).alias("length"),
-        F.posexplode(F.slice(shapes, 1, width)).alias("place", "shape"),
+def _likeliest_paths(patterns: DataFrame, width: int) -> DataFrame:
+    """For each `pattern`, the `bounds`: how many of its fields come before each column."""
+    shapes = split_fields(F.col("pattern"))
+    is_example = F.size(shapes) >= width
+    examples = patterns.where(is_example).agg(F.sum("count")).first()[0] or 1
+    share = F.when(is_example, F.col("count") / examples).alias("share")
+    fields = patterns.select("pattern", share, F.posexplode(shapes).alias("place", "shape"))
+
+    # The place just past the last column shows what follows a comma in that column.
+    shares = (F.sum(F.when(F.col("place") == place, F.col("share"))) for place in range(width + 1))
+    scores = F.array(*(F.log1p(F.zeroifnull(share) / _UNSEEN_SHARE) for share in shares))
+    evidence = materialize(fields.groupBy("shape").agg(scores.alias("scores")), "shapes")
+
+    in_order = F.sort_array(F.collect_list(F.struct("place", "scores")))["scores"]
+    return (
+        join_lookup(fields, evidence, ["shape"])
+        .repartition(shuffle_width(fields), "pattern")
+        .groupBy("pattern")
+        .agg(_best_bounds(in_order, width).alias("bounds"))
     )
-    readings = fields.join(F.broadcast(_layouts(patterns.sparkSession, width)), ["length", "place"])
-    evidence = materialize(_shape_evidence(fields.where(F.col("length") >= width)), "shapes")
-    scores = (
-        join_lookup(readings, evidence, ["shape", "column"], "left")
-        .groupBy("pattern", "layout", "prior")
-        .agg((F.zeroifnull(F.sum("evidence")) + F.col("prior")).alias("score"))
-    )
-    # Rounding keeps the order of summation from deciding between equally likely layouts.
-    best = F.min(F.struct(-F.round("score", 6), "layout"))
-    return scores.groupBy("pattern").agg(best["layout"].alias("layout"))
-
 
-def _shape_evidence(complete: DataFrame) -> DataFrame:
-    """The log of how much likelier a `shape` is in a `column` than one never seen there."""
-    seen = complete.groupBy("shape", F.col("place").alias("column"))
-    return seen.agg(F.log1p(10 * F.sum("count")).alias("evidence"))
 
+def _best_bounds(fields: Column, width: int) -> Column:
+    """Viterbi search over the fields, each of which is a list of its scores for the columns.
 
-def _layouts(spark: SparkSession, width: int) -> DataFrame:
-    """Every way to read a message of each `length`, with one row per `place` and its `column`.
-
-    The size depends on `width` alone. All lengths above it stand for commas in the last column.
+    A path names each field's column. State `n` is the best one that has used up `n` columns.
     """
-    rows = [
-        (length, place, column, list(layout), math.log(chance))
-        for length in range(1, width + 2)
-        for filled in range(1, min(length, width) + 1)
-        for layout in itertools.combinations(range(width), filled)
-        if filled == length or layout[-1] == width - 1
-        for chance in [_NULL_CHANCE ** (width - filled) * _COMMA_CHANCE ** (length - filled)]
-        for place, column in enumerate(layout)
-    ]
-    schema = "length int, place int, column int, layout array<int>, prior double"
-    return spark.createDataFrame(rows, schema)
+
+    def option(score: Column, path: Column) -> Column:
+        return F.struct(score.alias("score"), path.alias("path"))
+
+    def after(state: Column, gain: Column | float) -> Column:
+        return option(state["score"] + gain, state["path"])
+
+    no_path = F.array().cast("array<int>")
+    impossible = option(F.lit(-math.inf), no_path)
+
+    def step(states: Column, scores: Column) -> Column:
+        winners = []
+        for column in range(width):
+            goes_on = _COMMA_SCORE + (scores[width] if column == width - 1 else 0)
+            opens = (
+                after(states[used], scores[column] + (column - used) * _SKIP_SCORE)
+                for used in range(column + 1)
+            )
+            winners.append(F.greatest(after(states[column + 1], goes_on), *opens))
+        extended = F.transform(
+            F.array(*winners),
+            lambda best, column: option(best["score"], F.array_append(best["path"], column)),
+        )
+        return F.array_prepend(extended, impossible)
+
+    def finish(states: Column) -> Column:
+        ends = (after(states[used], (width - used) * _SKIP_SCORE) for used in range(width + 1))
+        path = F.greatest(*ends)["path"]
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(width)),
+            lambda column: F.size(F.filter(path, lambda taken: taken < column)),
+        )
+
+    start = F.array(option(F.lit(0.0), no_path), *[impossible] * width)
+    state_type = "array<struct<score: double, path: array<int>>>"
+    return F.aggregate(fields, start.cast(state_type), step, finish)

@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.operators.quality import require_rows
 from clicksieve.parallel import side_by_side
 from clicksieve.scratch import materialize
 from clicksieve.sources.inputs import read_input
@@ -29,7 +28,8 @@ def assign_segments(views: DataFrame, segments: int = 5, restarts: int = 4) -> D
     visitors = materialize(counted, "visitors")
     point = array_to_vector(F.array(F.log("views"), F.log("sessions"), F.log1p("departments")))
     points = materialize(visitors.groupBy(*measures).count().withColumn("features", point), "points")
-    require_rows(points, "The table of views")
+    if points.count() < 2:
+        return visitors.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
         model = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.0, seed=seed).fit(points)

@@ -1,5 +1,8 @@
 """Repairing shifted messages. The damaged messages here are made up for the tests."""
 
+from collections import defaultdict
+from statistics import fmean
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +21,11 @@ def repaired(spark, dataset, texts) -> list[tuple]:
     return [row[3:] for row in sorted(rows, key=lambda row: row[2])]
 
 
+def without_placeholders(row: tuple) -> tuple:
+    placeholders = ("", "null", "(null)")
+    return tuple(None if (field or "").strip().lower() in placeholders else field for field in row)
+
+
 def test_fields_return_to_their_columns(spark):
     sound = [f"AB{1000 + n},{n}.50,TT-{100 + n},{name}" for n in range(60) for name in ("Pots", "Toys")]
     cases = {
@@ -36,11 +44,19 @@ def test_fields_return_to_their_columns(spark):
 def test_rows_that_packing_damaged_come_back(spark, small_shop, table, dataset):
     rows = rows_of(read_input(spark, small_shop, table).select(*dataset.columns))
     texts = [",".join(field for field in row if field is not None) for row in rows]
-    restored = {True: [], False: []}
+    restored = defaultdict(list)
     for row, text, found in zip(rows, texts, repaired(spark, dataset, texts)):
-        restored[tuple(text.split(",")) != row].append(found[2:] == row)
-    assert sum(restored[True]) > 0.95 * len(restored[True]) > 100
-    assert sum(restored[False]) > 0.999 * len(restored[False])
+        if tuple(text.split(",")) == row:
+            restored["undamaged"].append(found[2:] == row)
+        elif without_placeholders(row) == row:
+            restored["damaged"].append(found[2:] == row)
+        else:
+            # (None, "null") and ("null", None) pack alike, so only the real values have a place.
+            restored["ambiguous"].append(without_placeholders(found[2:]) == without_placeholders(row))
+    assert len(restored["damaged"]) > 100
+    assert fmean(restored["undamaged"]) > 0.999
+    assert fmean(restored["damaged"]) > 0.98
+    assert fmean(restored["damaged"] + restored["ambiguous"]) > 0.98
 
 
 def test_repair_only_moves_text_and_covers_every_message(spark, shop):
