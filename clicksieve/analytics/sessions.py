@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from clicksieve.datasets import CLICKS
 from clicksieve.functions.ordering import sort_key
 from clicksieve.functions.parsing import click_number
+from clicksieve.operators.cleansing import accepted
 from clicksieve.operators.ordered import with_previous
+from clicksieve.operators.skew import summarise_per_key
 from clicksieve.plans.cleansing import timed_clicks
 from clicksieve.sources.inputs import read_input
 
@@ -22,15 +24,19 @@ def summarise_sessions(click_log: DataFrame) -> DataFrame:
         time=F.col("event_timestamp"), number=click_number(F.col("id")), item=F.col("item_id")
     )
     first, last = F.min(place), F.max(place)
-    sessions = clicks.distinct().groupBy("session_id")
-    return sessions.agg(
-        first["time"].alias("started_at"),
-        last["time"].alias("ended_at"),
-        F.count("*").alias("click_count"),
-        F.count_distinct("item_id").alias("item_count"),
-        first["item"].alias("entry_item"),
-        last["item"].alias("exit_item"),
-    )
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        sessions = rows.distinct().groupBy("session_id")
+        return sessions.agg(
+            first["time"].alias("started_at"),
+            last["time"].alias("ended_at"),
+            F.count("*").alias("click_count"),
+            F.count_distinct("item_id").alias("item_count"),
+            first["item"].alias("entry_item"),
+            last["item"].alias("exit_item"),
+        )
+
+    return summarise_per_key(clicks, ["session_id"], summarise, accepted(click_log, CLICKS))
 
 
 def landings(views: DataFrame, columns: Sequence[str]) -> DataFrame:

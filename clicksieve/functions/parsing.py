@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 # The time format of the click feed, and the exact digits it allows.
 TIME_FORMAT = "MM/dd/yyyy H:mm"
-_TIME_SHAPE = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d?:\d\d\z"
+_TIME_SHAPE = r"\A\d\d/\d\d/(?!0000)\d{4} ([01]?\d|2[0-3]):[0-5]\d\z"
 
 # Spark's own casts also take "NaN", "1.5f", hexadecimal and tabs, which are no prices.
 _DECIMAL_SHAPE = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
@@ -20,12 +20,23 @@ _DECIMAL_SHAPE = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 def parse_time(text: Column, time_format: str = TIME_FORMAT) -> Column:
     """The instant that `text` spells, in UTC unless the format has a zone of its own."""
     if time_format == TIME_FORMAT:
-        text = F.when(text.rlike(_TIME_SHAPE), text)
+        # Every click takes this path, and casting ISO text is faster than parsing by a pattern.
+        day = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+        iso = F.concat(day, text.substr(11, 6), F.lit(":00Z"))
+        return F.when(text.rlike(_TIME_SHAPE), iso.try_cast("timestamp"))
     if re.search("[VzOXxZ]", re.sub("'[^']*'", "", time_format)):
         return F.try_to_timestamp(text, F.lit(time_format))
     return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
 
 
+def parsed_once(value: Column) -> Column:
+    """`value`, as a column of its own below which no filter is pushed.
+
+    The optimiser copies an expression into every filter on it, which would parse a row again.
+    """
+    return F.explode(F.array(value))
+
+
 def finite(number: Column) -> Column:
     """The number, or null in place of NaN and the infinities."""
     return F.when(F.abs(number) < float("inf"), number)

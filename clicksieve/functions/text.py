@@ -1,5 +1,8 @@
 """Text rules shared by every job."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +19,9 @@ def is_null_like(value: Column, whole_value: bool = False) -> Column:
     """Whether a value is null, empty or holds a null word. The answer is never null.
 
     The word may stand anywhere in the text, so `(null)` and `ANNULLED` both count, unless
-    `whole_value` is set. A single pattern does the whole test, so a filter that is pushed below
-    a projection evaluates `value` only once.
+    `whole_value` is set.
     """
-    words = "|".join(NULL_WORDS)
-    pattern = rf"\A({words})?\z" if whole_value else rf"\A\z|{words}"
-    return F.coalesce(value.cast("string").rlike(pattern), F.lit(True))
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    if whole_value:
+        return text.isin("", *NULL_WORDS)
+    return reduce(operator.or_, map(text.contains, NULL_WORDS), text == "")

@@ -13,6 +13,7 @@ from clicksieve.operators.dedup import keep_first
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.skew import HotKeys, shuffle_width
 from clicksieve.scratch import cached, materialize
+from clicksieve.session import session_settings
 
 # The share of nodes that may change community in one sweep. If all did, pairs would just swap.
 _MOVING_PERCENT = 75
@@ -69,35 +70,20 @@ def page_rank(
     Between jobs the ranks are scaled to the total that the fixed point must have, which removes
     the slowest part of the error. It stops when a step moves less than `tolerance` of the total.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    flows = join_lookup(edges, outgoing, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    # An edge without a share from each node to itself keeps nodes that nothing flows into, and
-    # carries along the node's last rank and the part of it that leaves by a jump.
-    loops = nodes.join(outgoing, F.col("node") == F.col("source"), "left").select(
-        F.col("node").alias("source"),
-        F.col("node").alias("target"),
-        F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping).alias("jump"),
-    )
-    graph = materialize(flows.unionByName(loops, allowMissingColumns=True), "graph")
-    is_loop = F.col("jump").isNotNull()
-    ranks = graph.where(is_loop).select("source", F.lit(1.0).alias("rank"))
-
+    graph = materialize(_flows(nodes, edges, damping), "graph")
     hot = HotKeys.measure(graph, ["source"])
+    placed = hot.scatter(graph).repartition(shuffle_width(graph), *hot.join_keys)
+    ranks = graph.where(F.col("jump").isNotNull()).select("source", F.lit(1.0).alias("rank"))
+    rank = F.col("rank")
+
     max_steps = 4 * math.log(tolerance) / math.log(damping)
-    with cached(hot.scatter(graph).repartition(shuffle_width(graph), *hot.join_keys)) as placed:
+    # All steps have the same balanced plan, so planning anew after each would only cost time.
+    fixed_plans = session_settings(graph.sparkSession, {"spark.sql.adaptive.enabled": "false"})
+    with fixed_plans, cached(placed):
         for _ in range(math.ceil(max_steps / steps_per_job)):
             for _ in range(steps_per_job):
-                sent = hot.replicate(ranks.select("source", "rank")).hint("shuffle_hash")
-                received = placed.join(sent, hot.join_keys).groupBy(F.col("target").alias("source"))
-                ranks = received.agg(
-                    (1 + F.zeroifnull(F.sum(F.col("rank") * F.col("share")))).alias("rank"),
-                    F.sum(F.when(is_loop, F.col("rank"))).alias("last_rank"),
-                    F.sum("jump").alias("jump"),
-                )
+                ranks = _rank_step(placed, hot, ranks)
             ranks = materialize(ranks, "ranks")
-            rank = F.col("rank")
             count, total, moved, jumping = ranks.agg(
                 F.count("*"),
                 F.sum(rank),
@@ -110,6 +96,32 @@ def page_rank(
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with the `share` of its source's rank that it carries, and a loop per node.
+
+    A loop has no share but the part of the node's rank that leaves by a `jump`. It keeps nodes
+    that nothing flows into, and brings their last rank along without a second join.
+    """
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    flows = join_lookup(edges, outgoing, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    )
+    jump = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
+    loops = nodes.toDF("source").join(outgoing, "source", "left")
+    loops = loops.select("source", F.col("source").alias("target"), jump.alias("jump"))
+    return flows.unionByName(loops, allowMissingColumns=True)
+
+
+def _rank_step(flows: DataFrame, hot: HotKeys, ranks: DataFrame) -> DataFrame:
+    sent = hot.replicate(ranks.select("source", "rank")).hint("shuffle_hash")
+    received = flows.join(sent, hot.join_keys).groupBy(F.col("target").alias("source"))
+    return received.agg(
+        (1 + F.zeroifnull(F.sum(F.col("rank") * F.col("share")))).alias("rank"),
+        F.sum(F.when(F.col("jump").isNotNull(), F.col("rank"))).alias("last_rank"),
+        F.sum("jump").alias("jump"),
+    )
+
+
 def communities(
     edges: DataFrame, resolution: float = 1.0, sweeps: tuple[int, ...] = (4, 3, 3)
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.operators.skew import SALT, HotKeys, fits_broadcast
+from clicksieve.scratch import materialize
 
 # For each join type, the join that yields those of its rows that have a left side.
 _LEFT_PART = {
@@ -55,6 +56,27 @@ def join_lookup(
     return joined
 
 
+def unmatched_rows(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join for many facts per key, none of them null, of which nearly all have a match.
+
+    Where the lookup is too large to broadcast, only distinct keys meet it. The few that are
+    missing then pick out their facts, which need not be shuffled at all.
+    """
+    known = lookup.select(*keys).distinct()
+    if fits_broadcast(known):
+        return join_lookup(facts, known, keys, "anti").select(*facts.columns)
+    missing = materialize(new_rows(facts.select(*keys).distinct(), known, keys), "missing-keys")
+    return join_lookup(facts, missing, keys, "semi").select(*facts.columns)
+
+
+def new_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join for keys that are unique on both sides: the `rows` not yet in `stored`."""
+    known = stored.select(*keys)
+    if not fits_broadcast(known) and fits_broadcast(rows):
+        known = _narrowed_to(known, rows, list(keys))
+    return rows.join(known, list(keys), "anti").select(*rows.columns)
+
+
 def join_as_of(
     facts: DataFrame,
     versions: DataFrame,
@@ -104,9 +126,13 @@ def _balanced_sides(
     if fits_broadcast(lookup):
         return facts, F.broadcast(lookup), keys
     if fits_broadcast(facts):
-        # A small delivery against a large table: scan the table, but shuffle only the matches.
-        return facts, lookup.join(F.broadcast(facts.select(*keys)), keys, "semi"), keys
+        return facts, _narrowed_to(lookup, facts, keys), keys
     if key_source.isStreaming:
         return facts, lookup, keys
     hot = HotKeys.measure(key_source, keys)
     return hot.scatter(facts), hot.replicate(lookup), hot.join_keys
+
+
+def _narrowed_to(large: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of `large` with a key of `small`, which fits a broadcast; nothing is shuffled."""
+    return large.join(F.broadcast(small.select(*keys).distinct()), keys, "semi")

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicksieve.functions.parsing import parsed_once
+
 PAYLOAD = "msg_value"
 POSITION = ("msg_partition", "msg_offset")
 ENVELOPE = (*POSITION, "msg_time")
@@ -47,7 +49,7 @@ def unpack_delimited(
     Of the other input columns, only those in `keep` stay.
     """
     fields = split_fields(F.col(payload), separator, is_regex)
-    parsed = messages.select(*keep, _evaluated_once(fields).alias("_fields"))
+    parsed = messages.select(*keep, parsed_once(fields).alias("_fields"))
     return parsed.select(*keep, *(F.get("_fields", i).alias(c) for i, c in enumerate(columns)))
 
 
@@ -57,7 +59,7 @@ def unpack_json(
     """Read JSON messages as text columns. A message that is no JSON gives only nulls."""
     schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
     fields = F.from_json(F.col(payload).cast("string"), schema)
-    parsed = messages.select(*keep, _evaluated_once(fields).alias("_fields"))
+    parsed = messages.select(*keep, parsed_once(fields).alias("_fields"))
     return parsed.select(*keep, "_fields.*")
 
 
@@ -70,8 +72,3 @@ class Encoding(NamedTuple):
 
 DELIMITED = Encoding(pack_delimited, unpack_delimited)
 JSON = Encoding(pack_json, unpack_json)
-
-
-def _evaluated_once(value: Column) -> Column:
-    """Keep later filters from being pushed below `value`, where each would parse again."""
-    return F.explode(F.array(value))

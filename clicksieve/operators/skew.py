@@ -1,6 +1,6 @@
 """Measure sizes and hot keys, so that joins and windows can choose a plan that holds."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -105,3 +105,22 @@ class HotKeys:
             return rows
         last = F.when(self.matches, self.ways - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+
+
+def summarise_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    key_source: DataFrame,
+) -> DataFrame:
+    """Run a chain of aggregations, each grouped by `keys` and maybe more, on a single shuffle.
+
+    Ordinary keys are partitioned once, and every step of the chain reuses that. The keys that
+    are hot in `key_source` go through the chain separately, where each step aggregates on the
+    map side and shuffles by its own finer groups.
+    """
+    hot = HotKeys.measure(key_source, keys)
+    if not hot:
+        return summarise(rows.repartition(*keys))
+    ordinary = rows.where(~hot.matches).repartition(*keys)
+    return summarise(ordinary).union(summarise(rows.where(hot.matches)))

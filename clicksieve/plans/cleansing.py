@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.datasets import CLICKS, ITEMS, Dataset
 from clicksieve.functions.ordering import smallest_first
-from clicksieve.functions.parsing import click_number
+from clicksieve.functions.parsing import click_number, parsed_once
 from clicksieve.operators.cleansing import accepted, clean, rejected
 from clicksieve.operators.dedup import keep_first, keep_latest
 from clicksieve.operators.keys import valid_rows
@@ -16,22 +16,27 @@ from clicksieve.sources.inputs import read_input
 from clicksieve.sources.tables import FolderTable
 
 
-def first_clicks(click_log: DataFrame, by_file_date: bool = False) -> DataFrame:
-    """Each session's first valid click on each item, cleaned.
+def first_clicks(click_log: DataFrame) -> DataFrame:
+    """Each session's first valid click on each item, cleaned."""
+    return keep_first_clicks(accepted(click_log.select(*CLICKS.columns), CLICKS))
 
-    Click ids rise with time and are finer than the minute, so "first" is the lowest numeric id.
-    With `by_file_date`, the earliest file counts before that and `file_date` is kept. Ties go to
-    the smallest values in column order, so the result does not depend on the order of the rows.
+
+def keep_first_clicks(clicks: DataFrame, *foremost: str) -> DataFrame:
+    """Of cleaned clicks, the first per session and item.
+
+    Click ids rise with time and are finer than the minute, so "first" is the lowest numeric id,
+    after any `foremost` columns. Ties go to the smallest values in column order, so the result
+    does not depend on the order of the rows.
     """
-    dates = ["file_date"] if by_file_date else []
-    order = smallest_first(*dates, click_number(F.col("id")), *CLICKS.attributes)
-    clicks = accepted(click_log.select(*CLICKS.columns, *dates), CLICKS)
+    order = smallest_first(*foremost, click_number(F.col("id")), *CLICKS.attributes)
     return keep_first(clicks, CLICKS.keys, order)
 
 
 def timed_clicks(click_log: DataFrame, *ids: str) -> DataFrame:
-    """The cleaned clicks that have a time and usable values of the named `ids`, repeats included."""
-    return valid_rows(clean(click_log, CLICKS), ids).where(F.col("event_timestamp").isNotNull())
+    """The cleaned clicks with a time and usable values of the named `ids`, repeats included."""
+    clicks = valid_rows(clean(click_log, CLICKS), ids)
+    time = F.col("event_timestamp")
+    return clicks.withColumn("event_timestamp", parsed_once(time)).where(time.isNotNull())
 
 
 def first_listings(item_catalog: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""A Spark session for running the library on one machine. On a cluster, bring your own."""
+"""Sessions and their settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,23 @@ _LOCAL_SETTINGS = {
 def local_session(
     cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a local session with one shuffle partition per core; `settings` override all others."""
+    """A session for one machine, with a shuffle partition per core; `settings` come on top."""
     sized = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("clicksieve")
     return builder.config(map={**_LOCAL_SETTINGS, **sized, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,7 +10,7 @@ from clicksieve.datasets import CLICKS
 from clicksieve.functions.dates import duration_text
 from clicksieve.operators.cleansing import accepted
 from clicksieve.operators.dedup import keep_any, thin_repeats
-from clicksieve.operators.joins import join_lookup
+from clicksieve.operators.joins import new_rows
 from clicksieve.operators.messages import ENVELOPE, unpack_delimited
 from clicksieve.plans.cleansing import first_clicks
 from clicksieve.scratch import scratch_folder
@@ -54,11 +54,11 @@ def backfill_job(click_log: DataFrame, messages: DataFrame, folder: str) -> Stre
     spark = messages.sparkSession
     table = FolderTable(spark, f"{folder}/clicks")
     table.append(first_clicks(click_log).withColumn("origin", F.lit("file")), "backfill")
-    backfilled = table.read_delivery("backfill").select(*CLICKS.keys)
+    backfilled = table.read_delivery("backfill")
 
     def store(unseen: DataFrame, delivery: str) -> None:
-        new = join_lookup(unseen, backfilled, CLICKS.keys, "anti")
-        table.append(new.select(*CLICKS.columns, F.lit("topic").alias("origin")), delivery)
+        new = new_rows(unseen, backfilled, CLICKS.keys)
+        table.append(new.withColumn("origin", F.lit("topic")), delivery)
 
     clicks = keep_any(accepted(unpack_delimited(messages, CLICKS.columns), CLICKS), CLICKS.keys)
     writer = delivery_sink(clicks, store, f"{folder}/checkpoints/clicks")

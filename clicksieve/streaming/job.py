@@ -3,15 +3,16 @@
 import datetime as dt
 import math
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clicksieve.errors import LateDataError
 from clicksieve.functions.dates import duration_text
+from clicksieve.session import session_settings
 from clicksieve.sources.replay import Replay
 
 # Used for the queries of a job wherever the session has no setting of its own.
@@ -57,7 +58,8 @@ class StreamJob:
         deadline = math.inf if timeout is None else time.monotonic() + timeout.total_seconds()
         queries = []
         try:
-            with _stream_defaults(self.spark):
+            # A query copies the session's settings as it starts.
+            with session_settings(self.spark, _unset_defaults(self.spark)):
                 for writer in self.writers:
                     queries.append(writer.trigger(**trigger).start())
             _wait(queries, deadline)
@@ -73,35 +75,27 @@ class StreamJob:
         return self.result()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the defaults while queries start; each copies the settings it sees."""
+def _unset_defaults(spark: SparkSession) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def _wait(queries: Sequence[StreamingQuery], deadline: float) -> None:
     while True:
         active = [query for query in queries if query.isActive]
-        for query in queries:
-            _raise_failure(query)
         remaining = deadline - time.monotonic()
-        if not active or remaining < 0.001:
+        is_over = not active or remaining < 0.001
+        for query in queries:
+            if error := query.exception():
+                raise error
+            _refuse_dropped_rows(query.recentProgress if is_over else [query.lastProgress])
+        if is_over:
             return
         active[0].awaitTermination(min(remaining, _POLL_SECONDS))
 
 
-def _raise_failure(query: StreamingQuery) -> None:
-    if error := query.exception():
-        raise error
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
+def _refuse_dropped_rows(batches: Sequence[StreamingQueryProgress | None]) -> None:
+    operators = (state for batch in batches if batch for state in batch.stateOperators)
     if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        raise LateDataError(f"{dropped} rows came later than the job's `max_lag` allows")
+        raise LateDataError(f"{dropped} rows came after the state they belong to had expired")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicksieve.datasets import CLICKS, ITEMS, Dataset
 from clicksieve.functions.dates import shifted
 from clicksieve.operators.cleansing import clean
-from clicksieve.operators.joins import join_lookup
+from clicksieve.operators.joins import join_lookup, new_rows
 from clicksieve.operators.keys import valid_rows
 from clicksieve.operators.messages import ENVELOPE, POSITION, unpack_delimited
 from clicksieve.scratch import scratch_folder
@@ -62,7 +62,7 @@ class ItemWait:
     def _decide(self, batch: DataFrame, delivery: str) -> None:
         mentioned = batch.where(F.col("dataset") == ITEMS.name).groupBy("item_id")
         listed = mentioned.agg(F.min("msg_time").alias("listed_at"))
-        self._items.append(join_lookup(listed, self._items.read(), ITEMS.keys, "anti"), delivery)
+        self._items.append(new_rows(listed, self._items.read(), ITEMS.keys), delivery)
 
         held = self.waiting.read()
         clicks = held.union(batch.where(F.col("dataset") == CLICKS.name).select(*held.columns))

@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 from clicksieve.operators import skew
 from clicksieve.session import local_session
+from clicksieve.session import session_settings
 from clicksieve.sources.database import Database, DatabaseTable
 from clicksieve.sources.tables import FolderTable, Table
-from tests.build import Inbox, session_settings
+from tests.build import Inbox
 from tests.odd_shop import write_odd_shop
 
 

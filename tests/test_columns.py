@@ -11,8 +11,9 @@ from clicksieve.functions.dates import utc_date
 from clicksieve.operators import columns
 from clicksieve.operators.cleansing import accepted, clean, rejected
 from clicksieve.operators.keys import has_null_key
+from clicksieve.session import session_settings
 from clicksieve.sources.inputs import read_input
-from tests.build import frame, session_settings
+from tests.build import frame
 from tests.compare import assert_rows, rows_of
 
 CONVERSIONS = {

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators.joins import join_as_of, join_lookup
 from clicksieve.operators.skew import HotKeys, estimated_bytes
-from tests.build import frame, session_settings
+from clicksieve.session import session_settings
+from tests.build import frame
 from tests.compare import assert_rows, rows_of
 
 JOIN_TYPES = ["inner", "left", "right", "full_outer", "left_semi", "anti"]

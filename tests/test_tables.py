@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clicksieve.datasets import ENRICHED_SCHEMA
 from clicksieve.errors import EmptyInputError, IncompleteWriteError, MissingInputError
+from clicksieve.session import session_settings
 from clicksieve.sources.database import URL_SETTING, Database, DatabaseTable
 from clicksieve.sources.tables import FolderTable, MergedTable
-from tests.build import at, failing, frame, session_settings, view
+from tests.build import at, failing, frame, view
 from tests.compare import assert_rows
 
 ODD_VIEWS = [
