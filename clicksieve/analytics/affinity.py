@@ -21,7 +21,8 @@ def most_coviewed(views: DataFrame, top: int = 5, min_shared: int = 2, **tuning:
     """
     baskets = Baskets(views, min_shared, **tuning)
     order = [F.desc("shared_sessions"), "other_item_id"]
-    partners = _both_directions(baskets.pairs().where(F.col("shared_sessions") >= min_shared)).select(
+    pairs = baskets.pairs().where(F.col("shared_sessions") >= min_shared)
+    partners = _both_directions(pairs).select(
         "item.item_id", F.col("other.item_id").alias("other_item_id"), "shared_sessions"
     )
     ranked = top_per_key(partners, ["item_id"], order, top, "item_rank")
@@ -47,7 +48,9 @@ def similar_audiences(
     shared = F.col("shared_sessions")
     similarity = shared / (F.col("item.sessions") + F.col("other.sessions") - shared)
     pairs = baskets.pairs(also_among=baskets.items_in_giants(needed)).select(
-        "item.item_id", F.col("other.item_id").alias("other_item_id"), similarity.alias("similarity")
+        "item.item_id",
+        F.col("other.item_id").alias("other_item_id"),
+        similarity.alias("similarity"),
     )
     return pairs.where(F.col("similarity") >= min_similarity)
 
@@ -62,7 +65,8 @@ def frequent_sets(views: DataFrame, min_sessions: int, **tuning: int) -> DataFra
     baskets = Baskets(views, min_sessions, **tuning)
     pairs = baskets.pairs(also_among=baskets.items_in_giants(min_sessions))
     ids = F.array("item.item_id", "other.item_id")
-    by_rarity = F.when(F.col("item.sessions") <= F.col("other.sessions"), ids).otherwise(F.reverse(ids))
+    is_rarer = F.col("item.sessions") <= F.col("other.sessions")
+    by_rarity = F.when(is_rarer, ids).otherwise(F.reverse(ids))
     pairs = pairs.select(by_rarity.alias("items"), F.col("shared_sessions").alias("sessions"))
     found = level = pairs = materialize(pairs.where(F.col("sessions") >= min_sessions), "sets")
 

@@ -21,7 +21,8 @@ _SKETCH_BITS = 14
 
 def retention(click_log: DataFrame) -> DataFrame:
     """Per week of first click, the visitors who clicked again so many weeks later."""
-    weeks = _visitor_days(click_log).select("visitor_id", week_start("day").alias("week")).distinct()
+    week = week_start("day").alias("week")
+    weeks = _visitor_days(click_log).select("visitor_id", week).distinct()
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
     cohort_size = F.max("visitors").over(Window.partitionBy("cohort_week"))
     return (

@@ -36,13 +36,14 @@ def browse_communities(views: DataFrame, resolution: float = 4.0) -> DataFrame:
     )
     items = materialize(items, "items")
 
-    types = commonest(items, ["community"], "product_type")
-    departments = commonest(items, ["community"], "department_name")
+    def main(column: str, *names: str) -> DataFrame:
+        return commonest(items, ["community"], column).toDF("community", *names)
+
     summaries = (
         items.groupBy("community")
         .agg(F.min("item_id").alias("community_id"), F.count("*").alias("community_size"))
-        .join(types.toDF("community", "main_type", "of_type"), "community", "left")
-        .join(departments.toDF("community", "main_department", "of_department"), "community", "left")
+        .join(main("product_type", "main_type", "of_type"), "community", "left")
+        .join(main("department_name", "main_department", "of_department"), "community", "left")
     )
     return join_lookup(items, materialize(summaries, "communities"), ["community"]).select(
         "item_id",

@@ -19,10 +19,11 @@ def price_quantiles(
     priced = views.where(finite(F.col("item_price")).isNotNull())
     prices = F.percentile_approx("item_price", [percent / 100 for percent in percents], accuracy)
     summaries = priced.groupBy("department_name").agg(
-        F.count("*").alias("priced_views"), F.lit(list(percents)).alias("pct"), prices.alias("price")
+        F.count("*").alias("priced_views"), prices.alias("prices")
     )
-    rows = summaries.select("department_name", "priced_views", F.inline(F.arrays_zip("pct", "price")))
-    return rows.select("department_name", "pct", "priced_views", "price")
+    rows = summaries.select("*", F.posexplode("prices").alias("place", "price"))
+    percent = F.lit(list(percents))[F.col("place")].alias("pct")
+    return rows.select("department_name", percent, "priced_views", "price")
 
 
 def approx_price_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

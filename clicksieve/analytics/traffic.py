@@ -60,8 +60,9 @@ def fastest_rising(views: DataFrame, top: int = 10) -> DataFrame:
     """Each day's `top` items by their gain in views over the calendar day before."""
     timed = with_event_date(views.where(F.col("event_timestamp").isNotNull()))
     daily = timed.groupBy("item_id", "event_date").agg(F.count("*").alias("views"))
-    yesterday = Window.partitionBy("item_id").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
-    compared = daily.withColumn("previous_views", F.zeroifnull(F.sum("views").over(yesterday)))
+    by_day = Window.partitionBy("item_id").orderBy(F.unix_date("event_date"))
+    yesterday = F.sum("views").over(by_day.rangeBetween(-1, -1))
+    compared = daily.withColumn("previous_views", F.zeroifnull(yesterday))
     gain = F.col("views") - F.col("previous_views")
     rising = compared.where(gain > 0)
     ranked = top_per_key(rising, ["event_date"], [gain.desc(), "item_id"], top, "item_rank")

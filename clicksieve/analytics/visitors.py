@@ -14,6 +14,7 @@ from clicksieve.operators.graph import component_roots
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.keys import valid_rows
 from clicksieve.operators.ordered import value_at, with_running_total
+from clicksieve.operators.skew import summarise_per_key
 from clicksieve.operators.visits import MAX_PAUSE, number_visits, slot_of
 from clicksieve.plans.cleansing import timed_clicks
 from clicksieve.scratch import materialize
@@ -48,21 +49,22 @@ def profile_visitors(views: DataFrame) -> DataFrame:
 def cut_visits(click_log: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
     """Each visitor's visits: runs of distinct clicks at most `max_pause` apart, in any session."""
     clicks = timed_clicks(click_log, "visitor_id").select("visitor_id", "id", "event_timestamp")
-    slots = (
-        clicks.distinct()
-        .groupBy("visitor_id", slot_of("event_timestamp", max_pause))
-        .agg(
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        by_slot = rows.distinct().groupBy("visitor_id", slot_of("event_timestamp", max_pause))
+        slots = by_slot.agg(
             F.min("event_timestamp").alias("started_at"),
             F.max("event_timestamp").alias("ended_at"),
             F.count("*").alias("click_count"),
         )
-    )
-    visits = number_visits(slots, max_pause).groupBy("visitor_id", "visit_number")
-    return visits.agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("click_count").alias("click_count"),
-    )
+        visits = number_visits(slots, max_pause).groupBy("visitor_id", "visit_number")
+        return visits.agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("click_count").alias("click_count"),
+        )
+
+    return summarise_per_key(clicks, ["visitor_id"], summarise, clean(click_log, CLICKS))
 
 
 def find_crawlers(click_log: DataFrame, min_items: int = 30, minutes: int = 5) -> DataFrame:
@@ -72,7 +74,8 @@ def find_crawlers(click_log: DataFrame, min_items: int = 30, minutes: int = 5) -
     items are told apart only in the few periods that have enough of them.
     """
     minute = period_number("event_timestamp", dt.timedelta(minutes=1)).alias("minute")
-    clicks = timed_clicks(click_log, "visitor_id", "item_id").select("visitor_id", minute, "item_id")
+    ids = ["visitor_id", "item_id"]
+    clicks = timed_clicks(click_log, *ids).select(*ids, minute)
     period = Window.partitionBy("visitor_id").orderBy("minute").rangeBetween(0, minutes - 1)
     busy_minutes = (
         clicks.groupBy("visitor_id", "minute")

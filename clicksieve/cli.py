@@ -36,11 +36,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     chosen = {"encoding": DELIMITED if options.delimited else JSON}
     if options.kafka:
-        for role, name in (("click_topic", options.click_topic), ("item_topic", options.item_topic)):
-            chosen[role] = KafkaTopic(spark, options.kafka, name, f"{options.folder}/receipts/{name}")
+        for role in ("click_topic", "item_topic"):
+            receipts = f"{options.folder}/receipts/{role}"
+            chosen[role] = KafkaTopic(spark, options.kafka, getattr(options, role), receipts)
     if options.jdbc_url:
         database = Database(spark, options.jdbc_url, options.jdbc_properties)
-        for role, name in (("staging", options.staging), ("production", options.production)):
+        for role in ("staging", "production"):
+            name = getattr(options, role)
             chosen[role] = DatabaseTable(database, name, "event_timestamp", ENRICHED_SCHEMA)
     load = Load.under(spark, options.folder, **chosen)
     verdict = load.run(options.clicks, options.items, options.run_name, options.format)

@@ -48,7 +48,10 @@ def bounce_probabilities(views: DataFrame, train_before: dt.date) -> DataFrame:
     # Sessions that look alike become one weighted row, so the solver passes over very few.
     examples = training.groupBy(*features, F.col("bounced").cast("double").alias("label")).count()
     hasher = FeatureHasher(
-        numFeatures=_FEATURE_SLOTS, inputCols=features, categoricalCols=features, outputCol="features"
+        numFeatures=_FEATURE_SLOTS,
+        inputCols=features,
+        categoricalCols=features,
+        outputCol="features",
     )
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_PRECISION / size, standardization=False, tol=1e-4

@@ -41,19 +41,17 @@ def embed_items(click_log: DataFrame, dimensions: int = 32, steps: int = 4) -> D
     own = damped.groupBy("source").agg((_INERTIA * F.sqrt(F.sum(F.col("pull") ** 2))).alias("pull"))
     pulls = materialize(damped.unionByName(own.withColumn("target", F.col("source"))), "pulls")
 
-    axes = range(dimensions)
-    signs = F.array(*(F.signum(F.xxhash64("target", F.lit(axis))) for axis in axes))
+    signs = F.array(*(F.signum(F.xxhash64("target", F.lit(axis))) for axis in range(dimensions)))
     vectors = degrees.select("target", signs.alias("vector"))
     for _ in range(steps):
-        sums = F.array(*(F.sum(F.col("pull") * F.col("vector")[axis]) for axis in axes))
-        moved = join_lookup(pulls, materialize(vectors, "vectors"), ["target"]).groupBy("source")
-        vectors = _unit_length(moved.agg(sums.alias("vector"))).toDF("target", "vector")
+        vectors = _step(pulls, materialize(vectors, "vectors"), dimensions)
     return vectors.join(degrees, "target").toDF("item_id", "embedding", "moves")
 
 
-def cosine(embedding: Column, other: Column) -> Column:
+def cosine(embedding: Column | str, other: Column | str) -> Column:
     """The similarity of two embeddings, from -1 to 1: their dot product."""
-    return F.aggregate(F.zip_with(embedding, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    products = F.zip_with(embedding, other, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def substitutes(embeddings: DataFrame, item_id: str, top: int = 10) -> DataFrame:
@@ -61,7 +59,7 @@ def substitutes(embeddings: DataFrame, item_id: str, top: int = 10) -> DataFrame
     is_wanted = F.col("item_id") == item_id
     wanted = embeddings.where(is_wanted).select("embedding").scalar()
     others = embeddings.where(~is_wanted).withColumn("wanted", wanted)
-    scored = others.select("item_id", cosine(F.col("embedding"), F.col("wanted")).alias("similarity"))
+    scored = others.select("item_id", cosine("embedding", "wanted").alias("similarity"))
     return scored.dropna().orderBy(F.desc("similarity"), "item_id").limit(top)
 
 
@@ -70,8 +68,11 @@ def learn_item_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embed_items(read_input(spark, sf_dir, "click_log"))
 
 
-def _unit_length(vectors: DataFrame) -> DataFrame:
-    vector = F.col("vector")
-    measured = vectors.withColumn("length", F.sqrt(cosine(vector, vector)))
-    scaled = F.transform(vector, lambda x: F.zeroifnull(F.try_divide(x, "length")).cast("float"))
-    return measured.withColumn("vector", scaled).drop("length")
+def _step(pulls: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Each item's new `vector`: the weighted sum of those that pull on it, at unit length."""
+    axes = [f"axis_{axis}" for axis in range(dimensions)]
+    sums = (F.sum(F.col("pull") * F.col("vector")[i]).alias(axis) for i, axis in enumerate(axes))
+    moved = join_lookup(pulls, vectors, ["target"]).groupBy("source").agg(*sums)
+    measured = moved.withColumn("length", F.sqrt(cosine(F.array(*axes), F.array(*axes))))
+    unit = F.array(*(F.zeroifnull(F.try_divide(axis, "length")) for axis in axes))
+    return measured.select("source", unit.cast("array<float>")).toDF("target", "vector")

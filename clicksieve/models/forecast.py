@@ -30,13 +30,14 @@ def forecast_views(
     shop_days = past.groupBy("event_date", "weight").agg(F.sum("count").alias("count"))
     mean_day = F.try_divide(weighted_views, F.sum("weight"))
     all_views, any_day = shop_days.agg(weighted_views, mean_day).first()
-    weekdays = shop_days.groupBy(F.weekday("event_date").alias("weekday")).agg(mean_day.alias("level"))
+    weekday = F.weekday("event_date")
+    seven_levels = shop_days.groupBy(weekday.alias("weekday")).agg(mean_day.alias("level"))
 
     horizon = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days - 1)))
     shares = past.groupBy("department_name").agg((weighted_views / all_views).alias("share"))
     return (
         shares.withColumn("event_date", F.explode(horizon))
-        .join(F.broadcast(weekdays), F.weekday("event_date") == F.col("weekday"), "left")
+        .join(F.broadcast(seven_levels), weekday == F.col("weekday"), "left")
         .join(daily, ["department_name", "event_date"], "left")
         .select(
             "department_name",

@@ -15,7 +15,7 @@ from clicksieve.functions.dates import utc_midnight
 from clicksieve.operators.dedup import top_per_key
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.ordered import with_position
-from clicksieve.operators.skew import shuffle_width
+from clicksieve.operators.skew import task_count
 from clicksieve.scratch import materialize
 from clicksieve.sources.inputs import read_input
 
@@ -96,7 +96,7 @@ def _bestsellers(
     block = F.sequence("start", F.least(depth, F.col("start") + _POSITIONS_PER_ROW - 1))
     positions = (
         visitors.withColumn("start", F.explode(starts))
-        .repartition(shuffle_width(visitors), "visitor_id", *within, "start")
+        .repartition(task_count(visitors), "visitor_id", *within, "start")
         .withColumn("position", F.explode(block))
     )
     return join_lookup(positions, ranking, [*within, "position"])

@@ -16,7 +16,7 @@ from clicksieve.datasets import CLICKS, ITEMS, Dataset
 from clicksieve.functions.text import canonical, is_null_like
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.messages import PAYLOAD, POSITION, split_fields
-from clicksieve.operators.skew import shuffle_width
+from clicksieve.operators.skew import task_count
 from clicksieve.parallel import side_by_side
 from clicksieve.scratch import materialize
 from clicksieve.sources.inputs import read_input
@@ -97,7 +97,7 @@ def _likeliest_paths(patterns: DataFrame, width: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "scores")))["scores"]
     return (
         join_lookup(fields, evidence, ["shape"])
-        .repartition(shuffle_width(fields), "pattern")
+        .repartition(task_count(fields), "pattern")
         .groupBy("pattern")
         .agg(_best_bounds(in_order, width).alias("bounds"))
     )

@@ -19,15 +19,15 @@ def assign_segments(views: DataFrame, segments: int = 5, restarts: int = 4) -> D
     visitors there are. The best of several starts wins. Segments are numbered from 0 by rising
     views.
     """
-    measures = {
-        "views": F.count("*"),
-        "sessions": F.count_distinct("session_id"),
-        "departments": F.count_distinct("department_name"),
-    }
-    counted = views.groupBy("visitor_id").agg(*(value.alias(name) for name, value in measures.items()))
+    counted = views.groupBy("visitor_id").agg(
+        F.count("*").alias("views"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("department_name").alias("departments"),
+    )
     visitors = materialize(counted, "visitors")
     point = array_to_vector(F.array(F.log("views"), F.log("sessions"), F.log1p("departments")))
-    points = materialize(visitors.groupBy(*measures).count().withColumn("features", point), "points")
+    kinds = visitors.groupBy("views", "sessions", "departments").count()
+    points = materialize(kinds.withColumn("features", point), "points")
     if points.count() < 2:
         return visitors.withColumn("segment", F.lit(0))
 
@@ -43,7 +43,7 @@ def assign_segments(views: DataFrame, segments: int = 5, restarts: int = 4) -> D
     by_views = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     segment = (F.array_position(F.lit(by_views), F.col("prediction")) - 1).cast("int")
     assigned = best.transform(visitors.withColumn("features", point))
-    return assigned.select("visitor_id", *measures, segment.alias("segment"))
+    return assigned.select(*visitors.columns, segment.alias("segment"))
 
 
 def segment_visitors(spark: SparkSession, sf_dir: str) -> DataFrame:

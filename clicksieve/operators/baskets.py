@@ -79,14 +79,15 @@ class Baskets:
         if self.has_giants and also_among is not None:
             found = found.union(self.giant_pairs(also_among).withColumn("ordinary", F.lit(0)))
         in_giants = shared_giants(F.col("item.giants"), F.col("other.giants"))
-        counts = found.groupBy("item", "other").agg(F.sum("ordinary").alias("ordinary"))
-        return counts.select("item", "other", (F.col("ordinary") + in_giants).alias("shared_sessions"))
+        shared = F.sum("ordinary") + in_giants
+        return found.groupBy("item", "other").agg(shared.alias("shared_sessions"))
 
     def giant_pairs(self, items: DataFrame) -> DataFrame:
         """`item` and `other` of the given rows of `items_in_giants`, once per giant they share."""
-        bits = items.withColumn("session_id", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-        members = bits.where(F.getbit("giants", "session_id") == 1)
-        return self._pair_up(members, members.groupBy("session_id").agg(F.count("*").alias("length")))
+        bit = F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)))
+        members = items.withColumn("session_id", bit).where(F.getbit("giants", "session_id") == 1)
+        lengths = members.groupBy("session_id").agg(F.count("*").alias("length"))
+        return self._pair_up(members, lengths)
 
     def _pair_up(self, members: DataFrame, lengths: DataFrame) -> DataFrame:
         """One row per session and pair of its members; sessions not in `lengths` are one tile."""

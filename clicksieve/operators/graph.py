@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators.dedup import keep_first
 from clicksieve.operators.joins import join_lookup
-from clicksieve.operators.skew import HotKeys, shuffle_width
+from clicksieve.operators.skew import HotKeys, task_count
 from clicksieve.scratch import cached, materialize
 from clicksieve.session import session_settings
 
@@ -56,6 +56,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links.select(node, parent.alias("root"))
 
 
+def _smallest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
+
+
+def _is_flat(links: DataFrame) -> bool:
+    """Whether every node with a parent has only that one link, so that all parents are roots."""
+    ends = links.select(F.posexplode(F.array("node", "parent")).alias("role", "end"))
+    roles = ends.groupBy("end").agg(F.min("role").alias("role"), F.count("*").alias("links"))
+    return roles.where((F.col("role") == 0) & (F.col("links") > 1)).isEmpty()
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -72,14 +83,15 @@ def page_rank(
     """
     graph = materialize(_flows(nodes, edges, damping), "graph")
     hot = HotKeys.measure(graph, ["source"])
-    placed = hot.scatter(graph).repartition(shuffle_width(graph), *hot.join_keys)
+    tasks = task_count(graph)
+    placed = hot.scatter(graph).repartition(tasks, *hot.join_keys)
     ranks = graph.where(F.col("jump").isNotNull()).select("source", F.lit(1.0).alias("rank"))
     rank = F.col("rank")
 
     max_steps = 4 * math.log(tolerance) / math.log(damping)
-    # All steps have the same balanced plan, so planning anew after each would only cost time.
-    fixed_plans = session_settings(graph.sparkSession, {"spark.sql.adaptive.enabled": "false"})
-    with fixed_plans, cached(placed):
+    # The edges stay where they are only if every step partitions the ranks the same way.
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with session_settings(graph.sparkSession, fixed_plan), cached(placed):
         for _ in range(math.ceil(max_steps / steps_per_job)):
             for _ in range(steps_per_job):
                 ranks = _rank_step(placed, hot, ranks)
@@ -135,55 +147,44 @@ def communities(
     for level, count in enumerate(sweeps):
         edges = materialize(edges, "edges")
         labels = _move_nodes(edges, resolution, level, count)
-        if members is None:
-            members = labels
-        else:
-            lifted = join_lookup(members.toDF("member", "node"), labels, ["node"])
-            members = materialize(lifted.select(F.col("member").alias("node"), "community"), "nodes")
-        from_side = join_lookup(edges, labels.toDF("source", "from"), ["source"])
-        both_sides = join_lookup(from_side, labels.toDF("target", "to"), ["target"], key_source=edges)
-        edges = both_sides.groupBy("from", "to").sum("weight").toDF("source", "target", "weight")
+        members = labels if members is None else _relabel(members, "community", labels)
+        members = materialize(members.select("node", "community"), "members")
+        if level + 1 < len(sweeps):
+            merged = _relabel(_relabel(edges, "source", labels), "target", labels, edges)
+            edges = merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     return members
 
 
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Replace the nodes in `column` with their communities."""
+    joined = join_lookup(rows, labels.toDF(column, "label"), [column], key_source=key_source)
+    return joined.drop(column).withColumnRenamed("label", column)
+
+
 def _move_nodes(edges: DataFrame, resolution: float, level: int, sweeps: int) -> DataFrame:
     """One Louvain level: `node` and `community` after the sweeps."""
-    total_weight = edges.agg(F.sum("weight")).first()[0]
-    node, community, degree = F.col("node"), F.col("community"), F.col("degree")
-    labels = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    labels = labels.select(node, node.alias("community"), degree)
-    links = edges.where(F.col("source") != F.col("target"))
-
+    degrees = materialize(edges.groupBy("source").agg(F.sum("weight").alias("degree")), "degrees")
+    total_weight = degrees.agg(F.sum("degree")).first()[0]
+    links = join_lookup(edges.where(F.col("source") != F.col("target")), degrees, ["source"])
+    links = materialize(links.withColumnRenamed("source", "node"), "links")
+    labels = degrees.toDF("node", "degree").withColumn("community", F.col("node"))
+
+    degree = F.col("degree")
+    others = F.col("volume") - F.when(F.col("stays"), degree).otherwise(0)
+    gain = F.zeroifnull("weight") - resolution * degree * others / total_weight
     for sweep in range(sweeps):
-        offers = join_lookup(links, labels.select(node.alias("target"), community), ["target"])
-        # A node's own community is always an option, and its row brings the node's degree.
+        volumes = labels.groupBy("community").agg(F.sum(degree).alias("volume"))
+        current = join_lookup(labels, volumes, ["community"])
+        lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(100))
+        neighbours = current.select(F.col("node").alias("target"), "community", "volume")
         options = (
-            offers.select(F.col("source").alias("node"), community, "weight")
-            .unionByName(labels.select(node, community, F.lit(0).alias("weight")))
-            .groupBy(node, community)
-            .agg(F.sum("weight").alias("weight"))
+            join_lookup(links.where(lot < _MOVING_PERCENT), neighbours, ["target"])
+            .unionByName(current.withColumn("stays", F.lit(True)), allowMissingColumns=True)
+            .groupBy("node", "degree", "community", "volume")
+            .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
         )
-        volumes = labels.groupBy(community).agg(F.sum(degree).alias("volume"))
-        options = join_lookup(options, volumes, ["community"], key_source=labels)
-        current = labels.withColumnRenamed("community", "current")
-        sources = links.select(F.col("source").alias("node"))
-        options = join_lookup(options, current, ["node"], key_source=sources)
-
-        stays = community == F.col("current")
-        others = F.col("volume") - F.when(stays, degree).otherwise(0)
-        gain = F.col("weight") - resolution * degree * others / total_weight
-        may_move = F.pmod(F.xxhash64(node, F.lit(level), F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
-        chosen = keep_first(options.where(stays | may_move), ["node"], [gain.desc(), community])
-        labels = materialize(chosen.select(node, community, degree), "labels")
-    return labels.select(node, community)
-
-
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
-
-
-def _is_flat(links: DataFrame) -> bool:
-    """Whether every node with a parent has only that one link, so that all parents are roots."""
-    ends = links.select(F.posexplode(F.array("node", "parent")).alias("role", "end"))
-    roles = ends.groupBy("end").agg(F.min("role").alias("role"), F.count("*").alias("links"))
-    return roles.where((F.col("role") == 0) & (F.col("links") > 1)).isEmpty()
+        chosen = keep_first(options, ["node"], [gain.desc(), "community"])
+        labels = materialize(chosen.select(*labels.columns), "labels")
+    return labels.select("node", "community")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.operators.skew import HotKeys, shuffle_width
+from clicksieve.operators.skew import HotKeys, task_count
 from clicksieve.scratch import materialize
 
 _SLICE = "_slice"
@@ -103,7 +103,7 @@ def _slice_hot_keys(
         if not hot:
             return rows, None
         is_hot = hot.matches
-    slices = _SLICES_PER_PARTITION * shuffle_width(rows)
+    slices = _SLICES_PER_PARTITION * task_count(rows)
     ranged = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
     key = F.struct(*keys) if keys else F.lit(0)
     label = F.struct(key.alias("key"), F.spark_partition_id().alias("number"))

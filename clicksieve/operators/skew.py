@@ -16,6 +16,9 @@ MIN_HOT_ROWS = 10_000
 _SKETCH_GROUPS = 512
 _MAX_SKETCH_VALUES = 1_000_000
 
+# As stored, which is several times less than in memory.
+_BYTES_PER_TASK = 8 * 2**20
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of `rows` starts with."""
@@ -27,6 +30,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def task_count(rows: DataFrame) -> int:
+    """A fixed number of partitions for `rows`: enough for their size and for all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_width(rows), max(cores, estimated_bytes(rows) // _BYTES_PER_TASK))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+    SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE
+               AS load_date
     FROM staging
 ),
 counts AS (

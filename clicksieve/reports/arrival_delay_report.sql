@@ -4,7 +4,8 @@ WITH days AS (
            count(*) FILTER (delay > 3600) AS over_hour, count(*) FILTER (delay > 86400) AS over_day,
            list(delay ORDER BY delay) FILTER (delay >= 0) AS delays
     FROM (
-        SELECT msg_time, floor((epoch_us(msg_time) - epoch_us(event_timestamp)) / 1e6)::BIGINT AS delay
+        SELECT msg_time,
+               floor((epoch_us(msg_time) - epoch_us(event_timestamp)) / 1e6)::BIGINT AS delay
         FROM topic_clicks
     )
     GROUP BY arrival_date

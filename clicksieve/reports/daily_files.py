@@ -35,10 +35,9 @@ def row_accounting(click_log: DataFrame, item_catalog: DataFrame) -> DataFrame:
 
     A key's one kept row belongs to the earliest file that has the key.
     """
-    totals = (
-        clean(click_log, CLICKS)
-        .groupBy("file_date")
-        .agg(F.count("*").alias("raw_rows"), F.count_if(has_null_key(CLICKS.keys)).alias("rejected"))
+    files = clean(click_log, CLICKS).groupBy("file_date")
+    totals = files.agg(
+        F.count("*").alias("raw_rows"), F.count_if(has_null_key(CLICKS.keys)).alias("rejected")
     )
     valid = accepted(click_log, CLICKS)
     kept = valid.groupBy(*CLICKS.keys).agg(F.min("file_date").alias("file_date"))

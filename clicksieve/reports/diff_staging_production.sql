@@ -2,7 +2,8 @@ WITH counted AS (
     SELECT * EXCLUDE (is_staged), count(*) FILTER (is_staged) AS staged_copies,
            count(*) FILTER (NOT is_staged) AS prod_copies
     FROM (
-        SELECT * EXCLUDE (load_date, bad_id, bad_session, bad_visitor), true AS is_staged FROM staging
+        SELECT * EXCLUDE (load_date, bad_id, bad_session, bad_visitor), true AS is_staged
+        FROM staging
         UNION ALL
         SELECT *, false FROM production
     )

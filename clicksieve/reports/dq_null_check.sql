@@ -10,7 +10,8 @@ is_bad AS (
     FROM ids
 )
 SELECT table_name, count(*) AS total_rows, count(*) FILTER (id) AS bad_id,
-       count(*) FILTER (session_id) AS bad_session_id, count(*) FILTER (visitor_id) AS bad_visitor_id,
+       count(*) FILTER (session_id) AS bad_session_id,
+       count(*) FILTER (visitor_id) AS bad_visitor_id,
        count(*) FILTER (id OR session_id OR visitor_id) AS bad_rows,
        NOT bool_or(id OR session_id OR visitor_id) AS passed
 FROM is_bad

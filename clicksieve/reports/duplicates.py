@@ -5,19 +5,24 @@ from pyspark.sql import functions as F
 
 from clicksieve.datasets import CLICKS, ITEMS
 from clicksieve.operators.cleansing import accepted
+from clicksieve.operators.skew import summarise_per_key
 from clicksieve.sources.inputs import read_input
 
 
 def repeated_clicks(click_log: DataFrame) -> DataFrame:
     """The click keys with several rows. With one of `variants`, they are mere redeliveries."""
-    variants = accepted(click_log, CLICKS).groupBy(*CLICKS.columns).count()
-    per_key = variants.groupBy(*CLICKS.keys).agg(
-        F.sum("count").alias("copies"),
-        F.count("*").alias("variants"),
-        F.min("event_timestamp").alias("first_time"),
-        F.max("event_timestamp").alias("last_time"),
-    )
-    return per_key.where(F.col("copies") > 1)
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        variants = rows.groupBy(*CLICKS.columns).count()
+        return variants.groupBy(*CLICKS.keys).agg(
+            F.sum("count").alias("copies"),
+            F.count("*").alias("variants"),
+            F.min("event_timestamp").alias("first_time"),
+            F.max("event_timestamp").alias("last_time"),
+        )
+
+    clicks = accepted(click_log, CLICKS)
+    return summarise_per_key(clicks, CLICKS.keys, summarise, clicks).where(F.col("copies") > 1)
 
 
 def conflicting_listings(item_catalog: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ WITH sent AS (
 ),
 cells AS (
     SELECT dataset, unnest(column_names) AS column_name, unnest(fields) AS before,
-           unnest(string_split(coalesce(array_to_string(fields, ','), ''), ',')[:len(fields)]) AS after
+           unnest(string_split(coalesce(array_to_string(fields, ','), ''), ',')[:len(fields)])
+               AS after
     FROM sent
 )
 SELECT dataset, column_name, count(*) AS source_rows, count(*) AS sink_rows,

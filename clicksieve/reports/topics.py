@@ -22,7 +22,8 @@ def offset_gaps(messages: DataFrame, block_bits: int = 12) -> DataFrame:
     """
     partition = ["dataset", "msg_partition"]
     block = [*partition, "block"]
-    rows = messages.select("dataset", *ENVELOPE, F.shiftright("msg_offset", block_bits).alias("block"))
+    block_number = F.shiftright("msg_offset", block_bits)
+    rows = messages.select("dataset", *ENVELOPE, block_number.alias("block"))
     summaries = rows.groupBy(*block).agg(
         F.count("*").alias("messages"),
         F.min("msg_offset").alias("msg_offset"),

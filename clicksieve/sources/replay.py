@@ -54,9 +54,11 @@ class Replay:
         self._folder = scratch_folder(self._spark, "replay")
         self.cuts = even_cuts(rows, time) if cuts is None else list(cuts)
 
-        starts = F.array(*map(F.lit, self.cuts))
-        period = F.size(F.filter(starts, lambda start: start <= F.col(time)))
-        rows.withColumn("period", period).write.partitionBy("period").parquet(self._held)
+        period = F.when(F.col(time).isNull(), 0)
+        for number, end in enumerate(self.cuts):
+            period = period.when(F.col(time) < end, number)
+        sorted_out = rows.withColumn("period", period.otherwise(len(self.cuts)))
+        sorted_out.write.partitionBy("period").parquet(self._held)
 
         filesystem.make_folder(self._spark, self._released)
         reader = self._spark.readStream.schema(rows.schema)

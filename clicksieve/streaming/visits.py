@@ -82,8 +82,7 @@ def _add_clicks(activity: DataFrame, clicks: DataFrame, max_pause: dt.timedelta)
         time.alias("last_at"),
     )
     return (
-        activity.select(*arrived.columns)
-        .union(arrived)
+        arrived.union(activity.select(*arrived.columns))
         .groupBy(*_SLOT, "item_id")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     )

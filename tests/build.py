@@ -37,10 +37,10 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def click(number, session, item, time=START, visitor="V1", device="phone", source="direct") -> tuple:
+def click(number, session, item, time=START) -> tuple:
     """The seven text fields of a raw click."""
     text = time.strftime("%m/%d/%Y %H:%M") if isinstance(time, dt.datetime) else time
-    return (None if number is None else str(number), text, device, session, visitor, item, source)
+    return (None if number is None else str(number), text, "phone", session, "V1", item, "direct")
 
 
 def view(session, item, time=START, visitor="V1", price=1.0, kind="T", department="d", number="1"):

@@ -18,8 +18,7 @@ _DUCKDB_TYPES = {"varchar": "string", "integer": "int"}
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples, with times in UTC without a zone and arrays as tuples."""
-    columns = [[_plain(value) for value in column.to_pylist()] for column in frame.toArrow().columns]
-    return list(zip(*columns))
+    return list(zip(*(map(_plain, column.to_pylist()) for column in frame.toArrow().columns)))
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:

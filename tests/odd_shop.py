@@ -35,7 +35,8 @@ BAD_TIMES = [
 FAR_TIMES = ["12/31/1969 23:59", "01/01/1970 0:00", "02/29/2036 12:00", " 01/05/2026 09:05 "]
 PRICES = ["1", "1.0", "2.5e+01", "+.5", "7.", "0", "-1", "0.005", "-0.005", "9999999999.995", " 3 "]
 BAD_PRICES = [None, "", "$4", "33,95", "NaN", "Infinity", "1e39", "1.5f", "0x10", "\t2", "1e", "."]
-TEXTS = [None, "", " ", "a", "A ", "b", "Été", "文具", 'say "hi"', "a,b", "a\\", "a\nb", "\tc", "null"]
+PUNCTUATED = ['say "hi"', "a,b", "a\\", "a\nb", "\tc"]
+TEXTS = [None, "", " ", "a", "A ", "b", "Été", "文具", *PUNCTUATED, "null"]
 STORED_PRICES = [None, 0.0, 1.0, 1.0, 2.5, 19.99, -1.0, 1e6, float("nan"), float("inf")]
 
 # Production spans the end of daylight saving time in North America.
@@ -87,7 +88,8 @@ class _OddShop(random.Random):
         return self.mostly("i0", ITEM_IDS, 0.33)
 
     def minutes(self) -> dt.timedelta:
-        return dt.timedelta(hours=self.randrange(0, 96, 3), minutes=self.choice([0, 0, 1, 30, 31, 61]))
+        hours = self.randrange(0, 96, 3)
+        return dt.timedelta(hours=hours, minutes=self.choice([0, 0, 1, 30, 31, 61]))
 
     def click(self, time: dt.datetime) -> tuple:
         session = self.skewed("s", 60)

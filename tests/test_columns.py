@@ -71,7 +71,10 @@ def test_cast_keeps_bad_values_as_flagged_nulls(spark, type_name, ansi):
 
 @pytest.mark.parametrize(
     ("time_format", "text"),
-    [("yyyy-MM-dd'T'HH:mm'Z'", "2021-03-07T09:05Z"), ("yyyy-MM-dd HH:mmXXX", "2021-03-07 10:05+01:00")],
+    [
+        ("yyyy-MM-dd'T'HH:mm'Z'", "2021-03-07T09:05Z"),
+        ("yyyy-MM-dd HH:mmXXX", "2021-03-07 10:05+01:00"),
+    ],
 )
 def test_cast_takes_other_time_formats(spark, time_format, text):
     rows = columns.cast(frame(spark, "t string", [(text,)]), {"t": "timestamp"}, time_format)

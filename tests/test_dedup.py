@@ -12,7 +12,8 @@ from tests.compare import assert_one_row_per_key, assert_rows, sql_rows
 
 
 def test_latest_puts_nulls_last_and_breaks_ties_by_value(spark):
-    rows = [("a", None, "x"), ("a", 1, "z"), ("a", 1, None), ("a", 1, "y"), (None, 1, "p"), (None, 2, "q")]
+    rows = [("a", None, "x"), ("a", 1, "z"), ("a", 1, None), ("a", 1, "y")]
+    rows += [(None, 1, "p"), (None, 2, "q")]
     latest = keep_latest(frame(spark, "key string, time int, value string", rows), ["key"], "time")
     assert_rows(latest, [("a", 1, "y"), (None, 2, "q")])
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -40,8 +41,8 @@ def test_visitor_estimates(spark, shop):
 def test_sketches_of_separate_loads_combine(spark, large_shop):
     click_log = read_input(spark, large_shop, "click_log")
     is_early = F.col("file_date") < "2026-01-01"
-    sketches = daily_sketches(click_log.where(is_early)).union(daily_sketches(click_log.where(~is_early)))
-    assert_close_to_exact_visitors(roll_up_sketches(sketches), large_shop)
+    early, late = (daily_sketches(click_log.where(part)) for part in (is_early, ~is_early))
+    assert_close_to_exact_visitors(roll_up_sketches(early.union(late)), large_shop)
 
 
 def test_price_quantiles_are_within_a_percent_in_rank(spark, shop):
@@ -50,7 +51,7 @@ def test_price_quantiles_are_within_a_percent_in_rank(spark, shop):
         if price is not None and math.isfinite(price):
             prices[department].append(price)
     found = rows_of(approx_price_quantiles(spark, shop))
-    assert Counter(row[:2] for row in found) == {(d, p): 1 for d in prices for p in (5, 25, 50, 75, 95)}
+    assert Counter(row[:2] for row in found) == Counter(product(prices, (5, 25, 50, 75, 95)))
     for department, percent, count, price in found:
         viewed = np.array(prices[department])
         assert count == len(viewed) and price in viewed
@@ -67,7 +68,7 @@ def test_hot_keys_are_complete_and_nearly_exact(spark, shop):
             shop, f"SELECT {kind}_id, count(*) FROM file_clicks WHERE good_{kind} GROUP BY 1"
         )
     }
-    found = {(column, value): count for column, value, count in rows_of(approx_hot_keys(spark, shop))}
+    found = {row[:2]: row[2] for row in rows_of(approx_hot_keys(spark, shop))}
     assert {key for key, count in exact.items() if count >= 0.005 * total} <= set(found)
     for key, count in found.items():
         assert exact[key] >= 0.004 * total and abs(count - exact[key]) <= 0.001 * total
@@ -75,7 +76,8 @@ def test_hot_keys_are_complete_and_nearly_exact(spark, shop):
 
 def test_a_barely_hot_key_is_found_among_a_million_others(spark):
     number = F.col("id")
-    item = F.when(number % 200 == 0, "hot").when(number % 260 == 1, "warm").otherwise(number.cast("string"))
+    planted = F.when(number % 200 == 0, "hot").when(number % 260 == 1, "warm")
+    item = planted.otherwise(number.cast("string"))
     found = dominant_ids(spark.range(10**6).select(item.alias("item_id")), "item_id", 0.005)
     assert rows_of(found) == [("item_id", "HOT", pytest.approx(5000, abs=1000))]
 

@@ -9,12 +9,12 @@ from tests.compare import assert_rows
 
 FORMATS = ["csv", "json", "orc", "parquet"]
 SCHEMA = "a string, b string"
-AWKWARD = ["", " x ", "\t", "007", "a,b", '"', 'a""b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "é文", "a"]
+PUNCTUATED = ["a,b", '"', 'a""b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#"]
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_text_survives_a_round_trip(spark, folder, file_format):
-    values = [*AWKWARD, "b", "x" * 100_000, None]
+    values = [*PUNCTUATED, "", " x ", "\t", "007", "é文", "a", "b", "x" * 100_000, None]
     rows = [(a, b) for a in values for b in values]
     write_files(frame(spark, SCHEMA, rows).repartition(3), folder, file_format)
     if file_format == "csv":

@@ -27,7 +27,8 @@ def solved_page_rank(nodes: list, edges: list[tuple]) -> dict:
         walk[place[source], place[target]] += weight
     walk[walk.sum(axis=1) == 0] = 1
     walk /= walk.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(size) - 0.85 * walk.T, np.full(size, 0.15 / size))))
+    scores = np.linalg.solve(np.eye(size) - 0.85 * walk.T, np.full(size, 0.15 / size))
+    return dict(zip(nodes, scores))
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
@@ -81,7 +82,7 @@ def test_item_communities_follow_browsing_and_echo_the_catalogue(spark, small_sh
         chance = sum((count / (2 * len(moves))) ** 2 for count in ends.values())
         return sum(a == b for a, b in moves) / len(moves) - chance
 
-    by_item = items.set_index("item_id")
-    assert modularity(by_item.community_id.to_dict()) > modularity(by_item.department_name.to_dict())
+    by_item = items.set_index("item_id").to_dict()
+    assert modularity(by_item["community_id"]) > modularity(by_item["department_name"])
     commonest_share = items.department_name.value_counts(normalize=True).max()
     assert (items.department_name == items.main_department).mean() > 3 * commonest_share

@@ -11,6 +11,7 @@ from clicksieve.operators.cleansing import rejected
 from clicksieve.plans.catalog import CurrentCatalog, upsert_catalog
 from clicksieve.plans.cleansing import cleanse_clicks, cleanse_items, reject_table
 from clicksieve.plans.enrichment import enrich_clicks_batch, stage_batch
+from clicksieve.plans.holding import HoldingArea
 from clicksieve.plans.incremental import DailyLoad, load_daily_files_incrementally
 from clicksieve.plans.production import merge_staged, refresh_items
 from clicksieve.sources.inputs import SCHEMAS, read_input
@@ -73,11 +74,23 @@ def test_daily_load_finishes_a_broken_run_and_ignores_a_repeated_one(
     assert resumed.loaded_through() == january(1)
     for last_day in (31, 31, 2):
         resumed.run(*feeds, january(last_day))
-    assert_matches_sql(resumed.enriched.read(), odd_shop, expected_sql(load_daily_files_incrementally))
+    expected = expected_sql(load_daily_files_incrementally)
+    assert_matches_sql(resumed.enriched.read(), odd_shop, expected)
     assert_rejects_stored_once(feeds[0], CLICKS, folder)
     assert_rejects_stored_once(feeds[1], ITEMS, folder)
 
 
+def test_sweeping_the_holding_area_loses_no_click(spark, folder):
+    holding = HoldingArea(spark, folder, sweep_after=2)
+    deliveries = [("ab", "", ""), ("c", "a", "a"), ("", "", ""), ("a", "b", "ab"), ("", "", "")]
+    for number, (clicked, listed, matched) in enumerate(deliveries):
+        new_clicks = frame(spark, "item_id string", [(item,) for item in clicked])
+        new_listings = frame(spark, "item_id string", [(item,) for item in listed])
+        for _ in range(2):
+            assert_rows(holding.match(new_clicks, new_listings, str(number)), matched)
+    assert_rows(holding.held.read(), [("c",)])
+
+
 def test_catalog_takes_days_in_any_order_and_more_than_once(spark, odd_shop, feeds, folder):
     for first, last in [(20, 31), (1, 2), (3, 19), (1, 2)]:
         catalog = CurrentCatalog(spark, folder)
@@ -109,6 +122,7 @@ def test_a_failed_refresh_leaves_production_and_a_repeated_one_changes_nothing(s
     with pytest.raises(Exception, match="broken"):
         refresh_items(production, failing(catalog))
     assert_rows(production.read(), [view("S", "I")])
+    refreshed = view("S", "I", price=3.0, kind=None, department="new")
     for changed in (True, False):
         refresh_items(production, catalog)
-        assert_rows(production.read(), [(*view("S", "I", price=3.0, kind=None, department="new"), changed)])
+        assert_rows(production.read(), [(*refreshed, changed)])

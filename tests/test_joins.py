@@ -70,7 +70,8 @@ def test_even_or_empty_rows_have_no_hot_keys(spark):
 
 
 def test_as_of_takes_the_latest_version_that_has_begun(spark, as_if_huge):
-    facts = frame(spark, "key string, t int", [("a", t) for t in (None, 0, 1, 4, 5, 9)] + [("b", 3)])
+    times = [("a", t) for t in (None, 0, 1, 4, 5, 9)]
+    facts = frame(spark, "key string, t int", [*times, ("b", 3)])
     versions = frame(spark, "key string, since int, price int", [("a", 1, 10), ("a", 5, None)])
     assert_rows(
         join_as_of(facts, versions, ["key"], "t", "since"),

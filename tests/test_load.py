@@ -112,7 +112,8 @@ def test_command_line_reports_the_outcome_in_its_status(spark, folder, files, da
 
 def test_command_line_runs_a_job_by_name(spark, odd_shop, folder):
     output = f"{folder}/counts"
-    assert cli.main(["job", "reports.checks.row_count_guard", "--data", odd_shop, "--output", output]) == 0
+    command = ["job", "reports.checks.row_count_guard", "--data", odd_shop, "--output", output]
+    assert cli.main(command) == 0
     assert spark.read.parquet(output).count() == 6
     with pytest.raises(SystemExit):
         cli.main(["job", "reports.nothing", "--data", odd_shop])

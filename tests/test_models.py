@@ -2,11 +2,11 @@
 
 import datetime as dt
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from clicksieve.datasets import ENRICHED_SCHEMA
 from clicksieve.errors import EmptyInputError
@@ -17,14 +17,16 @@ from tests.compare import assert_rows, rows_of, sql_rows
 
 FIRST_FILE = """
     SELECT *, item_id IN (
-        SELECT item_id FROM file_listings WHERE file_date = (SELECT min(file_date) FROM item_catalog)
+        SELECT item_id FROM file_listings
+        WHERE file_date = (SELECT min(file_date) FROM item_catalog)
     )
     FROM first_listings
 """
 
 
 def catalog_of(shop) -> pd.DataFrame:
-    return pd.DataFrame(sql_rows(shop, FIRST_FILE), columns=["item", "price", "type", "department", "old"])
+    columns = ["item", "price", "type", "department", "old"]
+    return pd.DataFrame(sql_rows(shop, FIRST_FILE), columns=columns)
 
 
 def seen_items(shop, when: str) -> dict[str, set]:
@@ -54,10 +56,10 @@ def test_recommendations_beat_the_bestsellers(spark, large_shop):
     later = seen_items(large_shop, "event_timestamp >= '2025-11-09'")
     fans = Counter(item for items in seen.values() for item in items)
     bestsellers = sorted(fans, key=lambda item: (-fans[item], item))
-    baseline_hits = sum(
-        not later[visitor].isdisjoint([i for i in bestsellers[: len(own) + 10] if i not in own][:10])
-        for visitor, own in seen.items()
-    )
+    baseline_hits = 0
+    for visitor, own in seen.items():
+        unseen = (item for item in bestsellers if item not in own)
+        baseline_hits += not later[visitor].isdisjoint(islice(unseen, 10))
     offered = rows_of(recommend.recommend_items(spark, large_shop))
     hits = {visitor for visitor, _, item, _ in offered if item in later[visitor]}
     assert len(hits) > 1.04 * baseline_hits
@@ -91,7 +93,8 @@ def test_bounce_model_is_never_certain_and_needs_training_rows(spark):
 def test_segments_are_compact_and_stable(spark, shop):
     found = segments.segment_visitors(spark, shop)
     measures = "count(*), count(DISTINCT session_id), count(DISTINCT department_name)"
-    assert_rows(found.drop("segment"), sql_rows(shop, f"SELECT visitor_id, {measures} FROM production GROUP BY 1"))
+    expected = sql_rows(shop, f"SELECT visitor_id, {measures} FROM production GROUP BY 1")
+    assert_rows(found.drop("segment"), expected)
 
     visitors = found.toPandas()
     assert set(visitors.segment) == set(range(5))
@@ -104,7 +107,7 @@ def test_segments_are_compact_and_stable(spark, shop):
 
 
 def test_fewer_kinds_of_visitor_than_segments(spark):
-    views = frame(spark, ENRICHED_SCHEMA, [view("A", "I", visitor="V"), view("B", "I", visitor="W")])
+    views = frame(spark, ENRICHED_SCHEMA, [view(name, "I", visitor=name) for name in "VW"])
     assert_rows(segments.assign_segments(views), [("V", 1, 1, 1, 0), ("W", 1, 1, 1, 0)])
 
 
@@ -121,12 +124,14 @@ def test_every_other_item_gets_a_known_department_and_a_positive_price(spark, sh
 
 
 def test_imputation_beats_the_overall_answer(spark, small_shop):
-    inferred = imputation.infer_item_departments(spark, small_shop).where("department_name <> ''").toPandas()
+    inferred = imputation.infer_item_departments(spark, small_shop)
+    inferred = inferred.where("department_name <> ''").toPandas()
     assert (inferred.department_name == inferred.predicted_department).mean() > 0.7
 
     items = catalog_of(small_shop)
     median = items.price[items.old & (items.price > 0)].median()
-    estimated = imputation.estimate_item_prices(spark, small_shop).where("item_price > 0").toPandas()
+    estimated = imputation.estimate_item_prices(spark, small_shop)
+    estimated = estimated.where("item_price > 0").toPandas()
     error = np.abs(np.log(estimated.estimated_price / estimated.item_price)).mean()
     assert error < 0.6 * np.abs(np.log(median / estimated.item_price)).mean()
 
@@ -154,7 +159,8 @@ def test_forecast_covers_every_department_and_day(spark, shop):
 def test_forecast_beats_the_daily_mean_without_seeing_the_week(spark, large_shop):
     past = "FROM production WHERE department_name IS NOT NULL AND event_timestamp < '2025-11-16'"
     days = f"(SELECT count(DISTINCT event_timestamp::DATE) {past})"
-    means = dict(sql_rows(large_shop, f"SELECT department_name, count(*) / {days} {past} GROUP BY 1"))
+    daily_means = f"SELECT department_name, count(*) / {days} {past} GROUP BY 1"
+    means = dict(sql_rows(large_shop, daily_means))
     found = forecast.forecast_department_traffic(spark, large_shop)
     week = found.toPandas()
     baseline_error = (week.department_name.map(means) - week.actual_views).abs().sum()
@@ -166,11 +172,12 @@ def test_forecast_beats_the_daily_mean_without_seeing_the_week(spark, large_shop
 
 
 def test_nearest_embeddings_share_a_department_that_training_never_saw(spark, small_shop):
-    learned = embeddings.learn_item_embeddings(spark, small_shop).where(F.col("moves") >= 8).toPandas()
+    learned = embeddings.learn_item_embeddings(spark, small_shop).where("moves >= 8").toPandas()
     vectors = np.stack(learned.embedding)
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-5)
     similarity = vectors @ vectors.T - 2 * np.eye(len(vectors))
-    departments = learned.item_id.map(catalog_of(small_shop).set_index("item").department).to_numpy()
+    listed = catalog_of(small_shop).set_index("item")
+    departments = learned.item_id.map(listed.department).to_numpy()
     assert np.mean(departments == departments[similarity.argmax(axis=1)]) > 0.7
 
 

@@ -38,7 +38,8 @@ def test_previous_row(rows):
 
 
 def test_running_total(rows):
-    plain = rows.select("*", F.sum("id").over(in_order()), F.sum("id").over(Window.partitionBy("key")))
+    total = F.sum("id")
+    plain = rows.select("*", total.over(in_order()), total.over(Window.partitionBy("key")))
     assert_rows(with_running_total(rows, ["key"], ORDER, F.col("id")), rows_of(plain))
 
 

@@ -30,7 +30,9 @@ def test_scans_read_only_the_columns_a_job_needs(spark, small_shop):
     assert "struct<event_timestamp:string,visitor_id:string>" in retention
 
 
-@pytest.mark.parametrize(("unpack", "parser"), [(unpack_delimited, "split("), (unpack_json, "from_json(")])
+@pytest.mark.parametrize(
+    ("unpack", "parser"), [(unpack_delimited, "split("), (unpack_json, "from_json(")]
+)
 def test_a_message_is_parsed_once(spark, small_shop, unpack, parser):
     clicks = accepted(unpack(read_input(spark, small_shop, "click_topic"), CLICKS.columns), CLICKS)
     assert plan_of(clicks).count(parser) == 1

@@ -16,7 +16,8 @@ from tests.compare import assert_rows, rows_of
 
 def repaired(spark, dataset, texts) -> list[tuple]:
     """Status, `has_key` and columns for each text, in order."""
-    messages = [(n, 0, START, None if text is None else text.encode()) for n, text in enumerate(texts)]
+    payloads = (None if text is None else text.encode() for text in texts)
+    messages = [(offset, 0, START, payload) for offset, payload in enumerate(payloads)]
     rows = rows_of(repair_messages(frame(spark, MESSAGE_SCHEMA, messages), dataset))
     return [row[3:] for row in sorted(rows, key=lambda row: row[2])]
 
@@ -27,12 +28,14 @@ def without_placeholders(row: tuple) -> tuple:
 
 
 def test_fields_return_to_their_columns(spark):
-    sound = [f"AB{1000 + n},{n}.50,TT-{100 + n},{name}" for n in range(60) for name in ("Pots", "Toys")]
+    departments = ["Pots", "Toys"] * 60
+    sound = [f"AB{1000 + n},{n}.50,TT-{100 + n},{name}" for n, name in enumerate(departments)]
     cases = {
         "AB1001,2.50,TT-101,Toys": ("intact", True, "AB1001", "2.50", "TT-101", "Toys"),
         "12.50,TT-101,Toys": ("repaired", False, None, "12.50", "TT-101", "Toys"),
         " ab1001,TT-101": ("repaired", True, " ab1001", None, "TT-101", None),
-        "AB1001,2.50,TT-101,Pots, Pans": ("repaired", True, "AB1001", "2.50", "TT-101", "Pots, Pans"),
+        "AB1001,2.50,TT-101,Pots, XL": ("repaired", True, "AB1001", "2.50", "TT-101", "Pots, XL"),
+        "AB1001,2.50,x,TT-101,Toys": ("repaired", True, "AB1001", "2.50,x", "TT-101", "Toys"),
         "ping": ("unreadable", False, None, None, None, None),
         "": ("unreadable", False, None, None, None, None),
         None: ("unreadable", False, None, None, None, None),
@@ -52,7 +55,8 @@ def test_rows_that_packing_damaged_come_back(spark, small_shop, table, dataset):
             restored["damaged"].append(found[2:] == row)
         else:
             # (None, "null") and ("null", None) pack alike, so only the real values have a place.
-            restored["ambiguous"].append(without_placeholders(found[2:]) == without_placeholders(row))
+            real_values = without_placeholders(row)
+            restored["ambiguous"].append(without_placeholders(found[2:]) == real_values)
     assert len(restored["damaged"]) > 100
     assert fmean(restored["undamaged"]) > 0.999
     assert fmean(restored["damaged"]) > 0.98
@@ -66,4 +70,5 @@ def test_repair_only_moves_text_and_covers_every_message(spark, shop):
         found = both.where(F.col("dataset") == dataset.name)
         assert_rows(found.select(*POSITION), rows_of(messages.select(*POSITION)))
         readable = found.where("status <> 'unreadable'").join(messages, list(POSITION))
-        assert readable.where(pack_delimited(dataset.columns) != F.col("msg_value").cast("string")).isEmpty()
+        sent = F.col("msg_value").cast("string")
+        assert readable.where(pack_delimited(dataset.columns) != sent).isEmpty()

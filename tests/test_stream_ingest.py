@@ -25,7 +25,8 @@ LISTINGS = f"SELECT {', '.join(ITEMS.columns)} FROM topic_listings WHERE good_it
 def assert_enriches_the_topics(staged, shop, before="9999-01-01"):
     """One whole click per listed key, and one and the same whole listing per clicked item."""
     in_time = f"AND msg_time < '{before}'"
-    clicks, listings = f"(SELECT {CLICK_COLUMNS} {VALID_MESSAGES} {in_time})", f"({LISTINGS} {in_time})"
+    clicks = f"(SELECT {CLICK_COLUMNS} {VALID_MESSAGES} {in_time})"
+    listings = f"({LISTINGS} {in_time})"
     listed = sql_rows(shop, f"FROM {clicks} SEMI JOIN {listings} USING (item_id)")
     clicked = sql_rows(shop, f"FROM {listings} SEMI JOIN {clicks} USING (item_id)")
     assert_one_row_per_key(staged.select(*CLICKS.columns), CLICKS.keys, listed)
@@ -34,7 +35,8 @@ def assert_enriches_the_topics(staged, shop, before="9999-01-01"):
 
 @pytest.fixture
 def raw(clicks, items):
-    return unpack_delimited(clicks.stream, CLICKS.columns), unpack_delimited(items.stream, ITEMS.columns)
+    raw_clicks = unpack_delimited(clicks.stream, CLICKS.columns)
+    return raw_clicks, unpack_delimited(items.stream, ITEMS.columns)
 
 
 @pytest.mark.parametrize("job", [ingest.stream_topics_to_staging, ingest.join_stream_stream])
@@ -57,7 +59,8 @@ def test_a_click_waits_for_its_item_through_restarts_and_crashes(
         forget_last_commits(folder)
         return staged.select("id", "item_id", "item_price")
 
-    clicks.send((START, click(1, "s", "a")), (START, click(2, "s", "b")), (START, click(3, "", "a")))
+    clicks.send((START, click(1, "s", "a")), (START, click(2, "s", "b")))
+    clicks.send((START, click(3, "", "a")))
     items.send((START, "a,1,t,d"))
     assert_rows(run_and_crash(), [("1", "A", 1.0)])
     clicks.send((START, click(4, " S", "B")), (START, click(5, "t", "a")))
@@ -81,8 +84,8 @@ def test_quarantine_adds_nothing_without_new_messages(clicks, items, raw, folder
     clicks.send((START, None), (START, None), (START, click(1, "s", "a")))
     items.send((START, "null,1,t,d"))
     for _ in range(2):
-        rejects = ingest.quarantine_job(*raw, folder).drain()
-        assert_rows(rejects.select("dataset", "item_id"), [("click", None)] * 2 + [("item", "NULL")])
+        rejects = ingest.quarantine_job(*raw, folder).drain().select("dataset", "item_id")
+        assert_rows(rejects, [("click", None)] * 2 + [("item", "NULL")])
 
 
 def test_stream_cleansing_emits_each_key_once(spark, shop):
@@ -101,7 +104,8 @@ def test_seen_keys_survive_a_crash(spark, clicks, folder):
 
 def test_expiring_dedup_emits_every_key_and_repeats_only_after_an_hour(spark, shop):
     emitted = rows_of(dedup.stream_dedup_expiring(spark, shop))
-    sent = sql_rows(shop, f"SELECT msg_partition, msg_offset, msg_time, session_id, item_id {VALID_MESSAGES}")
+    columns = "msg_partition, msg_offset, msg_time, session_id, item_id"
+    sent = sql_rows(shop, f"SELECT {columns} {VALID_MESSAGES}")
     assert set(emitted) <= set(sent)
     times = defaultdict(list)
     for *_, time, session, item in emitted:

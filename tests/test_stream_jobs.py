@@ -46,7 +46,8 @@ def test_a_query_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, clicks,
 
 def test_table_can_hold_just_the_latest_delivery(spark, clicks, texts, new_table, folder):
     table = new_table("t")
-    job = StreamJob(spark, [table_sink(texts, table, f"{folder}/c", keep_earlier=False)], table.read)
+    writer = table_sink(texts, table, f"{folder}/checkpoint", keep_earlier=False)
+    job = StreamJob(spark, [writer], table.read)
     for text in "ab":
         clicks.send((START, text))
         assert_rows(job.drain(), [(text,)])
@@ -61,7 +62,9 @@ def test_a_continuous_run_stops_at_its_timeout(spark, clicks, texts, folder):
     assert_rows(job.drain(), [("a",)])
 
 
-def test_a_failed_write_fails_the_job_and_stops_its_other_queries(spark, clicks, texts, new_table, folder):
+def test_a_failed_write_fails_the_job_and_stops_its_other_queries(
+    spark, clicks, texts, new_table, folder
+):
     clicks.send((START, "a"))
     sound = folder_job(texts, folder)
     broken = table_sink(failing(texts), new_table("t"), f"{folder}/broken")

@@ -40,7 +40,9 @@ def shuffled_replay(spark, shop, topic):
 
 
 @pytest.mark.parametrize(("query", "topic", "job", "options"), ANY_ORDER_JOBS)
-def test_arrival_order_and_crashes_do_not_matter(spark, odd_shop, folder, query, topic, job, options):
+def test_arrival_order_and_crashes_do_not_matter(
+    spark, odd_shop, folder, query, topic, job, options
+):
     replay = shuffled_replay(spark, odd_shop, topic)
     result = drain_with_crashes(replay, lambda: job(replay.stream, folder, **options), folder)
     assert_matches_sql(result, odd_shop, expected_sql(query))
@@ -57,7 +59,9 @@ def test_department_totals_count_no_view_twice(spark, odd_shop, folder):
 
 def test_last_prices_survive_crashes(spark, odd_shop, folder):
     replay = Replay(read_input(spark, odd_shop, "item_topic"))
-    changes = drain_with_crashes(replay, lambda: listings.price_changes_job(replay.stream, folder), folder)
+    changes = drain_with_crashes(
+        replay, lambda: listings.price_changes_job(replay.stream, folder), folder
+    )
     assert_matches_sql(changes, odd_shop, expected_sql(listings.stream_price_changes))
 
 
@@ -115,7 +119,8 @@ def test_a_click_is_held_only_as_long_as_it_may_wait(clicks, items, folder):
 
     wait.close()
     wait.close()
+    timed_out = [(item, None, "timed_out") for item in "CDE"]
     assert_rows(
         wait.outcomes.read().select("item_id", "listed_at", "status"),
-        [("A", START, "ready"), ("B", limit, "waited"), *((item, None, "timed_out") for item in "CDE")],
+        [("A", START, "ready"), ("B", limit, "waited"), *timed_out],
     )
