@@ -63,7 +63,10 @@ def source_quality(views: DataFrame) -> DataFrame:
 def count_moves(
     views: DataFrame, column: str, order: Sequence[str] = ("event_timestamp", "item_id")
 ) -> DataFrame:
-    """How often (`weight`) a session's next timed view takes `column` from `source` to `target`."""
+    """How often (`weight`) a session's next timed view takes `column` from `source` to `target`.
+
+    The `order` columns must tell a session's views apart.
+    """
     needed = dict.fromkeys(["session_id", *order, column])
     timed = views.where(F.col("event_timestamp").isNotNull()).select(*needed)
     return (

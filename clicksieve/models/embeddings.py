@@ -30,8 +30,8 @@ def embed_items(click_log: DataFrame, dimensions: int = 32, steps: int = 4) -> D
     """
     order = ("event_timestamp", "number", "item_id")
     clicks = timed_clicks(click_log, *CLICKS.keys).withColumn("number", click_number(F.col("id")))
-    # Redelivered clicks sort next to each other, and their moves are loops, which are dropped.
-    edges = materialize(both_ways(count_moves(clicks, "item_id", order)), "edges")
+    once = materialize(clicks.select("session_id", *order).distinct(), "clicks")
+    edges = materialize(both_ways(count_moves(once, "item_id", order)), "edges")
     degrees = edges.groupBy(F.col("source").alias("target")).agg(F.sum("weight").alias("moves"))
 
     # A popular item is next to everything, so it says less about its neighbours.

@@ -1,7 +1,9 @@
 """Measure sizes and hot keys, so that joins and windows can choose a plan that holds."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ SALT = "_salt"
 # A key with fewer rows than this never burdens a task, whatever its share.
 MIN_HOT_ROWS = 10_000
 
+# Salts are hashed to partitions, and only many small ones come out even.
+_SALTS_PER_PARTITION = 16
+
 # The sketches of the map tasks are merged in this many groups rather than in one task.
 _SKETCH_GROUPS = 512
 _MAX_SKETCH_VALUES = 1_000_000
@@ -48,7 +53,7 @@ def frequent_values(rows: DataFrame, value: Column, count: int) -> DataFrame:
     Returns `value` and `estimated_rows`, which is within about 1/`count` of all rows of the
     truth. Null values are not counted; the row with a null `value` holds the exact total.
     """
-    tracked = min(8 * count, _MAX_SKETCH_VALUES)
+    tracked = min(4 * count, _MAX_SKETCH_VALUES)
     top = F.call_function("approx_top_k", value, F.lit(min(count, tracked)), F.lit(tracked))
     total = F.struct(F.lit(None).alias("item"), F.count("*").alias("count"))
     return (
@@ -65,32 +70,39 @@ def frequent_values(rows: DataFrame, value: Column, count: int) -> DataFrame:
 class HotKeys:
     """The keys that each hold more than half of an even shuffle partition.
 
-    There are at most two per partition, and they are kept as hashes. They only steer how work
-    is spread: results are the same whichever keys are listed. The set is false when empty.
+    There are at most two per partition. They only steer how work is spread: results are the
+    same whichever keys are listed. The set is false when it is empty.
+
+    Attributes:
+        fields: The key columns.
+        ways: For the hash of each hot key, the number of salts it is split into. This grows
+            with the key's share, so all keys together have a fixed multiple of the partitions.
     """
 
     fields: tuple[T.StructField, ...]
-    hashes: tuple[int, ...]
-    ways: int
+    ways: Mapping[int, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Scan the key columns of `rows` once."""
-        ways = 2 * shuffle_width(rows)
-        counts = frequent_values(rows, F.xxhash64(*keys), 8 * ways)
-        largest = dict(counts.orderBy(F.desc("estimated_rows")).limit(ways + 1).collect())
-        threshold = max(largest.pop(None, 0) / ways, MIN_HOT_ROWS)
-        hashes = tuple(key for key, size in largest.items() if size >= threshold)
-        return cls(tuple(rows.schema[key] for key in keys), hashes, ways)
+        width = shuffle_width(rows)
+        counts = frequent_values(rows, F.xxhash64(*keys), 8 * width)
+        sizes = dict(counts.orderBy(F.desc("estimated_rows")).take(2 * width + 1))
+        partition_rows = sizes.pop(None, 0) / width
+        ways = {
+            key: _SALTS_PER_PARTITION * 2 ** math.ceil(math.log2(1 + size / partition_rows))
+            for key, size in sizes.items()
+            if size >= max(partition_rows / 2, MIN_HOT_ROWS)
+        }
+        return cls(tuple(rows.schema[key] for key in keys), ways)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.ways)
 
     @property
     def matches(self) -> Column:
         """Whether a row's key is hot; never null."""
-        typed = (F.col(field.name).try_cast(field.dataType) for field in self.fields)
-        return F.xxhash64(*typed).isin(*self.hashes)
+        return self._hash.isin(*self.ways)
 
     @property
     def join_keys(self) -> list[str]:
@@ -98,22 +110,33 @@ class HotKeys:
         return [field.name for field in self.fields] + ([SALT] if self else [])
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key out over `ways` salts.
+        """Deal the rows of each hot key out over its salts.
 
         The partition number parts identical rows, and a retried task deals the same way.
         """
         if not self:
             return rows
         hashable = [name for name, type_name in rows.dtypes if "map<" not in type_name]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(self.ways))
-        return rows.withColumn(SALT, F.when(self.matches, salt).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), self._salts))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its salts."""
         if not self:
             return rows
-        last = F.when(self.matches, self.ways - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+
+    @property
+    def _hash(self) -> Column:
+        return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in self.fields))
+
+    @cached_property
+    def _salts(self) -> Column:
+        """A row's number of salts. They are powers of two, so this takes only a few set tests."""
+        salts = F.when(~self.matches, 1)
+        for count in sorted(set(self.ways.values()), reverse=True):
+            alike = [key for key, ways in self.ways.items() if ways == count]
+            salts = salts.when(self._hash.isin(*alike), count)
+        return salts.otherwise(1)
 
 
 def summarise_per_key(

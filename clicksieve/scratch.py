@@ -49,8 +49,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     They are computed on entry, so that size checks within the block see their real size.
     """
+    was_cached = rows.is_cached
     try:
-        rows.persist().count()
+        if not was_cached:
+            rows.persist().count()
         yield rows
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()

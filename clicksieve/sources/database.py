@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from clicksieve.errors import IncompleteWriteError, MissingInputError
 from clicksieve.operators.quality import require_rows
-from clicksieve.scratch import materialize, runs_in_one_process
+from clicksieve.scratch import cached, materialize, runs_in_one_process
 from clicksieve.sources.tables import check_delivery_name, no_rows
 
 URL_SETTING = "spark.clicksieve.jdbc.url"
@@ -94,10 +94,12 @@ class Database:
 
     @contextmanager
     def _transaction(self):
+        # Connect the way Spark's own reader does, with the same jars, options and logins.
         jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        properties.putAll(dict(self.properties))
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            self.url, "unused", jvm.PythonUtils.toScalaMap(dict(self.properties))
+        )
+        with closing(self.dialect.createConnectionFactory(options).apply(-1)) as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as statement:
@@ -179,17 +181,19 @@ class DatabaseTable:
     @contextmanager
     def _side_table(self, rows: DataFrame) -> Iterator[str]:
         """A new table holding exactly `rows`, dropped afterwards unless it was renamed."""
-        database, expected = self.database, rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            side = f"{self.name}_{uuid.uuid4().hex[:8]}"
-            try:
-                self._create(rows, side)
-                if int(database.first_row(f"SELECT COUNT(*) FROM {side}")[0]) == expected:
-                    yield side
-                    return
-            finally:
-                if database.has_table(side):
-                    database.execute(f"DROP TABLE {side}")
+        database = self.database
+        with cached(rows):
+            expected = rows.count()
+            for _ in range(_LOAD_ATTEMPTS):
+                side = f"{self.name}_{uuid.uuid4().hex[:8]}"
+                try:
+                    self._create(rows, side)
+                    if int(database.first_row(f"SELECT COUNT(*) FROM {side}")[0]) == expected:
+                        yield side
+                        return
+                finally:
+                    if database.has_table(side):
+                        database.execute(f"DROP TABLE {side}")
         raise IncompleteWriteError(f"Could not load exactly {expected} rows for {self.name}")
 
     def _create(self, rows: DataFrame, name: str) -> None:

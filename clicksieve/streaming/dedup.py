@@ -1,7 +1,6 @@
 """Remove repeated clicks from the click topic, remembering keys for good or for a while."""
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ def cleansing_job(messages: DataFrame, folder: str) -> StreamJob:
     """Store each session and item's cleaned click when it is first seen, and all rejects."""
     raw = unpack_delimited(messages, CLICKS.columns)
     job = folder_job(keep_any(accepted(raw, CLICKS), CLICKS.keys), folder, "parquet")
-    return replace(job, writers=[*job.writers, reject_sink(raw, CLICKS, folder)])
+    return job.together_with(reject_sink(raw, CLICKS, folder))
 
 
 def expiring_dedup_job(

@@ -42,6 +42,10 @@ class StreamJob:
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
 
+    def together_with(self, *writers: DataStreamWriter) -> "StreamJob":
+        """The same job with further queries, such as one for the rejects."""
+        return StreamJob(self.spark, [*self.writers, *writers], self.result)
+
     def run(self, timeout: dt.timedelta | None = None, every: dt.timedelta | None = None) -> None:
         """Resume from the checkpoints, process the messages that are there, and stop.
 

@@ -56,7 +56,7 @@ def test_copies_of_a_hot_row_are_spread_over_the_tasks(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("id")
     facts = spark.range(200_000, numPartitions=32).select(key)
     with session_settings(spark, {**UNAIDED, "spark.sql.shuffle.partitions": "16"}):
-        assert len(HotKeys.measure(facts, ["id"]).hashes) == 1
+        assert len(HotKeys.measure(facts, ["id"]).ways) == 1
         joined = join_lookup(facts, spark.range(200_000), ["id"])
         tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         sizes = [size for _, size in rows_of(tasks)]

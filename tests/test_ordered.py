@@ -26,7 +26,7 @@ def rows(spark):
         F.nullif(number % 4, F.lit(2)).alias("time"),
         F.nullif(number % 7, F.lit(0)).alias("value"),
     )
-    assert len(HotKeys.measure(skewed, ["key"]).hashes) == 2
+    assert len(HotKeys.measure(skewed, ["key"]).ways) == 2
     return skewed
 
 
