@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.datasets import CLICKS
-from clicksieve.operators.baskets import Baskets, shared_giants
+from clicksieve.operators.baskets import Baskets
 from clicksieve.operators.cleansing import accepted
 from clicksieve.operators.dedup import top_per_key
 from clicksieve.operators.joins import join_lookup
@@ -111,10 +111,11 @@ def _partners_through_giants(baskets: Baskets, top: int, min_shared: int) -> Dat
     """
     items = baskets.items_in_giants(min_shared)
     smallest = top_per_key(items, ["giants"], ["item_id"], top + 1, "place").drop("place")
+    shared = baskets.shared_giants(F.col("item.giants"), F.col("other.giants"))
     offers = _both_directions(baskets.giant_pairs(smallest)).select(
         "item.giants",
         F.col("other.item_id").alias("other_item_id"),
-        shared_giants(F.col("item.giants"), F.col("other.giants")).alias("shared_sessions"),
+        shared.alias("shared_sessions"),
     )
     offers = offers.where(F.col("shared_sessions") >= min_shared).distinct()
     order = [F.desc("shared_sessions"), "other_item_id"]

@@ -1,13 +1,16 @@
 """Count the sessions that two items share, exactly, for sessions of any length.
 
-Pairing up a session's items is quadratic in its length, so sessions are handled by size:
+Pairing up a session's items is quadratic in its length, so long sessions get special treatment:
 
-- The longest ones, the giants, are not paired up. Each becomes one bit in a mask on its items,
-  and the giants that two items share are the bits that their masks share.
-- Other sessions are cut into tiles of items. One task pairs one tile with another, so no row or
-  task holds more than two tiles.
+- Those with the same items, such as a crawler's daily sweeps, are handled once, with a weight.
+- The longest, the giants, are not paired up. Each becomes one bit in a mask on its items, and
+  the giants that two items share are the bits that their masks share.
+- The others are cut into tiles of items. A tile is paired with one other at a time, so no row
+  holds more than two tiles and one session's work is spread over many tasks.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +20,12 @@ from clicksieve.scratch import materialize
 _MASK_BITS = 63
 
 
-def shared_giants(mask: Column, other_mask: Column) -> Column:
-    """How many giant sessions two masks have in common."""
-    return F.bit_count(mask.bitwiseAND(other_mask))
-
-
 class Baskets:
     """Distinct `session_id` and `item_id` rows, prepared for counting pairs.
 
     Args:
         min_sessions: Items in fewer sessions cannot matter to the caller and are left out.
-        giant_above: The 63 longest sessions with more items than this are giants.
+        giant_above: The 63 longest different sessions with more items than this are giants.
         tile_size: The mean number of items in a tile.
 
     Attributes:
@@ -44,27 +42,29 @@ class Baskets:
         common = counts.where(F.col("sessions") >= min_sessions)
         self.views = materialize(join_lookup(views, common, ["item_id"]), "views")
 
-        lengths = self.views.groupBy("session_id").agg(F.count("*").alias("length"))
-        self._long = materialize(lengths.where(F.col("length") > tile_size), "long-sessions")
-        longest = self._long.where(F.col("length") > giant_above).orderBy(F.desc("length"))
-        giants = [row["session_id"] for row in longest.take(_MASK_BITS)]
+        self._long = _long_sessions(self.views, tile_size)
+        longest = self._long.where((F.col("length") > giant_above) & (F.col("copies") > 0))
+        giants = longest.orderBy(F.desc("length")).take(_MASK_BITS)
         self.has_giants = bool(giants)
+        self._bits_by_copies = Counter()
+        for number, giant in enumerate(giants):
+            self._bits_by_copies[giant["copies"]] |= 1 << number
 
         self._ordinary = self.views.withColumn("giants", F.lit(0).cast("bigint"))
         self._masked = self._ordinary.drop("session_id").limit(0)
         if giants:
-            in_giant = F.col("session_id").isin(giants)
-            number = (F.array_position(F.lit(giants), F.col("session_id")) - 1).cast("int")
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
-            items = self.views.where(in_giant).groupBy("item_id", "sessions")
-            self._masked = materialize(items.agg(F.bit_or(bit).alias("giants")), "masks")
-            masks = self._masked.drop("sessions")
-            ordinary = join_lookup(self.views.where(~in_giant), masks, ["item_id"], "left")
-            self._ordinary = ordinary.fillna({"giants": 0})
+            self._mask_out([giant["session_id"] for giant in giants])
+
+    def shared_giants(self, mask: Column, other_mask: Column) -> Column:
+        """How many giant sessions, copies included, two masks have in common."""
+        shared, count = mask.bitwiseAND(other_mask), F.lit(0).cast("bigint")
+        for copies, bits in self._bits_by_copies.items():
+            count += F.bit_count(shared.bitwiseAND(bits)).cast("bigint") * copies
+        return count
 
     def items_in_giants(self, at_least: Column | int) -> DataFrame:
         """`item_id`, `sessions` and the mask `giants` of the items in that many giants."""
-        return self._masked.where(F.bit_count("giants") >= at_least)
+        return self._masked.where(self.shared_giants(F.col("giants"), F.col("giants")) >= at_least)
 
     def pairs(self, also_among: DataFrame | None = None) -> DataFrame:
         """The pairs that share an ordinary session, with all their `shared_sessions`.
@@ -75,31 +75,43 @@ class Baskets:
             also_among: Rows of `items_in_giants` whose pairs are wanted even if they share
                 nothing but giants.
         """
-        found = self._pair_up(self._ordinary, self._long).withColumn("ordinary", F.lit(1))
+        found = self._pair_up(self._ordinary, self._long)
         if self.has_giants and also_among is not None:
-            found = found.union(self.giant_pairs(also_among).withColumn("ordinary", F.lit(0)))
-        in_giants = shared_giants(F.col("item.giants"), F.col("other.giants"))
-        shared = F.sum("ordinary") + in_giants
+            found = found.union(self.giant_pairs(also_among).withColumn("copies", F.lit(0)))
+        shared = F.sum("copies") + self.shared_giants(F.col("item.giants"), F.col("other.giants"))
         return found.groupBy("item", "other").agg(shared.alias("shared_sessions"))
 
     def giant_pairs(self, items: DataFrame) -> DataFrame:
-        """`item` and `other` of the given rows of `items_in_giants`, once per giant they share."""
+        """`item` and `other` of the given rows of `items_in_giants`, once per bit they share."""
         bit = F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)))
         members = items.withColumn("session_id", bit).where(F.getbit("giants", "session_id") == 1)
         lengths = members.groupBy("session_id").agg(F.count("*").alias("length"))
-        return self._pair_up(members, lengths)
-
-    def _pair_up(self, members: DataFrame, lengths: DataFrame) -> DataFrame:
-        """One row per session and pair of its members; sessions not in `lengths` are one tile."""
-        tiles = F.coalesce(F.ceil(F.col("length") / self._tile_size), F.lit(1))
-        tiled = join_lookup(members, lengths, ["session_id"], "left").select(
+        return self._pair_up(members, lengths.withColumn("copies", F.lit(1))).drop("copies")
+
+    def _mask_out(self, giants: list[str]) -> None:
+        """Take the giants' rows out of the ordinary ones and note them in their items' masks."""
+        in_giant = F.col("session_id").isin(giants)
+        number = (F.array_position(F.lit(giants), F.col("session_id")) - 1).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
+        items = self.views.where(in_giant).groupBy("item_id", "sessions")
+        self._masked = materialize(items.agg(F.bit_or(bit).alias("giants")), "masks")
+        masks = self._masked.drop("sessions")
+        ordinary = join_lookup(self.views.where(~in_giant), masks, ["item_id"], "left")
+        self._ordinary = ordinary.fillna({"giants": 0})
+
+    def _pair_up(self, members: DataFrame, long: DataFrame) -> DataFrame:
+        """A row per session and pair of its members; a session that is not `long` is one tile."""
+        sized = join_lookup(members, long, ["session_id"], "left").fillna(1, ["length", "copies"])
+        tiles = F.ceil(F.col("length") / self._tile_size)
+        tiled = sized.where(F.col("copies") > 0).select(
             "session_id",
+            "copies",
             F.struct("item_id", "sessions", "giants").alias("item"),
             F.pmod(F.xxhash64("item_id"), tiles).alias("tile"),
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias("partner"),
         )
         low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
-        cells = tiled.groupBy("session_id", low.alias("low"), high.alias("high")).agg(
+        cells = tiled.groupBy("session_id", "copies", low.alias("low"), high.alias("high")).agg(
             F.collect_list(F.when(F.col("tile") == low, F.col("item"))).alias("lows"),
             F.collect_list(F.when(F.col("tile") != low, F.col("item"))).alias("highs"),
         )
@@ -109,5 +121,24 @@ class Baskets:
             cells.withColumn("a", F.explode("lows"))
             .withColumn("b", F.explode(partners))
             .where(~same_tile | (F.col("a.item_id") < F.col("b.item_id")))
-            .select(F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other"))
+            .select(F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other"), "copies")
         )
+
+
+def _long_sessions(views: DataFrame, longer_than: int) -> DataFrame:
+    """`session_id`, `length` and `copies` of the long sessions.
+
+    Of sessions with the same 128-bit fingerprint of items, one has their number as its `copies`
+    and the others have 0.
+    """
+    fingerprint = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in (1, 2))
+    sessions = views.groupBy("session_id").agg(
+        F.count("*").alias("length"), F.array(*fingerprint).alias("fingerprint")
+    )
+    long = materialize(sessions.where(F.col("length") > longer_than), "long-sessions")
+    kinds = long.groupBy("length", "fingerprint").agg(
+        F.min("session_id").alias("first"), F.count("*").alias("alike")
+    )
+    copies = F.when(F.col("session_id") == F.col("first"), F.col("alike")).otherwise(0)
+    weighed = join_lookup(long, kinds, ["length", "fingerprint"]).withColumn("copies", copies)
+    return materialize(weighed.select("session_id", "length", "copies"), "long-sessions")

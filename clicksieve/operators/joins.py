@@ -104,17 +104,13 @@ def join_as_of(
     return joined.drop(SALT, "_until", *twins.values())
 
 
-def join_streams(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], ways: int = 8
-) -> DataFrame:
+def join_streams(facts: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
     """Inner-join two streams in Spark's state store; a row waits for its partner without limit.
 
-    A stream's hot keys are not known beforehand, so every key is split `ways` ways and every
-    lookup row is kept that often. Do not change `ways` on an existing checkpoint.
+    `hot` names the key columns and the keys to split, measured on a stored stretch of the facts.
+    It decides where state is kept, so it must stay the same for the life of a checkpoint.
     """
-    scattered = facts.withColumn(SALT, F.pmod(F.hash(*facts.columns), F.lit(ways)))
-    replicated = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
-    return scattered.join(replicated, [*keys, SALT]).drop(SALT)
+    return hot.scatter(facts).join(hot.replicate(lookup), hot.join_keys).drop(SALT)
 
 
 def _balanced_sides(

@@ -112,12 +112,15 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out over its salts.
 
-        The partition number parts identical rows, and a retried task deals the same way.
+        In a batch the partition number parts identical rows, and a retried task deals the same
+        way. A stream's salt depends on the row alone, which keeps its state's schema stable.
         """
         if not self:
             return rows
-        hashable = [name for name, type_name in rows.dtypes if "map<" not in type_name]
-        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), self._salts))
+        parts = [F.col(name) for name, type_name in rows.dtypes if "map<" not in type_name]
+        if not rows.isStreaming:
+            parts.append(F.spark_partition_id())
+        return rows.withColumn(SALT, F.pmod(F.hash(*parts), self._salts))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its salts."""

@@ -10,6 +10,7 @@ from clicksieve.datasets import CLICKS, ITEMS
 from clicksieve.errors import LateDataError
 from clicksieve.operators.joins import join_streams
 from clicksieve.operators.messages import unpack_delimited
+from clicksieve.operators.skew import HotKeys
 from clicksieve.sources.inputs import SCHEMAS
 from clicksieve.streaming import dedup, ingest
 from clicksieve.streaming.landing import folder_job
@@ -72,8 +73,10 @@ def test_a_click_waits_for_its_item_through_restarts_and_crashes(
     assert_rows(read_stream_rejects(spark, CLICKS, folder).select("id"), [("3",)])
 
 
-def test_state_store_join_emits_a_late_match_once(clicks, items, raw, folder):
-    job = folder_job(join_streams(*raw, ["item_id"]).select("id", "item_price"), folder)
+def test_state_store_join_emits_a_late_match_once(spark, as_if_huge, clicks, items, raw, folder):
+    hot = HotKeys.measure(frame(spark, "item_id string", [("a",)] * 5), ["item_id"])
+    assert hot
+    job = folder_job(join_streams(*raw, hot).select("id", "item_price"), folder)
     clicks.send(*((START, click(number, "s", "a")) for number in range(20)))
     assert_rows(job.drain(), [])
     items.send((START, "a,1,t,d"))
