@@ -11,9 +11,9 @@ from clicksieve.functions.dates import duration_text, shifted
 # results, and it does so whatever the order of arrival.
 MAX_CLICK_DELAY = dt.timedelta(hours=24)
 
-# How far behind the newest `msg_time` the topic may still deliver a message. It only decides
-# when state is dropped; a job given `max_lag=None` keeps all state and takes any order.
-DEFAULT_MAX_LAG = dt.timedelta(hours=6)
+# How far behind the newest `msg_time` a healthy topic still delivers messages. A job that is
+# given such a `max_lag` can drop older state; without one it keeps all and takes any order.
+USUAL_LAG = dt.timedelta(hours=6)
 
 
 def is_timely() -> Column:
@@ -29,7 +29,7 @@ def expiring(
     return rows if max_lag is None else rows.withWatermark(time, duration_text(delay + max_lag))
 
 
-def newest_time(batch: DataFrame) -> Column:
-    """The latest `msg_time` of a delivery as a constant; null for an empty one."""
-    micros = batch.agg(F.max(F.unix_micros("msg_time"))).first()[0]
+def latest(rows: DataFrame, time: str) -> Column:
+    """The latest value of a time column, computed now, as a constant; null without rows."""
+    micros = rows.agg(F.max(F.unix_micros(time))).first()[0]
     return F.timestamp_micros(F.lit(micros).cast("bigint"))

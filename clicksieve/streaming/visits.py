@@ -1,13 +1,13 @@
 """Assemble visits from the live click topic, letting late clicks extend or join them.
 
 Spark's session window would send all of a crawler's clicks to one task, hold its items in one
-state row and hide visits that are still open. Here open visits are a table with one row per
-visitor, time slot and item, and every step is an ordinary aggregation or join.
+state row and hide visits that are still open. Here clicks become *activity*, one row per visitor,
+time slot and item, and every step is an ordinary aggregation or join.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicksieve.datasets import CLICKS
@@ -20,49 +20,88 @@ from clicksieve.operators.visits import MAX_PAUSE, number_visits, slot_of
 from clicksieve.scratch import cached, scratch_folder
 from clicksieve.sources.inputs import read_input
 from clicksieve.sources.replay import Replay
-from clicksieve.sources.tables import FolderTable
+from clicksieve.sources.tables import FolderTable, MergedTable
 from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.sinks import delivery_sink
-from clicksieve.streaming.timing import DEFAULT_MAX_LAG, MAX_CLICK_DELAY, is_timely, newest_time
+from clicksieve.streaming.timing import MAX_CLICK_DELAY, USUAL_LAG, is_timely, latest
 
-_VISIT_SCHEMA = "visitor_id string, started_at timestamp, ended_at timestamp, item_count bigint"
-_ACTIVITY_SCHEMA = (
+_SLOT = ["visitor_id", "slot"]
+_ACTIVITY = [*_SLOT, "item_id", "first_at", "last_at"]
+_VISIT = ["visitor_id", "started_at", "ended_at", "item_count"]
+_OPEN_SCHEMA = (
     "visitor_id string, slot bigint, item_id string, first_at timestamp, last_at timestamp, "
     "started_at timestamp, ended_at timestamp"
 )
-_SLOT = ["visitor_id", "slot"]
+_FINISHED_SCHEMA = (
+    "visitor_id string, started_at timestamp, ended_at timestamp, item_count bigint, sign bigint"
+)
+
 
+class LiveVisits:
+    """Each visitor's visits, kept under `folder` and exact in any order of arrival.
 
-def visits_job(
-    messages: DataFrame,
-    folder: str,
-    max_pause: dt.timedelta = MAX_PAUSE,
-    max_lag: dt.timedelta | None = DEFAULT_MAX_LAG,
-) -> StreamJob:
-    """Keep each visitor's visits; the result has the finished ones and those still open.
+    A visit counts as finished once it is `open_for` older than the newest click, and a delivery
+    normally works only on itself and the open visits. Should a still older click arrive, its
+    visitor's finished visits are withdrawn and built again from the archived activity.
 
-    A visit moves to `<folder>/visits` once no timely click can reach it any more. A delivery's
-    work is therefore bounded by its own size and that of the open visits.
+    Attributes:
+        finished: The finished visits. A row with `sign` -1 withdraws an earlier one.
+        still_open: The activity of the open visits, with each one's start and end.
     """
-    spark = messages.sparkSession
-    finished = FolderTable(spark, f"{folder}/visits", _VISIT_SCHEMA)
-    still_open = FolderTable(spark, f"{folder}/open-visits", _ACTIVITY_SCHEMA)
-
-    def store(clicks: DataFrame, delivery: str) -> None:
-        is_over = F.lit(False)
-        if max_lag is not None:
-            reach = shifted("ended_at", max_pause + MAX_CLICK_DELAY + max_lag)
-            is_over = F.coalesce(reach < newest_time(clicks), is_over)
-        with cached(_add_clicks(still_open.read(), clicks, max_pause)) as activity:
-            placed = _place_in_visits(activity, max_pause)
-            finished.append(_summarise(placed.where(is_over)), delivery)
-            still_open.replace(placed.where(~is_over), delivery)
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_pause: dt.timedelta = MAX_PAUSE,
+        open_for: dt.timedelta = MAX_CLICK_DELAY + USUAL_LAG,
+    ):
+        self._max_pause, self._open_for = max_pause, open_for
+        self._archive = FolderTable(spark, f"{folder}/activity")
+        self.finished = MergedTable(FolderTable(spark, f"{folder}/visits", _FINISHED_SCHEMA), _net)
+        self.still_open = FolderTable(spark, f"{folder}/open-visits", _OPEN_SCHEMA)
+
+    def read(self) -> DataFrame:
+        """All visits, finished or open."""
+        return self.finished.read().select(*_VISIT).union(_summarise(self.still_open.read()))
+
+    def add(self, clicks: DataFrame, delivery: str) -> None:
+        """Take in cleaned clicks; repeating the latest delivery changes nothing."""
+        time = F.col("event_timestamp")
+        slot = slot_of("event_timestamp", self._max_pause)
+        arrived = clicks.select("visitor_id", slot, "item_id", time, time).toDF(*_ACTIVITY)
+        self._archive.append(arrived, delivery)
+
+        was_open = self.still_open.read().select(*_ACTIVITY)
+        activity = arrived.union(was_open)
+        horizon = shifted(latest(activity, "last_at"), -self._open_for)
+        withdrawn = self.finished.read().limit(0)
+        if (reopened := self._visitors_to_reopen(arrived, was_open)) is not None:
+            withdrawn = join_lookup(self.finished.read(), reopened, ["visitor_id"], "semi")
+            history = join_lookup(self._archive.read(), reopened, ["visitor_id"], "semi")
+            activity = activity.union(history)
+
+        is_over = shifted("ended_at", self._max_pause) < horizon
+        with cached(_place_in_visits(activity, self._max_pause)) as placed:
+            ended = _summarise(placed.where(is_over)).withColumn("sign", _sign(1))
+            self.finished.upsert(ended.union(withdrawn.withColumn("sign", _sign(-1))), delivery)
+            self.still_open.replace(placed.where(~is_over), delivery)
+
+    def _visitors_to_reopen(self, arrived: DataFrame, was_open: DataFrame) -> DataFrame | None:
+        """Those with a click that might touch a finished visit, if there are any."""
+        last_horizon = shifted(latest(was_open, "last_at"), -self._open_for)
+        stragglers = arrived.where(F.col("first_at") < last_horizon)
+        return None if stragglers.isEmpty() else stragglers.select("visitor_id").distinct()
+
+
+def visits_job(messages: DataFrame, folder: str) -> StreamJob:
+    """Feed `LiveVisits` the messages that have a visitor, an item and a believable time."""
+    visits = LiveVisits(messages.sparkSession, folder)
     cleaned = clean(unpack_delimited(messages, CLICKS.columns, ["msg_time"]), CLICKS)
     usable = valid_rows(cleaned, ["visitor_id", "item_id"]).where(is_timely())
-    needed = usable.select("visitor_id", "item_id", "event_timestamp", "msg_time")
-    writer = delivery_sink(needed, store, f"{folder}/checkpoints/visits")
-    return StreamJob(spark, [writer], lambda: finished.read().union(_summarise(still_open.read())))
+    clicks = usable.select("visitor_id", "item_id", "event_timestamp")
+    writer = delivery_sink(clicks, visits.add, f"{folder}/checkpoints/visits")
+    return StreamJob(messages.sparkSession, [writer], visits.read)
 
 
 def stream_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,25 +110,11 @@ def stream_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return visits_job(replay.stream, scratch_folder(spark, "visits")).drain(replay)
 
 
-def _add_clicks(activity: DataFrame, clicks: DataFrame, max_pause: dt.timedelta) -> DataFrame:
-    """The first and last time of each visitor, slot and item in the activity or the clicks."""
-    time = F.col("event_timestamp")
-    arrived = clicks.select(
-        "visitor_id",
-        slot_of("event_timestamp", max_pause),
-        "item_id",
-        time.alias("first_at"),
-        time.alias("last_at"),
-    )
-    return (
-        arrived.union(activity.select(*arrived.columns))
-        .groupBy(*_SLOT, "item_id")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    )
-
-
 def _place_in_visits(activity: DataFrame, max_pause: dt.timedelta) -> DataFrame:
-    """Add to each row of activity the `started_at` and `ended_at` of its visit."""
+    """One row per visitor, slot and item, with the `started_at` and `ended_at` of its visit."""
+    merged = activity.groupBy(*_SLOT, "item_id").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    )
     slots = activity.groupBy(*_SLOT).agg(
         F.min("first_at").alias("started_at"), F.max("last_at").alias("ended_at")
     )
@@ -99,9 +124,17 @@ def _place_in_visits(activity: DataFrame, max_pause: dt.timedelta) -> DataFrame:
         F.min("started_at").over(visit).alias("started_at"),
         F.max("ended_at").over(visit).alias("ended_at"),
     )
-    return join_lookup(activity, spans, _SLOT)
+    return join_lookup(merged, spans, _SLOT, key_source=activity)
 
 
 def _summarise(placed: DataFrame) -> DataFrame:
     visits = placed.groupBy("visitor_id", "started_at", "ended_at")
     return visits.agg(F.count_distinct("item_id").alias("item_count"))
+
+
+def _sign(value: int) -> Column:
+    return F.lit(value).cast("bigint")
+
+
+def _net(visits: DataFrame) -> DataFrame:
+    return visits.groupBy(*_VISIT).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)

@@ -17,7 +17,7 @@ from clicksieve.sources.replay import Replay
 from clicksieve.sources.tables import FolderTable
 from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.sinks import delivery_sink
-from clicksieve.streaming.timing import newest_time
+from clicksieve.streaming.timing import latest
 
 _CLICK_SCHEMA = "msg_partition bigint, msg_offset bigint, item_id string"
 
@@ -67,7 +67,7 @@ class ItemWait:
         held = self.waiting.read()
         clicks = held.union(batch.where(F.col("dataset") == CLICKS.name).select(*held.columns))
         joined = join_lookup(clicks, self._items.read(), ITEMS.keys, "left")
-        is_overdue = F.coalesce(self._deadline < newest_time(batch), F.lit(False))
+        is_overdue = F.coalesce(self._deadline < latest(batch, "msg_time"), F.lit(False))
         is_decided = F.col("listed_at").isNotNull() | is_overdue
         self.outcomes.append(self._outcome(joined.where(is_decided)), delivery)
         self.waiting.replace(joined.where(~is_decided).select(*held.columns), delivery)

@@ -1,28 +1,30 @@
 """Stateful streaming jobs, crashed and restarted after every delivery."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.datasets import ITEMS
+from clicksieve.errors import LateDataError
 from clicksieve.expected import expected_sql
 from clicksieve.plans.cleansing import clean_catalog
 from clicksieve.sources.inputs import read_input
 from clicksieve.sources.replay import Replay
-from clicksieve.sources.tables import FolderTable
 from clicksieve.streaming import counts, listings, visits
 from clicksieve.streaming.sinks import read_stream_rejects
 from clicksieve.streaming.waiting import ItemWait
 from tests.build import START, at, click, forget_last_commits
 from tests.compare import assert_matches_sql, assert_rows
 
+SHORT_LAG = dt.timedelta(minutes=1)
 ANY_ORDER_JOBS = [
-    (counts.stream_hourly_traffic, "click_topic", counts.hourly_traffic_job, {"max_lag": None}),
-    (counts.stream_sliding_top_items, "click_topic", counts.top_items_job, {"max_lag": None}),
-    (counts.stream_reject_rate_alerts, "click_topic", counts.reject_rate_job, {}),
-    (visits.stream_visits, "click_topic", visits.visits_job, {"max_lag": None}),
-    (listings.stream_catalog_upsert, "item_topic", listings.catalog_job, {}),
+    (counts.stream_hourly_traffic, "click_topic", counts.hourly_traffic_job),
+    (counts.stream_sliding_top_items, "click_topic", counts.top_items_job),
+    (counts.stream_reject_rate_alerts, "click_topic", counts.reject_rate_job),
+    (visits.stream_visits, "click_topic", visits.visits_job),
+    (listings.stream_catalog_upsert, "item_topic", listings.catalog_job),
 ]
 
 
@@ -39,12 +41,10 @@ def shuffled_replay(spark, shop, topic):
     return Replay(read_input(spark, shop, topic).withColumn("arrival", arrival), "arrival")
 
 
-@pytest.mark.parametrize(("query", "topic", "job", "options"), ANY_ORDER_JOBS)
-def test_arrival_order_and_crashes_do_not_matter(
-    spark, odd_shop, folder, query, topic, job, options
-):
+@pytest.mark.parametrize(("query", "topic", "job"), ANY_ORDER_JOBS)
+def test_arrival_order_and_crashes_do_not_matter(spark, odd_shop, folder, query, topic, job):
     replay = shuffled_replay(spark, odd_shop, topic)
-    result = drain_with_crashes(replay, lambda: job(replay.stream, folder, **options), folder)
+    result = drain_with_crashes(replay, lambda: job(replay.stream, folder), folder)
     assert_matches_sql(result, odd_shop, expected_sql(query))
 
 
@@ -75,7 +75,7 @@ def test_catalog_is_current_after_each_delivery_and_keeps_rejects(spark, items,
 
 
 def test_hourly_counts_take_day_old_clicks_and_set_the_rest_aside(spark, clicks, folder):
-    job, now = counts.hourly_traffic_job(clicks.stream, folder), at(hours=24)
+    job, now = counts.hourly_traffic_job(clicks.stream, folder, SHORT_LAG), at(hours=24)
     for number in (1, 2):
         clicks.send((now, click(number, "s", "a", now)))
         assert_rows(job.drain(), [(now, "phone", number)])
@@ -85,7 +85,21 @@ def test_hourly_counts_take_day_old_clicks_and_set_the_rest_aside(spark, clicks,
     assert_rows(spark.read.orc(f"{folder}/set-aside").select("id"), [("4",), ("5",), ("6",)])
 
 
-def test_a_late_click_joins_two_visits_which_are_later_finished(spark, clicks, folder):
+@pytest.mark.parametrize("counting_job", [counts.hourly_traffic_job, counts.top_items_job])
+def test_a_lag_limit_drops_old_state_and_reports_stragglers(spark, clicks, folder, counting_job):
+    job = counting_job(clicks.stream, folder, max_lag=SHORT_LAG)
+    for time, item in [(START, "old"), (at(days=3), "new"), (at(days=3), "new")]:
+        clicks.send((time, click(1, "s", item, time)))
+        job.run()
+    (state,) = Path(folder).glob("checkpoints/*/state")
+    remembered = spark.read.load(str(state.parent), "statestore", operatorId=1)
+    assert_rows(remembered.select("key.item_id").distinct(), [("NEW",)])
+    clicks.send((START, click(2, "s", "straggler")))
+    with pytest.raises(LateDataError):
+        job.run()
+
+
+def test_a_late_click_joins_two_visits_and_a_straggler_reopens_them(spark, clicks, folder):
     job, noon = visits.visits_job(clicks.stream, folder), at(hours=12)
     clicks.send((noon, click(1, "s", "a", START)), (noon, click(2, "s", "a", at(minutes=60))))
     assert_rows(job.drain(), [("V1", START, START, 1), ("V1", at(minutes=60), at(minutes=60), 1)])
@@ -96,8 +110,13 @@ def test_a_late_click_joins_two_visits_which_are_later_finished(spark, clicks, f
     later = at(days=3)
     clicks.send((later, click(4, "s", "c", later)))
     assert_rows(job.drain(), [joined, ("V1", later, later, 1)])
-    assert_rows(FolderTable(spark, f"{folder}/visits").read(), [joined])
-    assert_rows(FolderTable(spark, f"{folder}/open-visits").read().select("item_id"), [("C",)])
+    stored = visits.LiveVisits(spark, folder)
+    assert_rows(stored.finished.read().drop("sign"), [joined])
+    assert_rows(stored.still_open.read().select("item_id"), [("C",)])
+
+    clicks.send((noon, click(5, "s", "a", at(minutes=90))))
+    assert_rows(job.drain(), [("V1", START, at(minutes=90), 2), ("V1", later, later, 1)])
+    assert_rows(stored.still_open.read().select("item_id"), [("C",)])
 
 
 def test_a_click_is_held_only_as_long_as_it_may_wait(clicks, items, folder):
