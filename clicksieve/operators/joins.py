@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicksieve.operators.dedup import keep_first
 from clicksieve.operators.skew import SALT, HotKeys, fits_broadcast
 from clicksieve.scratch import materialize
 
@@ -43,17 +44,34 @@ def join_lookup(
         key_source: Rows with the same set of keys as `facts` that are cheaper to compute, such
             as the facts before deduplication. They are read where only keys are needed.
     """
-    keys, kind = list(keys), how.lower().replace("_", "")
-    if kind not in _LEFT_PART:
-        raise ValueError(f"Unknown join type {how!r}")
     key_source = facts if key_source is None else key_source
+    left, right, join_keys = _balanced_sides(facts, lookup, list(keys), key_source)
+    joined = left.join(right, join_keys, _left_part(how)).drop(SALT)
+    return _with_right_part(joined, lookup, key_source, list(keys), how)
 
-    left, right, join_keys = _balanced_sides(facts, lookup, keys, key_source)
-    joined = left.join(right, join_keys, _LEFT_PART[kind]).drop(SALT)
-    if kind.startswith(("right", "full", "outer")):
-        unmatched = lookup.join(key_source.select(*keys).distinct(), keys, "anti")
-        return joined.unionByName(unmatched, allowMissingColumns=True)
-    return joined
+
+def join_first_rows(
+    facts: DataFrame,
+    unique_by: Sequence[str],
+    order: Sequence[Column],
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """`join_lookup` of the first fact per `unique_by`, which must include the join `keys`.
+
+    The facts are shuffled and sorted once for both steps, even if the lookup is too large to
+    broadcast. Only where copies of one fact are themselves hot does it take two shuffles, so
+    that the copies are cut down before the first.
+    """
+    keys = list(keys)
+    hot = None if fits_broadcast(lookup) else HotKeys.measure(facts, keys)
+    if hot is None or (hot and HotKeys.measure(facts.where(hot.matches), unique_by)):
+        return join_lookup(keep_first(facts, unique_by, order), lookup, keys, how, key_source=facts)
+    placed = hot.scatter(facts, together=unique_by).repartition(*hot.join_keys)
+    firsts = keep_first(placed, list(dict.fromkeys([*hot.join_keys, *unique_by])), order)
+    joined = firsts.join(hot.replicate(lookup), hot.join_keys, _left_part(how)).drop(SALT)
+    return _with_right_part(joined, lookup, facts, keys, how)
 
 
 def unmatched_rows(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,7 +128,25 @@ def join_streams(facts: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame
     `hot` names the key columns and the keys to split, measured on a stored stretch of the facts.
     It decides where state is kept, so it must stay the same for the life of a checkpoint.
     """
-    return hot.scatter(facts).join(hot.replicate(lookup), hot.join_keys).drop(SALT)
+    scattered = hot.scatter(facts, together=facts.columns)
+    return scattered.join(hot.replicate(lookup), hot.join_keys).drop(SALT)
+
+
+def _left_part(how: str) -> str:
+    try:
+        return _LEFT_PART[how.lower().replace("_", "")]
+    except KeyError:
+        raise ValueError(f"Unknown join type {how!r}") from None
+
+
+def _with_right_part(
+    joined: DataFrame, lookup: DataFrame, key_source: DataFrame, keys: list[str], how: str
+) -> DataFrame:
+    """Add the unmatched lookup rows of a right or full join, which replication would multiply."""
+    if not how.lower().startswith(("right", "full", "outer")):
+        return joined
+    unmatched = lookup.join(key_source.select(*keys).distinct(), keys, "anti")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _balanced_sides(

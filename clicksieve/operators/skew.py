@@ -109,17 +109,16 @@ class HotKeys:
         """The columns on which scattered rows meet replicated ones."""
         return [field.name for field in self.fields] + ([SALT] if self else [])
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key out over its salts.
+    def scatter(self, rows: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+        """Deal the rows of each hot key out over its salts; a retried task deals the same way.
 
-        In a batch the partition number parts identical rows, and a retried task deals the same
-        way. A stream's salt depends on the row alone, which keeps its state's schema stable.
+        Rows that agree in the `together` columns get the same salt. Without any, even identical
+        rows are parted, by their partition number.
         """
         if not self:
             return rows
-        parts = [F.col(name) for name, type_name in rows.dtypes if "map<" not in type_name]
-        if not rows.isStreaming:
-            parts.append(F.spark_partition_id())
+        hashable = [name for name, type_name in rows.dtypes if "map<" not in type_name]
+        parts = together or [F.spark_partition_id(), *hashable]
         return rows.withColumn(SALT, F.pmod(F.hash(*parts), self._salts))
 
     def replicate(self, rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.datasets import CLICKS, ITEMS, Dataset
@@ -16,20 +16,24 @@ from clicksieve.sources.inputs import read_input
 from clicksieve.sources.tables import FolderTable
 
 
-def first_clicks(click_log: DataFrame) -> DataFrame:
-    """Each session's first valid click on each item, cleaned."""
-    return keep_first_clicks(accepted(click_log.select(*CLICKS.columns), CLICKS))
+def click_order(*foremost: str) -> list[Column]:
+    """The order in which cleaned clicks count as first.
 
+    Click ids rise with time and are finer than the minute, so it goes by the numeric id, after
+    any `foremost` columns. Ties go to the smallest values in column order, so a choice does not
+    depend on the order of the rows.
+    """
+    return smallest_first(*foremost, click_number(F.col("id")), *CLICKS.attributes)
 
-def keep_first_clicks(clicks: DataFrame, *foremost: str) -> DataFrame:
-    """Of cleaned clicks, the first per session and item.
 
-    Click ids rise with time and are finer than the minute, so "first" is the lowest numeric id,
-    after any `foremost` columns. Ties go to the smallest values in column order, so the result
-    does not depend on the order of the rows.
-    """
-    order = smallest_first(*foremost, click_number(F.col("id")), *CLICKS.attributes)
-    return keep_first(clicks, CLICKS.keys, order)
+def valid_clicks(click_log: DataFrame) -> DataFrame:
+    """The cleaned clicks with a usable key, without `file_date`, repeats included."""
+    return accepted(click_log.select(*CLICKS.columns), CLICKS)
+
+
+def first_clicks(click_log: DataFrame) -> DataFrame:
+    """Each session's first valid click on each item."""
+    return keep_first(valid_clicks(click_log), CLICKS.keys, click_order())
 
 
 def timed_clicks(click_log: DataFrame, *ids: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.datasets import CLICKS, REQUIRED_IN_PRODUCTION
 from clicksieve.errors import EmptyInputError
+from clicksieve.operators.keys import rejected_rows, valid_rows
 from clicksieve.operators.quality import quality_report
 from clicksieve.scratch import scratch_folder
 from clicksieve.sources.inputs import read_input
@@ -85,6 +86,16 @@ def promote(staging: Table, production: Table) -> Verdict:
     return verdict
 
 
+def purge_staging(staging: Table, quarantine: Table, delivery: str) -> None:
+    """Move the rows that fail the null check from staging to `quarantine`.
+
+    The ingest only adds to staging, so one such row would otherwise block every later promotion.
+    """
+    snapshot = staging.snapshot()
+    quarantine.append(rejected_rows(snapshot, REQUIRED_IN_PRODUCTION), delivery)
+    staging.replace(valid_rows(snapshot, REQUIRED_IN_PRODUCTION))
+
+
 def promote_snapshots(staging: Table, production: Table) -> dict[dt.date, Verdict]:
     """Try each `load_date` of staging in turn as a replacement for production.
 

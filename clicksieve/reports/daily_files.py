@@ -1,10 +1,11 @@
-"""Reports with one row per daily click file: its faults, its fate, and how it drifts."""
+"""Reports on each daily file: its faults, the fate of its rows, and how it drifts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.datasets import CLICKS, ITEMS
-from clicksieve.operators.cleansing import accepted, clean
+from clicksieve.datasets import CLICKS, ITEMS, Dataset
+from clicksieve.functions.text import is_null_like
+from clicksieve.operators.cleansing import accepted, clean, rejected
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.keys import has_null_key
 from clicksieve.operators.quality import duplicate_report
@@ -30,6 +31,26 @@ def file_quality(click_log: DataFrame) -> DataFrame:
     return faults.join(repeats.select("file_date", "surplus_rows"), "file_date", "left").fillna(0)
 
 
+def key_faults(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Why each file's rows are rejected: their number per `key_column` and `reason`.
+
+    The reasons are `missing`, `blank`, `null_word` and `inside_id`. The last are longer ids that
+    merely contain a null word, and so may be real ones. A row counts once per bad key column.
+    """
+    key = F.col("key")
+    reason = (
+        F.when(key.isNull(), "missing")
+        .when(key == "", "blank")
+        .when(is_null_like(key, whole_value=True), "null_word")
+        .otherwise("inside_id")
+    )
+    keys = rejected(raw, dataset).unpivot("file_date", list(dataset.keys), "key_column", "key")
+    faults = keys.where(is_null_like(key)).groupBy(
+        F.lit(dataset.name).alias("dataset"), "file_date", "key_column", reason.alias("reason")
+    )
+    return faults.agg(F.count("*").alias("rejected"), F.min(key).alias("example"))
+
+
 def row_accounting(click_log: DataFrame, item_catalog: DataFrame) -> DataFrame:
     """Split each file's `raw_rows` into `rejected`, `repeats`, `unmatched` and `enriched`.
 
@@ -89,6 +110,12 @@ def raw_file_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return file_quality(read_input(spark, sf_dir, "click_log"))
 
 
+def reject_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The `key_faults` of the stored click log and catalogue."""
+    clicks = key_faults(read_input(spark, sf_dir, "click_log"), CLICKS)
+    return clicks.union(key_faults(read_input(spark, sf_dir, "item_catalog"), ITEMS))
+
+
 def load_row_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The `row_accounting` of the stored click log and catalogue."""
     click_log = read_input(spark, sf_dir, "click_log")

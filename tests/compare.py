@@ -21,6 +21,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(map(_plain, column.to_pylist()) for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     """The frame holds exactly these rows, as often as given; floats may differ by rounding."""
     actual, wanted = Counter(rows_of(frame)), Counter(tuple(map(_plain, row)) for row in expected)

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clicksieve.operators.joins import join_as_of, join_lookup
+from clicksieve.operators.dedup import keep_first
+from clicksieve.operators.joins import join_as_of, join_first_rows, join_lookup
 from clicksieve.operators.skew import HotKeys, estimated_bytes
 from clicksieve.session import session_settings
 from tests.build import frame
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 
 JOIN_TYPES = ["inner", "left", "right", "full_outer", "left_semi", "anti"]
 UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -48,8 +49,8 @@ def test_lookup_is_broadcast_only_within_the_limit(spark):
     for spare_bytes, is_broadcast in [(0, True), (-1, False)]:
         limit = str(estimated_bytes(lookup) + spare_bytes)
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-            plan = join_lookup(facts, lookup, ["id"])._jdf.queryExecution().executedPlan()
-            assert ("BroadcastExchange" in plan.toString()) == is_broadcast
+            plan = plan_of(join_lookup(facts, lookup, ["id"]))
+            assert ("BroadcastExchange" in plan) == is_broadcast
 
 
 def test_copies_of_a_hot_row_are_spread_over_the_tasks(spark):
@@ -64,6 +65,19 @@ def test_copies_of_a_hot_row_are_spread_over_the_tasks(spark):
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_deduplication_and_join_share_one_shuffle(spark, how):
+    number = F.col("id")
+    item = F.when(number % 2 == 0, 0).otherwise(F.nullif(number % 101, F.lit(7))).alias("item")
+    facts = spark.range(30_000).select("id", (number % 5000).alias("session"), item)
+    lookup = spark.range(0, 200, 2).select(number.alias("item"), (-number).alias("price"))
+    first = ["session", "item"], [number.desc()]
+    with session_settings(spark, UNAIDED):
+        joined = join_first_rows(facts, *first, lookup, ["item"], how)
+        assert_rows(joined, rows_of(keep_first(facts, *first).join(lookup, ["item"], how)))
+        assert "_salt" in plan_of(joined) and "hashpartitioning(session" not in plan_of(joined)
+
+
 def test_even_or_empty_rows_have_no_hot_keys(spark):
     assert not HotKeys.measure(spark.range(100_000), ["id"])
     assert not HotKeys.measure(spark.range(0), ["id"])

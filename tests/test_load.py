@@ -10,6 +10,7 @@ from clicksieve.datasets import CLICKS, ENRICHED_SCHEMA, ITEMS
 from clicksieve.errors import EmptyInputError, MissingInputError
 from clicksieve.operators.messages import DELIMITED
 from clicksieve.plans.load import Load
+from clicksieve.plans.promotion import purge_staging
 from clicksieve.sources.database import DatabaseTable
 from clicksieve.streaming.sinks import read_stream_rejects
 from tests.build import frame, view
@@ -57,11 +58,16 @@ def test_files_reach_production_and_rejects_their_folders(spark, load, files):
     assert_rows(read_stream_rejects(spark, ITEMS, load.folder), [(None, 7.0, "T3", "garden", True)])
 
 
-def test_a_click_without_a_visitor_keeps_production_as_it_was(load, files):
+def test_a_click_without_a_visitor_blocks_production_until_purged(load, files, new_table):
     Path(files[0]).write_text(CLICK_FILE + "5,11/15/2025 9:14,Phone,s5,,a1,Direct\n")
     assert load.run(*files, "first").failed_checks == ["null"]
     assert_rows(load.production.read(), [view("OLD", "I")])
 
+    purge_staging(load.staging, new_table("incomplete"), "purge")
+    assert_rows(new_table("incomplete").read().select("id"), [("5",)])
+    assert load.run(*files, "second").passed
+    assert_rows(load.production.read(), ENRICHED)
+
 
 def test_a_stopped_run_resumes_without_loss_or_repeats(load, files, monkeypatch):
     append = type(load.staging).append

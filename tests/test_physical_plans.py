@@ -11,10 +11,7 @@ from clicksieve.operators.messages import unpack_delimited, unpack_json
 from clicksieve.plans.enrichment import clicked_items, enrich_keep_unmatched_clicks
 from clicksieve.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from clicksieve.sources.inputs import read_input
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.compare import plan_of
 
 
 def test_enrichment_shuffles_clicks_once_after_cutting_repeats(spark, small_shop):
