@@ -47,7 +47,11 @@ def similar_audiences(
     needed = F.greatest(own, (own + min_sessions) / (1 + min_similarity)) * min_similarity - 1e-6
     shared = F.col("shared_sessions")
     similarity = shared / (F.col("item.sessions") + F.col("other.sessions") - shared)
-    pairs = baskets.pairs(also_among=baskets.items_in_giants(needed)).select(
+    # Audiences of very different size cannot be similar. This filter runs before the shuffle.
+    sizes = ("item.sessions", "other.sessions")
+    comparable = F.least(*sizes) / F.greatest(*sizes) >= min_similarity
+    candidates = baskets.pairs(also_among=baskets.items_in_giants(needed)).where(comparable)
+    pairs = candidates.select(
         "item.item_id",
         F.col("other.item_id").alias("other_item_id"),
         similarity.alias("similarity"),
