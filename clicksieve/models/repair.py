@@ -91,7 +91,9 @@ def _likeliest_paths(patterns: DataFrame, width: int) -> DataFrame:
 
     # The place just past the last column shows what follows a comma in that column.
     shares = (F.sum(F.when(F.col("place") == place, F.col("share"))) for place in range(width + 1))
-    scores = F.array(*(F.log1p(F.zeroifnull(share) / _UNSEEN_SHARE) for share in shares))
+    # One sighting is taken off, so that an odd message is no evidence for its own reading.
+    others = (F.greatest(share - 1 / examples, F.lit(0.0)) for share in shares)
+    scores = F.array(*(F.log1p(share / _UNSEEN_SHARE) for share in others))
     evidence = materialize(fields.groupBy("shape").agg(scores.alias("scores")), "shapes")
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "scores")))["scores"]
@@ -106,41 +108,41 @@ def _likeliest_paths(patterns: DataFrame, width: int) -> DataFrame:
 def _best_bounds(fields: Column, width: int) -> Column:
     """Viterbi search over the fields, each of which is a list of its scores for the columns.
 
-    A path names each field's column. State `n` is the best one that has used up `n` columns.
+    State `n` is the best reading so far, with its `score` and `bounds`, that has used up `n`
+    columns.
     """
 
-    def option(score: Column, path: Column) -> Column:
-        return F.struct(score.alias("score"), path.alias("path"))
+    def reading(score: Column, bounds: Column) -> Column:
+        return F.struct(score.alias("score"), bounds.alias("bounds"))
 
     def after(state: Column, gain: Column | float) -> Column:
-        return option(state["score"] + gain, state["path"])
+        return reading(state["score"] + gain, state["bounds"])
 
-    no_path = F.array().cast("array<int>")
-    impossible = option(F.lit(-math.inf), no_path)
+    def with_field_in(state: Column, column: Column) -> Column:
+        bounds = F.transform(state["bounds"], lambda count, i: count + (i > column).cast("int"))
+        return reading(state["score"], bounds)
+
+    no_fields = F.array_repeat(F.lit(0), width + 1)
+    impossible = reading(F.lit(-math.inf), no_fields)
 
     def step(states: Column, scores: Column) -> Column:
         winners = []
         for column in range(width):
-            goes_on = _COMMA_SCORE + (scores[width] if column == width - 1 else 0)
+            # What follows a comma in an inner column cannot be learned, but resembles the column.
+            goes_on = _COMMA_SCORE + scores[column] / 2
+            if column == width - 1:
+                goes_on = F.when(scores[width] > 0, scores[width]).otherwise(_COMMA_SCORE)
             opens = (
                 after(states[used], scores[column] + (column - used) * _SKIP_SCORE)
                 for used in range(column + 1)
             )
             winners.append(F.greatest(after(states[column + 1], goes_on), *opens))
-        extended = F.transform(
-            F.array(*winners),
-            lambda best, column: option(best["score"], F.array_append(best["path"], column)),
-        )
-        return F.array_prepend(extended, impossible)
+        return F.array_prepend(F.transform(F.array(*winners), with_field_in), impossible)
 
     def finish(states: Column) -> Column:
         ends = (after(states[used], (width - used) * _SKIP_SCORE) for used in range(width + 1))
-        path = F.greatest(*ends)["path"]
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(width)),
-            lambda column: F.size(F.filter(path, lambda taken: taken < column)),
-        )
-
-    start = F.array(option(F.lit(0.0), no_path), *[impossible] * width)
-    state_type = "array<struct<score: double, path: array<int>>>"
+        return F.greatest(*ends)["bounds"]
+
+    start = F.array(reading(F.lit(0.0), no_fields), *[impossible] * width)
+    state_type = "array<struct<score: double, bounds: array<int>>>"
     return F.aggregate(fields, start.cast(state_type), step, finish)

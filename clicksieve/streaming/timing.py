@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.dates import duration_text, shifted
+from clicksieve.functions.parsing import parsed_once
 
 # How long after a click its message may be published. A rule about the data, so it decides
 # results, and it does so whatever the order of arrival.
@@ -16,10 +17,12 @@ MAX_CLICK_DELAY = dt.timedelta(hours=24)
 USUAL_LAG = dt.timedelta(hours=6)
 
 
-def is_timely() -> Column:
-    """Whether a click has a time within `MAX_CLICK_DELAY` before its message; never null."""
-    oldest = shifted("msg_time", -MAX_CLICK_DELAY)
-    return F.coalesce(F.col("event_timestamp").between(oldest, F.col("msg_time")), F.lit(False))
+def with_timely(clicks: DataFrame) -> DataFrame:
+    """Add `timely`: whether a cleaned click came at most `MAX_CLICK_DELAY` before its message."""
+    time = F.col("event_timestamp")
+    in_time = time.between(shifted("msg_time", -MAX_CLICK_DELAY), F.col("msg_time"))
+    parsed = clicks.withColumn("event_timestamp", parsed_once(time))
+    return parsed.withColumn("timely", F.coalesce(in_time, F.lit(False)))
 
 
 def expiring(

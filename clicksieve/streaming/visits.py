@@ -23,7 +23,7 @@ from clicksieve.sources.replay import Replay
 from clicksieve.sources.tables import FolderTable, MergedTable
 from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.sinks import delivery_sink
-from clicksieve.streaming.timing import MAX_CLICK_DELAY, USUAL_LAG, is_timely, latest
+from clicksieve.streaming.timing import MAX_CLICK_DELAY, USUAL_LAG, latest, with_timely
 
 _SLOT = ["visitor_id", "slot"]
 _ACTIVITY = [*_SLOT, "item_id", "first_at", "last_at"]
@@ -98,7 +98,7 @@ def visits_job(messages: DataFrame, folder: str) -> StreamJob:
     """Feed `LiveVisits` the messages that have a visitor, an item and a believable time."""
     visits = LiveVisits(messages.sparkSession, folder)
     cleaned = clean(unpack_delimited(messages, CLICKS.columns, ["msg_time"]), CLICKS)
-    usable = valid_rows(cleaned, ["visitor_id", "item_id"]).where(is_timely())
+    usable = with_timely(valid_rows(cleaned, ["visitor_id", "item_id"])).where("timely")
     clicks = usable.select("visitor_id", "item_id", "event_timestamp")
     writer = delivery_sink(clicks, visits.add, f"{folder}/checkpoints/visits")
     return StreamJob(messages.sparkSession, [writer], visits.read)

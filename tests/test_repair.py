@@ -30,12 +30,14 @@ def without_placeholders(row: tuple) -> tuple:
 def test_fields_return_to_their_columns(spark):
     departments = ["Pots", "Toys"] * 60
     sound = [f"AB{1000 + n},{n}.50,TT-{100 + n},{name}" for n, name in enumerate(departments)]
+    aisles = "Pots" + ", aisle" * 5000
     cases = {
         "AB1001,2.50,TT-101,Toys": ("intact", True, "AB1001", "2.50", "TT-101", "Toys"),
         "12.50,TT-101,Toys": ("repaired", False, None, "12.50", "TT-101", "Toys"),
         " ab1001,TT-101": ("repaired", True, " ab1001", None, "TT-101", None),
         "AB1001,2.50,TT-101,Pots, XL": ("repaired", True, "AB1001", "2.50", "TT-101", "Pots, XL"),
         "AB1001,2.50,x,TT-101,Toys": ("repaired", True, "AB1001", "2.50,x", "TT-101", "Toys"),
+        f"AB1001,2.50,TT-101,{aisles}": ("repaired", True, "AB1001", "2.50", "TT-101", aisles),
         "ping": ("unreadable", False, None, None, None, None),
         "": ("unreadable", False, None, None, None, None),
         None: ("unreadable", False, None, None, None, None),
