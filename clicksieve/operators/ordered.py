@@ -6,7 +6,7 @@ window runs within each slice, and one summary row per slice carries the result
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicksieve.operators.skew import HotKeys, task_count
@@ -111,9 +111,9 @@ def _slice_hot_keys(
     return rows.where(~is_hot), materialize(ranged.withColumn(_SLICE, label), "slices")
 
 
-def _window(partition: Sequence[str], order: Sequence[str]):
+def _window(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order)
 
 
-def _across_slices():
+def _across_slices() -> WindowSpec:
     return _window([f"{_SLICE}.key"], [f"{_SLICE}.number"])

@@ -11,7 +11,7 @@ _LOCAL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split files of a few megabytes too, so that all cores read.
     "spark.sql.files.openCostInBytes": "512k",
-    # The jobs share most of their generated code, but the default cache is too small to show it.
+    # The jobs share much generated code; the default cache holds only 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

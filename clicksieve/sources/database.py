@@ -149,7 +149,7 @@ class DatabaseTable:
         return materialize(self.read(), "snapshot")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table.
+        """Make `rows` the whole table. It is a new one, without the old one's indexes or grants.
 
         The swap is atomic where the database has transactional DDL. Elsewhere the name is
         briefly free between two renames, and the old rows are dropped only after both.

@@ -97,7 +97,7 @@ class FolderTable:
         return [write.delivery for write in self._writes()]
 
     def live_folders(self) -> list[str]:
-        """The subfolders that make up the table now; a retention job may remove older ones."""
+        """The subfolders that make up the table now; the data files of all others are unused."""
         return [write.path for write in self._live_writes()]
 
     def append(self, rows: DataFrame, delivery: str) -> None:
