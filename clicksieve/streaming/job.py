@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import threading
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ _STREAM_DEFAULTS = {
 }
 _POLL_SECONDS = 1.0
 
+# Jobs in different threads must not lend and take back those settings at the same time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -63,7 +67,7 @@ class StreamJob:
         queries = []
         try:
             # A query copies the session's settings as it starts.
-            with session_settings(self.spark, _unset_defaults(self.spark)):
+            with _STARTING, session_settings(self.spark, _unset_defaults(self.spark)):
                 for writer in self.writers:
                     queries.append(writer.trigger(**trigger).start())
             _wait(queries, deadline)

@@ -1,8 +1,10 @@
 """Small inputs for tests. All ids, prices and messages here and in the tests are made up."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clicksieve.operators import skew
 from clicksieve.operators.messages import MESSAGE_SCHEMA
+from clicksieve.session import session_settings
 
 START = dt.datetime(2026, 1, 5)
 
@@ -54,6 +58,24 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).withColumn(name, F.raise_error(F.lit("broken")).cast(type_name))
 
 
+@contextmanager
+def awkward_session(spark: SparkSession) -> Iterator[None]:
+    """Send small rows down the paths of large ones, in a time zone that is far from UTC.
+
+    Nothing is broadcast, and a key turns hot by its share alone.
+    """
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    with mock.patch.object(skew, "MIN_HOT_ROWS", 2), session_settings(spark, settings):
+        yield
+
+
+# The fixtures that name a data folder, each with the kind of session to read it in.
+SHOPS = {"small_shop": nullcontext, "odd_shop": awkward_session}
+
+
 class Inbox:
     """A topic that a test sends messages to, with times of its choice."""
 

@@ -7,12 +7,10 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
-from clicksieve.operators import skew
 from clicksieve.session import local_session
-from clicksieve.session import session_settings
 from clicksieve.sources.database import Database, DatabaseTable
 from clicksieve.sources.tables import FolderTable, Table
-from tests.build import Inbox
+from tests.build import SHOPS, Inbox, awkward_session
 from tests.odd_shop import write_odd_shop
 
 
@@ -42,22 +40,16 @@ def odd_shop(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch) -> Iterator[None]:
-    """Make small rows take the paths of large ones: nothing is broadcast and keys turn hot."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_huge(spark) -> Iterator[None]:
+    with awkward_session(spark):
         yield
 
 
-@pytest.fixture(params=["usual", "odd"])
+@pytest.fixture(params=SHOPS)
 def shop(request, spark) -> Iterator[str]:
     """A data folder: usual rows in a usual session, or odd rows in an awkward one."""
-    if request.param == "usual":
-        yield request.getfixturevalue("small_shop")
-        return
-    request.getfixturevalue("as_if_huge")
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        yield request.getfixturevalue("odd_shop")
+    with SHOPS[request.param](spark):
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture
