@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.dates import utc_date
 from clicksieve.functions.parsing import finite
 from clicksieve.operators.dedup import top_per_key
+from clicksieve.operators.skew import summarise_per_key
 from clicksieve.sources.inputs import read_input
 
 
@@ -18,18 +19,30 @@ def traffic_cube(views: DataFrame) -> DataFrame:
     """Views and exact sessions and visitors by day, device and source, with every subtotal.
 
     `rolled_up` adds 4, 2 and 1 for a day, device and source that is summed over, which tells a
-    subtotal from a missing value.
+    subtotal from a missing value. A `cube` with two distinct counts would shuffle up to 16 copies
+    of each row. Here rows are shuffled once by session and once by visitor, and copied only then.
     """
-    dimensions = ["event_date", "device_type", "redirection_source"]
-    # The cube copies each row many times, so a session's rows are collapsed before it.
-    collapsed = with_event_date(views).groupBy(*dimensions, "session_id", "visitor_id").count()
-    cube = collapsed.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("count").alias("views"),
-        F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct("visitor_id").alias("visitors"),
+    bits = {"event_date": 4, "device_type": 2, "redirection_source": 1}
+    cell = ["rolled_up", *bits]
+    ids = with_event_date(views).unpivot(list(bits), ["session_id", "visitor_id"], "kind", "id")
+
+    def count_ids(rows: DataFrame) -> DataFrame:
+        subtotals = rows.groupBy("kind", "id", *bits).count()
+        subtotals = subtotals.withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        kept = {
+            name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+            for name, bit in bits.items()
+        }
+        per_id = subtotals.withColumns(kept).groupBy("kind", "id", *cell)
+        return per_id.agg(F.sum("count").alias("views"))
+
+    is_session = F.col("kind") == "session_id"
+    cells = summarise_per_key(ids, ["kind", "id"], count_ids, ids).groupBy(*cell)
+    return cells.agg(
+        F.sum(F.when(is_session, F.col("views"))).alias("views"),
+        F.count_if(is_session).alias("sessions"),
+        F.count_if(~is_session).alias("visitors"),
     )
-    return cube.select("rolled_up", *dimensions, "views", "sessions", "visitors")
 
 
 def department_days(views: DataFrame) -> DataFrame:
