@@ -26,7 +26,8 @@ class ItemWait:
     """Gives each click message one outcome: `ready`, `waited` or `timed_out`.
 
     A click is decided as soon as its item is known or the topics' clock passes the end of its
-    wait, and is then no longer held. Both topics must be delivered in `msg_time` order.
+    wait, and is then no longer held. The clock is the newest `msg_time` less `max_lag`, which
+    is how far the item topic may trail the click topic.
 
     Attributes:
         job: Runs the matching; its result is the `outcomes` table.
@@ -40,6 +41,7 @@ class ItemWait:
         item_messages: DataFrame,
         folder: str,
         max_wait: dt.timedelta = dt.timedelta(hours=6),
+        max_lag: dt.timedelta = dt.timedelta(),
     ):
         spark = click_messages.sparkSession
         outcome_schema = f"{_CLICK_SCHEMA}, listed_at timestamp, status string"
@@ -48,6 +50,7 @@ class ItemWait:
         self.waiting = FolderTable(spark, f"{folder}/waiting", waiting_schema)
         self._items = FolderTable(spark, f"{folder}/items", "item_id string, listed_at timestamp")
         self._deadline = shifted("msg_time", max_wait)
+        self._max_lag = max_lag
 
         both = _item_mentions(click_messages, CLICKS).union(_item_mentions(item_messages, ITEMS))
         writer = delivery_sink(both, self._decide, f"{folder}/checkpoints/outcomes")
@@ -67,7 +70,8 @@ class ItemWait:
         held = self.waiting.read()
         clicks = held.union(batch.where(F.col("dataset") == CLICKS.name).select(*held.columns))
         joined = join_lookup(clicks, self._items.read(), ITEMS.keys, "left")
-        is_overdue = F.coalesce(self._deadline < latest(batch, "msg_time"), F.lit(False))
+        clock = shifted(latest(batch, "msg_time"), -self._max_lag)
+        is_overdue = F.coalesce(self._deadline < clock, F.lit(False))
         is_decided = F.col("listed_at").isNotNull() | is_overdue
         self.outcomes.append(self._outcome(joined.where(is_decided)), delivery)
         self.waiting.replace(joined.where(~is_decided).select(*held.columns), delivery)

@@ -65,6 +65,14 @@ def test_last_prices_survive_crashes(spark, odd_shop, folder):
     assert_matches_sql(changes, odd_shop, expected_sql(listings.stream_price_changes))
 
 
+def test_a_straggler_does_not_repeat_a_price_change(items, folder):
+    job = listings.price_changes_job(items.stream, folder)
+    items.send((START, "a,1"), (at(hours=2), "a,2"))
+    job.run()
+    items.send((at(hours=1), "a,9"), (at(hours=3), "a,3"))
+    assert_rows(job.drain().select("old_price", "new_price"), [(1.0, 2.0), (2.0, 3.0)])
+
+
 def test_catalog_is_current_after_each_delivery_and_keeps_rejects(spark, items, folder):
     job = listings.catalog_job(items.stream, folder)
     items.send((START, "a,1,t,d"), (START, ",2,t,d"))
@@ -143,3 +151,11 @@ def test_a_click_is_held_only_as_long_as_it_may_wait(clicks, items, folder):
         wait.outcomes.read().select("item_id", "listed_at", "status"),
         [("A", START, "ready"), ("B", limit, "waited"), *timed_out],
     )
+
+
+def test_a_trailing_item_topic_times_no_click_out(clicks, items, folder):
+    wait = ItemWait(clicks.stream, items.stream, folder, max_lag=dt.timedelta(hours=3))
+    clicks.send((START, click(1, "s", "a")), (at(hours=8), click(2, "s", "b")))
+    assert_rows(wait.job.drain(), [])
+    items.send((at(hours=5), "a"))
+    assert_rows(wait.job.drain().select("item_id", "status"), [("A", "waited")])
