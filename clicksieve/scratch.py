@@ -2,13 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicksieve.session import session_settings
+from clicksieve.sources.filesystem import temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and returns them as a table.
+Store = Callable[[DataFrame], DataFrame]
+
+# Otherwise shuffle files stay until a garbage collection finds their plan unused.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, with all tasks in a single JVM."""
@@ -38,9 +47,34 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, pins the contents and gives the optimiser their real size.
     """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+def rereadable(rows: DataFrame, label: str) -> DataFrame:
+    """`rows` in a form that every scan, and every retry of a task, reads alike and cheaply.
+
+    Rows that come straight from files are left there; all others are materialized.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    is_scan = plan.nodeName() == "LogicalRelation" and len(rows._jdf.inputFiles()) > 0
+    return rows if is_scan or plan.nodeName() == "LocalRelation" else materialize(rows, label)
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A `materialize` for large intermediate results, whose space is given back early.
+
+    A table's shuffle files go once it is written, and the tables when the block ends.
+    """
+    with temporary_folder(spark, f"{shared_folder(spark)}/clicksieve", label) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+                return _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+        yield store
 
 
 @contextmanager
@@ -57,3 +91,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         if not was_cached:
             rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +34,18 @@ def reveal(spark: SparkSession, prepared: str, target: str) -> None:
         raise OSError(f"Could not rename {prepared} to {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new folder under `parent` that is removed, with its contents, when the block ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
