@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from clicksieve.operators.dedup import keep_first
 from clicksieve.operators.skew import SALT, HotKeys, fits_broadcast
 from clicksieve.scratch import materialize
+from clicksieve.sources.files import write_once
 
 # For each join type, the join that yields those of its rows that have a left side.
 _LEFT_PART = {
@@ -25,6 +27,9 @@ _LEFT_PART = {
     "leftanti": "anti",
 }
 
+# The 64-bit words of a Bloom filter, which is broadcast. It stays selective up to 30 million keys.
+_FILTER_WORDS = 2**22
+
 
 def join_lookup(
     facts: DataFrame,
@@ -62,14 +67,17 @@ def join_first_rows(
 
     The facts are shuffled and sorted once for both steps, even if the lookup is too large to
     broadcast. Only where copies of one fact are themselves hot does it take two shuffles, so
-    that the copies are cut down before the first.
+    that the copies are cut down before the first. One scan measures both kinds of hot keys.
     """
     keys = list(keys)
-    hot = None if fits_broadcast(lookup) else HotKeys.measure(facts, keys)
-    if hot is None or (hot and HotKeys.measure(facts.where(hot.matches), unique_by)):
+    if fits_broadcast(lookup):
         return join_lookup(keep_first(facts, unique_by, order), lookup, keys, how, key_source=facts)
-    placed = hot.scatter(facts, together=unique_by).repartition(*hot.join_keys)
-    firsts = keep_first(placed, list(dict.fromkeys([*hot.join_keys, *unique_by])), order)
+    hot, hot_copies = HotKeys.measure_each(facts, [keys, unique_by])
+    if hot_copies:
+        firsts = hot.scatter(keep_first(facts, unique_by, order), together=unique_by)
+    else:
+        placed = hot.scatter(facts, together=unique_by).repartition(*hot.join_keys)
+        firsts = keep_first(placed, list(dict.fromkeys([*hot.join_keys, *unique_by])), order)
     joined = firsts.join(hot.replicate(lookup), hot.join_keys, _left_part(how)).drop(SALT)
     return _with_right_part(joined, lookup, facts, keys, how)
 
@@ -88,13 +96,37 @@ def unmatched_rows(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
 
 
 def new_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An anti join for keys that are unique on both sides: the `rows` not yet in `stored`."""
+    """An anti join for keys that are unique on both sides: the `rows` not yet in `stored`.
+
+    Of the stored keys, little more than those that `rows` have too are shuffled.
+    """
     known = stored.select(*keys)
-    if not fits_broadcast(known) and fits_broadcast(rows):
-        known = _narrowed_to(known, rows, list(keys))
+    if not fits_broadcast(known):
+        known = narrowed_to(known, rows, keys)
     return rows.join(known, list(keys), "anti").select(*rows.columns)
 
 
+def narrowed_to(history: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of `history` with a key of `delivery`, and few others, without shuffling it.
+
+    The delivery's keys are broadcast if they fit, and otherwise a Bloom filter of fixed size.
+    """
+    if fits_broadcast(delivery):
+        wanted = F.broadcast(delivery.select(*keys).distinct())
+        return history.join(wanted, list(keys), "semi").select(*history.columns)
+    typed = (F.col(key).try_cast(history.schema[key].dataType) for key in keys)
+    code, one = F.xxhash64(*typed), F.lit(1).cast("bigint")
+    word = F.pmod(code, F.lit(_FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(code, shift).bitwiseAND(63).cast("int"))
+        for shift in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = delivery.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_likely = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return history.join(F.broadcast(words), is_likely, "semi")
+
+
 def join_as_of(
     facts: DataFrame,
     versions: DataFrame,
@@ -122,12 +154,17 @@ def join_as_of(
     return joined.drop(SALT, "_until", *twins.values())
 
 
-def join_streams(facts: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
+def join_streams(facts: DataFrame, lookup: DataFrame, hot: HotKeys, folder: str) -> DataFrame:
     """Inner-join two streams in Spark's state store; a row waits for its partner without limit.
 
     `hot` names the key columns and the keys to split, measured on a stored stretch of the facts.
-    It decides where state is kept, so it must stay the same for the life of a checkpoint.
+    That decides where state is kept. So the first split is stored in `folder`, the home of the
+    join's checkpoint, and every restart uses it in place of a newly measured one.
     """
+    spark, path = facts.sparkSession, f"{folder}/hot-keys"
+    measured = spark.createDataFrame(list(hot.ways.items()), "key bigint, ways int")
+    write_once(measured.coalesce(1), path, "parquet")
+    hot = replace(hot, ways=dict(spark.read.schema(measured.schema).parquet(path).collect()))
     scattered = hot.scatter(facts, together=facts.columns)
     return scattered.join(hot.replicate(lookup), hot.join_keys).drop(SALT)
 
@@ -158,13 +195,8 @@ def _balanced_sides(
     if fits_broadcast(lookup):
         return facts, F.broadcast(lookup), keys
     if fits_broadcast(facts):
-        return facts, _narrowed_to(lookup, facts, keys), keys
+        return facts, narrowed_to(lookup, facts, keys), keys
     if key_source.isStreaming:
         return facts, lookup, keys
     hot = HotKeys.measure(key_source, keys)
     return hot.scatter(facts), hot.replicate(lookup), hot.join_keys
-
-
-def _narrowed_to(large: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of `large` with a key of `small`, which fits a broadcast; nothing is shuffled."""
-    return large.join(F.broadcast(small.select(*keys).distinct()), keys, "semi")

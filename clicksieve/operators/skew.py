@@ -20,6 +20,8 @@ _SALTS_PER_PARTITION = 16
 # The sketches of the map tasks are merged in this many groups rather than in one task.
 _SKETCH_GROUPS = 512
 _MAX_SKETCH_VALUES = 1_000_000
+_MIN_SKETCH_TASKS = 16
+_LEAST_ROW_BYTES = 8
 
 # As stored, which is several times less than in memory.
 _BYTES_PER_TASK = 8 * 2**20
@@ -47,21 +49,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) <= limit
 
 
-def frequent_values(rows: DataFrame, value: Column, count: int) -> DataFrame:
+def frequent_values(rows: DataFrame, value: Column, count: int, by: Sequence[str] = ()) -> DataFrame:
     """Estimate the row counts of the commonest values in one pass that shuffles only sketches.
 
     Returns `value` and `estimated_rows`, which is within about 1/`count` of all rows of the
-    truth. Null values are not counted; the row with a null `value` holds the exact total.
+    truth. Null values are not counted; the row with a null `value` holds the exact total. With
+    `by`, all this holds for each of the few groups that those columns form.
     """
     tracked = min(4 * count, _MAX_SKETCH_VALUES)
     top = F.call_function("approx_top_k", value, F.lit(min(count, tracked)), F.lit(tracked))
     total = F.struct(F.lit(None).alias("item"), F.count("*").alias("count"))
     return (
         rows.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
-        .groupBy("_group")
+        .groupBy(*by, "_group")
         .agg(F.concat(top, F.array(total)).alias("entries"))
-        .select(F.inline("entries"))
-        .groupBy(F.col("item").alias("value"))
+        .select(*by, F.inline("entries"))
+        .groupBy(*by, F.col("item").alias("value"))
         .agg(F.sum("count").alias("estimated_rows"))
     )
 
@@ -85,16 +88,31 @@ class HotKeys:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Scan the key columns of `rows` once."""
+        return cls.measure_each(rows, [keys])[0]
+
+    @classmethod
+    def measure_each(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list["HotKeys"]:
+        """The hot keys of several sets of key columns, from a single scan."""
         width = shuffle_width(rows)
-        counts = frequent_values(rows, F.xxhash64(*keys), 8 * width)
-        sizes = dict(counts.orderBy(F.desc("estimated_rows")).take(2 * width + 1))
-        partition_rows = sizes.pop(None, 0) / width
-        ways = {
-            key: _SALTS_PER_PARTITION * 2 ** math.ceil(math.log2(1 + size / partition_rows))
-            for key, size in sizes.items()
-            if size >= max(partition_rows / 2, MIN_HOT_ROWS)
-        }
-        return cls(tuple(rows.schema[key] for key in keys), ways)
+        # However wide the shuffle, few rows can overburden only few tasks.
+        bearable = estimated_bytes(rows) // (_LEAST_ROW_BYTES * MIN_HOT_ROWS)
+        tasks = min(width, max(_MIN_SKETCH_TASKS, bearable))
+        hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets)))
+        hashed = rows.select(hashes.alias("key_set", "hash"))
+        counts = frequent_values(hashed, F.col("hash"), 8 * tasks, by=["key_set"])
+        largest = counts.orderBy(F.desc("estimated_rows")).take(len(key_sets) * (2 * width + 1))
+
+        def hot_keys(number: int, keys: Sequence[str]) -> "HotKeys":
+            sizes = {key: size for key_set, key, size in largest if key_set == number}
+            partition_rows = max(sizes.pop(None, 0) / width, MIN_HOT_ROWS / 2)
+            ways = {
+                key: _SALTS_PER_PARTITION * 2 ** math.ceil(math.log2(1 + size / partition_rows))
+                for key, size in sizes.items()
+                if size >= max(partition_rows / 2, MIN_HOT_ROWS)
+            }
+            return cls(tuple(rows.schema[key] for key in keys), ways)
+
+        return [hot_keys(number, keys) for number, keys in enumerate(key_sets)]
 
     def __bool__(self) -> bool:
         return bool(self.ways)

@@ -1,5 +1,6 @@
 """Read and write files in any of Spark's formats."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -74,3 +75,12 @@ def stream_files(
 def write_files(rows: DataFrame, path: str, file_format: str, **options) -> None:
     """Add `rows` to a folder, in the dialect that `read_files` reads."""
     rows.write.options(**format_options(file_format, **options)).save(path, file_format, "append")
+
+
+def write_once(rows: DataFrame, path: str, file_format: str) -> None:
+    """Make `path` a folder of `rows`, unless it exists. It appears only when it is complete."""
+    if not filesystem.exists(rows.sparkSession, path):
+        # Spark's readers skip names that begin with an underscore.
+        prepared = f"{path.rpartition('/')[0]}/_incoming-{uuid.uuid4().hex}"
+        write_files(rows, prepared, file_format)
+        filesystem.reveal(rows.sparkSession, prepared, path)

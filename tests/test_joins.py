@@ -1,10 +1,19 @@
 """Joins return what Spark's plain join does, whichever way they spread the work."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from clicksieve.operators import skew
 from clicksieve.operators.dedup import keep_first
-from clicksieve.operators.joins import join_as_of, join_first_rows, join_lookup
+from clicksieve.operators.joins import (
+    join_as_of,
+    join_first_rows,
+    join_lookup,
+    narrowed_to,
+    new_rows,
+)
 from clicksieve.operators.skew import HotKeys, estimated_bytes
 from clicksieve.session import session_settings
 from tests.build import frame
@@ -78,6 +87,27 @@ def test_deduplication_and_join_share_one_shuffle(spark, how):
         assert "_salt" in plan_of(joined) and "hashpartitioning(session" not in plan_of(joined)
 
 
+@pytest.mark.parametrize("sessions", [1, 5000])
+def test_hot_items_and_hot_copies_are_measured_in_one_scan(spark, sessions):
+    number = F.col("id")
+    facts = spark.range(30_000).withColumns({"session": number % sessions, "item": number % 2})
+    lookup = spark.range(2).select(number.alias("item"))
+    first = ["session", "item"], [number.desc()]
+    with session_settings(spark, UNAIDED):
+        with mock.patch.object(skew, "frequent_values", wraps=skew.frequent_values) as scan:
+            joined = join_first_rows(facts, *first, lookup, ["item"])
+        assert_rows(joined, rows_of(keep_first(facts, *first).join(lookup, "item")))
+    assert scan.call_count == 1 and "_salt" in plan_of(joined)
+
+
+def test_a_large_delivery_draws_little_of_the_history_into_the_shuffle(spark):
+    history = spark.range(1_000_000)
+    delivery = spark.range(990_000, 1_010_000).select(F.col("id").cast("int"))
+    with session_settings(spark, UNAIDED):
+        assert 10_000 <= narrowed_to(history, delivery, ["id"]).count() < 10_100
+        assert_rows(new_rows(delivery, history, ["id"]), zip(range(1_000_000, 1_010_000)))
+
+
 def test_even_or_empty_rows_have_no_hot_keys(spark):
     assert not HotKeys.measure(spark.range(100_000), ["id"])
     assert not HotKeys.measure(spark.range(0), ["id"])

@@ -76,13 +76,24 @@ def test_a_click_waits_for_its_item_through_restarts_and_crashes(
 def test_state_store_join_emits_a_late_match_once(spark, as_if_huge, clicks, items, raw, folder):
     hot = HotKeys.measure(frame(spark, "item_id string", [("a",)] * 5), ["item_id"])
     assert hot
-    job = folder_job(join_streams(*raw, hot).select("id", "item_price"), folder)
+    job = folder_job(join_streams(*raw, hot, folder).select("id", "item_price"), folder)
     clicks.send(*((START, click(number, "s", "a")) for number in range(20)))
     assert_rows(job.drain(), [])
     items.send((START, "a,1,t,d"))
     assert_rows(job.drain(), [(str(number), "1") for number in range(20)])
 
 
+def test_a_restart_with_other_hot_keys_loses_no_match(spark, as_if_huge, clicks, items, raw, folder):
+    def run(hot_item: str):
+        hot = HotKeys.measure(frame(spark, "item_id string", [(hot_item,)] * 5), ["item_id"])
+        return folder_job(join_streams(*raw, hot, folder).select("id"), folder).drain()
+
+    items.send((START, "a,1,t,d"), (START, "b,2,t,d"))
+    assert_rows(run("a"), [])
+    clicks.send(*((START, click(number, "s", "b")) for number in range(100)))
+    assert_rows(run("b"), [(str(number),) for number in range(100)])
+
+
 def test_quarantine_adds_nothing_without_new_messages(clicks, items, raw, folder):
     clicks.send((START, None), (START, None), (START, click(1, "s", "a")))
     items.send((START, "null,1,t,d"))
