@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicksieve.errors import MissingInputError
+from clicksieve.operators.dedup import keep_first
 from clicksieve.sources import filesystem
 
+# This many appends of like size are merged into one, and this many upserts into the table.
+_MERGED_APPENDS = 32
+_MERGED_UPSERTS = 8
+
 
 class Table(Protocol):
     """What the jobs need from staging and production: a `FolderTable` or a `DatabaseTable`."""
@@ -29,6 +35,9 @@ class Table(Protocol):
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add `rows`, unless a delivery of that name was added before."""
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add `rows` in place of those with their `keys`, which are unique and never null."""
+
 
 def check_delivery_name(delivery: str) -> str:
     """Return the name, or raise `ValueError` if it is unfit for a path or a SQL literal."""
@@ -45,20 +54,28 @@ def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
 
 
 class _Write(NamedTuple):
+    """A completed write, which supersedes all writes from the number `since` on."""
+
     path: str
     number: int
-    mode: str
+    since: int
+    keys: tuple[str, ...]
     delivery: str
 
+    @property
+    def is_replacement(self) -> bool:
+        return self.since == 0
+
 
 @dataclass
 class FolderTable:
     """A table in a folder, with one writer at a time.
 
-    Every write goes to a new subfolder, `<number>.<append|replace>.<delivery>.<attempt>`, and
-    counts once Spark has put its `_SUCCESS` marker there. The table is the last replacement
-    plus the appends after it. Nothing is overwritten or deleted, so a failed write is invisible
-    and a running reader keeps its rows.
+    Writes are numbered from 1. Each goes to a new subfolder,
+    `<number>/<since>.<keys>.<delivery>.<attempt>`, and counts once Spark has put its `_SUCCESS`
+    marker there. Nothing is overwritten or deleted, so a failed write is invisible and a running
+    reader keeps its rows. An open table looks only for the writes after the last that it knows,
+    and small writes are merged now and then, so a delivery's overhead does not grow with time.
 
     Attributes:
         schema: If given, a table that was never written is empty rather than missing.
@@ -70,19 +87,21 @@ class FolderTable:
     schema: T.StructType | str | None = None
     initial: DataFrame | None = None
     file_format: str = "parquet"
+    _live: list[_Write] = field(default_factory=list, init=False, repr=False)
+    _delivered: dict[str, _Write] = field(default_factory=dict, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        live = self._live_writes()
-        if live:
-            rows = self._load(live)
-            keeps_initial = self.initial is not None and live[0].mode == "append"
-            return self.initial.unionByName(rows) if keeps_initial else rows
-        if self.initial is not None:
-            return self.initial
-        if self.schema is None:
-            raise MissingInputError(f"There is no table at {self.path}")
-        return no_rows(self.spark, self.schema)
+        live = self._catch_up()
+        upserts = [write for write in live if write.keys]
+        rows = self._read_plain([write for write in live if not write.keys])
+        if not upserts:
+            return rows
+        keys = list(upserts[0].keys)
+        numbered = (self._load([one]).withColumn("_write", F.lit(one.number)) for one in upserts)
+        changes = reduce(DataFrame.unionByName, numbered)
+        newest = keep_first(changes, keys, [F.desc("_write")]) if upserts[1:] else changes
+        return newest.select(*rows.columns).unionByName(rows.join(changes, keys, "anti"))
 
     def snapshot(self) -> DataFrame:
         """The same as `read`: written files never change."""
@@ -90,48 +109,88 @@ class FolderTable:
 
     def read_delivery(self, delivery: str) -> DataFrame:
         """The rows that one delivery wrote."""
-        return self._load([write for write in self._writes() if write.delivery == delivery])
+        self._catch_up()
+        return self._load([self._delivered[delivery]])
+
+    def has_delivery(self, delivery: str) -> bool:
+        """Whether a delivery of that name was written."""
+        self._catch_up()
+        return check_delivery_name(delivery) in self._delivered
 
     def deliveries(self) -> list[str]:
-        """The names of all completed writes, oldest first."""
-        return [write.delivery for write in self._writes()]
+        """The names of all named writes, oldest first."""
+        self._catch_up()
+        return list(self._delivered)
 
     def live_folders(self) -> list[str]:
-        """The subfolders that make up the table now; the data files of all others are unused."""
-        return [write.path for write in self._live_writes()]
+        """The subfolders that make up the table now."""
+        return [write.path for write in self._catch_up()]
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add `rows`, unless a delivery of that name was written before."""
-        self._write(rows, "append", delivery)
+        if self.has_delivery(delivery):
+            return
+        if self._live and self._live[-1].keys:
+            self.replace(self.read())
+        while len(tail := self._live[-_MERGED_APPENDS:]) == _MERGED_APPENDS:
+            oldest, newest = tail[0], tail[-1]
+            if oldest.is_replacement or oldest.number - oldest.since > newest.number - newest.since:
+                break
+            self._write(self._load(tail), since=oldest.since)
+        self._write(rows, delivery=delivery)
 
     def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Make `rows` the whole table, unless a delivery of that name was written before."""
-        self._write(rows, "replace", delivery or uuid.uuid4().hex)
+        if delivery is None or not self.has_delivery(delivery):
+            self._write(rows, since=0, delivery=delivery or "")
+            self.schema = rows.schema
 
-    def _write(self, rows: DataFrame, mode: str, delivery: str) -> None:
-        check_delivery_name(delivery)
-        writes = self._writes()
-        if any(write.delivery == delivery for write in writes):
-            return
-        number = writes[-1].number + 1 if writes else 0
-        folder = f"{self.path}/{number:09d}.{mode}.{delivery}.{uuid.uuid4().hex[:8]}"
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store only `rows`; reading then leaves out the earlier rows with their `keys`."""
+        pending = [write.keys for write in self._catch_up() if write.keys]
+        if len(pending) >= _MERGED_UPSERTS or set(pending) - {tuple(keys)}:
+            self.replace(self.read())
+        self._write(rows, keys=[check_delivery_name(key) for key in keys])
+
+    def _write(
+        self, rows: DataFrame, since: int | None = None, keys: Sequence[str] = (), delivery: str = ""
+    ) -> None:
+        self._catch_up()
+        number = self._next_number
+        parts = (number if since is None else since, "+".join(keys), delivery, uuid.uuid4().hex[:8])
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(folder, self.file_format)
-        if mode == "replace" or self.schema is None:
+        writer.save(f"{self.path}/{number:09d}/{'.'.join(map(str, parts))}", self.file_format)
+        if self.schema is None:
             self.schema = rows.schema
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in filesystem.matching(self.spark, f"{self.path}/[0-9]*.*.*.*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            number, mode, delivery, _ = folder.rpartition("/")[2].split(".")
-            writes.append(_Write(folder, int(number), mode, delivery))
-        return writes
-
-    def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        replacements = [i for i, write in enumerate(writes) if write.mode == "replace"]
-        return writes[max(replacements, default=0) :]
+    @property
+    def _next_number(self) -> int:
+        return self._live[-1].number + 1 if self._live else 1
+
+    def _catch_up(self) -> list[_Write]:
+        """Take note of new writes and return those that make up the table."""
+        while markers := filesystem.matching(
+            self.spark, f"{self.path}/{self._next_number:09d}/*/_SUCCESS"
+        ):
+            folder = markers[0].rpartition("/")[0]
+            since, keys, delivery, _ = folder.rpartition("/")[2].split(".")
+            keys = tuple(filter(None, keys.split("+")))
+            write = _Write(folder, self._next_number, int(since), keys, delivery)
+            self._live = [*(older for older in self._live if older.number < write.since), write]
+            if delivery:
+                self._delivered[delivery] = write
+        return self._live
+
+    def _read_plain(self, writes: list[_Write]) -> DataFrame:
+        if writes:
+            rows = self._load(writes)
+            keeps_initial = self.initial is not None and not writes[0].is_replacement
+            return self.initial.unionByName(rows) if keeps_initial else rows
+        if self.initial is not None:
+            return self.initial
+        if self.schema is None:
+            raise MissingInputError(f"There is no table at {self.path}")
+        return no_rows(self.spark, self.schema)
 
     def _load(self, writes: list[_Write]) -> DataFrame:
         return self.spark.read.load([write.path for write in writes], self.file_format, self.schema)

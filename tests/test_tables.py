@@ -1,6 +1,7 @@
 """Folder and database tables keep the same promises."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from clicksieve.datasets import ENRICHED_SCHEMA
 from clicksieve.errors import EmptyInputError, IncompleteWriteError, MissingInputError
 from clicksieve.session import session_settings
+from clicksieve.sources import filesystem, tables
 from clicksieve.sources.database import URL_SETTING, Database, DatabaseTable
 from clicksieve.sources.tables import FolderTable, MergedTable
 from tests.build import at, failing, frame, view
@@ -80,12 +82,41 @@ def test_folder_table_reads_initial_rows_until_replaced(spark, folder):
 def test_folder_table_ignores_files_of_an_unfinished_write(spark, folder):
     table = FolderTable(spark, folder, "n bigint")
     table.append(numbers(spark, 1), "only")
-    next(Path(folder).glob("*/_SUCCESS")).unlink()
+    next(Path(folder).glob("*/*/_SUCCESS")).unlink()
     assert_rows(table.read(), [])
     table.append(numbers(spark, 1), "only")
     assert_rows(table.read(), [(1,)])
 
 
+def test_upserts_replace_their_keys_for_every_reader(spark, new_table, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGED_UPSERTS", 2)
+    schema, expected = "value int, key bigint", {0: 0, 1: 0, 2: 0}
+    new_table("t").replace(frame(spark, schema, [(0, key) for key in expected]))
+    for value, keys in enumerate([(1, 3), (3, 4), (0,)], 1):
+        new_table("t").upsert(frame(spark, schema, [(value, key) for key in keys]), ["key"])
+        expected |= dict.fromkeys(keys, value)
+        assert_rows(new_table("t").read(), zip(expected.values(), expected))
+    new_table("t").append(frame(spark, schema, [(9, 0)]), "more")
+    assert_rows(new_table("t").read(), [*zip(expected.values(), expected), (9, 0)])
+
+
+def test_a_late_delivery_lists_no_more_than_an_early_one(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGED_APPENDS", 3)
+    table, listed = FolderTable(spark, folder, initial=numbers(spark, -1)), []
+    for value in range(21):
+        with mock.patch.object(filesystem, "matching", wraps=filesystem.matching) as matching:
+            table.append(numbers(spark, value), f"add-{value}")
+            table.read()
+        listed.append({call.args[1].split("/")[-3] for call in matching.call_args_list})
+    assert all(name.isdigit() for names in listed for name in names)
+    assert len(listed[20]) == len(listed[2]) and len(table.live_folders()) <= 5
+
+    reopened = FolderTable(spark, folder, initial=numbers(spark, -1))
+    reopened.append(numbers(spark, 99), "add-1")
+    assert_rows(reopened.read(), zip(range(-1, 21)))
+    assert_rows(reopened.read_delivery("add-1"), [(1,)])
+
+
 def test_merged_table_compacts_without_changing_its_rows(spark, folder):
     stored = FolderTable(spark, folder)
     total = MergedTable(stored, lambda rows: rows.agg(F.sum("n").alias("n")), compact_after=2)
