@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from clicksieve.functions.parsing import parsed_once
+
 # How SentencePiece writes a space.
 SPACE = "▁"
 
@@ -27,7 +29,11 @@ MAX_WORD = 512
 
 # What SentencePiece's unigram model charges for an unknown character beyond its dearest piece.
 _UNKNOWN_PENALTY = 10.0
-_NO_MORE_MERGES = 2**31 - 1
+
+# A path notes a piece as one number, a *step*: this, which is above the key of any merge, plus
+# the piece's start times `_MAX_PIECES`, plus its id.
+_FIRST_STEP = 2**30
+_MAX_PIECES = 2**20
 
 
 @dataclass(frozen=True)
@@ -86,16 +92,17 @@ def segment_words(
         .where(F.col("id").isNotNull() | (end == start + 1))
         .select(
             *keys,
-            _edge(vocabulary).alias("edge"),
+            _edge(vocabulary, longest).alias("edge"),
             # The other columns ride on a word's first edge alone.
             *(F.when(end == 1, F.col(name)).alias(name) for name in others),
         )
     )
     lattices = edges.groupBy(*keys).agg(
-        _viterbi(F.sort_array(F.collect_list("edge")), vocabulary).alias("ids"),
+        F.collect_list("edge").alias("edges"),
         *(F.first(name, ignorenulls=True).alias(name) for name in others),
     )
-    return lattices.select(*words.columns, _spelled_out(vocabulary.model).alias("ids"))
+    solved = lattices.withColumn("steps", parsed_once(_viterbi(vocabulary.is_bpe)))
+    return solved.select(*words.columns, _ids(vocabulary.model).alias("ids"))
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:
@@ -119,48 +126,61 @@ def _merges(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
     return keys
 
 
-def _edge(vocabulary: Vocabulary) -> Column:
-    """A character without a piece gets its negated place in the word as its id."""
+def _edge(vocabulary: Vocabulary, longest: int) -> Column:
+    """A piece in its place, as a `path` of its own.
+
+    A unigram path is a cost and steps. A BPE path is one sorted list of merges and then steps,
+    so that of two paths that agree so far, the one with a further merge comes first.
+    """
+    start, piece_id = F.col("start"), F.coalesce("id", F.lit(vocabulary.model.unk_id()))
+    steps = F.array(_FIRST_STEP + start * _MAX_PIECES + piece_id)
     if vocabulary.is_bpe:
-        unknown = F.array().cast("array<int>")
+        # Spelled out like this it is compiled, where `transform` would be interpreted.
+        merges = F.array(*(F.get("cost", number) + start for number in range(longest)))
+        path = F.concat(F.slice(merges, 1, F.col("end") - start - 1), steps)
+    else:
+        unknown = max(vocabulary.table["cost"].to_pylist()) + _UNKNOWN_PENALTY
+        path = F.struct(F.coalesce("cost", F.lit(unknown)).alias("cost"), steps.alias("steps"))
+    return F.struct("start", "end", path.alias("path"))
+
+
+def _viterbi(is_bpe: bool) -> Column:
+    """Fold over a word's positions, noting the cheapest path to each; return the last's steps."""
+
+    def extended(best: Column, edge: Column) -> Column:
+        before, own = F.get(best, edge["start"]), edge["path"]
+        if is_bpe:
+            both = F.concat(before, own)
+            return F.when(edge["end"] - edge["start"] > 1, F.sort_array(both)).otherwise(both)
+        steps = F.concat(before["steps"], own["steps"])
+        return F.struct((before["cost"] + own["cost"]).alias("cost"), steps.alias("steps"))
+
+    def advance(best: Column, position: Column) -> Column:
+        arriving = F.filter("edges", lambda edge: edge["end"] == position)
+        offers = F.transform(arriving, lambda edge: extended(best, edge))
+        return F.concat(best, F.array(F.array_min(offers)))
+
+    if is_bpe:
+        empty = F.array().cast("array<int>")
     else:
-        unknown = F.lit(max(vocabulary.table["cost"].to_pylist()) + _UNKNOWN_PENALTY)
-    piece_id, cost = F.coalesce("id", -F.col("end")), F.coalesce("cost", unknown)
-    return F.struct("end", "start", piece_id.alias("id"), cost.alias("cost"))
-
-
-def _viterbi(edges: Column, vocabulary: Vocabulary) -> Column:
-    """Fold edges, sorted by their end, into the cheapest path to each position; take the last."""
-
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
-
-    def step(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge["start"])
-        if vocabulary.is_bpe:
-            merges = F.transform(edge["cost"], lambda key: key + edge["start"])
-            cost = F.sort_array(F.concat(before["cost"], merges))
-        else:
-            cost = before["cost"] + edge["cost"]
-        offer = path(cost, F.concat(before["ids"], F.array(edge["id"])))
-        winner = F.least(F.get(best, edge["end"]), offer)
-        return F.concat(F.slice(best, 1, edge["end"]), F.array(winner))
-
-    free, kind = ([_NO_MORE_MERGES], "array<int>") if vocabulary.is_bpe else (0.0, "double")
-    empty = path(F.lit(free), F.array()).cast(f"struct<cost: {kind}, ids: array<int>>")
-    return F.element_at(F.aggregate(edges, F.array(empty, F.lit(None)), step), -1)["ids"]
-
-
-def _spelled_out(model: SentencePieceProcessor) -> Column:
-    """`ids`, with the stand-ins for characters without a piece replaced."""
-    first_byte = model.piece_to_id("<0x00>")
-
-    def pieces(piece_id: Column) -> Column:
-        fallback = F.array(F.lit(model.unk_id()))
-        if model.is_byte(first_byte):
-            digits = F.regexp_extract_all(F.hex(F.substring("word", -piece_id, 1)), F.lit("(..)"))
-            fallback = F.transform(digits, lambda two: F.conv(two, 16, 10).cast("int") + first_byte)
-        return F.when(piece_id < 0, fallback).otherwise(F.array(piece_id))
-
-    ids = F.col("ids")
-    return F.when(F.array_min(ids) < 0, F.flatten(F.transform(ids, pieces))).otherwise(ids)
+        empty = F.struct(F.lit(0.0), F.array()).cast("struct<cost: double, steps: array<int>>")
+    positions = F.sequence(F.lit(1), F.length("word"))
+    last = F.element_at(F.aggregate(positions, F.array(empty), advance), -1)
+    return F.filter(last, lambda key: key >= _FIRST_STEP) if is_bpe else last["steps"]
+
+
+def _ids(model: SentencePieceProcessor) -> Column:
+    """The ids of `steps`, with an unknown character spelled in bytes if the model has those."""
+    ids, first_byte = F.transform("steps", lambda step: step % _MAX_PIECES), model["<0x00>"]
+    if not model.is_byte(first_byte):
+        return ids
+
+    def pieces(step: Column) -> Column:
+        place = F.floor((step - _FIRST_STEP) / _MAX_PIECES).cast("int") + 1
+        digits = F.regexp_extract_all(F.hex(F.substring("word", place, 1)), F.lit("(..)"))
+        spelled = F.transform(digits, lambda two: F.conv(two, 16, 10).cast("int") + first_byte)
+        piece_id = step % _MAX_PIECES
+        return F.when(piece_id == model.unk_id(), spelled).otherwise(F.array(piece_id))
+
+    has_unknown = F.array_contains(ids, model.unk_id())
+    return F.when(has_unknown, F.flatten(F.transform("steps", pieces))).otherwise(ids)

@@ -13,7 +13,7 @@ A word counts once per block, however hot it is, and only a bounded number of bl
 
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -36,7 +36,7 @@ from clicksieve.scratch import rereadable
 _LANES = 256
 # Of the input as stored: what shares one set of lanes, and what one task segments the words of.
 _BYTES_PER_LANE_SET = 2**32
-_BYTES_PER_TASK = 2**22
+_BYTES_PER_TASK = 2**21
 
 _PART_BYTES = 2**20
 _PAIR_SLOTS = 2**20
@@ -46,6 +46,7 @@ _DECODED_IDS = 2**18
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 2**25) -> DataFrame:
     """Replace `text` with `ids`, the pieces that SentencePiece gives the whole text.
 
+    `n_tokens` counts them, and `round_trip` says whether decoding them gives the very text back.
     A null text has null ids and an empty one none. Every row is encoded by itself, whatever its
     id. The one departure is in runs of over `MAX_WORD` characters without a certain border: they
     are cut at that length, which can change the pieces at the cut but not the decoded text.
@@ -53,14 +54,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 2**25) ->
     Args:
         block_bytes: The text in a block. It never changes the result.
     """
-    row = F.struct("*").withField("text", F.lit(False)).alias("row")
     docs = rereadable(docs, "documents")
-    size, cores = estimated_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
-    rows = docs.select(row, "text")
+    rows = docs.select(F.struct("*").withField("text", F.lit(False)).alias("row"), "text")
     pack = partial(_pack_blocks, _Splitter(vocabulary), block_bytes)
     # Both uses of the parts take all their columns, so Spark scans and shuffles them once.
     parts = rows.mapInArrow(pack, "block bigint, part int, payload binary").repartition("block")
 
+    size, cores = estimated_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
     lane_sets = max(1, math.ceil(size / _BYTES_PER_LANE_SET))
     tasks = min(lane_sets * _LANES, max(cores, size // _BYTES_PER_TASK))
     lane = F.pmod("block", F.lit(lane_sets)) * _LANES + F.col("lane")
@@ -85,9 +85,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 2**25) ->
             F.transform("words", lambda ids: F.size(ids).cast("smallint")).alias("sizes"),
         )
     )
-    schema = T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    encoded = parts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_unpack, schema)
-    return unwrap(encoded, ids=F.col("ids")).drop("text")
+    schema = rows.drop("text").schema.add("ids", T.ArrayType(T.IntegerType()))
+    blocks = parts.groupBy("block").cogroup(answers.groupBy("block"))
+    speller = _Speller(vocabulary.model)
+    encoded = blocks.applyInArrow(
+        lambda parts, answers: _unpack(parts, answers, speller), schema.add("round_trip", "boolean")
+    )
+    ids, n_tokens = F.col("ids"), F.zeroifnull(F.array_size("ids"))
+    return unwrap(encoded, ids=ids, n_tokens=n_tokens, round_trip=F.col("round_trip")).drop("text")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -97,30 +102,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     bytes that are no UTF-8 give U+FFFD. Null ids give a null text; a null or foreign id among
     them reads as the unknown piece.
     """
-    model = vocabulary.model
-    spellings = pa.array([_spelling(model, number) for number in range(model.vocab_size())])
-    prefix = b" " if model.normalize("a").startswith(SPACE) else b""
-    spell = partial(_spell, spellings, model.unk_id(), prefix)
-    text = F.arrow_udf(lambda ids: spell(ids), "string")("ids")
+    speller = _Speller(vocabulary.model)
+    text = F.arrow_udf(lambda ids: pa.array(speller.texts(ids), pa.string()), "string")("ids")
     return unwrap(encoded.select(whole_row(), text.alias("text")), text=F.col("text"))
 
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`encode`, with `n_tokens` and `round_trip`: whether `decode` gives the very text back."""
-    digested = docs.select(whole_row(), "text", F.md5("text").alias("digest"))
-    digested = digested.withColumn("row", F.col("row").withField("text", F.lit(False)))
-    return unwrap(
-        decode(encode(digested, vocabulary), vocabulary),
-        ids=F.col("ids"),
-        n_tokens=F.zeroifnull(F.array_size("ids")),
-        round_trip=F.md5("text").eqNullSafe(F.col("digest")),
-    ).drop("text")
-
-
 def tokenized_documents(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
     """The piece ids of every stored document; `model` goes to `Vocabulary.load`."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return tokenize(docs, Vocabulary.load(model))
+    return encode(docs, Vocabulary.load(model))
 
 
 class _Splitter:
@@ -134,9 +124,9 @@ class _Splitter:
         self._is_border = np.ones(_PAIR_SLOTS, bool)
         self._is_border[self._pair_slots("".join(pairs))[::2]] = False
 
-    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def words(self, texts: Sequence[str | None]) -> tuple[pa.Array, np.ndarray]:
         """The words, and the bounds of each text's."""
-        normalised = [self._model.normalize(text or "") for text in texts.to_pylist()]
+        normalised = [self._model.normalize(text or "") for text in texts]
         joined, text_starts = "".join(normalised), bounds_of([len(text) for text in normalised])
         borders = np.zeros(len(joined) + 1, bool)
         borders[1:-1] = self._is_border.take(self._pair_slots(joined))
@@ -156,6 +146,30 @@ class _Splitter:
         return (points[:-1] * 4099 + points[1:]) & (_PAIR_SLOTS - 1)
 
 
+class _Speller:
+    """Turns lists of ids into texts."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        self._spellings = pa.array([_spelling(model, i) for i in range(model.vocab_size())])
+        self._unknown = model.unk_id()
+        self._prefix = b" " if model.normalize("a").startswith(SPACE) else b""
+
+    def texts(self, lists: pa.Array) -> Iterator[str | None]:
+        """The text of each list; none for a null one."""
+        for rows in portions(lists.value_lengths().fill_null(0).to_numpy(), _DECODED_IDS):
+            ids, bounds = from_lists(lists[rows])
+            ids = ids.fill_null(self._unknown).to_numpy()
+            is_known = (ids >= 0) & (ids < len(self._spellings))
+            pieces = self._spellings.take(np.where(is_known, ids, self._unknown))
+            joined = pc.binary_join(to_lists(pieces, bounds), b"").to_pylist()
+            for data, is_null in zip(joined, lists[rows].is_null().to_pylist()):
+                yield None if is_null else data.removeprefix(self._prefix).decode(errors="replace")
+
+
+def _digests(texts: Iterable[str | None]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh3_64_intdigest((t or "").encode()) for t in texts), np.uint64)
+
+
 def _pack_blocks(
     splitter: _Splitter, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -176,10 +190,16 @@ def _blocks(
     block, size = [], 0
     for batch in batches:
         for part in (batch[rows] for rows in text_portions(batch["text"], _PART_BYTES)):
-            words, bounds = splitter.words(part["text"])
-            columns = {"row": pa.concat_arrays([part["row"]]), "is_null": part["text"].is_null()}
-            lists = to_lists(pc.dictionary_encode(words), bounds)
-            block.append(pa.record_batch(columns | {"words": lists}))
+            texts = part["text"].to_pylist()
+            words, bounds = splitter.words(texts)
+            columns = {
+                # A copy, so that the batch with the texts can be freed.
+                "row": pa.concat_arrays([part["row"]]),
+                "is_null": part["text"].is_null(),
+                "digest": _digests(texts),
+                "words": to_lists(pc.dictionary_encode(words), bounds),
+            }
+            block.append(pa.record_batch(columns))
             if (size := size + part.nbytes) >= block_bytes:
                 yield block
                 block, size = [], 0
@@ -215,8 +235,8 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(keys | {"words": _decompressed(head["payload"])["words"]})
 
 
-def _unpack(parts: pa.Table, answers: pa.Table) -> pa.Table:
-    """The `row` and `ids` of the documents of one block."""
+def _unpack(parts: pa.Table, answers: pa.Table, speller: _Speller) -> pa.Table:
+    """The `row`, `ids` and `round_trip` of the documents of one block."""
     payloads, answers = parts.sort_by("part")["payload"], answers.sort_by("lane")
     (ids, _), (sizes, _) = (from_lists(answers[name].combine_chunks()) for name in ("ids", "sizes"))
     _, lane_starts = from_lists(_decompressed(payloads[0].as_py())["words"])
@@ -232,7 +252,8 @@ def _unpack(parts: pa.Table, answers: pa.Table) -> pa.Table:
         lists = pa.ListArray.from_arrays(
             words.offsets.take(bounds), words.values, mask=part["is_null"]
         )
-        encoded.append(pa.record_batch({"row": part["row"], "ids": lists}))
+        round_trip = _digests(speller.texts(lists)) == part["digest"].to_numpy()
+        encoded.append(pa.record_batch({"row": part["row"], "ids": lists, "round_trip": round_trip}))
     return pa.Table.from_batches(encoded)
 
 
@@ -256,15 +277,3 @@ def _spelling(model: SentencePieceProcessor, piece_id: int) -> bytes:
     if model.is_control(piece_id) or model.is_unknown(piece_id):
         return model.decode([piece_id]).encode()
     return piece.replace(SPACE, " ").encode()
-
-
-def _spell(spellings: pa.Array, unknown: int, prefix: bytes, lists: pa.Array) -> pa.Array:
-    texts = []
-    for rows in portions(lists.value_lengths().fill_null(0).to_numpy(), _DECODED_IDS):
-        ids, bounds = from_lists(lists[rows])
-        ids = ids.fill_null(unknown).to_numpy()
-        pieces = spellings.take(np.where((ids >= 0) & (ids < len(spellings)), ids, unknown))
-        joined = pc.binary_join(to_lists(pieces, bounds), b"").to_pylist()
-        decoded = [text.removeprefix(prefix).decode(errors="replace") for text in joined]
-        texts.append(pc.if_else(lists[rows].is_null(), None, pa.array(decoded, pa.string())))
-    return pa.concat_arrays(texts)

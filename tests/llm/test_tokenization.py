@@ -9,7 +9,7 @@ import pytest
 
 from clicksieve.llm.corpus import read_table
 from clicksieve.llm.lattice import Vocabulary, segment_words
-from clicksieve.llm.tokenization import decode, encode, tokenize, tokenized_documents
+from clicksieve.llm.tokenization import decode, encode, tokenized_documents
 from tests.build import frame
 from tests.compare import plan_of, rows_of
 from tests.llm.texts import DOCS, cluttered, prose, uncluttered
@@ -32,19 +32,19 @@ def test_stored_documents_get_the_ids_of_the_library(spark, small_shop, vocabula
 
 def test_odd_texts_get_the_ids_of_the_library(spark, vocabulary):
     chance = random.Random(0)
-    texts = [None, "", "a▁b", "<s> <0x41>", "日本語のテキスト🙂\x00", "x;\r\n\ty", prose(1, 200_000)]
+    texts = [None, "", "a▁b", "<s> <0x41>", "日本語のテキスト🙂\x00", "x;\r\n\ty", prose(1, 20_000) * 10]
     texts += [f"{mark * count}end" for mark in " -=a" for count in range(1, 70)]
     for letters in ("ab ", "thein ", " -=*./\r\n", "абвг де"):
         texts += ["".join(chance.choices(letters, k=60)) for _ in range(100)]
     rows = [(number % 50 or None, text) for number, text in enumerate(texts)] + [(1, ""), (1, "")]
     found = uncluttered(encode(cluttered(spark, DOCS, rows), vocabulary, block_bytes=1_000))
     expected = [(n, None if t is None else vocabulary.model.encode(t)) for n, t in rows]
-    assert Counter(str(tuple(row.values())) for row in found) == Counter(map(str, expected))
+    assert Counter(str((row["doc_id"], row["ids"])) for row in found) == Counter(map(str, expected))
 
 
 def test_round_trips(spark, vocabulary):
     texts = [None, "", "  two  spaces ", "er" * 3_000, "\U0010ffff", "a▁b"]
-    rows = uncluttered(tokenize(cluttered(spark, DOCS, list(enumerate(texts))), vocabulary))
+    rows = uncluttered(encode(cluttered(spark, DOCS, list(enumerate(texts))), vocabulary))
     assert {row["doc_id"] for row in rows if row["round_trip"]} == {0, 1, 2, 3, 4}
     assert {row["doc_id"] for row in rows if row["n_tokens"] == 0} == {0, 1}
 
@@ -59,7 +59,7 @@ def test_unigram_costs_give_the_likeliest_segmentation(spark, vocabulary):
     chance = random.Random(2)
     pieces = ["a", "b", "ab", "ba", "aa", "aba", "bab", "abab"]
     costs = [chance.uniform(1, 4) for _ in pieces]
-    table = pa.table({"piece": pieces, "id": pa.array(range(8), pa.int32()), "cost": costs})
+    table = pa.table({"piece": pieces, "id": pa.array(range(1, 9), pa.int32()), "cost": costs})
 
     @cache
     def cheapest(word):
@@ -68,5 +68,5 @@ def test_unigram_costs_give_the_likeliest_segmentation(spark, vocabulary):
 
     words = frame(spark, "word string", zip({prose(seed, 1, "ab") for seed in range(200)}))
     for word, ids in rows_of(segment_words(words, Vocabulary(vocabulary.model, table))):
-        assert "".join(pieces[i] for i in ids) == word
-        assert sum(costs[i] for i in ids) == pytest.approx(cheapest(word))
+        assert "".join(pieces[i - 1] for i in ids) == word
+        assert sum(costs[i - 1] for i in ids) == pytest.approx(cheapest(word))
