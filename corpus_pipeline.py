@@ -14,7 +14,7 @@ from clicksieve.llm.language import LanguageProfiles
 from clicksieve.llm.lattice import Vocabulary
 from clicksieve.llm.near_duplicates import drop_near_duplicates
 from clicksieve.llm.repeats import drop_repeats
-from clicksieve.llm.tokenization import tokenize
+from clicksieve.llm.tokenization import encode
 from clicksieve.scratch import materialize
 
 
@@ -47,7 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's `text` with SentencePiece `ids`, null for null, and check the decoding."""
-    return tokenize(docs, Vocabulary.load())
+    return encode(docs, Vocabulary.load())
 
 
 STAGES = [
