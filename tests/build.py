@@ -1,6 +1,7 @@
 """Small inputs for tests. All ids, prices and messages here and in the tests are made up."""
 
 import datetime as dt
+import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from pathlib import Path
@@ -8,6 +9,7 @@ from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +22,13 @@ from clicksieve.session import session_settings
 START = dt.datetime(2026, 1, 5)
 
 
+def data_folder(name: str) -> str:
+    """A folder of stored tables. The test is skipped if nobody has said where those are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def at(**elapsed: float) -> dt.datetime:
     """The UTC time that long after `START`."""
     return START + dt.timedelta(**elapsed)

@@ -1,6 +1,5 @@
 """Fixtures shared by all tests."""
 
-import os
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import SparkSession
 from clicksieve.session import local_session
 from clicksieve.sources.database import Database, DatabaseTable
 from clicksieve.sources.tables import FolderTable, Table
-from tests.build import SHOPS, Inbox, awkward_session
+from tests.build import SHOPS, Inbox, awkward_session, data_folder
 from tests.odd_shop import write_odd_shop
 
 
@@ -26,12 +25,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
