@@ -32,6 +32,15 @@ def local_session(
     return builder.config(map={**_LOCAL_SETTINGS, **sized, **(settings or {})}).getOrCreate()
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, which thus affect no other job."""
+    other = spark.newSession()
+    own = spark.conf.getAll.items() - other.conf.getAll.items()
+    for name, value in {**dict(own), **settings}.items():
+        other.conf.set(name, value)
+    return other
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

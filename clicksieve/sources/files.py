@@ -10,12 +10,12 @@ from pyspark.sql import types as T
 from clicksieve.errors import EmptyInputError, MissingInputError
 from clicksieve.operators.quality import require_rows
 from clicksieve.sources import filesystem
+from clicksieve.sources.csv import read_csv
 
 # The most that one micro-batch takes from a backlog of files.
 DELIVERY_BYTES = 256 * 2**30
 
-# CSV as RFC 4180 defines it, with padding kept. A file that may quote line breaks cannot be
-# split, so pass `multiLine=False` to read very large files without any in parallel.
+# CSV as RFC 4180 defines it, with padding kept.
 _FORMAT_OPTIONS = {
     "csv": {
         "header": True,
@@ -48,12 +48,16 @@ def read_files(
 ) -> DataFrame:
     """Read a file, folder or glob. No type is guessed; CSV columns are named by the header.
 
+    CSV goes through `read_csv`, unless `options` ask for another dialect and so for Spark's reader.
+
     Raises:
         MissingInputError: Nothing is at `path`.
         EmptyInputError: What is there holds no rows.
     """
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
+    if file_format.lower() == "csv" and not options:
+        return require_rows(read_csv(spark, path, schema), path)
     reader = spark.read.options(**format_options(file_format, **options))
     try:
         rows = reader.load(path, file_format, schema)

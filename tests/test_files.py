@@ -1,8 +1,12 @@
 """Reading and writing files."""
 
+import csv
+import random
+
 import pytest
 
 from clicksieve.errors import EmptyInputError, MissingInputError
+from clicksieve.session import session_settings
 from clicksieve.sources.files import read_files, write_files
 from tests.build import frame
 from tests.compare import assert_rows
@@ -29,6 +33,25 @@ def test_csv_columns_are_named_by_the_header_and_stay_text(spark, tmp_path):
     assert_rows(rows, [("1.50", "007"), (None, None)])
 
 
+def test_csv_with_crlf_row_ends_keeps_quoted_line_breaks_and_stray_quotes(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b'a,b\r\n"x\r\ny",5" disk\r\n\r\n1,"z\n"\r\n')
+    (tmp_path / "two.csv").write_bytes(b'a,b\n2,"\r"')
+    expected = [("x\r\ny", '5" disk'), ("1", "z\n"), ("2", "\r")]
+    assert_rows(read_files(spark, str(tmp_path), "csv"), expected)
+
+
+def test_one_csv_file_is_read_by_many_tasks_wherever_their_borders_fall(spark, tmp_path):
+    chance = random.Random(5)
+    rows = [(str(n), "".join(chance.choices('ab,"\n\r', k=1 + n % 30))) for n in range(400)]
+    rows[200] = ("long", "several splits\n" * 200)
+    with open(tmp_path / "large.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        read = read_files(spark, str(tmp_path), "csv")
+    assert read.rdd.getNumPartitions() > 15
+    assert_rows(read, rows)
+
+
 def test_csv_files_whose_headers_disagree_fail_instead_of_mixing_columns(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
