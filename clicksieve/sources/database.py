@@ -1,28 +1,38 @@
 """Tables in a relational database, over JDBC.
 
 Spark's JDBC writer commits task by task, so a failed job leaves part of its rows and a retried
-task can leave them twice. Rows are therefore loaded in parallel into a side table and counted
-there; only then does one transaction in the database swap or copy them into place.
+task can leave them twice. So rows are counted after loading, and only then made to count: a
+replacement by swapping in a side table, an append by one line in a ledger.
 """
 
+import datetime as dt
+import itertools
+import math
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from decimal import Decimal
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicksieve.errors import IncompleteWriteError, MissingInputError
 from clicksieve.operators.quality import require_rows
-from clicksieve.scratch import cached, materialize, runs_in_one_process
+from clicksieve.scratch import materialize, rereadable, runs_in_one_process
 from clicksieve.sources.tables import check_delivery_name, no_rows
 
 URL_SETTING = "spark.clicksieve.jdbc.url"
 
 _LOAD_ATTEMPTS = 3
+_LOAD_NUMBER = "load_number"
+
+# Ranges are refined until this many would make up one task's share.
+_RANGES_PER_TASK = 4
 
 # How a table is renamed, by the kind of database in the JDBC URL.
 _STANDARD_RENAME = "ALTER TABLE {old} RENAME TO {new_table}"
@@ -77,10 +87,16 @@ class Database:
 
     def first_row(self, query: str) -> list[str | None]:
         """The first row of a query, as text; empty if there is none."""
+        return next(iter(self.fetch(query, 1)), [])
+
+    def fetch(self, query: str, limit: int) -> list[list[str | None]]:
+        """Up to `limit` rows of a query, as text."""
         with self._transaction() as statement:
-            result = statement.executeQuery(query)
+            result, rows = statement.executeQuery(query), []
             width = result.getMetaData().getColumnCount()
-            return [result.getString(i + 1) for i in range(width)] if result.next() else []
+            while len(rows) < limit and result.next():
+                rows.append([result.getString(i + 1) for i in range(width)])
+            return rows
 
     def has_table(self, name: str) -> bool:
         """Whether the table exists. Other failures, such as a refused login, are raised."""
@@ -114,9 +130,12 @@ class Database:
 class DatabaseTable:
     """A database table that is replaced whole or grows by named deliveries.
 
+    Appended rows have an indexed `load_number`, and count once the ledger `<name>_loads` gives
+    that number a delivery. `read` applies this rule, and so should any other reader.
+
     Attributes:
         name: `table` or `schema.table`, unquoted.
-        split_by: A number, date or timestamp column by whose ranges tasks read in parallel.
+        split_by: A number, date or timestamp column by which tasks read even shares in parallel.
             Without one, a single task reads the table.
         schema: If given, a table that was never written is empty rather than missing.
     """
@@ -137,8 +156,13 @@ class DatabaseTable:
             if self.schema is None:
                 raise MissingInputError(f"Table {self.name} does not exist")
             return no_rows(database.spark, self.schema)
-        options = {"fetchsize": "10000", **self._ranges(), **database.properties}
-        return database.spark.read.jdbc(database.url, self.name, properties=options)
+        predicates = self._even_ranges() if self.split_by else ["1 = 1"]
+        if self._has_load_numbers():
+            number = database.dialect.quoteIdentifier(_LOAD_NUMBER)
+            loads = f"SELECT load_number FROM {self._ledger} WHERE delivery IS NOT NULL"
+            counts = f"{number} IS NULL OR {number} IN ({loads})"
+            predicates = [f"{own} AND ({counts})" for own in predicates]
+        return self._select(predicates).drop(_LOAD_NUMBER)
 
     def read_required(self) -> DataFrame:
         """As `read`, but raise `EmptyInputError` for a table without rows."""
@@ -162,59 +186,158 @@ class DatabaseTable:
             self.database.execute(*swap)
 
     def append(self, rows: DataFrame, delivery: str) -> None:
-        """Add `rows` and note the delivery in `<name>_deliveries`, in the same transaction."""
-        database, ledger = self.database, f"{self.name}_deliveries"
+        """Add `rows` in parallel, straight into the table, unless the ledger has the delivery."""
+        database, ledger = self.database, self._ledger
         literal = f"'{check_delivery_name(delivery)}'"
-        if not database.has_table(ledger):
-            database.execute(f"CREATE TABLE {ledger} (delivery VARCHAR(128) NOT NULL PRIMARY KEY)")
-        if database.first_row(f"SELECT delivery FROM {ledger} WHERE delivery = {literal}"):
+        self._prepare_for_appends(rows)
+        if database.first_row(f"SELECT load_number FROM {ledger} WHERE delivery = {literal}"):
             return
+        rows = rows if rows.is_cached else rereadable(rows, "load")
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            number = self._discard_unfinished_load() + 1
+            database.execute(f"INSERT INTO {ledger} (load_number) VALUES ({number})")
+            self._write(rows.withColumn(_LOAD_NUMBER, F.lit(number)), self.name)
+            if int(database.first_row(f"SELECT COUNT(*) {self._rows_of(number)}")[0]) == expected:
+                entry = f"load_number = {number}"
+                database.execute(f"UPDATE {ledger} SET delivery = {literal} WHERE {entry}")
+                return
+        self._discard_unfinished_load()
+        raise IncompleteWriteError(f"Could not load exactly {expected} rows for {self.name}")
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the table with one in which `rows` stand for those with their `keys`."""
+        stored = self.read()
+        others = stored.join(rows, list(keys), "anti").select(*stored.columns)
+        self.replace(others.unionByName(rows))
+
+    @property
+    def _ledger(self) -> str:
+        return f"{self.name}_loads"
+
+    def _select(self, predicates: list[str]) -> DataFrame:
+        database = self.database
+        options = {"fetchsize": "10000", **database.properties}
+        reader = database.spark.read
+        return reader.jdbc(database.url, self.name, predicates=predicates, properties=options)
+
+    def _has_load_numbers(self) -> bool:
+        return _LOAD_NUMBER in self._select([]).columns
+
+    def _rows_of(self, load: int) -> str:
+        column = self.database.dialect.quoteIdentifier(_LOAD_NUMBER)
+        return f"FROM {self.name} WHERE {column} = {load}"
+
+    def _prepare_for_appends(self, rows: DataFrame) -> None:
+        database = self.database
+        if not database.has_table(self._ledger):
+            columns = "load_number INTEGER NOT NULL PRIMARY KEY, delivery VARCHAR(128)"
+            database.execute(f"CREATE TABLE {self._ledger} ({columns})")
         if not database.has_table(self.name):
-            self._create(rows.limit(0), self.name)
-        columns = ", ".join(map(database.dialect.quoteIdentifier, rows.columns))
-        with self._side_table(rows) as side:
+            self._write(rows.limit(0), self.name)
+        if not self._has_load_numbers():
+            column = database.dialect.quoteIdentifier(_LOAD_NUMBER)
             database.execute(
-                f"INSERT INTO {ledger} (delivery) VALUES ({literal})",
-                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {side}",
+                f"ALTER TABLE {self.name} ADD {column} INTEGER",
+                f"CREATE INDEX loads_{uuid.uuid4().hex[:12]} ON {self.name} ({column})",
             )
 
+    def _discard_unfinished_load(self) -> int:
+        """Delete the last load's rows if it was never completed, and return its number."""
+        last = f"SELECT load_number, delivery FROM {self._ledger} ORDER BY load_number DESC"
+        number, delivery = self.database.first_row(last) or ("0", "")
+        if delivery is None:
+            self.database.execute(f"DELETE {self._rows_of(int(number))}")
+        return int(number)
+
     @contextmanager
     def _side_table(self, rows: DataFrame) -> Iterator[str]:
         """A new table holding exactly `rows`, dropped afterwards unless it was renamed."""
         database = self.database
-        with cached(rows):
-            expected = rows.count()
-            for _ in range(_LOAD_ATTEMPTS):
-                side = f"{self.name}_{uuid.uuid4().hex[:8]}"
-                try:
-                    self._create(rows, side)
-                    if int(database.first_row(f"SELECT COUNT(*) FROM {side}")[0]) == expected:
-                        yield side
-                        return
-                finally:
-                    if database.has_table(side):
-                        database.execute(f"DROP TABLE {side}")
+        rows = rows if rows.is_cached else rereadable(rows, "load")
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            side = f"{self.name}_{uuid.uuid4().hex[:8]}"
+            try:
+                self._write(rows, side)
+                if int(database.first_row(f"SELECT COUNT(*) FROM {side}")[0]) == expected:
+                    yield side
+                    return
+            finally:
+                if database.has_table(side):
+                    database.execute(f"DROP TABLE {side}")
         raise IncompleteWriteError(f"Could not load exactly {expected} rows for {self.name}")
 
-    def _create(self, rows: DataFrame, name: str) -> None:
+    def _write(self, rows: DataFrame, name: str) -> None:
         database = self.database
         options = {"numPartitions": str(database.connections), **database.properties}
-        rows.write.jdbc(database.url, name, "errorifexists", options)
+        rows.write.jdbc(database.url, name, "append", options)
 
     def _rename(self, old: str, new: str) -> str:
         template = _RENAME_STATEMENTS.get(self.database.url.split(":")[1], _STANDARD_RENAME)
         return template.format(old=old, new=new, new_table=new.rpartition(".")[2])
 
-    def _ranges(self) -> dict[str, str]:
-        if self.split_by is None:
-            return {}
+    def _even_ranges(self) -> list[str]:
+        """Conditions that cut the table by `split_by` into parts of about equal row counts.
+
+        The database counts rows per range, and overfull ranges are cut up and counted again, so
+        outliers cost one more query. Only rows with one and the same value cannot be parted.
+        """
         column = self.database.dialect.quoteIdentifier(self.split_by)
-        low, high = self.database.first_row(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": self.split_by,
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": str(self.database.connections),
-        }
+        ranges = self._histogram(column, [])
+        share = sum(one.rows for one in ranges) / self.database.connections
+        limit = max(1, share / _RANGES_PER_TASK)
+        while overfull := [one for one in ranges if one.rows > limit and one.low < one.high]:
+            cuts = {cut for one in overfull for cut in one.cuts(2 * math.ceil(one.rows / limit))}
+            finer = self._histogram(column, sorted(cuts | {one.low for one in ranges}))
+            if len(finer) == len(ranges):
+                break
+            ranges = finer
+
+        before = itertools.accumulate((one.rows for one in ranges), initial=0)
+        tasks = itertools.groupby(zip(ranges, before), lambda pair: pair[1] // share)
+        cuts = [_literal(next(own)[0].low) for _, own in tasks][1:]
+        if not cuts:
+            return ["1 = 1"]
+        inner = (f"{column} >= {a} AND {column} < {b}" for a, b in itertools.pairwise(cuts))
+        return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _histogram(self, column: str, cuts: list) -> list["_Range"]:
+        def part(first: int, last: int) -> str:
+            if first == last:
+                return str(first)
+            middle = (first + last) // 2
+            below, above = part(first, middle), part(middle + 1, last)
+            return f"CASE WHEN {column} < {_literal(cuts[middle])} THEN {below} ELSE {above} END"
+
+        placed = f"SELECT {column} AS v, {part(0, len(cuts))} AS p FROM {self.name}"
+        query = f"SELECT MIN(v), MAX(v), COUNT(*) FROM ({placed}) t WHERE v IS NOT NULL GROUP BY p"
+        rows = self.database.fetch(query, len(cuts) + 1)
+        return sorted(_Range(_value(low), _value(high), int(count)) for low, high, count in rows)
+
+
+class _Range(NamedTuple):
+    low: Decimal | dt.date
+    high: Decimal | dt.date
+    rows: int
+
+    def cuts(self, pieces: int) -> list[Decimal | dt.date]:
+        """Values that cut the range evenly. The last is `high`, so there is always progress."""
+        steps = [(self.high - self.low) * number / pieces for number in range(1, pieces)]
+        if isinstance(self.low, Decimal):
+            steps = [round(step, 6) for step in steps]
+        return [*(self.low + step for step in steps), self.high]
+
+
+def _value(text: str) -> Decimal | dt.date:
+    """A number, date or timestamp from the text that JDBC gives."""
+    if not re.match(r"\d{4}-\d\d-", text):
+        return Decimal(text)
+    if len(text) == len("yyyy-mm-dd"):
+        return dt.date.fromisoformat(text)
+    padded = re.sub(r"\.(\d+)", lambda fraction: f".{fraction[1]:0<6.6}", text)
+    return dt.datetime.fromisoformat(padded)
+
+
+def _literal(value: Decimal | dt.date) -> str:
+    return f"{value:f}" if isinstance(value, Decimal) else f"'{value}'"

@@ -132,7 +132,7 @@ class FolderTable:
             return
         if self._live and self._live[-1].keys:
             self.replace(self.read())
-        while len(tail := self._live[-_MERGED_APPENDS:]) == _MERGED_APPENDS:
+        while len(tail := self._catch_up()[-_MERGED_APPENDS:]) == _MERGED_APPENDS:
             oldest, newest = tail[0], tail[-1]
             if oldest.is_replacement or oldest.number - oldest.since > newest.number - newest.since:
                 break
@@ -153,7 +153,11 @@ class FolderTable:
         self._write(rows, keys=[check_delivery_name(key) for key in keys])
 
     def _write(
-        self, rows: DataFrame, since: int | None = None, keys: Sequence[str] = (), delivery: str = ""
+        self,
+        rows: DataFrame,
+        since: int | None = None,
+        keys: Sequence[str] = (),
+        delivery: str = "",
     ) -> None:
         self._catch_up()
         number = self._next_number

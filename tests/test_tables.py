@@ -145,23 +145,40 @@ def test_unreachable_database_is_not_taken_for_a_missing_table(spark):
 def test_database_is_read_by_several_tasks_including_null_bounds(spark, database):
     table = DatabaseTable(database, "t", split_by="event_timestamp")
     table.replace(frame(spark, ENRICHED_SCHEMA, ODD_VIEWS))
-    assert table.read().rdd.getNumPartitions() == database.connections
+    assert table.read().rdd.getNumPartitions() == 2
     assert table.read().count() == 3
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "date", "bigint", "double"])
+def test_outliers_leave_the_reading_tasks_even(spark, database, kind):
+    times = [at(hours=hour) for hour in range(2_000)] + [at(days=-9_000), at(days=4_000), None]
+    table = DatabaseTable(database, "t", split_by="v")
+    table.replace(frame(spark, "v timestamp", zip(times)).select(F.col("v").cast(kind)))
+    tasks = table.read().select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert len(sizes) == database.connections and sum(sizes) == len(times)
+    assert max(sizes) < 1.5 * len(times) / database.connections
+
+
+def test_an_append_is_not_copied_inside_the_database(spark, database):
+    with mock.patch.object(Database, "execute", autospec=True, side_effect=Database.execute) as run:
+        DatabaseTable(database, "t").append(numbers(spark, 1, 2), "d")
+    assert not any("SELECT" in text for call in run.call_args_list for text in call.args[1:])
+
+
 @pytest.mark.parametrize("spoilt_loads", [1, 99])
 def test_rows_doubled_by_a_retried_task_never_reach_the_table(
     spark, database, monkeypatch, spoilt_loads
 ):
     table = DatabaseTable(database, "t")
     table.replace(numbers(spark, 0))
-    create, loads = DatabaseTable._create, []
+    create, loads = DatabaseTable._write, []
 
     def create_with_retry(self, rows, name):
         loads.append(name)
         create(self, rows.union(rows.limit(1)) if len(loads) <= spoilt_loads else rows, name)
 
-    monkeypatch.setattr(DatabaseTable, "_create", create_with_retry)
+    monkeypatch.setattr(DatabaseTable, "_write", create_with_retry)
     if spoilt_loads == 1:
         table.append(numbers(spark, 1, 2), "d")
         assert_rows(table.read(), [(0,), (1,), (2,)])
@@ -169,7 +186,10 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_table(
         with pytest.raises(IncompleteWriteError):
             table.append(numbers(spark, 1, 2), "d")
         assert_rows(table.read(), [(0,)])
-    assert not any(map(database.has_table, loads))
+        with pytest.raises(IncompleteWriteError):
+            table.replace(numbers(spark, 1, 2))
+    assert database.first_row("SELECT COUNT(*) FROM t") == [str(table.read().count())]
+    assert not any(map(database.has_table, set(loads) - {"t"}))
 
 
 def test_session_can_name_the_database(spark, database):
