@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clicksieve.datasets import CLICKS
 from clicksieve.operators.baskets import Baskets
 from clicksieve.operators.cleansing import accepted
-from clicksieve.operators.dedup import top_per_key
 from clicksieve.operators.joins import join_lookup
 from clicksieve.scratch import materialize
 from clicksieve.sources.inputs import read_input
@@ -19,21 +18,7 @@ def most_coviewed(views: DataFrame, top: int = 5, min_shared: int = 2, **tuning:
 
     `views` has distinct sessions and items; `tuning` goes to `Baskets` and never changes results.
     """
-    baskets = Baskets(views, min_shared, **tuning)
-    order = [F.desc("shared_sessions"), "other_item_id"]
-    pairs = baskets.pairs().where(F.col("shared_sessions") >= min_shared)
-    partners = _both_directions(pairs).select(
-        "item.item_id", F.col("other.item_id").alias("other_item_id"), "shared_sessions"
-    )
-    ranked = top_per_key(partners, ["item_id"], order, top, "item_rank")
-    if baskets.has_giants:
-        partners = (
-            ranked.drop("item_rank")
-            .unionByName(_partners_through_giants(baskets, top, min_shared))
-            .groupBy("item_id", "other_item_id")
-            .agg(F.max("shared_sessions").alias("shared_sessions"))
-        )
-        ranked = top_per_key(partners, ["item_id"], order, top, "item_rank")
+    ranked = Baskets(views, min_shared, **tuning).partners(min_shared, top=top)
     return ranked.select("item_id", "item_rank", "other_item_id", "shared_sessions")
 
 
@@ -41,22 +26,8 @@ def similar_audiences(
     views: DataFrame, min_similarity: float = 0.2, min_sessions: int = 5, **tuning: int
 ) -> DataFrame:
     """The pairs of items whose sets of sessions have at least that Jaccard `similarity`."""
-    baskets = Baskets(views, min_sessions, **tuning)
-    # The fewest sessions that an item can share with a similar one, a hair low against rounding.
-    own = F.col("sessions")
-    needed = F.greatest(own, (own + min_sessions) / (1 + min_similarity)) * min_similarity - 1e-6
-    shared = F.col("shared_sessions")
-    similarity = shared / (F.col("item.sessions") + F.col("other.sessions") - shared)
-    # Audiences of very different size cannot be similar. This filter runs before the shuffle.
-    sizes = ("item.sessions", "other.sessions")
-    comparable = F.least(*sizes) / F.greatest(*sizes) >= min_similarity
-    candidates = baskets.pairs(also_among=baskets.items_in_giants(needed)).where(comparable)
-    pairs = candidates.select(
-        "item.item_id",
-        F.col("other.item_id").alias("other_item_id"),
-        similarity.alias("similarity"),
-    )
-    return pairs.where(F.col("similarity") >= min_similarity)
+    pairs = Baskets(views, min_sessions, **tuning).partners(min_similarity=min_similarity)
+    return pairs.select("item_id", "other_item_id", "similarity")
 
 
 def frequent_sets(views: DataFrame, min_sessions: int, **tuning: int) -> DataFrame:
@@ -66,16 +37,15 @@ def frequent_sets(views: DataFrame, min_sessions: int, **tuning: int) -> DataFra
     a hot item is never the one by which sessions are looked up. MLlib's FP-growth is no option,
     because it needs each session as one row and recurses as deep as that is long.
     """
-    baskets = Baskets(views, min_sessions, **tuning)
-    pairs = baskets.pairs(also_among=baskets.items_in_giants(min_sessions))
-    ids = F.array("item.item_id", "other.item_id")
-    is_rarer = F.col("item.sessions") <= F.col("other.sessions")
+    pairs = Baskets(views, min_sessions, **tuning).partners(min_sessions)
+    ids = F.array("item_id", "other_item_id")
+    is_rarer = F.col("sessions") <= F.col("other_sessions")
     by_rarity = F.when(is_rarer, ids).otherwise(F.reverse(ids))
     pairs = pairs.select(by_rarity.alias("items"), F.col("shared_sessions").alias("sessions"))
-    found = level = pairs = materialize(pairs.where(F.col("sessions") >= min_sessions), "sets")
+    found = level = pairs = materialize(pairs, "sets")
 
     while not (candidates := materialize(_extend(level, pairs), "candidates")).isEmpty():
-        counted = _count_sessions(candidates, baskets.views.drop("sessions"))
+        counted = _count_sessions(candidates, views.select(*CLICKS.keys))
         level = materialize(counted.where(F.col("sessions") >= min_sessions), "sets")
         found = found.union(level)
     return found.select(
@@ -101,36 +71,6 @@ def frequent_item_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return frequent_sets(views, max(10, math.ceil(sessions / 10_000)))
 
 
-def _both_directions(pairs: DataFrame) -> DataFrame:
-    swapped = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    rest = pairs.drop("item", "other").columns
-    return pairs.select(F.inline(F.array(F.struct("item", "other"), swapped)), *rest)
-
-
-def _partners_through_giants(baskets: Baskets, top: int, min_shared: int) -> DataFrame:
-    """Each item's best partners if only giant sessions are counted.
-
-    Items with the same mask are interchangeable here, and ties go to the smaller id. So of each
-    mask only the `top` + 1 smallest items can be anyone's partner, and only they are paired up.
-    """
-    items = baskets.items_in_giants(min_shared)
-    smallest = top_per_key(items, ["giants"], ["item_id"], top + 1, "place").drop("place")
-    shared = baskets.shared_giants(F.col("item.giants"), F.col("other.giants"))
-    offers = _both_directions(baskets.giant_pairs(smallest)).select(
-        "item.giants",
-        F.col("other.item_id").alias("other_item_id"),
-        shared.alias("shared_sessions"),
-    )
-    offers = offers.where(F.col("shared_sessions") >= min_shared).distinct()
-    order = [F.desc("shared_sessions"), "other_item_id"]
-    best = materialize(top_per_key(offers, ["giants"], order, top + 1, "place"), "partners")
-    return (
-        join_lookup(items, best, ["giants"])
-        .where(F.col("item_id") != F.col("other_item_id"))
-        .select("item_id", "other_item_id", "shared_sessions")
-    )
-
-
 def _extend(level: DataFrame, pairs: DataFrame) -> DataFrame:
     """The sets with one more item, if it is frequent both with the last and with all the others."""
     last, stem = F.element_at("items", -1), F.slice("items", 1, F.size("items") - 1)

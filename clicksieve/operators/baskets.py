@@ -1,23 +1,31 @@
-"""Count the sessions that two items share, exactly, for sessions of any length.
+"""Count the sessions that two items share, exactly, without shuffling pairs of items.
 
-Pairing up a session's items is quadratic in its length, so long sessions get special treatment:
+Items get numbers and are dealt to *groups*. A session's basket is sent once to each group that
+has one of its items. A group's task then has all it needs to count the partners of its items,
+one item at a time, and passes on only those that the caller wants.
 
-- Those with the same items, such as a crawler's daily sweeps, are handled once, with a weight.
-- The longest, the giants, are not paired up. Each becomes one bit in a mask on its items, and
-  the giants that two items share are the bits that their masks share.
-- The others are cut into tiles of items. A tile is paired with one other at a time, so no row
-  holds more than two tiles and one session's work is spread over many tasks.
+- Baskets travel in chunks, so that no row is as long as a crawler's session.
+- Long sessions with the same items, such as daily sweeps, travel once, with a weight.
+- An item with more work than one task should have is spread by session over groups of its own.
+  Only these groups pass on partial counts, one per partner, which are then added up.
+
+The counting itself takes time in proportion to the squared lengths of the different sessions.
 """
 
-from collections import Counter
+import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.operators.dedup import top_per_key
 from clicksieve.operators.joins import join_lookup
+from clicksieve.operators.skew import task_count
 from clicksieve.scratch import materialize
 
-_MASK_BITS = 63
+_PAIR_SCHEMA = "item bigint, other bigint, shared_sessions bigint, both_sessions bigint"
 
 
 class Baskets:
@@ -25,104 +33,116 @@ class Baskets:
 
     Args:
         min_sessions: Items in fewer sessions cannot matter to the caller and are left out.
-        giant_above: The 63 longest different sessions with more items than this are giants.
-        tile_size: The mean number of items in a tile.
+        chunk_size: The mean number of items in a chunk of a long basket.
+        task_size: About how many basket entries a task may receive.
 
     Attributes:
-        views: The rows of the remaining items, with each item's number of `sessions`.
-        has_giants: Whether there is any giant session.
+        items: Each `item_id`, its `sessions`, and its number `item`, which keeps the ids' order.
     """
 
     def __init__(
-        self, views: DataFrame, min_sessions: int, giant_above: int = 512, tile_size: int = 128
+        self, views: DataFrame, min_sessions: int, chunk_size: int = 2048, task_size: int = 2**22
     ):
-        self._tile_size = tile_size
-        views = views.select("session_id", "item_id")
+        self._chunk_size, self._task_size = chunk_size, task_size
         counts = views.groupBy("item_id").agg(F.count("*").alias("sessions"))
-        common = counts.where(F.col("sessions") >= min_sessions)
-        self.views = materialize(join_lookup(views, common, ["item_id"]), "views")
-
-        self._long = _long_sessions(self.views, tile_size)
-        longest = self._long.where((F.col("length") > giant_above) & (F.col("copies") > 0))
-        giants = longest.orderBy(F.desc("length")).take(_MASK_BITS)
-        self.has_giants = bool(giants)
-        self._bits_by_copies = Counter()
-        for number, giant in enumerate(giants):
-            self._bits_by_copies[giant["copies"]] |= 1 << number
-
-        self._ordinary = self.views.withColumn("giants", F.lit(0).cast("bigint"))
-        self._masked = self._ordinary.drop("session_id").limit(0)
-        if giants:
-            self._mask_out([giant["session_id"] for giant in giants])
-
-    def shared_giants(self, mask: Column, other_mask: Column) -> Column:
-        """How many giant sessions, copies included, two masks have in common."""
-        shared, count = mask.bitwiseAND(other_mask), F.lit(0).cast("bigint")
-        for copies, bits in self._bits_by_copies.items():
-            count += F.bit_count(shared.bitwiseAND(bits)).cast("bigint") * copies
-        return count
-
-    def items_in_giants(self, at_least: Column | int) -> DataFrame:
-        """`item_id`, `sessions` and the mask `giants` of the items in that many giants."""
-        return self._masked.where(self.shared_giants(F.col("giants"), F.col("giants")) >= at_least)
-
-    def pairs(self, also_among: DataFrame | None = None) -> DataFrame:
-        """The pairs that share an ordinary session, with all their `shared_sessions`.
-
-        `item` and `other` are structs of `item_id`, `sessions` and `giants`, the smaller id first.
-
-        Args:
-            also_among: Rows of `items_in_giants` whose pairs are wanted even if they share
-                nothing but giants.
+        common = counts.where(F.col("sessions") >= min_sessions).orderBy("item_id")
+        numbered = common.withColumn("item", F.monotonically_increasing_id())
+        self.items = materialize(numbered, "items")
+        self._chunks = self._chunked(views.select("session_id", "item_id"))
+
+    def partners(
+        self, min_shared: int = 1, min_similarity: float = 0.0, top: int | None = None
+    ) -> DataFrame:
+        """Pairs of `item_id` and `other_item_id`, their `shared_sessions` and Jaccard `similarity`.
+
+        `sessions` and `other_sessions` are the items' own. Each pair comes once, the smaller id
+        first; but with `top`, each item comes with its best partners, numbered by `item_rank`.
         """
-        found = self._pair_up(self._ordinary, self._long)
-        if self.has_giants and also_among is not None:
-            found = found.union(self.giant_pairs(also_among).withColumn("copies", F.lit(0)))
-        shared = F.sum("copies") + self.shared_giants(F.col("item.giants"), F.col("other.giants"))
-        return found.groupBy("item", "other").agg(shared.alias("shared_sessions"))
-
-    def giant_pairs(self, items: DataFrame) -> DataFrame:
-        """`item` and `other` of the given rows of `items_in_giants`, once per bit they share."""
-        bit = F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)))
-        members = items.withColumn("session_id", bit).where(F.getbit("giants", "session_id") == 1)
-        lengths = members.groupBy("session_id").agg(F.count("*").alias("length"))
-        return self._pair_up(members, lengths.withColumn("copies", F.lit(1))).drop("copies")
-
-    def _mask_out(self, giants: list[str]) -> None:
-        """Take the giants' rows out of the ordinary ones and note them in their items' masks."""
-        in_giant = F.col("session_id").isin(giants)
-        number = (F.array_position(F.lit(giants), F.col("session_id")) - 1).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
-        items = self.views.where(in_giant).groupBy("item_id", "sessions")
-        self._masked = materialize(items.agg(F.bit_or(bit).alias("giants")), "masks")
-        masks = self._masked.drop("sessions")
-        ordinary = join_lookup(self.views.where(~in_giant), masks, ["item_id"], "left")
-        self._ordinary = ordinary.fillna({"giants": 0})
-
-    def _pair_up(self, members: DataFrame, long: DataFrame) -> DataFrame:
-        """A row per session and pair of its members; a session that is not `long` is one tile."""
-        sized = join_lookup(members, long, ["session_id"], "left").fillna(1, ["length", "copies"])
-        tiles = F.ceil(F.col("length") / self._tile_size)
-        tiled = sized.where(F.col("copies") > 0).select(
-            "session_id",
-            "copies",
-            F.struct("item_id", "sessions", "giants").alias("item"),
-            F.pmod(F.xxhash64("item_id"), tiles).alias("tile"),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias("partner"),
-        )
-        low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
-        cells = tiled.groupBy("session_id", "copies", low.alias("low"), high.alias("high")).agg(
-            F.collect_list(F.when(F.col("tile") == low, F.col("item"))).alias("lows"),
-            F.collect_list(F.when(F.col("tile") != low, F.col("item"))).alias("highs"),
-        )
-        same_tile = F.col("low") == F.col("high")
-        partners = F.when(same_tile, F.col("lows")).otherwise(F.col("highs"))
-        return (
-            cells.withColumn("a", F.explode("lows"))
-            .withColumn("b", F.explode(partners))
-            .where(~same_tile | (F.col("a.item_id") < F.col("b.item_id")))
-            .select(F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other"), "copies")
+        count = _partner_counter(min_shared, min_similarity, top)
+        counted = self.deliveries().groupBy("group").applyInArrow(count, _PAIR_SCHEMA)
+        shared = F.sum("shared_sessions")
+        pairs = counted.groupBy("item", "other").agg(
+            shared.alias("shared_sessions"),
+            (shared / (F.max("both_sessions") - shared)).alias("similarity"),
         )
+        pairs = pairs.where(F.col("shared_sessions") >= min_shared)
+        pairs = pairs.where(F.col("similarity") >= min_similarity)
+        if top is not None:
+            best_first = [F.desc("shared_sessions"), "other"]
+            pairs = top_per_key(pairs, ["item"], best_first, top, "item_rank")
+        pairs = materialize(pairs, "pairs")
+        others = self.items.toDF("other_item_id", "other_sessions", "other")
+        named = join_lookup(pairs, self.items, ["item"])
+        return join_lookup(named, others, ["other"], key_source=pairs).drop("item", "other")
+
+    def deliveries(self) -> DataFrame:
+        """What is shuffled: for each `group`, a chunk's `members` and the group's `own` items."""
+        entries = self._chunks.select("session_id", "length", F.inline("members"))
+        loads = entries.groupBy("item").agg(F.sum("length").alias("load"))
+        ways = F.ceil(F.col("load") / self._task_size)
+        work, heaviest = loads.agg(F.sum(F.when(ways == 1, F.col("load"))), F.max(ways)).first()
+        groups = max(task_count(self._chunks), math.ceil((work or 0) / self._task_size))
+
+        group, is_spread = F.pmod(F.xxhash64("item"), F.lit(groups)), F.lit(False)
+        if (heaviest or 0) > 1:
+            heavy = materialize(loads.where(ways > 1).select("item", ways.alias("ways")), "heavy")
+            entries, is_spread = join_lookup(entries, heavy, ["item"], "left"), F.isnotnull("ways")
+            salt = F.pmod(F.xxhash64("session_id"), F.col("ways"))
+            group = F.when(is_spread, F.xxhash64("item", salt)).otherwise(group)
+        own = F.collect_list(F.struct("item", "sessions", is_spread.alias("is_spread")))
+        addressed = entries.groupBy("session_id", group.alias("group")).agg(own.alias("own"))
+        delivered = join_lookup(self._chunks.drop("length"), addressed, ["session_id"])
+        return delivered.drop("session_id").repartition(groups, "group")
+
+    def _chunked(self, views: DataFrame) -> DataFrame:
+        """`session_id`, its `length` and `copies`, and some of its items as `members`."""
+        long = _long_sessions(views, self._chunk_size // 16)
+        numbered = join_lookup(views, self.items, ["item_id"])
+        weighed = join_lookup(numbered, long, ["session_id"], "left", key_source=views)
+        weighed = weighed.fillna(1, ["length", "copies"]).where(F.col("copies") > 0)
+        chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("length") / self._chunk_size))
+        members = F.collect_list(F.struct("item", "sessions")).alias("members")
+        chunks = weighed.groupBy("session_id", "length", "copies", chunk).agg(members)
+        length = F.greatest("length", F.size("members")).alias("length")
+        return materialize(chunks.select("session_id", length, "copies", "members"), "baskets")
+
+
+def _partner_counter(min_shared: int, min_similarity: float, top: int | None) -> Callable:
+    """A task function from the deliveries of one group to the wanted partners of its items."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        members, own = (rows[name].combine_chunks() for name in ("members", "own"))
+        sizes, copies = members.value_lengths().to_numpy(), rows["copies"].to_numpy()
+        entries, entry_sessions = map(np.array, members.flatten().flatten())
+        others, first, places = np.unique(entries, return_index=True, return_inverse=True)
+        other_sessions, ends = entry_sessions[first], np.cumsum(sizes)
+        items, sessions, is_spread = map(np.array, own.flatten().flatten())
+        baskets, order = np.repeat(np.arange(len(own)), own.value_lengths()), np.argsort(items)
+
+        found = []
+        for uses in np.split(order, np.flatnonzero(np.diff(items[order])) + 1):
+            item, chosen = items[uses[0]], baskets[uses]
+            reach = np.cumsum(sizes[chosen])
+            met = places[np.repeat(ends[chosen] - reach, sizes[chosen]) + np.arange(reach[-1])]
+            partners = np.arange(len(others))
+            if len(met) < len(others) // 8:
+                partners, met = np.unique(met, return_inverse=True)
+            weights = np.repeat(copies[chosen].astype(float), sizes[chosen])
+            shared = np.bincount(met, weights, len(partners)).astype(np.int64)
+            ids, both = others[partners], other_sessions[partners] + sessions[uses[0]]
+            wanted = (shared > 0) & (ids > item if top is None else ids != item)
+            if not is_spread[uses[0]]:
+                wanted &= shared >= min_shared
+                if min_similarity:
+                    wanted &= shared / (both - shared) >= min_similarity
+            kept = np.flatnonzero(wanted)
+            if top is not None and len(kept) > top and not is_spread[uses[0]]:
+                kept = kept[np.argpartition(kept - shared[kept] * len(ids), top)[:top]]
+            found.append([np.full(len(kept), item), ids[kept], shared[kept], both[kept]])
+        names = [column.split()[0] for column in _PAIR_SCHEMA.split(",")]
+        return pa.table(list(np.hstack(found)), names=names)
+
+    return count
 
 
 def _long_sessions(views: DataFrame, longer_than: int) -> DataFrame:
