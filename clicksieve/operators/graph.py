@@ -4,19 +4,20 @@ No node's neighbours are ever gathered in a list. Edges meet node values through
 and flow back through aggregations, and lineage is cut by writing to the shared folder.
 """
 
+import itertools
 import math
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.operators.dedup import keep_first
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.skew import HotKeys, task_count
 from clicksieve.scratch import cached, materialize
-from clicksieve.session import session_settings
+from clicksieve.session import separate_session
 
 # The share of nodes that may change community in one sweep. If all did, pairs would just swap.
-_MOVING_PERCENT = 75
+_MOVING_SHARE = 0.75
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -84,14 +85,15 @@ def page_rank(
     graph = materialize(_flows(nodes, edges, damping), "graph")
     hot = HotKeys.measure(graph, ["source"])
     tasks = task_count(graph)
+    # The edges stay where they are only if every step partitions the ranks the same way.
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    graph = _reopened(graph, separate_session(graph.sparkSession, fixed_plan))
     placed = hot.scatter(graph).repartition(tasks, *hot.join_keys)
     ranks = graph.where(F.col("jump").isNotNull()).select("source", F.lit(1.0).alias("rank"))
     rank = F.col("rank")
 
     max_steps = 4 * math.log(tolerance) / math.log(damping)
-    # The edges stay where they are only if every step partitions the ranks the same way.
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with session_settings(graph.sparkSession, fixed_plan), cached(placed):
+    with cached(placed):
         for _ in range(math.ceil(max_steps / steps_per_job)):
             for _ in range(steps_per_job):
                 ranks = _rank_step(placed, hot, ranks)
@@ -103,11 +105,18 @@ def page_rank(
                 F.sum(rank * F.col("jump")),
             ).first()
             if not count or moved < tolerance * total:
+                ranks = _reopened(ranks, nodes.sparkSession)
                 return ranks.select(F.col("source").alias("node"), (rank / total).alias("score"))
             ranks = ranks.select("source", (rank * (count / jumping)).alias("rank"))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
+def _reopened(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """Materialized rows, as read by another session."""
+    folders = {file.rpartition("/")[0] for file in stored.inputFiles()}
+    return spark.read.schema(stored.schema).parquet(*map(unquote, folders))
+
+
 def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """Each edge with the `share` of its source's rank that it carries, and a loop per node.
 
@@ -134,25 +143,24 @@ def _rank_step(flows: DataFrame, hot: HotKeys, ranks: DataFrame) -> DataFrame:
     )
 
 
-def communities(
-    edges: DataFrame, resolution: float = 1.0, sweeps: tuple[int, ...] = (4, 3, 3)
-) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 1e-3) -> DataFrame:
     """Give each `node` of a `both_ways` graph a `community` that raises the modularity.
 
-    This is the Louvain method (Blondel et al., 2008) with parallel moves: on each level, nodes
-    join their best neighbouring community for a number of `sweeps`, and the communities become
-    the nodes of the next level. A higher `resolution` gives smaller communities.
+    This is the Louvain method (Blondel et al., 2008) with parallel moves. On each level, nodes
+    join their best neighbouring community until all moves that are left would together gain at
+    most `tolerance`. The communities then become the nodes of the next level, until a level has
+    nothing to gain. A higher `resolution` gives smaller communities.
     """
     members = None
-    for level, count in enumerate(sweeps):
+    for level in itertools.count():
         edges = materialize(edges, "edges")
-        labels = _move_nodes(edges, resolution, level, count)
+        labels, gained = _move_nodes(edges, resolution, tolerance, level)
         members = labels if members is None else _relabel(members, "community", labels)
         members = materialize(members.select("node", "community"), "members")
-        if level + 1 < len(sweeps):
-            merged = _relabel(_relabel(edges, "source", labels), "target", labels, edges)
-            edges = merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    return members
+        if not gained:
+            return members
+        merged = _relabel(_relabel(edges, "source", labels), "target", labels, edges)
+        edges = merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def _relabel(
@@ -163,28 +171,56 @@ def _relabel(
     return joined.drop(column).withColumnRenamed("label", column)
 
 
-def _move_nodes(edges: DataFrame, resolution: float, level: int, sweeps: int) -> DataFrame:
-    """One Louvain level: `node` and `community` after the sweeps."""
+def _move_nodes(
+    edges: DataFrame, resolution: float, tolerance: float, level: int
+) -> tuple[DataFrame, bool]:
+    """One Louvain level: `node` and `community` at its end, and whether anything was gained.
+
+    Moves made at the same time can spoil each other. A sweep that lowers the modularity is
+    therefore taken back and tried with fewer nodes moving, so the modularity only ever rises.
+    """
     degrees = materialize(edges.groupBy("source").agg(F.sum("weight").alias("degree")), "degrees")
-    total_weight = degrees.agg(F.sum("degree")).first()[0]
+    total_weight = degrees.agg(F.sum("degree")).first()[0] or 1
     links = join_lookup(edges.where(F.col("source") != F.col("target")), degrees, ["source"])
     links = materialize(links.withColumnRenamed("source", "node"), "links")
-    labels = degrees.toDF("node", "degree").withColumn("community", F.col("node"))
 
+    def rate(labels: DataFrame) -> tuple[DataFrame, float, float]:
+        """The nodes' options, the modularity up to a constant, and what all moves promise."""
+        options = materialize(_best_options(labels, links, resolution / total_weight), "labels")
+        staying, best = options.agg(F.sum("staying"), F.sum("best.gain")).fillna(0).first()
+        return options, staying / total_weight, 2 * (best - staying) / total_weight
+
+    alone = degrees.toDF("node", "degree").withColumn("community", F.col("node"))
+    options, modularity, promised = rate(alone)
+    share, start, sweeps = _MOVING_SHARE, modularity, itertools.count()
+    while promised > tolerance:
+        lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(next(sweeps))), F.lit(2**30)) / 2**30
+        moves = (lot < share) & (F.col("best.gain") > F.col("staying"))
+        community = F.when(moves, F.col("best.community")).otherwise(F.col("community"))
+        tried = rate(options.select("node", "degree", community.alias("community")))
+        if (change := round(tried[1] - modularity, 12)) > 0:
+            options, modularity, promised = tried
+        share = share / 2 if change < 0 else min(_MOVING_SHARE, share * 1.25)
+    return options.select("node", "community"), modularity > start
+
+
+def _best_options(labels: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
+    """The `labels` with the worth of `staying`, and the `best` community and its `gain`."""
     degree = F.col("degree")
-    others = F.col("volume") - F.when(F.col("stays"), degree).otherwise(0)
-    gain = F.zeroifnull("weight") - resolution * degree * others / total_weight
-    for sweep in range(sweeps):
-        volumes = labels.groupBy("community").agg(F.sum(degree).alias("volume"))
-        current = join_lookup(labels, volumes, ["community"])
-        lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(100))
-        neighbours = current.select(F.col("node").alias("target"), "community", "volume")
-        options = (
-            join_lookup(links.where(lot < _MOVING_PERCENT), neighbours, ["target"])
-            .unionByName(current.withColumn("stays", F.lit(True)), allowMissingColumns=True)
-            .groupBy("node", "degree", "community", "volume")
-            .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
-        )
-        chosen = keep_first(options, ["node"], [gain.desc(), "community"])
-        labels = materialize(chosen.select(*labels.columns), "labels")
-    return labels.select("node", "community")
+    volumes = labels.groupBy("community").agg(F.sum(degree).alias("volume"))
+    current = join_lookup(labels, volumes, ["community"])
+    neighbours = current.select(F.col("node").alias("target"), "community", "volume")
+    options = (
+        join_lookup(links, neighbours, ["target"])
+        .unionByName(current.withColumn("stays", F.lit(True)), allowMissingColumns=True)
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
+    )
+    stays = F.col("stays")
+    others = F.col("volume") - F.when(stays, degree).otherwise(0)
+    gain = F.zeroifnull("weight") - penalty * degree * others
+    return options.groupBy("node", "degree").agg(
+        F.max(F.when(stays, F.col("community"))).alias("community"),
+        F.max(F.when(stays, gain)).alias("staying"),
+        F.max(F.struct(gain.alias("gain"), "community")).alias("best"),
+    )

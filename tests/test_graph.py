@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -68,6 +69,24 @@ def test_communities_recover_planted_groups(spark, as_if_huge):
     assert len(set(found.values())) == 5
 
 
+def test_communities_stop_only_when_merging_any_would_gain_little(spark):
+    size = 600
+    ring = [(node, (node + 1) % size, 1) for node in range(size)]
+    found = dict(rows_of(communities(both_ways(frame(spark, EDGES, ring)), tolerance=0.01)))
+    shares = Counter(found.values())
+    gains = Counter()
+    for a, b in ((found[a], found[b]) for a, b, _ in ring if found[a] != found[b]):
+        gain = 1 / size - 2 * shares[a] * shares[b] / size**2
+        gains |= Counter({a: gain, b: gain})
+    assert gains.total() <= 0.01
+
+
+def test_page_rank_leaves_the_session_settings_alone(spark):
+    nodes, edges = frame(spark, "node int", [(0,), (1,)]), frame(spark, EDGES, [(0, 1, 1)])
+    with mock.patch.object(spark.conf, "set", side_effect=AssertionError):
+        assert page_rank(nodes, edges).sparkSession is spark
+
+
 def test_item_communities_follow_browsing_and_echo_the_catalogue(spark, small_shop):
     items = item_communities(spark, small_shop).toPandas()
     all_items = sql_rows(small_shop, "SELECT DISTINCT item_id FROM production")
