@@ -37,9 +37,12 @@ def traffic_cube(views: DataFrame) -> DataFrame:
         return per_id.agg(F.sum("count").alias("views"))
 
     is_session = F.col("kind") == "session_id"
-    cells = summarise_per_key(ids, ["kind", "id"], count_ids, ids).groupBy(*cell)
+    # This row counts nothing, but makes sure that there is a grand total.
+    total = views.sparkSession.range(1, numPartitions=1).select(F.lit(7).alias("rolled_up"))
+    counts = summarise_per_key(ids, ["kind", "id"], count_ids, ids)
+    cells = counts.unionByName(total, allowMissingColumns=True).groupBy(*cell)
     return cells.agg(
-        F.sum(F.when(is_session, F.col("views"))).alias("views"),
+        F.zeroifnull(F.sum(F.when(is_session, F.col("views")))).alias("views"),
         F.count_if(is_session).alias("sessions"),
         F.count_if(~is_session).alias("visitors"),
     )

@@ -7,8 +7,9 @@ they are found exactly without scoring every visitor against every item.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.dates import utc_midnight
@@ -19,15 +20,37 @@ from clicksieve.operators.skew import task_count
 from clicksieve.scratch import materialize
 from clicksieve.sources.inputs import read_input
 
-# The weight of the shop's bestsellers in the mixture.
-_SHOP_WEIGHT = 0.75
+# The weights of the shop's bestsellers in the mixture that are tried.
+_SHOP_WEIGHTS = (0.25, 0.5, 0.75)
+# The earlier share of the views, from which the later ones are predicted to choose among them.
+_FITTING_SHARE = 0.75
 # Added to a visitor's number of items, so that one or two say little about their taste.
 _PRIOR_ITEMS = 2
 _POSITIONS_PER_ROW = 10_000
 
 
-def recommend(views: DataFrame, top: int = 10) -> DataFrame:
-    """Each visitor's `top` unseen items by `score`, or all of them if there are fewer."""
+def recommend(views: DataFrame, top: int = 10, shop_weight: float | None = None) -> DataFrame:
+    """Each visitor's `top` unseen items by `score`, or all of them if there are fewer.
+
+    `shop_weight` is that of the shop's bestsellers in the mixture; by default `fit_shop_weight`.
+    """
+    weight = fit_shop_weight(views, top) if shop_weight is None else shop_weight
+    return _rankings(views, top, [weight]).select("visitor_id", "item_rank", "item_id", "score")
+
+
+def fit_shop_weight(views: DataFrame, top: int = 10) -> float:
+    """The weight with which the earlier `views` foretell a later one for the most visitors."""
+    time = F.unix_micros("event_timestamp")
+    cut = views.agg(F.percentile_approx(time, _FITTING_SHARE)).first()[0] or 0
+    later = views.where(time > cut).select("visitor_id", "item_id").distinct()
+    offered = _rankings(views.where(time <= cut), top, _SHOP_WEIGHTS)
+    hits = offered.join(later, later.columns, "semi")
+    visitors = dict(hits.groupBy("weight").agg(F.count_distinct("visitor_id")).collect())
+    return max(_SHOP_WEIGHTS, key=lambda weight: (visitors.get(weight, 0), weight))
+
+
+def _rankings(views: DataFrame, top: int, weights: Sequence[float]) -> DataFrame:
+    """The recommendations under each `weight`."""
     seen = materialize(views.select("visitor_id", "item_id").distinct(), "seen")
     items = _item_shares(views, seen.count())
     visitors = seen.groupBy("visitor_id").agg(F.count("*").alias("items_seen"))
@@ -38,23 +61,27 @@ def recommend(views: DataFrame, top: int = 10) -> DataFrame:
     )
     tastes = join_lookup(tastes, visitors, ["visitor_id"], key_source=seen)
 
-    shop_score = _SHOP_WEIGHT * F.col("shop_share")
+    shop_score = F.col("weight") * F.col("shop_share")
     liking = F.col("seen_of_type") / (F.col("items_seen") + _PRIOR_ITEMS)
-    type_score = shop_score + (1 - _SHOP_WEIGHT) * liking * F.col("type_share")
+    type_score = shop_score + (1 - F.col("weight")) * liking * F.col("type_share")
     from_shop = _bestsellers(visitors, items, [], "items_seen", top)
     from_types = _bestsellers(tastes, items, ["product_type"], "seen_of_type", top)
 
+    def scored(rows: DataFrame, score: Column) -> DataFrame:
+        weighted = rows.withColumn("weight", F.explode(F.lit(list(weights))))
+        return weighted.select("weight", "visitor_id", "item_id", score.alias("score"))
+
     # A seen item enters with an infinite score, so one aggregation merges and excludes.
     unseen = (
-        from_shop.select("visitor_id", "item_id", shop_score.alias("score"))
-        .union(from_types.select("visitor_id", "item_id", type_score))
-        .union(seen.withColumn("score", F.lit(float("inf"))))
-        .groupBy("visitor_id", "item_id")
+        scored(from_shop, shop_score)
+        .union(scored(from_types, type_score))
+        .union(scored(seen, F.lit(float("inf"))))
+        .groupBy("weight", "visitor_id", "item_id")
         .agg(F.max("score").alias("score"))
         .where(F.col("score") < float("inf"))
     )
-    ranked = top_per_key(unseen, ["visitor_id"], [F.desc("score"), "item_id"], top, "item_rank")
-    return ranked.select("visitor_id", "item_rank", "item_id", "score")
+    order = [F.desc("score"), "item_id"]
+    return top_per_key(unseen, ["weight", "visitor_id"], order, top, "item_rank")
 
 
 def recommend_items(

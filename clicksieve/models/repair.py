@@ -33,7 +33,8 @@ def repair_messages(messages: DataFrame, dataset: Dataset) -> DataFrame:
 
     `status` is `intact` if the message had exactly its columns, `repaired` if nulls were put
     back or commas rejoined, and `unreadable` if it has fewer than half of its fields, as junk
-    and messages that were cut short do. `has_key` tells whether cleansing will accept the row.
+    and messages that were cut short do. It is only a label: whatever fields there are get their
+    likeliest columns. `has_key` tells whether cleansing will accept the row.
     """
     width = len(dataset.columns)
     text = F.coalesce(F.col(PAYLOAD).cast("string"), F.lit(""))
@@ -48,11 +49,11 @@ def repair_messages(messages: DataFrame, dataset: Dataset) -> DataFrame:
         .when(bounds == F.lit(list(range(width + 1))), "intact")
         .otherwise("repaired")
     )
-    values = {}
+    values, has_text = {}, fields != F.lit([""])
     for column, name in enumerate(dataset.columns):
         pieces = bounds[column + 1] - bounds[column]
         value = F.array_join(F.slice(fields, bounds[column] + 1, pieces), ",")
-        values[name] = F.when(is_readable & (pieces > 0), value)
+        values[name] = F.when(has_text & (pieces > 0), value)
 
     placed = join_lookup(shaped.select(*POSITION, "fields", "pattern"), paths, ["pattern"])
     bad_keys = F.array(*(is_null_like(canonical(key)) for key in dataset.keys))

@@ -38,7 +38,8 @@ def test_fields_return_to_their_columns(spark):
         "AB1001,2.50,TT-101,Pots, XL": ("repaired", True, "AB1001", "2.50", "TT-101", "Pots, XL"),
         "AB1001,2.50,x,TT-101,Toys": ("repaired", True, "AB1001", "2.50,x", "TT-101", "Toys"),
         f"AB1001,2.50,TT-101,{aisles}": ("repaired", True, "AB1001", "2.50", "TT-101", aisles),
-        "ping": ("unreadable", False, None, None, None, None),
+        "AB1001": ("unreadable", True, "AB1001", None, None, None),
+        "Pots": ("unreadable", False, None, None, None, "Pots"),
         "": ("unreadable", False, None, None, None, None),
         None: ("unreadable", False, None, None, None, None),
     }
@@ -71,6 +72,6 @@ def test_repair_only_moves_text_and_covers_every_message(spark, shop):
         messages = read_input(spark, shop, topic)
         found = both.where(F.col("dataset") == dataset.name)
         assert_rows(found.select(*POSITION), rows_of(messages.select(*POSITION)))
-        readable = found.where("status <> 'unreadable'").join(messages, list(POSITION))
+        paired = found.join(messages, list(POSITION))
         sent = F.col("msg_value").cast("string")
-        assert readable.where(pack_delimited(dataset.columns) != sent).isEmpty()
+        assert paired.where(pack_delimited(dataset.columns) != sent).isEmpty()
