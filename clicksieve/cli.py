@@ -1,4 +1,4 @@
-"""The command line: run the whole load, or any single job over a folder of stored tables."""
+"""The command line: run the whole load, purge its staging, or run any single job."""
 
 import argparse
 import datetime as dt
@@ -15,6 +15,7 @@ from clicksieve.operators.messages import DELIMITED, JSON
 from clicksieve.plans.load import Load
 from clicksieve.sources.database import Database, DatabaseTable
 from clicksieve.sources.topics import KafkaTopic
+from clicksieve.streaming.sinks import Rejects
 
 GATE_FAILED = 3
 BAD_INPUT = 4
@@ -35,21 +36,35 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     chosen = {"encoding": DELIMITED if options.delimited else JSON}
+    chosen["rejects"] = Rejects(options.reject_path, options.reject_format)
     if options.kafka:
         for role in ("click_topic", "item_topic"):
             receipts = f"{options.folder}/receipts/{role}"
             chosen[role] = KafkaTopic(spark, options.kafka, getattr(options, role), receipts)
-    if options.jdbc_url:
-        database = Database(spark, options.jdbc_url, options.jdbc_properties)
-        for role in ("staging", "production"):
-            name = getattr(options, role)
-            chosen[role] = DatabaseTable(database, name, "event_timestamp", ENRICHED_SCHEMA)
-    load = Load.under(spark, options.folder, **chosen)
-    verdict = load.run(options.clicks, options.items, options.run_name, options.format)
+    load = Load.under(spark, options.folder, **chosen, **_database_tables(spark, options))
+    inputs = options.clicks, options.items
+    verdict = load.run(*inputs, options.run_name, options.format, options.timeout)
     print(f"The quality gate {verdict}")
     return 0 if verdict.passed else GATE_FAILED
 
 
+def _purge(spark: SparkSession, options: argparse.Namespace) -> int:
+    load = Load.under(spark, options.folder, **_database_tables(spark, options))
+    load.purge(options.run_name)
+    print(f"{load.purged.read_delivery(options.run_name).count()} rows left staging")
+    return 0
+
+
+def _database_tables(spark: SparkSession, options: argparse.Namespace) -> dict[str, DatabaseTable]:
+    if not options.jdbc_url:
+        return {}
+    database = Database(spark, options.jdbc_url, options.jdbc_properties)
+    return {
+        role: DatabaseTable(database, getattr(options, role), "event_timestamp", ENRICHED_SCHEMA)
+        for role in ("staging", "production")
+    }
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
     result = options.job(spark, options.data)
     if options.output:
@@ -76,31 +91,44 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clicksieve", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="take click and catalogue files to production")
-    load.set_defaults(command=_load)
-    load.add_argument("--clicks", required=True, help="file, folder or glob of raw clicks")
-    load.add_argument("--items", required=True, help="file, folder or glob of raw listings")
-    load.add_argument("--format", default="csv", help="format of both inputs (default: csv)")
-    load.add_argument("--folder", required=True, help="durable folder for progress and results")
-    load.add_argument(
+    places = argparse.ArgumentParser(add_help=False)
+    places.add_argument("--folder", required=True, help="durable folder for progress and results")
+    places.add_argument(
         "--run-name",
         default=dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d-%H%M%S"),
         help="give the name of a stopped run to resume it (default: the current time)",
     )
-    load.add_argument("--delimited", action="store_true", help="comma-joined messages, not JSON")
-    load.add_argument("--kafka", metavar="HOST:PORT", help="use Kafka topics rather than folders")
-    load.add_argument("--click-topic", default="clicks", help="Kafka topic (default: clicks)")
-    load.add_argument("--item-topic", default="items", help="Kafka topic (default: items)")
-    load.add_argument("--jdbc-url", help="use database tables rather than folders")
-    load.add_argument(
+    places.add_argument("--jdbc-url", help="use database tables rather than folders")
+    places.add_argument(
         "--jdbc-properties",
         type=_properties,
         default={},
         metavar="FILE",
         help="name=value lines, such as user and password",
     )
-    load.add_argument("--staging", default="staging", help="database table (default: staging)")
-    load.add_argument("--production", default="prod", help="database table (default: prod)")
+    places.add_argument("--staging", default="staging", help="database table (default: staging)")
+    places.add_argument("--production", default="prod", help="database table (default: prod)")
+
+    load = commands.add_parser("load", parents=[places], help="take raw files to production")
+    load.set_defaults(command=_load)
+    load.add_argument("--clicks", required=True, help="file, folder or glob of raw clicks")
+    load.add_argument("--items", required=True, help="file, folder or glob of raw listings")
+    load.add_argument("--format", default="csv", help="format of both inputs (default: csv)")
+    load.add_argument("--delimited", action="store_true", help="comma-joined messages, not JSON")
+    load.add_argument("--kafka", metavar="HOST:PORT", help="use Kafka topics rather than folders")
+    load.add_argument("--click-topic", default="clicks", help="Kafka topic (default: clicks)")
+    load.add_argument("--item-topic", default="items", help="Kafka topic (default: items)")
+    load.add_argument("--reject-path", help="folder for rejects (default: FOLDER/topic-rejects)")
+    load.add_argument("--reject-format", default="orc", help="their format (default: orc)")
+    load.add_argument(
+        "--timeout",
+        type=lambda seconds: dt.timedelta(seconds=float(seconds)),
+        metavar="SECONDS",
+        help="stop ingesting after this long and leave the rest to the next run",
+    )
+
+    purge = commands.add_parser("purge", parents=[places], help="set incomplete staged rows aside")
+    purge.set_defaults(command=_purge)
 
     job = commands.add_parser("job", help="run one job over a folder of stored tables")
     job.set_defaults(command=_job)

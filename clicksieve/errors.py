@@ -15,7 +15,3 @@ class QualityCheckError(Exception):
 
 class IncompleteWriteError(Exception):
     """A database holds other rows than were sent to it; the target table was left alone."""
-
-
-class LateDataError(Exception):
-    """A stream got messages after their state had expired, so its results lack them."""

@@ -32,5 +32,5 @@ def shifted(instant: Column | str, span: dt.timedelta) -> Column:
 
 
 def duration_text(span: dt.timedelta) -> str:
-    """A span as the text that `window` and `withWatermark` take."""
+    """A span as the text that Spark takes for an interval."""
     return f"{span // dt.timedelta(milliseconds=1)} milliseconds"

@@ -100,9 +100,7 @@ def new_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFra
 
     Of the stored keys, little more than those that `rows` have too are shuffled.
     """
-    known = stored.select(*keys)
-    if not fits_broadcast(known):
-        known = narrowed_to(known, rows, keys)
+    known = narrowed_to(stored.select(*keys), rows, keys)
     return rows.join(known, list(keys), "anti").select(*rows.columns)
 
 
@@ -110,7 +108,10 @@ def narrowed_to(history: DataFrame, delivery: DataFrame, keys: Sequence[str]) ->
     """All rows of `history` with a key of `delivery`, and few others, without shuffling it.
 
     The delivery's keys are broadcast if they fit, and otherwise a Bloom filter of fixed size.
+    A history that itself fits a broadcast is left whole.
     """
+    if fits_broadcast(history):
+        return history
     if fits_broadcast(delivery):
         wanted = F.broadcast(delivery.select(*keys).distinct())
         return history.join(wanted, list(keys), "semi").select(*history.columns)

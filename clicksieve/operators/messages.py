@@ -63,12 +63,64 @@ def unpack_json(
     return parsed.select(*keep, "_fields.*")
 
 
-class Encoding(NamedTuple):
-    """A message form: how to pack the named columns, and how to get them back."""
+def unpack_either(
+    messages: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Read each message as JSON if it begins as `pack_json` does, and otherwise as delimited."""
+    text = F.col(PAYLOAD).cast("string")
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
+    named = F.when(_is_json(columns), F.from_json(text, schema)).alias("named")
+    placed = F.when(~_is_json(columns), split_fields(text)).alias("placed")
+    parsed = messages.select(*keep, parsed_once(F.struct(named, placed)).alias("_fields"))
+    values = (
+        F.coalesce(F.col("_fields.named")[name], F.get("_fields.placed", place)).alias(name)
+        for place, name in enumerate(columns)
+    )
+    return parsed.select(*keep, *values)
 
-    pack: Callable[[Sequence[str]], Column]
-    unpack: Callable[[DataFrame, Sequence[str]], DataFrame]
+
+def _is_json(columns: Sequence[str]) -> Column:
+    names = "|".join(map(re.escape, columns))
+    return F.col(PAYLOAD).cast("string").rlike(rf'\A\{{\s*(\}}\z|"({names})"\s*:)')
+
+
+def _has_all_fields(columns: Sequence[str]) -> Column:
+    return F.array_size(split_fields(F.col(PAYLOAD))) == len(columns)
 
 
-DELIMITED = Encoding(pack_delimited, unpack_delimited)
-JSON = Encoding(pack_json, unpack_json)
+def _is_delimited(columns: Sequence[str]) -> Column:
+    return ~F.col(PAYLOAD).cast("string").startswith("{") & _has_all_fields(columns)
+
+
+class Encoding(NamedTuple):
+    """A message form.
+
+    Attributes:
+        pack: Makes a message of the named columns.
+        read: Gets them back.
+        is_intact: Whether a message has this form's shape; null for a null message.
+        is_foreign: Whether a message is plainly in another form, if that is an error.
+    """
+
+    pack: Callable[[Sequence[str]], Column]
+    read: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+    is_intact: Callable[[Sequence[str]], Column]
+    is_foreign: Callable[[Sequence[str]], Column] | None = None
+
+    def unpack(
+        self, messages: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The text columns, after those in `keep`. A foreign message fails its whole delivery."""
+        if self.is_foreign is not None:
+            mismatch = F.raise_error(F.lit("The topic has messages in another encoding"))
+            checked = F.when(self.is_foreign(columns), mismatch).otherwise(F.col(PAYLOAD))
+            messages = messages.withColumn(PAYLOAD, checked)
+        return self.read(messages, columns, keep)
+
+
+DELIMITED = Encoding(pack_delimited, unpack_delimited, _has_all_fields, _is_json)
+JSON = Encoding(pack_json, unpack_json, _is_json, _is_delimited)
+# For topics whose form is not known, or that have both.
+EITHER = Encoding(pack_json, unpack_either, lambda names: _is_json(names) | _has_all_fields(names))
+# Splits every message at its commas, whatever it looks like.
+BY_POSITION = DELIMITED._replace(is_foreign=None)

@@ -49,7 +49,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) <= limit
 
 
-def frequent_values(rows: DataFrame, value: Column, count: int, by: Sequence[str] = ()) -> DataFrame:
+def frequent_values(
+    rows: DataFrame, value: Column, count: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Estimate the row counts of the commonest values in one pass that shuffles only sketches.
 
     Returns `value` and `estimated_rows`, which is within about 1/`count` of all rows of the

@@ -12,8 +12,9 @@ from clicksieve.operators.cleansing import accepted, clean, rejected
 from clicksieve.operators.dedup import keep_first, keep_latest
 from clicksieve.operators.keys import valid_rows
 from clicksieve.scratch import scratch_folder
+from clicksieve.sources.files import write_once
 from clicksieve.sources.inputs import read_input
-from clicksieve.sources.tables import FolderTable
+from clicksieve.sources.tables import check_delivery_name
 
 
 def click_order(*foremost: str) -> list[Column]:
@@ -65,15 +66,20 @@ def clean_catalog(item_catalog: DataFrame) -> DataFrame:
     return first_listings(item_catalog).select(*ITEMS.columns)
 
 
-def reject_table(spark: SparkSession, dataset: Dataset, folder: str) -> FolderTable:
-    """The ORC table at `<folder>/rejects/<dataset>` that batch jobs put rejected rows in."""
-    return FolderTable(spark, f"{folder}/rejects/{dataset.name}", file_format="orc")
+def quarantine(
+    raw: DataFrame,
+    dataset: Dataset,
+    folder: str,
+    delivery: str | None = None,
+    file_format: str = "orc",
+) -> None:
+    """Store the rejected rows of `raw`, cleaned and flagged; once only if `delivery` is named.
 
-
-def quarantine(raw: DataFrame, dataset: Dataset, folder: str, delivery: str | None = None) -> None:
-    """Store the rejected rows of `raw`, cleaned and flagged; once only if `delivery` is named."""
-    table = reject_table(raw.sparkSession, dataset, folder)
-    table.append(rejected(raw, dataset), delivery or uuid.uuid4().hex)
+    `<folder>/rejects/<dataset>` is a plain folder of that format, partitioned by `delivery`.
+    """
+    name = check_delivery_name(delivery or f"run-{uuid.uuid4().hex}")
+    path = f"{folder}/rejects/{dataset.name}/delivery={name}"
+    write_once(rejected(raw, dataset), path, file_format)
 
 
 def cleanse_clicks(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The whole load: files, topics, cleansing, enrichment, staging, the gate and production."""
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,14 +11,14 @@ from clicksieve.datasets import CLICKS, ENRICHED_SCHEMA, ITEMS, Dataset
 from clicksieve.operators.columns import require_columns
 from clicksieve.operators.messages import JSON, Encoding
 from clicksieve.parallel import side_by_side
-from clicksieve.plans.promotion import Verdict, promote
+from clicksieve.plans.promotion import Verdict, promote, purge_staging
 from clicksieve.scratch import scratch_folder
 from clicksieve.sources.files import read_files
 from clicksieve.sources.inputs import read_input
 from clicksieve.sources.tables import FolderTable, Table
 from clicksieve.sources.topics import FolderTopic, Topic
 from clicksieve.streaming.ingest import ingest_job
-from clicksieve.streaming.sinks import read_stream_rejects
+from clicksieve.streaming.sinks import Rejects, read_stream_rejects
 
 
 def read_feed(spark: SparkSession, path: str, dataset: Dataset, file_format: str) -> DataFrame:
@@ -34,6 +35,7 @@ class Load:
     Attributes:
         folder: Durable home of the checkpoints, rejects and clicks that wait for their item.
         encoding: How rows are written into messages.
+        rejects: Where and in which format rejected rows are stored.
     """
 
     spark: SparkSession
@@ -43,6 +45,7 @@ class Load:
     staging: Table
     production: Table
     encoding: Encoding = JSON
+    rejects: Rejects = Rejects()
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str, **chosen) -> "Load":
@@ -56,14 +59,20 @@ class Load:
         return cls(spark, folder, **{**places, **chosen})
 
     def run(
-        self, click_files: str, item_files: str, run_name: str, file_format: str = "csv"
+        self,
+        click_files: str,
+        item_files: str,
+        run_name: str,
+        file_format: str = "csv",
+        timeout: dt.timedelta | None = None,
     ) -> Verdict:
         """Take both inputs all the way; the verdict says whether production was replaced.
 
         After a stop, call it again with the same `run_name`: finished steps are not redone.
+        `timeout` limits the ingest; messages that it leaves are taken by the next run.
         """
         self.publish_files(click_files, item_files, run_name, file_format)
-        self.ingest()
+        self.ingest(timeout)
         return promote(self.staging, self.production)
 
     def publish_files(
@@ -89,11 +98,22 @@ class Load:
             lambda: send(listings, ITEMS, self.item_topic),
         )
 
-    def ingest(self) -> None:
+    def ingest(self, timeout: dt.timedelta | None = None) -> None:
         """Drain the new messages of both topics into staging and the reject folders."""
         clicks = self.encoding.unpack(self.click_topic.stream(), CLICKS.columns)
         listings = self.encoding.unpack(self.item_topic.stream(), ITEMS.columns)
-        ingest_job(clicks, listings, self.staging, self.folder).run()
+        purged = self.purged.read() if self.purged.deliveries() else None
+        job = ingest_job(clicks, listings, self.staging, self.folder, None, purged, self.rejects)
+        job.run(timeout)
+
+    @property
+    def purged(self) -> FolderTable:
+        """The rows that `purge` took out of staging."""
+        return FolderTable(self.spark, f"{self.folder}/purged")
+
+    def purge(self, run_name: str) -> None:
+        """Take the rows that fail the null check out of staging, and accept corrections of them."""
+        purge_staging(self.staging, self.purged, run_name)
 
     def published(self) -> DataFrame:
         """The rows in both topics, decoded and labelled with their `dataset`."""
@@ -110,8 +130,8 @@ class Load:
         stores = {
             "click_messages": self.click_topic.read(),
             "item_messages": self.item_topic.read(),
-            "click_rejects": read_stream_rejects(self.spark, CLICKS, self.folder),
-            "item_rejects": read_stream_rejects(self.spark, ITEMS, self.folder),
+            "click_rejects": read_stream_rejects(self.spark, CLICKS, self.folder, self.rejects),
+            "item_rejects": read_stream_rejects(self.spark, ITEMS, self.folder, self.rejects),
             "staged_rows": self.staging.read(),
         }
         labels = (rows.select(F.lit(name).alias("store")) for name, rows in stores.items())

@@ -90,6 +90,7 @@ def purge_staging(staging: Table, quarantine: Table, delivery: str) -> None:
     """Move the rows that fail the null check from staging to `quarantine`.
 
     The ingest only adds to staging, so one such row would otherwise block every later promotion.
+    Pass the quarantined rows to the ingest as `purged`, as `Load` does, to let corrections in.
     """
     snapshot = staging.snapshot()
     quarantine.append(rejected_rows(snapshot, REQUIRED_IN_PRODUCTION), delivery)

@@ -17,6 +17,9 @@ from clicksieve.sources.tables import check_delivery_name
 _ROWS_PER_TASK = 2**33
 _PARTITIONS_PER_DELIVERY = 10**7
 
+# The most that one micro-batch takes from a backlog in Kafka.
+_MESSAGES_PER_DELIVERY = 10**9
+
 
 class Topic(Protocol):
     """An append-only store of messages."""
@@ -104,14 +107,17 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """All messages as a stream. Offsets that the brokers have lost are skipped."""
-        return self._subscribe(self.spark.readStream)
+        return self._subscribe(
+            self.spark.readStream, maxOffsetsPerTrigger=str(_MESSAGES_PER_DELIVERY)
+        )
 
-    def _subscribe(self, reader) -> DataFrame:
+    def _subscribe(self, reader, **limits: str) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            **limits,
             **self.options,
         }
         return reader.load(format="kafka", **options).select(

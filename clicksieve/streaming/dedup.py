@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.datasets import CLICKS
-from clicksieve.functions.dates import duration_text
 from clicksieve.operators.cleansing import accepted
-from clicksieve.operators.dedup import keep_any, thin_repeats
+from clicksieve.operators.dedup import keep_any, keep_first
 from clicksieve.operators.joins import new_rows
-from clicksieve.operators.messages import ENVELOPE, unpack_delimited
+from clicksieve.operators.messages import BY_POSITION, EITHER, ENVELOPE, POSITION, Encoding
 from clicksieve.plans.cleansing import first_clicks
 from clicksieve.scratch import scratch_folder
 from clicksieve.sources.inputs import read_input, stream_input
@@ -19,33 +18,44 @@ from clicksieve.sources.tables import FolderTable
 from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.landing import folder_job
 from clicksieve.streaming.sinks import delivery_sink, reject_sink
+from clicksieve.streaming.timing import near
 
 
-def cleansing_job(messages: DataFrame, folder: str) -> StreamJob:
+def cleansing_job(messages: DataFrame, folder: str, encoding: Encoding = EITHER) -> StreamJob:
     """Store each session and item's cleaned click when it is first seen, and all rejects."""
-    raw = unpack_delimited(messages, CLICKS.columns)
+    raw = encoding.unpack(messages, CLICKS.columns)
     job = folder_job(keep_any(accepted(raw, CLICKS), CLICKS.keys), folder, "parquet")
     return job.together_with(reject_sink(raw, CLICKS, folder))
 
 
 def expiring_dedup_job(
-    messages: DataFrame, folder: str, memory: dt.timedelta = dt.timedelta(hours=1)
+    messages: DataFrame,
+    folder: str,
+    memory: dt.timedelta = dt.timedelta(hours=1),
+    encoding: Encoding = EITHER,
 ) -> StreamJob:
-    """Store a message's position and key unless that key was stored within the last `memory`.
+    """Store a message's position and key unless that key was stored within `memory` of it.
 
-    State stays bounded because older keys are forgotten; they can then be stored again.
-    Messages may arrive out of `msg_time` order by less than `memory`.
+    The stored rows are the job's only memory, and a delivery reads just those around its own
+    `msg_time`. So older keys are forgotten and can be stored again, and no message is too late.
     """
-    valid = accepted(unpack_delimited(messages, CLICKS.columns, ENVELOPE), CLICKS)
-    unseen = (
-        thin_repeats(valid.select(*ENVELOPE, *CLICKS.keys), CLICKS.keys)
-        .withWatermark("msg_time", duration_text(memory))
-        .dropDuplicatesWithinWatermark(list(CLICKS.keys))
-    )
-    return folder_job(unseen, folder, "parquet")
+    spark = messages.sparkSession
+    valid = accepted(encoding.unpack(messages, CLICKS.columns, ENVELOPE), CLICKS)
+    keyed = valid.select(*ENVELOPE, *CLICKS.keys)
+    table = FolderTable(spark, f"{folder}/rows", keyed.schema)
+
+    def store(batch: DataFrame, delivery: str) -> None:
+        remembered = table.read().where(near(batch, "msg_time", memory))
+        firsts = keep_first(batch, CLICKS.keys, ["msg_time", *POSITION])
+        unseen = firsts.join(remembered, list(CLICKS.keys), "anti")
+        table.append(unseen.select(*batch.columns), delivery)
 
+    return StreamJob(spark, [delivery_sink(keyed, store, f"{folder}/checkpoints/rows")], table.read)
 
-def backfill_job(click_log: DataFrame, messages: DataFrame, folder: str) -> StreamJob:
+
+def backfill_job(
+    click_log: DataFrame, messages: DataFrame, folder: str, encoding: Encoding = EITHER
+) -> StreamJob:
     """Load the clicks of the files now, once, and return the job that adds the topic's new keys.
 
     `origin` says whether a row came from a `file` or from the `topic`.
@@ -59,7 +69,7 @@ def backfill_job(click_log: DataFrame, messages: DataFrame, folder: str) -> Stre
         new = new_rows(unseen, backfilled, CLICKS.keys)
         table.append(new.withColumn("origin", F.lit("topic")), delivery)
 
-    clicks = keep_any(accepted(unpack_delimited(messages, CLICKS.columns), CLICKS), CLICKS.keys)
+    clicks = keep_any(accepted(encoding.unpack(messages, CLICKS.columns), CLICKS), CLICKS.keys)
     writer = delivery_sink(clicks, store, f"{folder}/checkpoints/clicks")
     return StreamJob(spark, [writer], table.read)
 
@@ -67,17 +77,19 @@ def backfill_job(click_log: DataFrame, messages: DataFrame, folder: str) -> Stre
 def stream_cleanse_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What `cleansing_job` emits for the stored click topic, restarted for each delivery."""
     replay = Replay(read_input(spark, sf_dir, "click_topic"))
-    return cleansing_job(replay.stream, scratch_folder(spark, "cleanse-stream")).drain(replay)
+    folder = scratch_folder(spark, "cleanse-stream")
+    return cleansing_job(replay.stream, folder, BY_POSITION).drain(replay)
 
 
 def stream_dedup_expiring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What `expiring_dedup_job` emits for the stored click topic, restarted for each delivery."""
     replay = Replay(read_input(spark, sf_dir, "click_topic"))
-    return expiring_dedup_job(replay.stream, scratch_folder(spark, "expiring")).drain(replay)
+    folder = scratch_folder(spark, "expiring")
+    return expiring_dedup_job(replay.stream, folder, encoding=BY_POSITION).drain(replay)
 
 
 def backfill_files_then_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One cleaned click per session and item of the stored files and topic, files first."""
     click_log = read_input(spark, sf_dir, "click_log")
     messages = stream_input(spark, sf_dir, "click_topic")
-    return backfill_job(click_log, messages, scratch_folder(spark, "backfill")).drain()
+    return backfill_job(click_log, messages, scratch_folder(spark, "backfill"), BY_POSITION).drain()

@@ -9,9 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from clicksieve.errors import LateDataError
 from clicksieve.functions.dates import duration_text
 from clicksieve.session import session_settings
 from clicksieve.sources.replay import Replay
@@ -25,8 +23,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job emits on the watermark, so expired state can wait for the next delivery.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _POLL_SECONDS = 1.0
 
@@ -58,9 +54,6 @@ class StreamJob:
         Args:
             timeout: Stop after this long even if messages are left; the next run takes them.
             every: Keep running and look for new messages at this interval.
-
-        Raises:
-            LateDataError: A watermark dropped messages.
         """
         trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
         deadline = math.inf if timeout is None else time.monotonic() + timeout.total_seconds()
@@ -84,26 +77,17 @@ class StreamJob:
 
 
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores}
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    defaults = _STREAM_DEFAULTS.items()
+    return {name: value for name, value in defaults if spark.conf.get(name, None) is None}
 
 
 def _wait(queries: Sequence[StreamingQuery], deadline: float) -> None:
     while True:
         active = [query for query in queries if query.isActive]
         remaining = deadline - time.monotonic()
-        is_over = not active or remaining < 0.001
         for query in queries:
             if error := query.exception():
                 raise error
-            _refuse_dropped_rows(query.recentProgress if is_over else [query.lastProgress])
-        if is_over:
+        if not active or remaining < 0.001:
             return
         active[0].awaitTermination(min(remaining, _POLL_SECONDS))
-
-
-def _refuse_dropped_rows(batches: Sequence[StreamingQueryProgress | None]) -> None:
-    operators = (state for batch in batches if batch for state in batch.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        raise LateDataError(f"{dropped} rows came after the state they belong to had expired")

@@ -1,6 +1,7 @@
 """Streaming sinks that store each row once, however often a query is stopped and resumed."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -56,14 +57,32 @@ def table_sink(
     return delivery_sink(rows, store, checkpoint)
 
 
-def reject_sink(raw: DataFrame, dataset: Dataset, folder: str) -> DataStreamWriter:
-    """Append the stream's rejected rows as ORC to `<folder>/rejects/<dataset>`."""
-    rejects = rejected(raw.select(*dataset.columns), dataset)
+class Rejects(NamedTuple):
+    """How a job stores rejected rows: a folder per dataset under `path`, in `file_format`.
+
+    The default path is `topic-rejects` in the job's own folder.
+    """
+
+    path: str | None = None
+    file_format: str = "orc"
+
+    def folder_of(self, dataset: Dataset, job_folder: str) -> str:
+        """Where the dataset's rejects lie."""
+        return f"{self.path or job_folder + '/topic-rejects'}/{dataset.name}"
+
+
+def reject_sink(
+    raw: DataFrame, dataset: Dataset, folder: str, rejects: Rejects = Rejects()
+) -> DataStreamWriter:
+    """Append the stream's rejected rows to their place; progress is kept under `folder`."""
+    rows = rejected(raw.select(*dataset.columns), dataset)
     checkpoint = f"{folder}/checkpoints/{dataset.name}-rejects"
-    return folder_sink(rejects, f"{folder}/rejects/{dataset.name}", checkpoint)
+    return folder_sink(rows, rejects.folder_of(dataset, folder), checkpoint, rejects.file_format)
 
 
-def read_stream_rejects(spark: SparkSession, dataset: Dataset, folder: str) -> DataFrame:
-    """The rows that a `reject_sink` has stored under `folder`."""
+def read_stream_rejects(
+    spark: SparkSession, dataset: Dataset, folder: str, rejects: Rejects = Rejects()
+) -> DataFrame:
+    """The rows that a `reject_sink` has stored."""
     shape = rejected(no_rows(spark, text_schema(dataset.columns)), dataset)
-    return read_folder_sink(shape, f"{folder}/rejects/{dataset.name}")
+    return read_folder_sink(shape, rejects.folder_of(dataset, folder), rejects.file_format)

@@ -1,20 +1,22 @@
-"""How late a message may be. There are two clocks, and so two kinds of lateness."""
+"""How late a click may be, and which part of a stored history a delivery can touch."""
 
 import datetime as dt
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.dates import duration_text, shifted
+from clicksieve.functions.dates import period_number, shifted
 from clicksieve.functions.parsing import parsed_once
 
 # How long after a click its message may be published. A rule about the data, so it decides
 # results, and it does so whatever the order of arrival.
 MAX_CLICK_DELAY = dt.timedelta(hours=24)
 
-# How far behind the newest `msg_time` a healthy topic still delivers messages. A job that is
-# given such a `max_lag` can drop older state; without one it keeps all and takes any order.
-USUAL_LAG = dt.timedelta(hours=6)
+_HOUR = dt.timedelta(hours=1)
+_MAX_GAPS = 32
 
 
 def with_timely(clicks: DataFrame) -> DataFrame:
@@ -25,14 +27,42 @@ def with_timely(clicks: DataFrame) -> DataFrame:
     return parsed.withColumn("timely", F.coalesce(in_time, F.lit(False)))
 
 
-def expiring(
-    rows: DataFrame, time: str, max_lag: dt.timedelta | None, delay: dt.timedelta = dt.timedelta()
-) -> DataFrame:
-    """Put a watermark on `time`, a column that trails `msg_time` by at most `delay`."""
-    return rows if max_lag is None else rows.withWatermark(time, duration_text(delay + max_lag))
+def near(rows: DataFrame, time: str, margin: dt.timedelta = dt.timedelta()) -> Column:
+    """A filter on `time` that passes at least what is within `margin` of an hour that `rows` have.
+
+    It is a few ranges of constants, computed now, so a scan of a stored history skips all other
+    files. That takes the place of a watermark: a straggler costs one more range, and is not lost.
+    """
+    occupied = rows.select(period_number(time, _HOUR).alias("hour")).dropna().distinct()
+    hours = sorted(hour for (hour,) in occupied.collect())
+    gaps = sorted((pair for pair in pairwise(hours) if pair[1] > pair[0] + 1), key=_narrowness)
+    edges = sorted([*hours[:1], *(hour for gap in gaps[:_MAX_GAPS] for hour in gap), *hours[-1:]])
+
+    def instant(since_epoch: dt.timedelta) -> Column:
+        return F.timestamp_micros(F.lit(since_epoch // dt.timedelta(microseconds=1)))
+
+    ranges = (
+        (F.col(time) >= instant(first * _HOUR - margin))
+        & (F.col(time) < instant((last + 1) * _HOUR + margin))
+        for first, last in zip(edges[::2], edges[1::2])
+    )
+    return reduce(or_, ranges, F.lit(False))
+
+
+def earliest(rows: DataFrame, time: str) -> Column:
+    """The earliest value of a time column, computed now, as a constant; null without rows."""
+    return _constant(rows, F.min(time))
 
 
 def latest(rows: DataFrame, time: str) -> Column:
     """The latest value of a time column, computed now, as a constant; null without rows."""
-    micros = rows.agg(F.max(F.unix_micros(time))).first()[0]
+    return _constant(rows, F.max(time))
+
+
+def _constant(rows: DataFrame, instant: Column) -> Column:
+    micros = rows.agg(F.unix_micros(instant)).first()[0]
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def _narrowness(gap: tuple[int, int]) -> int:
+    return gap[0] - gap[1]

@@ -15,24 +15,19 @@ from clicksieve.functions.dates import shifted
 from clicksieve.operators.cleansing import clean
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.keys import valid_rows
-from clicksieve.operators.messages import unpack_delimited
+from clicksieve.operators.messages import BY_POSITION, EITHER, Encoding
 from clicksieve.operators.visits import MAX_PAUSE, number_visits, slot_of
 from clicksieve.scratch import cached, scratch_folder
-from clicksieve.sources.inputs import read_input
-from clicksieve.sources.replay import Replay
-from clicksieve.sources.tables import FolderTable, MergedTable
+from clicksieve.sources.inputs import stream_input
+from clicksieve.sources.tables import FolderTable
 from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.sinks import delivery_sink
-from clicksieve.streaming.timing import MAX_CLICK_DELAY, USUAL_LAG, latest, with_timely
+from clicksieve.streaming.timing import earliest, with_timely
 
 _SLOT = ["visitor_id", "slot"]
 _ACTIVITY = [*_SLOT, "item_id", "first_at", "last_at"]
 _VISIT = ["visitor_id", "started_at", "ended_at", "item_count"]
-_OPEN_SCHEMA = (
-    "visitor_id string, slot bigint, item_id string, first_at timestamp, last_at timestamp, "
-    "started_at timestamp, ended_at timestamp"
-)
-_FINISHED_SCHEMA = (
+_CHANGE_SCHEMA = (
     "visitor_id string, started_at timestamp, ended_at timestamp, item_count bigint, sign bigint"
 )
 
@@ -40,64 +35,49 @@ _FINISHED_SCHEMA = (
 class LiveVisits:
     """Each visitor's visits, kept under `folder` and exact in any order of arrival.
 
-    A visit counts as finished once it is `open_for` older than the newest click, and a delivery
-    normally works only on itself and the open visits. Should a still older click arrive, its
-    visitor's finished visits are withdrawn and built again from the archived activity.
+    A delivery touches only its own visitors, and of these only the visits that end no more than
+    a pause before their first new click. Those are withdrawn and built again from the archived
+    activity. Both tables are read from that time on, which lets their scans skip older files.
 
     Attributes:
-        finished: The finished visits. A row with `sign` -1 withdraws an earlier one.
-        still_open: The activity of the open visits, with each one's start and end.
+        changes: The visits as they were stored. A row with `sign` -1 withdraws an earlier one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        max_pause: dt.timedelta = MAX_PAUSE,
-        open_for: dt.timedelta = MAX_CLICK_DELAY + USUAL_LAG,
-    ):
-        self._max_pause, self._open_for = max_pause, open_for
+    def __init__(self, spark: SparkSession, folder: str, max_pause: dt.timedelta = MAX_PAUSE):
+        self._max_pause = max_pause
         self._archive = FolderTable(spark, f"{folder}/activity")
-        self.finished = MergedTable(FolderTable(spark, f"{folder}/visits", _FINISHED_SCHEMA), _net)
-        self.still_open = FolderTable(spark, f"{folder}/open-visits", _OPEN_SCHEMA)
+        self.changes = FolderTable(spark, f"{folder}/visits", _CHANGE_SCHEMA)
 
     def read(self) -> DataFrame:
-        """All visits, finished or open."""
-        return self.finished.read().select(*_VISIT).union(_summarise(self.still_open.read()))
+        """All visits, those that may still go on included."""
+        return _net(self.changes.read()).select(*_VISIT)
 
     def add(self, clicks: DataFrame, delivery: str) -> None:
         """Take in cleaned clicks; repeating the latest delivery changes nothing."""
-        time = F.col("event_timestamp")
+        time, visitor = F.col("event_timestamp"), ["visitor_id"]
         slot = slot_of("event_timestamp", self._max_pause)
         arrived = clicks.select("visitor_id", slot, "item_id", time, time).toDF(*_ACTIVITY)
         self._archive.append(arrived, delivery)
 
-        was_open = self.still_open.read().select(*_ACTIVITY)
-        activity = arrived.union(was_open)
-        horizon = shifted(latest(activity, "last_at"), -self._open_for)
-        withdrawn = self.finished.read().limit(0)
-        if (reopened := self._visitors_to_reopen(arrived, was_open)) is not None:
-            withdrawn = join_lookup(self.finished.read(), reopened, ["visitor_id"], "semi")
-            history = join_lookup(self._archive.read(), reopened, ["visitor_id"], "semi")
-            activity = activity.union(history)
-
-        is_over = shifted("ended_at", self._max_pause) < horizon
-        with cached(_place_in_visits(activity, self._max_pause)) as placed:
-            ended = _summarise(placed.where(is_over)).withColumn("sign", _sign(1))
-            self.finished.upsert(ended.union(withdrawn.withColumn("sign", _sign(-1))), delivery)
-            self.still_open.replace(placed.where(~is_over), delivery)
-
-    def _visitors_to_reopen(self, arrived: DataFrame, was_open: DataFrame) -> DataFrame | None:
-        """Those with a click that might touch a finished visit, if there are any."""
-        last_horizon = shifted(latest(was_open, "last_at"), -self._open_for)
-        stragglers = arrived.where(F.col("first_at") < last_horizon)
-        return None if stragglers.isEmpty() else stragglers.select("visitor_id").distinct()
-
-
-def visits_job(messages: DataFrame, folder: str) -> StreamJob:
+        def within_pause(start: Column | str) -> Column:
+            return F.col("ended_at") >= shifted(start, -self._max_pause)
+
+        firsts = arrived.groupBy("visitor_id").agg(F.min("first_at").alias("since"))
+        recent = self.changes.read().where(within_pause(earliest(arrived, "first_at")))
+        withdrawn = _net(join_lookup(recent, firsts, visitor).where(within_pause("since")))
+        starts = firsts.union(withdrawn.select("visitor_id", "started_at")).groupBy("visitor_id")
+        with cached(starts.agg(F.min("since").alias("since"))) as starts:
+            history = self._archive.read().where(F.col("first_at") >= earliest(starts, "since"))
+            own = join_lookup(history, starts, visitor).where(F.col("first_at") >= F.col("since"))
+            placed = _place_in_visits(own, self._max_pause)
+            rebuilt = _summarise(placed).withColumn("sign", _sign(1))
+            self.changes.append(rebuilt.union(withdrawn.withColumn("sign", _sign(-1))), delivery)
+
+
+def visits_job(messages: DataFrame, folder: str, encoding: Encoding = EITHER) -> StreamJob:
     """Feed `LiveVisits` the messages that have a visitor, an item and a believable time."""
     visits = LiveVisits(messages.sparkSession, folder)
-    cleaned = clean(unpack_delimited(messages, CLICKS.columns, ["msg_time"]), CLICKS)
+    cleaned = clean(encoding.unpack(messages, CLICKS.columns, ["msg_time"]), CLICKS)
     usable = with_timely(valid_rows(cleaned, ["visitor_id", "item_id"])).where("timely")
     clicks = usable.select("visitor_id", "item_id", "event_timestamp")
     writer = delivery_sink(clicks, visits.add, f"{folder}/checkpoints/visits")
@@ -106,8 +86,8 @@ def visits_job(messages: DataFrame, folder: str) -> StreamJob:
 
 def stream_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visits that `visits_job` finds in the stored click topic."""
-    replay = Replay(read_input(spark, sf_dir, "click_topic"))
-    return visits_job(replay.stream, scratch_folder(spark, "visits")).drain(replay)
+    messages = stream_input(spark, sf_dir, "click_topic")
+    return visits_job(messages, scratch_folder(spark, "visits"), BY_POSITION).drain()
 
 
 def _place_in_visits(activity: DataFrame, max_pause: dt.timedelta) -> DataFrame:

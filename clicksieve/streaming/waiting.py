@@ -10,7 +10,7 @@ from clicksieve.functions.dates import shifted
 from clicksieve.operators.cleansing import clean
 from clicksieve.operators.joins import join_lookup, new_rows
 from clicksieve.operators.keys import valid_rows
-from clicksieve.operators.messages import ENVELOPE, POSITION, unpack_delimited
+from clicksieve.operators.messages import BY_POSITION, EITHER, ENVELOPE, POSITION, Encoding
 from clicksieve.scratch import scratch_folder
 from clicksieve.sources.inputs import read_input
 from clicksieve.sources.replay import Replay
@@ -42,6 +42,7 @@ class ItemWait:
         folder: str,
         max_wait: dt.timedelta = dt.timedelta(hours=6),
         max_lag: dt.timedelta = dt.timedelta(),
+        encoding: Encoding = EITHER,
     ):
         spark = click_messages.sparkSession
         outcome_schema = f"{_CLICK_SCHEMA}, listed_at timestamp, status string"
@@ -52,7 +53,8 @@ class ItemWait:
         self._deadline = shifted("msg_time", max_wait)
         self._max_lag = max_lag
 
-        both = _item_mentions(click_messages, CLICKS).union(_item_mentions(item_messages, ITEMS))
+        clicks = _item_mentions(click_messages, CLICKS, encoding)
+        both = clicks.union(_item_mentions(item_messages, ITEMS, encoding))
         writer = delivery_sink(both, self._decide, f"{folder}/checkpoints/outcomes")
         self.job = StreamJob(spark, [writer], self.outcomes.read)
 
@@ -96,13 +98,14 @@ def stream_click_item_wait(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outcome of `ItemWait` for every click message of the stored topics."""
     clicks = Replay(read_input(spark, sf_dir, "click_topic"))
     items = Replay(read_input(spark, sf_dir, "item_topic"), cuts=clicks.cuts)
-    wait = ItemWait(clicks.stream, items.stream, scratch_folder(spark, "item-wait"))
+    folder = scratch_folder(spark, "item-wait")
+    wait = ItemWait(clicks.stream, items.stream, folder, encoding=BY_POSITION)
     wait.job.drain(clicks, items)
     wait.close()
     return wait.outcomes.read()
 
 
-def _item_mentions(messages: DataFrame, dataset: Dataset) -> DataFrame:
-    rows = clean(unpack_delimited(messages, dataset.columns, ENVELOPE), dataset)
+def _item_mentions(messages: DataFrame, dataset: Dataset, encoding: Encoding) -> DataFrame:
+    rows = clean(encoding.unpack(messages, dataset.columns, ENVELOPE), dataset)
     label = F.lit(dataset.name).alias("dataset")
     return valid_rows(rows, ITEMS.keys).select(label, *ENVELOPE, "item_id")

@@ -9,12 +9,13 @@ from clicksieve.errors import EmptyInputError, MissingInputError
 from clicksieve.expected import expected_sql
 from clicksieve.operators.cleansing import rejected
 from clicksieve.plans.catalog import CurrentCatalog, upsert_catalog
-from clicksieve.plans.cleansing import cleanse_clicks, cleanse_items, reject_table
+from clicksieve.plans.cleansing import cleanse_clicks, cleanse_items
 from clicksieve.plans.enrichment import enrich_clicks_batch, stage_batch
 from clicksieve.plans.holding import HoldingArea
 from clicksieve.plans.incremental import DailyLoad, load_daily_files_incrementally
 from clicksieve.plans.production import merge_staged, refresh_items
 from clicksieve.sources.inputs import SCHEMAS, read_input
+from clicksieve.sources.tables import FolderTable
 from tests.build import START, at, day, failing, frame, view
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -31,7 +32,8 @@ def january(number: int) -> dt.date:
 def assert_rejects_stored_once(raw, dataset, folder):
     expected = rows_of(rejected(raw, dataset))
     assert expected
-    assert_rows(reject_table(raw.sparkSession, dataset, folder).read(), expected)
+    stored = raw.sparkSession.read.orc(f"{folder}/rejects/{dataset.name}")
+    assert_rows(stored.drop("delivery"), expected)
 
 
 def test_cleansing_stores_its_rejects(spark, odd_shop, feeds, folder):
@@ -87,7 +89,8 @@ def test_sweeping_the_holding_area_loses_no_click(spark, folder):
         new_clicks = frame(spark, "item_id string", [(item,) for item in clicked])
         new_listings = frame(spark, "item_id string", [(item,) for item in listed])
         for _ in range(2):
-            assert_rows(holding.match(new_clicks, new_listings, str(number)), matched)
+            with holding.match(new_clicks, new_listings, str(number)) as joined:
+                assert_rows(joined, matched)
     assert_rows(holding.held.read(), [("c",)])
 
 
@@ -101,7 +104,8 @@ def test_catalog_takes_days_in_any_order_and_more_than_once(spark, odd_shop, fee
 
 def test_merging_twice_is_merging_once(spark, new_table):
     production, quarantine = new_table("production"), new_table("quarantine")
-    production.replace(frame(spark, ENRICHED_SCHEMA, [view(s, "I") for s in "ABC"]))
+    undated = [(*view(session, "I"), None) for session in "ABC"]
+    production.replace(frame(spark, SCHEMAS["staged_clicks"], undated))
     staged = [
         (*view("A", "I", START, price=2.0), day(0)),
         (*view("B", "I", at(minutes=-1), price=2.0), day(1)),
@@ -124,5 +128,21 @@ def test_a_failed_refresh_leaves_production_and_a_repeated_one_changes_nothing(s
     assert_rows(production.read(), [view("S", "I")])
     refreshed = view("S", "I", price=3.0, kind=None, department="new")
     for changed in (True, False):
-        refresh_items(production, catalog)
-        assert_rows(production.read(), [(*refreshed, changed)])
+        assert_rows(refresh_items(production, catalog), [(*refreshed, changed)])
+        assert_rows(production.read(), [refreshed])
+
+
+def test_small_updates_write_only_their_rows_and_add_no_column(spark, as_if_huge, folder):
+    production = FolderTable(spark, f"{folder}/production")
+    production.replace(frame(spark, ENRICHED_SCHEMA, [view(f"S{n}", f"I{n}") for n in range(500)]))
+    before = production.read()
+    staged = frame(spark, SCHEMAS["staged_clicks"], [(*view("S1", "I1", at(days=1)), day(1))])
+    merge_staged(staged, production, FolderTable(spark, f"{folder}/quarantine"))
+    catalog = frame(spark, SCHEMAS["item_catalog"], [("i2", "3", "T", "d", day(0))])
+    refresh_items(production, catalog)
+
+    after = FolderTable(spark, production.path).read()
+    assert after.dtypes == before.dtypes and set(before.inputFiles()) < set(after.inputFiles())
+    updated = [view("S1", "I1", at(days=1)), view("S2", "I2", price=3.0)]
+    assert_rows(after.exceptAll(before), updated)
+    assert after.count() == 500 and spark.read.parquet(*production.live_folders()[1:]).count() == 2

@@ -8,10 +8,11 @@ import pytest
 from clicksieve import cli
 from clicksieve.datasets import CLICKS, ENRICHED_SCHEMA, ITEMS
 from clicksieve.errors import EmptyInputError, MissingInputError
-from clicksieve.operators.messages import DELIMITED
+from clicksieve.operators.messages import DELIMITED, JSON
 from clicksieve.plans.load import Load
 from clicksieve.plans.promotion import purge_staging
 from clicksieve.sources.database import DatabaseTable
+from clicksieve.streaming.counts import hourly_traffic_job
 from clicksieve.streaming.sinks import read_stream_rejects
 from tests.build import frame, view
 from tests.compare import assert_rows
@@ -69,6 +70,34 @@ def test_a_click_without_a_visitor_blocks_production_until_purged(load, files, n
     assert_rows(load.production.read(), ENRICHED)
 
 
+def test_a_corrected_click_reaches_production_after_a_purge(spark, folder, files):
+    incomplete = "5,11/15/2025 9:14,Phone,s5,,a1,Direct\n"
+    load = ["load", "--folder", folder, "--clicks", files[0], "--items", files[1]]
+    load += ["--timeout", "300", "--reject-path", f"{folder}/bad", "--reject-format", "json"]
+    Path(files[0]).write_text(CLICK_FILE + incomplete)
+    assert cli.main([*load, "--run-name", "first"]) == cli.GATE_FAILED
+    assert_rows(spark.read.json(f"{folder}/bad/click").select("id"), [("3",)])
+
+    assert cli.main(["purge", "--folder", folder]) == 0
+    Path(files[0]).write_text(HEADER + incomplete + incomplete.replace(",,", ",v5,") * 2)
+    assert cli.main([*load, "--run-name", "second"]) == 0
+    production = Load.under(spark, folder).production.read()
+    assert_rows(production.select("visitor_id"), [("V1",), ("V2",), ("V5",)])
+
+
+@pytest.mark.parametrize(("encoding", "other"), [(JSON, DELIMITED), (DELIMITED, JSON)])
+def test_streaming_jobs_read_what_the_load_publishes(spark, folder, files, encoding, other):
+    hour = dt.datetime.now(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
+    rows = (f"{n},{hour:%m/%d/%Y %H:%M},Phone,s{n},v,a1,Direct\n" for n in range(3))
+    Path(files[0]).write_text(HEADER + "".join(rows))
+    load = Load.under(spark, folder, encoding=encoding)
+    load.publish_files(*files, "first")
+    messages = load.click_topic.stream()
+    with pytest.raises(Exception, match="another encoding"):
+        hourly_traffic_job(messages, f"{folder}/hourly", other).run()
+    assert_rows(hourly_traffic_job(messages, f"{folder}/hourly").drain(), [(hour, "phone", 3)])
+
+
 def test_a_stopped_run_resumes_without_loss_or_repeats(load, files, monkeypatch):
     append = type(load.staging).append
 

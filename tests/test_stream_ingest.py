@@ -7,7 +7,6 @@ from collections import defaultdict
 import pytest
 
 from clicksieve.datasets import CLICKS, ITEMS
-from clicksieve.errors import LateDataError
 from clicksieve.operators.joins import join_streams
 from clicksieve.operators.messages import unpack_delimited
 from clicksieve.operators.skew import HotKeys
@@ -83,7 +82,7 @@ def test_state_store_join_emits_a_late_match_once(spark, as_if_huge, clicks, ite
     assert_rows(job.drain(), [(str(number), "1") for number in range(20)])
 
 
-def test_a_restart_with_other_hot_keys_loses_no_match(spark, as_if_huge, clicks, items, raw, folder):
+def test_a_restart_with_new_hot_keys_loses_no_match(spark, as_if_huge, clicks, items, raw, folder):
     def run(hot_item: str):
         hot = HotKeys.measure(frame(spark, "item_id string", [(hot_item,)] * 5), ["item_id"])
         return folder_job(join_streams(*raw, hot, folder).select("id"), folder).drain()
@@ -129,14 +128,14 @@ def test_expiring_dedup_emits_every_key_and_repeats_only_after_an_hour(spark, sh
         assert all(b - a >= dt.timedelta(hours=1) for a, b in itertools.pairwise(sorted(of_key)))
 
 
-def test_expiring_dedup_remembers_then_forgets_and_reports_stragglers(clicks, folder):
+def test_expiring_dedup_remembers_then_forgets_and_stores_stragglers(clicks, folder):
     for minute, item in [(0, "a"), (59, "a"), (300, "b"), (301, "c"), (302, "a")]:
         clicks.send((at(minutes=minute), click(1, "s", item)))
         emitted = dedup.expiring_dedup_job(clicks.stream, folder).drain()
     assert_rows(emitted.select("msg_offset"), [(0,), (2,), (3,), (4,)])
-    clicks.send((START, click(1, "s", "straggler")))
-    with pytest.raises(LateDataError):
-        dedup.expiring_dedup_job(clicks.stream, folder).run()
+    clicks.send((START, click(1, "s", "straggler")), (at(minutes=-30), click(1, "s", "a")))
+    emitted = dedup.expiring_dedup_job(clicks.stream, folder).drain()
+    assert_rows(emitted.select("msg_offset"), [(0,), (2,), (3,), (4,), (5,)])
 
 
 def test_backfill_prefers_the_files(spark, shop):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicksieve.sources.tables import FolderTable
 from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.landing import folder_job, table_job
-from clicksieve.streaming.sinks import table_sink
+from clicksieve.streaming.sinks import delivery_sink, table_sink
 from tests.build import START, failing, forget_last_commits
 from tests.compare import assert_rows
 
@@ -77,3 +77,16 @@ def test_a_run_leaves_the_session_settings_as_they_were(spark, texts, folder):
     before = spark.conf.getAll
     folder_job(texts, folder).run()
     assert spark.conf.getAll == before
+
+
+def test_the_width_of_state_does_not_follow_the_cores_at_the_start(spark, folder):
+    widths, session = [], spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    session.range(1).write.parquet(f"{folder}/in")
+
+    def note(batch, _):
+        widths.append(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    rows = session.readStream.schema("id bigint").parquet(f"{folder}/in")
+    StreamJob(session, [delivery_sink(rows, note, f"{folder}/checkpoint")], list).run()
+    assert widths == ["200"]

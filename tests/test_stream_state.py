@@ -1,24 +1,24 @@
 """Stateful streaming jobs, crashed and restarted after every delivery."""
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.datasets import ITEMS
-from clicksieve.errors import LateDataError
 from clicksieve.expected import expected_sql
+from clicksieve.operators.messages import BY_POSITION
 from clicksieve.plans.cleansing import clean_catalog
 from clicksieve.sources.inputs import read_input
 from clicksieve.sources.replay import Replay
+from clicksieve.sources.tables import FolderTable
 from clicksieve.streaming import counts, listings, visits
 from clicksieve.streaming.sinks import read_stream_rejects
+from clicksieve.streaming.timing import near
 from clicksieve.streaming.waiting import ItemWait
-from tests.build import START, at, click, forget_last_commits
+from tests.build import START, at, click, forget_last_commits, frame
 from tests.compare import assert_matches_sql, assert_rows
 
-SHORT_LAG = dt.timedelta(minutes=1)
 ANY_ORDER_JOBS = [
     (counts.stream_hourly_traffic, "click_topic", counts.hourly_traffic_job),
     (counts.stream_sliding_top_items, "click_topic", counts.top_items_job),
@@ -44,7 +44,9 @@ def shuffled_replay(spark, shop, topic):
 @pytest.mark.parametrize(("query", "topic", "job"), ANY_ORDER_JOBS)
 def test_arrival_order_and_crashes_do_not_matter(spark, odd_shop, folder, query, topic, job):
     replay = shuffled_replay(spark, odd_shop, topic)
-    result = drain_with_crashes(replay, lambda: job(replay.stream, folder), folder)
+    result = drain_with_crashes(
+        replay, lambda: job(replay.stream, folder, encoding=BY_POSITION), folder
+    )
     assert_matches_sql(result, odd_shop, expected_sql(query))
 
 
@@ -73,6 +75,17 @@ def test_a_straggler_does_not_repeat_a_price_change(items, folder):
     assert_rows(job.drain().select("old_price", "new_price"), [(1.0, 2.0), (2.0, 3.0)])
 
 
+def test_late_prices_are_set_aside_and_reported(spark, items, folder, caplog):
+    job = listings.price_changes_job(items.stream, folder)
+    items.send((START, "a,1"), (at(hours=3), "a,2"))
+    job.run()
+    forget_last_commits(folder)
+    items.send((at(hours=1), "a,7"), (at(hours=2), "a,9"))
+    assert_rows(job.drain().select("old_price", "new_price"), [(1.0, 2.0)])
+    assert_rows(FolderTable(spark, f"{folder}/late").read().select("item_price"), [(7.0,), (9.0,)])
+    assert "2 prices came after newer ones" in caplog.text
+
+
 def test_catalog_is_current_after_each_delivery_and_keeps_rejects(spark, items, folder):
     job = listings.catalog_job(items.stream, folder)
     items.send((START, "a,1,t,d"), (START, ",2,t,d"))
@@ -83,7 +96,7 @@ def test_catalog_is_current_after_each_delivery_and_keeps_rejects(spark, items,
 
 
 def test_hourly_counts_take_day_old_clicks_and_set_the_rest_aside(spark, clicks, folder):
-    job, now = counts.hourly_traffic_job(clicks.stream, folder, SHORT_LAG), at(hours=24)
+    job, now = counts.hourly_traffic_job(clicks.stream, folder), at(hours=24)
     for number in (1, 2):
         clicks.send((now, click(number, "s", "a", now)))
         assert_rows(job.drain(), [(now, "phone", number)])
@@ -94,17 +107,20 @@ def test_hourly_counts_take_day_old_clicks_and_set_the_rest_aside(spark, clicks,
 
 
 @pytest.mark.parametrize("counting_job", [counts.hourly_traffic_job, counts.top_items_job])
-def test_a_lag_limit_drops_old_state_and_reports_stragglers(spark, clicks, folder, counting_job):
-    job = counting_job(clicks.stream, folder, max_lag=SHORT_LAG)
-    for time, item in [(START, "old"), (at(days=3), "new"), (at(days=3), "new")]:
-        clicks.send((time, click(1, "s", item, time)))
-        job.run()
-    (state,) = Path(folder).glob("checkpoints/*/state")
-    remembered = spark.read.load(str(state.parent), "statestore", operatorId=1)
-    assert_rows(remembered.select("key.item_id").distinct(), [("NEW",)])
-    clicks.send((START, click(2, "s", "straggler")))
-    with pytest.raises(LateDataError):
-        job.run()
+def test_a_straggler_is_counted_and_its_repeat_is_not(clicks, folder, counting_job):
+    job = counting_job(clicks.stream, folder)
+    for time, sessions in [(START, "s"), (at(days=3), "s"), (at(days=4), "s"), (START, "st")]:
+        clicks.send(*((time, click(1, session, "a", time)) for session in sessions))
+        result = job.drain()
+    first_hour = result.where(result[0] == START.replace(tzinfo=dt.timezone.utc))
+    assert_rows(first_hour.select(result.columns[-1]), [(2,)])
+
+
+def test_a_delivery_reads_back_only_the_hours_around_its_own(spark):
+    history = frame(spark, "t timestamp", [(at(hours=hour),) for hour in range(100)])
+    delivery = frame(spark, "t timestamp", [(at(hours=10.5),), (at(hours=99),), (None,)])
+    around = history.where(near(delivery, "t", dt.timedelta(hours=1)))
+    assert_rows(around, [(at(hours=hour),) for hour in (9, 10, 11, 98, 99)])
 
 
 def test_a_late_click_joins_two_visits_and_a_straggler_reopens_them(spark, clicks, folder):
@@ -118,13 +134,20 @@ def test_a_late_click_joins_two_visits_and_a_straggler_reopens_them(spark, click
     later = at(days=3)
     clicks.send((later, click(4, "s", "c", later)))
     assert_rows(job.drain(), [joined, ("V1", later, later, 1)])
-    stored = visits.LiveVisits(spark, folder)
-    assert_rows(stored.finished.read().drop("sign"), [joined])
-    assert_rows(stored.still_open.read().select("item_id"), [("C",)])
+    changes = visits.LiveVisits(spark, folder).changes
+    assert_rows(changes.read_delivery(changes.deliveries()[-1]), [("V1", later, later, 1, 1)])
 
     clicks.send((noon, click(5, "s", "a", at(minutes=90))))
     assert_rows(job.drain(), [("V1", START, at(minutes=90), 2), ("V1", later, later, 1)])
-    assert_rows(stored.still_open.read().select("item_id"), [("C",)])
+
+
+def test_a_delivery_rewrites_only_the_visits_of_its_own_visitors(spark, folder):
+    live = visits.LiveVisits(spark, folder)
+    schema = "visitor_id string, item_id string, event_timestamp timestamp"
+    live.add(frame(spark, schema, [("A", "I", START), ("B", "I", START)]), "first")
+    live.add(frame(spark, schema, [("B", "J", at(minutes=5))]), "second")
+    rewritten = [("B", START, START, 1, -1), ("B", START, at(minutes=5), 2, 1)]
+    assert_rows(live.changes.read_delivery("second"), rewritten)
 
 
 def test_a_click_is_held_only_as_long_as_it_may_wait(clicks, items, folder):
