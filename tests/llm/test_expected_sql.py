@@ -1,11 +1,10 @@
 """The queries with an exact result against their DuckDB statements."""
 
-import os
-
 import duckdb
 import pytest
 
 from clicksieve.llm import near_duplicates, repeats, top_k
+from tests.build import data_folder
 from tests.compare import assert_rows
 
 STATEMENTS = {
@@ -17,7 +16,7 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_statement(spark, query):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = data_folder("sf0.001")
     connection = duckdb.connect()
     for name in ("documents", "embeddings"):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")

@@ -51,7 +51,8 @@ def test_round_trips(spark, vocabulary):
 
 def test_odd_ids_decode_as_in_the_library(spark, vocabulary):
     lists = [[], [1, 22557, 1526, 2], [22557, 0], [22557, 3 + 0xC3], [22557, None, -1, 10**6], None]
-    texts = [text for _, text in rows_of(decode(frame(spark, "ids array<int>", zip(lists)), vocabulary))]
+    decoded = decode(frame(spark, "ids array<int>", zip(lists)), vocabulary)
+    texts = [text for _, text in rows_of(decoded)]
     assert texts == [*map(vocabulary.model.decode, [*lists[:4], [22557, 0, 0, 0]]), None]
 
 
@@ -63,8 +64,8 @@ def test_unigram_costs_give_the_likeliest_segmentation(spark, vocabulary):
 
     @cache
     def cheapest(word):
-        options = (c + cheapest(word[len(p) :]) for p, c in zip(pieces, costs) if word.startswith(p))
-        return min(options, default=0.0)
+        firsts = (pair for pair in zip(pieces, costs) if word.startswith(pair[0]))
+        return min((cost + cheapest(word[len(piece) :]) for piece, cost in firsts), default=0.0)
 
     words = frame(spark, "word string", zip({prose(seed, 1, "ab") for seed in range(200)}))
     for word, ids in rows_of(segment_words(words, Vocabulary(vocabulary.model, table))):

@@ -83,7 +83,8 @@ def test_ratios_and_held_out_accuracy(spark):
 
     rows = model.score(frame(spark, EXAMPLES, made_up_sites(range(200, 215)))).collect()
     for row in rows:
-        block, allow = (log_likelihood(row.host + row.path, texts[v], 3) for v in ("block", "allow"))
+        own = row.host + row.path
+        block, allow = (log_likelihood(own, texts[v], 3) for v in ("block", "allow"))
         assert row.log_ratio == pytest.approx(block - allow, abs=1e-8)
         assert abs(row.block_chance - (row.verdict == "block")) < 0.25
 
