@@ -12,7 +12,6 @@ A word counts once per block, however hot it is, and only a bounded number of bl
 """
 
 import math
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -36,7 +35,7 @@ from clicksieve.scratch import rereadable
 _LANES = 256
 # Of the input as stored: what shares one set of lanes, and what one task segments the words of.
 _BYTES_PER_LANE_SET = 2**32
-_BYTES_PER_TASK = 2**21
+_BYTES_PER_TASK = 2**19
 
 _PART_BYTES = 2**20
 _PAIR_SLOTS = 2**20
@@ -176,7 +175,10 @@ def _pack_blocks(
     """Rows of `block`, `part` and `payload`. Part 0 has the lanes' words, the others documents."""
     name = xxhash.xxh3_64(seed=TaskContext.get().partitionId())
     for block in _blocks(splitter, block_bytes, batches):
+        _return_memory()
         payloads = [_compressed(part) for part in _coded(block)]
+        block.clear()
+        _return_memory()
         name.update(payloads[0])
         numbers = np.arange(len(payloads), dtype=np.int32)
         names = np.full(len(payloads), name.intdigest(), np.uint64).view(np.int64)
@@ -212,14 +214,16 @@ def _coded(block: Sequence[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     local = [part["words"].values for part in block]
     merged = pc.dictionary_encode(pa.concat_arrays([words.dictionary for words in local]))
     numbers, distinct = merged.indices.to_numpy(), merged.dictionary
-    counts = np.bincount(numbers, np.concatenate([np.bincount(words.indices) for words in local]))
-    lanes = np.fromiter(map(zlib.crc32, distinct.cast(pa.binary()).to_pylist()), int) % _LANES
+    starts, counts = bounds_of([len(words.dictionary) for words in local]), np.zeros(len(distinct))
+    for words, start, stop in zip(local, starts, starts[1:]):
+        counts[numbers[start:stop]] += np.bincount(words.indices.to_numpy())
+    spelled = (w for some in text_portions(distinct, 2**22) for w in distinct[some].to_pylist())
+    lanes = (_digests(spelled) % _LANES).astype(np.int16)
     order, sizes = np.lexsort((-counts, lanes)), np.bincount(lanes, minlength=_LANES)
     yield pa.record_batch({"words": to_lists(distinct.take(order), bounds_of(sizes))})
 
     codes = np.empty(len(distinct), "<u4")
     codes[order] = ranges(0, sizes) * _LANES + lanes[order]
-    starts = bounds_of([len(words.dictionary) for words in local])
     for part, words, start in zip(block, local, starts):
         own = codes[numbers[start + words.indices.to_numpy()]]
         # Common words have small places, so with the bytes apart, the high ones compress away.
@@ -237,6 +241,7 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _unpack(parts: pa.Table, answers: pa.Table, speller: _Speller) -> pa.Table:
     """The `row`, `ids` and `round_trip` of the documents of one block."""
+    _return_memory()
     payloads, answers = parts.sort_by("part")["payload"], answers.sort_by("lane")
     (ids, _), (sizes, _) = (from_lists(answers[name].combine_chunks()) for name in ("ids", "sizes"))
     _, lane_starts = from_lists(_decompressed(payloads[0].as_py())["words"])
@@ -253,10 +258,16 @@ def _unpack(parts: pa.Table, answers: pa.Table, speller: _Speller) -> pa.Table:
             words.offsets.take(bounds), words.values, mask=part["is_null"]
         )
         round_trip = _digests(speller.texts(lists)) == part["digest"].to_numpy()
-        encoded.append(pa.record_batch({"row": part["row"], "ids": lists, "round_trip": round_trip}))
+        columns = {"row": part["row"], "ids": lists, "round_trip": round_trip}
+        encoded.append(pa.record_batch(columns))
     return pa.Table.from_batches(encoded)
 
 
+def _return_memory() -> None:
+    """Arrow's allocator would otherwise keep a block's worth for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+
+
 def _compressed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
