@@ -13,7 +13,7 @@ A word counts once per block, however hot it is, and only a bounded number of bl
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +41,18 @@ _PART_BYTES = 2**20
 _PAIR_SLOTS = 2**20
 _DECODED_IDS = 2**18
 
+# Protobuf fields that override a model's when appended to it: a `normalizer_spec` with an empty
+# `precompiled_charsmap`, and with `add_dummy_prefix` and `remove_extra_whitespaces` off.
+_VERBATIM = bytes.fromhex("1a06 1200 1800 2000")
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 2**25) -> DataFrame:
     """Replace `text` with `ids`, the pieces that SentencePiece gives the whole text.
 
     `n_tokens` counts them, and `round_trip` says whether decoding them gives the very text back.
     A null text has null ids and an empty one none. Every row is encoded by itself, whatever its
-    id. The one departure is in runs of over `MAX_WORD` characters without a certain border: they
-    are cut at that length, which can change the pieces at the cut but not the decoded text.
+    id. A run of over `MAX_WORD` characters without a certain border enters the lattice in parts,
+    cut where the model itself ends a piece, so its ids are exact too.
 
     Args:
         block_bytes: The text in a block. It never changes the result.
@@ -131,6 +135,10 @@ class _Splitter:
         borders[1:-1] = self._is_border.take(self._pair_slots(joined))
         borders[text_starts] = True
         cuts = np.flatnonzero(borders)
+        for run in np.flatnonzero(np.diff(cuts) > MAX_WORD):
+            borders[cuts[run] + self._safe_cuts(joined[cuts[run] : cuts[run + 1]])] = True
+        # Only a stretch of unknown characters can still be too long, and it may be cut anywhere.
+        cuts = np.flatnonzero(borders)
         cuts = np.append(ranges(cuts[:-1], -(-np.diff(cuts) // MAX_WORD), MAX_WORD), len(joined))
 
         data = joined.encode() + b" "
@@ -139,6 +147,26 @@ class _Splitter:
         words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers)
         return words, np.searchsorted(cuts, text_starts)
 
+    def _safe_cuts(self, run: str) -> np.ndarray:
+        """Places in a long run, half a `MAX_WORD` apart, that none of its pieces crosses.
+
+        No merge joins the two sides of such a place and the best path passes through it, so each
+        side alone is segmented just as it is within the run.
+        """
+        ends = np.cumsum([self._width(piece) for piece in self._verbatim.encode(run, out_type=str)])
+        return ends[np.diff(ends // (MAX_WORD // 2), prepend=0) > 0]
+
+    def _width(self, piece: str) -> int:
+        """The characters of a piece; of those that spell one in bytes, the first counts."""
+        if self._model.is_byte(self._model.piece_to_id(piece)):
+            return int(int(piece[1:-1], 16) & 0xC0 != 0x80)
+        return len(piece)
+
+    @cached_property
+    def _verbatim(self) -> SentencePieceProcessor:
+        """The model for text that is normalised already."""
+        return SentencePieceProcessor(model_proto=self._model.serialized_model_proto() + _VERBATIM)
+
     @staticmethod
     def _pair_slots(text: str) -> np.ndarray:
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)

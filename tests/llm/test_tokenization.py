@@ -42,6 +42,15 @@ def test_odd_texts_get_the_ids_of_the_library(spark, vocabulary):
     assert Counter(str((row["doc_id"], row["ids"])) for row in found) == Counter(map(str, expected))
 
 
+def test_long_runs_without_a_border_get_the_ids_of_the_library(spark, vocabulary):
+    chance = random.Random(1)
+    texts = [f"{start}{unit * 1_001}." for start in ("", "a b") for unit in ("ere", "-", " ", "=")]
+    for letters in ("thein", "ACGT", "абвгде", "-=*"):
+        texts += ["".join(chance.choices(letters, k=length)) for length in (512, 513, 5_000)]
+    found = encode(frame(spark, DOCS, list(enumerate(texts))), vocabulary).orderBy("doc_id")
+    assert [row.ids for row in found.collect()] == vocabulary.model.encode(texts)
+
+
 def test_round_trips(spark, vocabulary):
     texts = [None, "", "  two  spaces ", "er" * 3_000, "\U0010ffff", "a▁b"]
     rows = uncluttered(encode(cluttered(spark, DOCS, list(enumerate(texts))), vocabulary))
