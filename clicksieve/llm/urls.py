@@ -4,6 +4,9 @@ One Markov model is learned from accepted URLs and one from rejected ones. Their
 character is predicted from each longer context that was seen often enough, interpolated with
 the shorter ones by Witten-Bell smoothing. The difference of the two log-likelihoods per
 character is turned into a probability by Platt scaling on examples that were held out.
+
+The models are a table that grows with the examples. Only distinct n-grams are joined to it, and
+their ratios then go to the addresses; each join broadcasts or splits hot keys by its size.
 """
 
 import math
@@ -83,9 +86,7 @@ class UrlModel:
     intercept: float = 0.0
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, order: int = 4, min_count: int = 3, max_contexts: int = 30_000
-    ) -> "UrlModel":
+    def fit(cls, examples: DataFrame, order: int = 4, min_count: int = 3) -> "UrlModel":
         """Count the characters of all rows of `host`, `path` and a non-null `verdict`.
 
         Repeated rows count once, and a fifth, chosen by hash, calibrates. Without any examples
@@ -94,7 +95,6 @@ class UrlModel:
         Args:
             order: The longest context.
             min_count: Rarer contexts are left to their shorter ones.
-            max_contexts: So are all but this many of the commonest, which bounds the broadcast.
         """
         labelled = examples.select(_address(), "verdict").dropna().distinct()
         labelled = materialize(labelled, "url-examples")
@@ -113,9 +113,7 @@ class UrlModel:
             ),
         )
         support = F.col("seen")[ALLOW] + F.col("seen")[BLOCK]
-        common = contexts.where(support >= min_count)
-        kept = common.orderBy(support.desc(), F.length("context"), "context").limit(max_contexts)
-        model = cls(materialize(kept, "url-contexts"), order)
+        model = cls(materialize(contexts.where(support >= min_count), "url-contexts"), order)
 
         ratios = model._ratios(labelled.where(is_held_out))
         bins = ratios.groupBy(F.round("log_ratio", 2), F.col("verdict") == BLOCK).count()
@@ -126,7 +124,7 @@ class UrlModel:
 
         Each distinct address is scored once, from all its characters; an empty one by its end.
         """
-        addresses = pages.select(_address()).distinct()
+        addresses = materialize(pages.select(_address()).distinct(), "url-addresses")
         ratios = materialize(self._ratios(addresses), "url-ratios")
         keyed = pages.select(whole_row(), _key(_address()))
         chance = 1 / (1 + F.exp(-self.slope * F.col("log_ratio") - self.intercept))
@@ -136,19 +134,26 @@ class UrlModel:
     def _ratios(self, addresses: DataFrame) -> DataFrame:
         """The `log_ratio` of distinct rows, whose `address` is replaced with its `key`."""
         grams = _grams(addresses, self.order)
-        groups = grams.drop("gram").columns
+        rated = join_lookup(grams, self._gram_ratios(grams), ["gram"])
+        ratio = F.round(F.avg("gram_ratio"), 9)
+        return rated.groupBy(*grams.drop("gram").columns).agg(ratio.alias("log_ratio"))
+
+    def _gram_ratios(self, grams: DataFrame) -> DataFrame:
+        """Each distinct `gram`, and the log of how much likelier its end is in a rejected URL."""
+        rows = distinct = materialize(grams.select("gram").distinct(), "url-grams")
         chances = dict.fromkeys((ALLOW, BLOCK), F.lit(1 / _SYMBOLS))
+        counts = F.try_element_at("next", F.substring("gram", -1, 1))
         for length in range(self.order + 1):
-            located = grams.withColumns(chances | {"context": _context(self.order, length)})
-            located = located.drop("seen", "kinds", "next")
-            grams = located.join(F.broadcast(self.contexts), "context", "left")
-            counts = F.try_element_at("next", F.substring("gram", -1, 1))
+            context = _context(self.order, length).alias("context")
+            located = rows.select("gram", context, *(c.alias(name) for name, c in chances.items()))
+            known = self.contexts.where(F.length("context") == length)
+            rows = join_lookup(located, known, ["context"], "left", distinct.select(context))
             for name in chances:
                 seen, kinds, shorter = F.col("seen")[name], F.col("kinds")[name], F.col(name)
                 smoothed = (F.zeroifnull(counts[name]) + kinds * shorter) / (seen + kinds)
                 chances[name] = F.when(seen > 0, smoothed).otherwise(shorter)
-        ratio = F.round(F.avg(F.log(chances[BLOCK] / chances[ALLOW])), 9)
-        return grams.groupBy(*groups).agg(ratio.alias("log_ratio"))
+        ratio = F.log(chances[BLOCK] / chances[ALLOW]).alias("gram_ratio")
+        return materialize(rows.select("gram", ratio), "url-gram-ratios")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5) -> DataFrame:

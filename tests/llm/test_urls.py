@@ -1,7 +1,9 @@
 """URL rules, and the language-model ratio against a plain implementation."""
 
 import math
+import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import pytest
@@ -61,6 +63,19 @@ def log_likelihood(address, examples, order):
     return total / (len(address) + 1)
 
 
+def assert_plain_ratios(rows, examples, order):
+    address = F.concat("host", "path")
+    counted = examples.where(F.pmod(F.xxhash64(address), F.lit(5)) != 0).select(address, "verdict")
+    texts = defaultdict(set)
+    for text, verdict in rows_of(counted):
+        texts[verdict].add(text)
+    assert rows
+    for row in rows:
+        own = row.host + row.path
+        block, allow = (log_likelihood(own, texts[v], order) for v in ("block", "allow"))
+        assert row.log_ratio == pytest.approx(block - allow, abs=1e-8)
+
+
 def test_parsing_and_rules(spark, as_if_huge):
     pages = cluttered(spark, PAGES, [(None, url) for url in PARSED] * 2)
     rows = uncluttered(judge_urls(pages.withColumn("host", F.lit("stale")), PAGE_RULES))
@@ -75,18 +90,19 @@ def test_parsing_and_rules(spark, as_if_huge):
 def test_ratios_and_held_out_accuracy(spark):
     examples = frame(spark, EXAMPLES, made_up_sites(range(150)))
     model = UrlModel.fit(examples, order=3, min_count=1)
-    address = F.concat("host", "path")
-    counted = examples.where(F.pmod(F.xxhash64(address), F.lit(5)) != 0).select(address, "verdict")
-    texts = defaultdict(set)
-    for text, verdict in rows_of(counted):
-        texts[verdict].add(text)
-
     rows = model.score(frame(spark, EXAMPLES, made_up_sites(range(200, 215)))).collect()
-    for row in rows:
-        own = row.host + row.path
-        block, allow = (log_likelihood(own, texts[v], 3) for v in ("block", "allow"))
-        assert row.log_ratio == pytest.approx(block - allow, abs=1e-8)
-        assert abs(row.block_chance - (row.verdict == "block")) < 0.25
+    assert_plain_ratios(rows, examples, order=3)
+    assert all(abs(row.block_chance - (row.verdict == "block")) < 0.25 for row in rows)
+
+
+def test_a_model_too_large_to_broadcast_keeps_every_context(spark, as_if_huge):
+    chance = random.Random(3)
+    hosts = ["".join(chance.choices(string.ascii_lowercase, k=80)) for _ in range(1_000)]
+    sites = [(host, "/", chance.choice(["allow", "block"])) for host in hosts]
+    examples = frame(spark, EXAMPLES, sites)
+    model = UrlModel.fit(examples, min_count=1)
+    assert model.contexts.count() > 50_000
+    assert_plain_ratios(model.score(frame(spark, EXAMPLES, sites[:3])).collect(), examples, order=4)
 
 
 def test_no_examples(spark):
