@@ -6,6 +6,7 @@ splits begin inside a quoted value; knowing that, every task can join its own li
 The rare record that crosses a border between splits is put together separately.
 """
 
+import csv
 from collections.abc import Callable, Iterator, Mapping
 from itertools import groupby, pairwise
 
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 
 from clicksieve.errors import EmptyInputError
 from clicksieve.functions.parsing import parsed_once
+from clicksieve.operators.quality import require_rows
+from clicksieve.parallel import side_by_side
 from clicksieve.session import separate_session
 
 # A line that ends inside a quoted value. A quote in the middle of an unquoted value is just text.
@@ -34,26 +37,36 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
     Without a `schema`, the header names the columns and all are text. A file with another header
     fails the job that reads it.
+
+    Raises:
+        EmptyInputError: The files hold no record.
     """
     lines = _lines(spark, path)
+    head, begins_inside = side_by_side(
+        spark,
+        lambda: lines.where(F.col("start") == 0).select("file", "value").take(2),
+        lambda: _states_of_splits(lines.where("is_split")),
+    )
+    if not head:
+        raise EmptyInputError(f"{path} has no header")
+    header, *below = (line.value.removesuffix("\r") for line in head if line.file == head[0].file)
     if schema is None:
-        header = lines.where(F.col("start") == 0).select("value").first()
-        if header is None:
-            raise EmptyInputError(f"{path} has no header")
-        names = [name.strip('"') for name in header[0].removesuffix("\r").split(",")]
+        names = next(csv.reader([header])) or [""]
         schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
     elif isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
 
     record = F.col("record")
-    is_expected = F.lower(F.translate(record, '"', "")) == ",".join(schema.names).lower()
+    expected = ",".join(schema.names).replace('"', "").lower()
+    is_expected = F.lower(F.translate(record, '"', "")) == expected
     complaint = F.concat(F.lit(f"A header does not conform to {schema.names}: "), record)
     is_data = F.when(~F.col("is_header"), record != "").when(~is_expected, F.raise_error(complaint))
     shortened = F.left(record, F.length(record) - 1)
     without_return = F.when(record.endswith("\r"), shortened).otherwise(record)
-    records = _records(lines).withColumn("record", parsed_once(without_return)).where(is_data)
+    records = _records(lines, begins_inside).withColumn("record", parsed_once(without_return))
     fields = F.from_csv(record, schema.toDDL(), _PARSER_OPTIONS)
-    return records.select(parsed_once(fields).alias("fields")).select("fields.*")
+    rows = records.where(is_data).select(parsed_once(fields).alias("fields")).select("fields.*")
+    return rows if any(below) else require_rows(rows, path)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,9 +85,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, begins_inside: Mapping[tuple[int, int], bool]) -> DataFrame:
     """The text of each `record`, and whether it `is_header`."""
-    begins_inside = _states_of_splits(lines.where("is_split"))
     join_lines, is_whole = _line_joiner(begins_inside), F.col("begun") & F.col("ended")
     records = lines.mapInArrow(join_lines, _PIECES).where(is_whole).select("record", "is_header")
 

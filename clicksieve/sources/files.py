@@ -57,7 +57,7 @@ def read_files(
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
     if file_format.lower() == "csv" and not options:
-        return require_rows(read_csv(spark, path, schema), path)
+        return read_csv(spark, path, schema)
     reader = spark.read.options(**format_options(file_format, **options))
     try:
         rows = reader.load(path, file_format, schema)

@@ -33,6 +33,22 @@ def test_csv_columns_are_named_by_the_header_and_stay_text(spark, tmp_path):
     assert_rows(rows, [("1.50", "007"), (None, None)])
 
 
+def test_csv_column_names_may_be_quoted_and_follow_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes('\ufeff"price, net","5"" disk"\r\n1,2\r\n'.encode())
+    rows = read_files(spark, str(tmp_path), "csv")
+    assert rows.columns == ["price, net", '5" disk']
+    assert_rows(rows, [("1", "2")])
+
+
+def test_csv_headers_and_blank_lines_alone_are_an_empty_input(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b"a,b\r\n\r\n\r\n\r\n")
+    (tmp_path / "two.csv").write_bytes(b"a,b\n")
+    with pytest.raises(EmptyInputError):
+        read_files(spark, str(tmp_path), "csv")
+    (tmp_path / "three.csv").write_bytes(b"a,b\n\n1,2")
+    assert_rows(read_files(spark, str(tmp_path), "csv"), [("1", "2")])
+
+
 def test_csv_with_crlf_row_ends_keeps_quoted_line_breaks_and_stray_quotes(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b'a,b\r\n"x\r\ny",5" disk\r\n\r\n1,"z\n"\r\n')
     (tmp_path / "two.csv").write_bytes(b'a,b\n2,"\r"')
