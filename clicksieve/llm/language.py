@@ -27,6 +27,9 @@ UNDETERMINED = "und"
 _MAX_LANGUAGES = 10_000
 _GRAMS_PER_PRODUCT = 1024
 _TRAINING_BYTES = 2**20
+# About how many n-grams a text needs before it shows as much of its language as of chance.
+_TELLING_GRAMS = 400
+_MATCH_TYPE = "lang_pred string, score double, grams double"
 
 
 @dataclass(frozen=True)
@@ -136,28 +139,45 @@ class LanguageProfiles:
         Ties go to the first language. A text that is null or has no letter is `und` with a score
         of 0, as is every text if no language was learned.
         """
-        best = map_texts(self._nearest, "lang_pred string, score double")
+        best = map_texts(self._nearest, _MATCH_TYPE)
         judged = docs.select(whole_row(), best.alias("best"))
         return unwrap(judged, lang_pred=F.col("best.lang_pred"), score=F.col("best.score"))
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.05) -> DataFrame:
-        """The documents that `predict` gives a language with at least `min_score`.
+    def keep_identified(
+        self, docs: DataFrame, min_score: float = 0.05, min_long_score: float = 0.0
+    ) -> DataFrame:
+        """The documents that `predict` gives a language, with a score that suits their length.
 
-        The default is about what a text in an unknown script reaches by chance.
+        A short text has too few of its language's n-grams for a high cosine, so the score that is
+        asked for rises with the length. Null texts and those without a letter go.
+
+        Args:
+            min_score: What every text must reach; about what an unknown script does by chance.
+            min_long_score: What a very long text must reach. About 0.35 also rejects unrelated
+                languages in a known script. Set it only for profiles learned after deduplication:
+                a large group of copies pulls its prototype away from ordinary texts.
         """
-        judged = self.predict(docs.select(whole_row(), "text"))
-        is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+        judged = docs.select(whole_row(), map_texts(self._nearest, _MATCH_TYPE).alias("best"))
+        language, score, grams = (F.col("best")[name] for name in ("lang_pred", "score", "grams"))
+        needed = min_long_score * F.sqrt(grams / (grams + _TELLING_GRAMS))
+        is_known = (language != UNDETERMINED) & (score >= F.greatest(needed, F.lit(min_score)))
         return unwrap(judged.where(is_known))
 
     def _nearest(self, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        lengths = np.zeros(len(texts))
         if self.languages:
             vectors = self.encoder.bundle(texts, np.arange(len(texts)), len(texts))
             lengths = np.linalg.norm(vectors, axis=1)
             cosines = vectors[lengths > 0] @ self.prototypes.T / lengths[lengths > 0, None]
             names[lengths > 0] = np.array(self.languages, object)[cosines.argmax(axis=1)]
             scores[lengths > 0] = cosines.max(axis=1).round(9).clip(0, 1)
-        return to_structs(lang_pred=pa.array(names, pa.string()), score=scores)
+        # Weights are roots of frequencies, so a vector's squared length about counts its n-grams.
+        return to_structs(
+            lang_pred=pa.array(names, pa.string()),
+            score=scores,
+            grams=lengths**2 / self.encoder.dimensions,
+        )
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:

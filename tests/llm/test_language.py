@@ -62,6 +62,15 @@ def test_odd_rows(spark):
     assert [row["text"] for row in kept] == list(texts)[3:] * 2
 
 
+def test_long_texts_can_be_held_to_a_higher_score_than_short_ones(spark):
+    profiles = LanguageProfiles.fit(frame(spark, LABELLED, EXAMPLES))
+    texts = [prose(90, 2, "abdeko"), prose(91, 500, "abdeko"), prose(92, 500, "abdekorstvwxyzhf")]
+    docs = frame(spark, DOCS, list(enumerate(texts)))
+    assert [row.doc_id for row in profiles.keep_identified(docs).collect()] == [0, 1, 2]
+    strict = profiles.keep_identified(docs, min_long_score=0.35)
+    assert [row.doc_id for row in strict.collect()] == [0, 1]
+
+
 def test_nothing_to_learn_from(spark):
     profiles = LanguageProfiles.fit(frame(spark, LABELLED, []))
     assert rows_of(profiles.predict(frame(spark, DOCS, [(1, "abc")]))) == [(1, "abc", "und", 0.0)]
