@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clicksieve.operators.dedup import top_per_key
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.skew import task_count
+from clicksieve.parallel import side_by_side
 from clicksieve.scratch import materialize
 
 _PAIR_SCHEMA = "item bigint, other bigint, shared_sessions bigint, both_sessions bigint"
@@ -47,8 +48,12 @@ class Baskets:
         counts = views.groupBy("item_id").agg(F.count("*").alias("sessions"))
         common = counts.where(F.col("sessions") >= min_sessions).orderBy("item_id")
         numbered = common.withColumn("item", F.monotonically_increasing_id())
-        self.items = materialize(numbered, "items")
-        self._chunks = self._chunked(views.select("session_id", "item_id"))
+        self.items, long = side_by_side(
+            views.sparkSession,
+            lambda: materialize(numbered, "items"),
+            lambda: _long_sessions(views, chunk_size // 16),
+        )
+        self._chunks = self._chunked(views.select("session_id", "item_id"), long)
 
     def partners(
         self, min_shared: int = 1, min_similarity: float = 0.0, top: int | None = None
@@ -94,9 +99,8 @@ class Baskets:
         delivered = join_lookup(self._chunks.drop("length"), addressed, ["session_id"])
         return delivered.drop("session_id").repartition(groups, "group")
 
-    def _chunked(self, views: DataFrame) -> DataFrame:
+    def _chunked(self, views: DataFrame, long: DataFrame) -> DataFrame:
         """`session_id`, its `length` and `copies`, and some of its items as `members`."""
-        long = _long_sessions(views, self._chunk_size // 16)
         numbered = join_lookup(views, self.items, ["item_id"])
         weighed = join_lookup(numbered, long, ["session_id"], "left", key_source=views)
         weighed = weighed.fillna(1, ["length", "copies"]).where(F.col("copies") > 0)
