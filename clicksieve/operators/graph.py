@@ -194,7 +194,9 @@ def _move_nodes(
     options, modularity, promised = rate(alone)
     share, start, sweeps = _MOVING_SHARE, modularity, itertools.count()
     while promised > tolerance:
-        lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(next(sweeps))), F.lit(2**30)) / 2**30
+        # A number would be part of the generated code, which each sweep would then compile anew.
+        seed = F.lit(f"{level}/{next(sweeps)}")
+        lot = F.pmod(F.xxhash64("node", seed), F.lit(2**30)) / 2**30
         moves = (lot < share) & (F.col("best.gain") > F.col("staying"))
         community = F.when(moves, F.col("best.community")).otherwise(F.col("community"))
         tried = rate(options.select("node", "degree", community.alias("community")))
