@@ -24,8 +24,9 @@ _FORMAT_OPTIONS = {
         "enforceSchema": False,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
+        "timeZone": "UTC",
     },
-    "json": {"primitivesAsString": True},
+    "json": {"primitivesAsString": True, "timeZone": "UTC"},
 }
 
 
@@ -76,15 +77,20 @@ def stream_files(
     return spark.readStream.options(**chosen).load(path, file_format, schema)
 
 
-def write_files(rows: DataFrame, path: str, file_format: str, **options) -> None:
+def write_files(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options
+) -> None:
     """Add `rows` to a folder, in the dialect that `read_files` reads."""
-    rows.write.options(**format_options(file_format, **options)).save(path, file_format, "append")
+    writer = rows.write.options(**format_options(file_format, **options))
+    writer.save(path, file_format, "append", list(partition_by) or None)
 
 
-def write_once(rows: DataFrame, path: str, file_format: str) -> None:
+def write_once(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options
+) -> None:
     """Make `path` a folder of `rows`, unless it exists. It appears only when it is complete."""
     if not filesystem.exists(rows.sparkSession, path):
         # Spark's readers skip names that begin with an underscore.
         prepared = f"{path.rpartition('/')[0]}/_incoming-{uuid.uuid4().hex}"
-        write_files(rows, prepared, file_format)
+        write_files(rows, prepared, file_format, partition_by, **options)
         filesystem.reveal(rows.sparkSession, prepared, path)
