@@ -1,20 +1,17 @@
 """Cleanse raw clicks and listings in a batch: one whole row per key, the rest set aside."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.datasets import CLICKS, ITEMS, Dataset
 from clicksieve.functions.ordering import smallest_first
 from clicksieve.functions.parsing import click_number, parsed_once
-from clicksieve.operators.cleansing import accepted, clean, rejected
+from clicksieve.operators.cleansing import accepted, clean
 from clicksieve.operators.dedup import keep_first, keep_latest
 from clicksieve.operators.keys import valid_rows
+from clicksieve.plans.rejects import RejectFolder
 from clicksieve.scratch import scratch_folder
-from clicksieve.sources.files import write_once
 from clicksieve.sources.inputs import read_input
-from clicksieve.sources.tables import check_delivery_name
 
 
 def click_order(*foremost: str) -> list[Column]:
@@ -77,9 +74,8 @@ def quarantine(
 
     `<folder>/rejects/<dataset>` is a plain folder of that format, partitioned by `delivery`.
     """
-    name = check_delivery_name(delivery or f"run-{uuid.uuid4().hex}")
-    path = f"{folder}/rejects/{dataset.name}/delivery={name}"
-    write_once(rejected(raw, dataset), path, file_format)
+    path = f"{folder}/rejects/{dataset.name}"
+    RejectFolder(raw.sparkSession, dataset, path, file_format).add(raw, delivery)
 
 
 def cleanse_clicks(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
