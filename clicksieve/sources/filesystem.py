@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -46,6 +46,28 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
         file_system.delete(path, True)
 
 
+class OwnFolders:
+    """Names new folders and remembers them, so that these and no others can be emptied."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, []
+
+    def new(self, prefix: str) -> str:
+        """A path that begins with `prefix` and that no other run uses."""
+        self._folders.append(folder := f"{prefix}{uuid.uuid4().hex[:8]}")
+        return folder
+
+    def empty(self, but: Collection[str]) -> None:
+        """Remove all except `_SUCCESS` markers from the folders, `but` not from those named."""
+        spared = {folder.rpartition("/")[2] for folder in but}
+        for folder in self._folders:
+            file_system, path = _resolve(self._spark, folder)
+            if path.getName() not in spared and file_system.exists(path):
+                for status in file_system.listStatus(path):
+                    if status.getPath().getName() != "_SUCCESS":
+                        file_system.delete(status.getPath(), True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

@@ -1,7 +1,6 @@
 """Tables that change all at once or not at all, and take each delivery only once."""
 
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -73,7 +72,7 @@ class FolderTable:
 
     Writes are numbered from 1. Each goes to a new subfolder,
     `<number>/<since>.<keys>.<delivery>.<attempt>`, and counts once Spark has put its `_SUCCESS`
-    marker there. Nothing is overwritten or deleted, so a failed write is invisible and a running
+    marker there. No write overwrites or deletes, so a failed one is invisible and a running
     reader keeps its rows. An open table looks only for the writes after the last that it knows,
     and small writes are merged now and then, so a delivery's overhead does not grow with time.
 
@@ -90,6 +89,9 @@ class FolderTable:
     _live: list[_Write] = field(default_factory=list, init=False, repr=False)
     _delivered: dict[str, _Write] = field(default_factory=dict, init=False, repr=False)
 
+    def __post_init__(self) -> None:
+        self._own = filesystem.OwnFolders(self.spark)
+
     def read(self) -> DataFrame:
         """The table's rows."""
         live = self._catch_up()
@@ -126,6 +128,17 @@ class FolderTable:
         """The subfolders that make up the table now."""
         return [write.path for write in self._catch_up()]
 
+    def empty_old_versions(self) -> list[str]:
+        """Remove the rows of the superseded and failed writes that were made through this object.
+
+        A reader of those versions then fails. Writes of other runs are not touched; the folders
+        of those that are not live and still hold rows are returned.
+        """
+        live = self.live_folders()
+        self._own.empty(but=live)
+        contents = filesystem.matching(self.spark, f"{self.path}/*/*/{{part-*,_temporary}}")
+        return sorted({path.rpartition("/")[0] for path in contents}.difference(live))
+
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add `rows`, unless a delivery of that name was written before."""
         if self.has_delivery(delivery):
@@ -161,9 +174,9 @@ class FolderTable:
     ) -> None:
         self._catch_up()
         number = self._next_number
-        parts = (number if since is None else since, "+".join(keys), delivery, uuid.uuid4().hex[:8])
+        name = f"{number if since is None else since}.{'+'.join(keys)}.{delivery}."
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{number:09d}/{'.'.join(map(str, parts))}", self.file_format)
+        writer.save(self._own.new(f"{self.path}/{number:09d}/{name}"), self.file_format)
         if self.schema is None:
             self.schema = rows.schema
 
