@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from clicksieve.datasets import ENRICHED_SCHEMA
-from clicksieve.errors import EmptyInputError, MissingInputError
+from clicksieve.errors import EmptyInputError, MissingInputError, UnfinishedIngestError
 from clicksieve.operators.messages import DELIMITED, JSON
 from clicksieve.plans.load import Load
 from clicksieve.sources.database import Database, DatabaseTable
@@ -19,12 +19,13 @@ from clicksieve.streaming.sinks import Rejects
 
 GATE_FAILED = 3
 BAD_INPUT = 4
+OUT_OF_TIME = 5
 
 log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status: 0, `GATE_FAILED` or `BAD_INPUT`."""
+    """Run a command and return its status: 0, `GATE_FAILED`, `BAD_INPUT` or `OUT_OF_TIME`."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName("clicksieve").getOrCreate()
     try:
@@ -32,6 +33,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (MissingInputError, EmptyInputError) as error:
         log.error("%s", error)
         return BAD_INPUT
+    except UnfinishedIngestError as error:
+        log.error("%s; continue with --run-name %s", error, options.run_name)
+        return OUT_OF_TIME
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -124,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         "--timeout",
         type=lambda seconds: dt.timedelta(seconds=float(seconds)),
         metavar="SECONDS",
-        help="stop ingesting after this long and leave the rest to the next run",
+        help="stop ingesting after this long; the rest and the gate wait for the next run",
     )
 
     purge = commands.add_parser("purge", parents=[places], help="set incomplete staged rows aside")

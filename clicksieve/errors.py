@@ -15,3 +15,7 @@ class QualityCheckError(Exception):
 
 class IncompleteWriteError(Exception):
     """A database holds other rows than were sent to it; the target table was left alone."""
+
+
+class UnfinishedIngestError(Exception):
+    """Time ran out before the topics were drained; repeating the run continues it."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.datasets import CLICKS, ENRICHED_SCHEMA, ITEMS, Dataset
+from clicksieve.errors import UnfinishedIngestError
 from clicksieve.operators.columns import require_columns
 from clicksieve.operators.messages import JSON, Encoding
 from clicksieve.parallel import side_by_side
@@ -69,10 +70,29 @@ class Load:
         """Take both inputs all the way; the verdict says whether production was replaced.
 
         After a stop, call it again with the same `run_name`: finished steps are not redone.
-        `timeout` limits the ingest; messages that it leaves are taken by the next run.
+
+        Raises:
+            UnfinishedIngestError: The ingest took longer than `timeout`; production is as it was.
         """
         self.publish_files(click_files, item_files, run_name, file_format)
-        self.ingest(timeout)
+        self._drain(timeout)
+        return promote(self.staging, self.production)
+
+    def recover(
+        self, corrections: DataFrame, run_name: str, timeout: dt.timedelta | None = None
+    ) -> Verdict:
+        """Unblock the gate: drain the topics, `purge`, ingest the corrections and promote.
+
+        `corrections` has a click message in each `value`. Only those of purged or new keys are
+        staged. After a stop, call it again with the same `run_name`.
+
+        Raises:
+            UnfinishedIngestError: An ingest took longer than `timeout`; production is as it was.
+        """
+        self._drain(timeout)
+        self.purge(run_name)
+        self.click_topic.publish(corrections, f"{run_name}-corrections")
+        self._drain(timeout)
         return promote(self.staging, self.production)
 
     def publish_files(
@@ -98,13 +118,13 @@ class Load:
             lambda: send(listings, ITEMS, self.item_topic),
         )
 
-    def ingest(self, timeout: dt.timedelta | None = None) -> None:
-        """Drain the new messages of both topics into staging and the reject folders."""
+    def ingest(self, timeout: dt.timedelta | None = None) -> bool:
+        """Take new messages into staging and the reject folders; false if time ran out first."""
         clicks = self.encoding.unpack(self.click_topic.stream(), CLICKS.columns)
         listings = self.encoding.unpack(self.item_topic.stream(), ITEMS.columns)
         purged = self.purged.read() if self.purged.deliveries() else None
         job = ingest_job(clicks, listings, self.staging, self.folder, None, purged, self.rejects)
-        job.run(timeout)
+        return job.run(timeout)
 
     @property
     def purged(self) -> FolderTable:
@@ -138,6 +158,10 @@ class Load:
         counts = (F.count_if(F.col("store") == name).alias(name) for name in stores)
         return reduce(DataFrame.union, labels).agg(*counts)
 
+    def _drain(self, timeout: dt.timedelta | None) -> None:
+        if not self.ingest(timeout):
+            raise UnfinishedIngestError(f"The topics were not drained within {timeout}")
+
 
 def rerun_after_republish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and ingest the stored feeds twice, and report the `Load.totals` after each run.

@@ -91,10 +91,14 @@ def purge_staging(staging: Table, quarantine: Table, delivery: str) -> None:
 
     The ingest only adds to staging, so one such row would otherwise block every later promotion.
     Pass the quarantined rows to the ingest as `purged`, as `Load` does, to let corrections in.
+    If the name of an earlier `delivery` is given again, rows staged since then stay.
     """
     snapshot = staging.snapshot()
-    quarantine.append(rejected_rows(snapshot, REQUIRED_IN_PRODUCTION), delivery)
-    staging.replace(valid_rows(snapshot, REQUIRED_IN_PRODUCTION))
+    faulty = rejected_rows(snapshot, REQUIRED_IN_PRODUCTION)
+    quarantine.append(faulty, delivery)
+    columns = snapshot.columns
+    unsaved = faulty.select(*columns).exceptAll(quarantine.read().select(*columns))
+    staging.replace(valid_rows(snapshot, REQUIRED_IN_PRODUCTION).union(unsaved))
 
 
 def promote_snapshots(staging: Table, production: Table) -> dict[dt.date, Verdict]:

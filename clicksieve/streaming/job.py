@@ -46,7 +46,7 @@ class StreamJob:
         """The same job with further queries, such as one for the rejects."""
         return StreamJob(self.spark, [*self.writers, *writers], self.result)
 
-    def run(self, timeout: dt.timedelta | None = None, every: dt.timedelta | None = None) -> None:
+    def run(self, timeout: dt.timedelta | None = None, every: dt.timedelta | None = None) -> bool:
         """Resume from the checkpoints, process the messages that are there, and stop.
 
         If one query fails, the others are stopped and its error is raised.
@@ -54,6 +54,9 @@ class StreamJob:
         Args:
             timeout: Stop after this long even if messages are left; the next run takes them.
             every: Keep running and look for new messages at this interval.
+
+        Returns:
+            True if the job stopped because it had taken all messages, false if time ran out.
         """
         trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
         deadline = math.inf if timeout is None else time.monotonic() + timeout.total_seconds()
@@ -63,7 +66,7 @@ class StreamJob:
             with _STARTING, session_settings(self.spark, _unset_defaults(self.spark)):
                 for writer in self.writers:
                     queries.append(writer.trigger(**trigger).start())
-            _wait(queries, deadline)
+            return _wait(queries, deadline)
         finally:
             for query in queries:
                 query.stop()
@@ -81,7 +84,7 @@ def _unset_defaults(spark: SparkSession) -> dict[str, str]:
     return {name: value for name, value in defaults if spark.conf.get(name, None) is None}
 
 
-def _wait(queries: Sequence[StreamingQuery], deadline: float) -> None:
+def _wait(queries: Sequence[StreamingQuery], deadline: float) -> bool:
     while True:
         active = [query for query in queries if query.isActive]
         remaining = deadline - time.monotonic()
@@ -89,5 +92,5 @@ def _wait(queries: Sequence[StreamingQuery], deadline: float) -> None:
             if error := query.exception():
                 raise error
         if not active or remaining < 0.001:
-            return
+            return not active
         active[0].awaitTermination(min(remaining, _POLL_SECONDS))

@@ -7,7 +7,7 @@ import pytest
 
 from clicksieve import cli
 from clicksieve.datasets import CLICKS, ENRICHED_SCHEMA, ITEMS
-from clicksieve.errors import EmptyInputError, MissingInputError
+from clicksieve.errors import EmptyInputError, MissingInputError, UnfinishedIngestError
 from clicksieve.operators.messages import DELIMITED, JSON
 from clicksieve.plans.load import Load
 from clicksieve.plans.promotion import purge_staging
@@ -85,6 +85,36 @@ def test_a_corrected_click_reaches_production_after_a_purge(spark, folder, files
     assert_rows(production.select("visitor_id"), [("V1",), ("V2",), ("V5",)])
 
 
+def test_a_run_that_is_out_of_time_promotes_nothing_until_it_is_continued(spark, folder, files):
+    load = Load.under(spark, folder)
+    load.staging.append(frame(spark, ENRICHED_SCHEMA, [view("EARLIER", "I")]), "earlier")
+    with pytest.raises(UnfinishedIngestError):
+        load.run(*files, "first", timeout=dt.timedelta(0))
+    assert_rows(load.production.read(), [])
+    assert load.run(*files, "first").passed
+    assert_rows(load.production.read(), [*ENRICHED, view("EARLIER", "I")])
+
+
+def test_recovery_corrects_only_purged_clicks_and_can_be_repeated(spark, folder, files):
+    Path(files[0]).write_text(HEADER + "1,soon,Phone,s1,v1,a1,Ad\n5,soon,Phone,s5,null,a1,Ad\n")
+    load = Load.under(spark, folder, encoding=DELIMITED)
+    load.publish_files(*files, "first")
+    messages = [("1,soon,Phone,s1,other,a1,Ad",), ("5,soon,Phone,s5,v5,a1,Ad",)]
+    for _ in range(2):
+        assert load.recover(frame(spark, "value string", messages), "first").passed
+        assert_rows(load.production.read().select("visitor_id"), [("V1",), ("V5",)])
+        assert_rows(load.purged.read().select("id", "visitor_id"), [("5", "NULL")])
+
+
+def test_a_repeated_purge_removes_no_row_that_it_has_not_saved(spark, new_table):
+    staging, quarantine = new_table("staging"), new_table("incomplete")
+    for session in ("S1", "S2"):
+        staging.append(frame(spark, ENRICHED_SCHEMA, [view(session, "I", visitor=None)]), session)
+        purge_staging(staging, quarantine, "purge")
+    assert_rows(quarantine.read().select("session_id"), [("S1",)])
+    assert_rows(staging.read().select("session_id"), [("S2",)])
+
+
 @pytest.mark.parametrize(("encoding", "other"), [(JSON, DELIMITED), (DELIMITED, JSON)])
 def test_streaming_jobs_read_what_the_load_publishes(spark, folder, files, encoding, other):
     hour = dt.datetime.now(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
