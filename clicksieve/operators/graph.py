@@ -19,6 +19,9 @@ from clicksieve.session import separate_session
 # The share of nodes that may change community in one sweep. If all did, pairs would just swap.
 _MOVING_SHARE = 0.75
 
+# Fewer links are not worth a task of their own, and more would swell its hash tables.
+_MIN_TASK_LINKS, _MAX_TASK_LINKS = 2**15, 2**19
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """The undirected graph without loops: each edge in both directions, weights added up."""
@@ -85,9 +88,7 @@ def page_rank(
     graph = materialize(_flows(nodes, edges, damping), "graph")
     hot = HotKeys.measure(graph, ["source"])
     tasks = task_count(graph)
-    # The edges stay where they are only if every step partitions the ranks the same way.
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    graph = _reopened(graph, separate_session(graph.sparkSession, fixed_plan))
+    graph = with_fixed_width(graph, tasks)
     placed = hot.scatter(graph).repartition(tasks, *hot.join_keys)
     ranks = graph.where(F.col("jump").isNotNull()).select("source", F.lit(1.0).alias("rank"))
     rank = F.col("rank")
@@ -105,13 +106,22 @@ def page_rank(
                 F.sum(rank * F.col("jump")),
             ).first()
             if not count or moved < tolerance * total:
-                ranks = _reopened(ranks, nodes.sparkSession)
+                ranks = reopened(ranks, nodes.sparkSession)
                 return ranks.select(F.col("source").alias("node"), (rank / total).alias("score"))
             ranks = ranks.select("source", (rank * (count / jumping)).alias("rank"))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _reopened(stored: DataFrame, spark: SparkSession) -> DataFrame:
+def with_fixed_width(stored: DataFrame, tasks: int) -> DataFrame:
+    """Materialized rows, in a session whose shuffles all have `tasks` partitions.
+
+    Cached edges stay where they are only if every step partitions the node values the same way.
+    """
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    return reopened(stored, separate_session(stored.sparkSession, fixed_plan))
+
+
+def reopened(stored: DataFrame, spark: SparkSession) -> DataFrame:
     """Materialized rows, as read by another session."""
     folders = {file.rpartition("/")[0] for file in stored.inputFiles()}
     return spark.read.schema(stored.schema).parquet(*map(unquote, folders))
@@ -151,14 +161,20 @@ def communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 1e
     most `tolerance`. The communities then become the nodes of the next level, until a level has
     nothing to gain. A higher `resolution` gives smaller communities.
     """
+    edges = materialize(edges, "edges")
+    # Numbers are cheaper to shuffle and compare. They keep the names' order, which settles ties.
+    in_order = edges.select(F.col("source").alias("name")).distinct().orderBy("name")
+    numbers = materialize(in_order.withColumn("node", F.monotonically_increasing_id()), "numbers")
+    names = numbers.select("node", "name")
+    edges = _relabel(_relabel(edges, "source", numbers), "target", numbers, edges)
     members = None
     for level in itertools.count():
         edges = materialize(edges, "edges")
-        labels, gained = _move_nodes(edges, resolution, tolerance, level)
+        labels, gained = _move_nodes(edges, names, resolution, tolerance, level)
         members = labels if members is None else _relabel(members, "community", labels)
         members = materialize(members.select("node", "community"), "members")
         if not gained:
-            return members
+            return _relabel(_relabel(members, "node", names), "community", names, members)
         merged = _relabel(_relabel(edges, "source", labels), "target", labels, edges)
         edges = merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
@@ -172,56 +188,73 @@ def _relabel(
 
 
 def _move_nodes(
-    edges: DataFrame, resolution: float, tolerance: float, level: int
+    edges: DataFrame, names: DataFrame, resolution: float, tolerance: float, level: int
 ) -> tuple[DataFrame, bool]:
     """One Louvain level: `node` and `community` at its end, and whether anything was gained.
 
     Moves made at the same time can spoil each other. A sweep that lowers the modularity is
     therefore taken back and tried with fewer nodes moving, so the modularity only ever rises.
     """
-    degrees = materialize(edges.groupBy("source").agg(F.sum("weight").alias("degree")), "degrees")
-    total_weight = degrees.agg(F.sum("degree")).first()[0] or 1
-    links = join_lookup(edges.where(F.col("source") != F.col("target")), degrees, ["source"])
-    links = materialize(links.withColumnRenamed("source", "node"), "links")
+    edges = edges.withColumnRenamed("source", "node")
+    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("ends"))
+    nodes = materialize(degrees.join(names, "node"), "nodes")
+    total_weight, ends = (n or 1 for n in nodes.agg(F.sum("degree"), F.sum("ends")).first())
+    degrees = nodes.select("node", "degree")
+    links = join_lookup(edges.where(F.col("node") != F.col("target")), degrees, ["node"])
+    # A loop without weight offers each node its own community.
+    loops = degrees.withColumns({"target": F.col("node"), "weight": F.lit(0)})
+    links = materialize(links.unionByName(loops), "links")
+
+    hot, hubs = HotKeys.measure_each(links, [["target"], ["node"]])
+    tasks = max(min(task_count(links), ends // _MIN_TASK_LINKS), 1 + ends // _MAX_TASK_LINKS)
+    links = hot.scatter(with_fixed_width(links, tasks)).repartition(tasks, *hot.join_keys)
+    nodes = reopened(nodes, links.sparkSession).drop("ends").repartition(tasks, "node")
 
     def rate(labels: DataFrame) -> tuple[DataFrame, float, float]:
         """The nodes' options, the modularity up to a constant, and what all moves promise."""
-        options = materialize(_best_options(labels, links, resolution / total_weight), "labels")
+        options = _best_options(_offers(labels, links, hot), hubs, resolution / total_weight)
+        options = materialize(options.join(nodes.hint("shuffle_hash"), "node"), "labels")
         staying, best = options.agg(F.sum("staying"), F.sum("best.gain")).fillna(0).first()
         return options, staying / total_weight, 2 * (best - staying) / total_weight
 
-    alone = degrees.toDF("node", "degree").withColumn("community", F.col("node"))
-    options, modularity, promised = rate(alone)
-    share, start, sweeps = _MOVING_SHARE, modularity, itertools.count()
-    while promised > tolerance:
-        # A number would be part of the generated code, which each sweep would then compile anew.
-        seed = F.lit(f"{level}/{next(sweeps)}")
-        lot = F.pmod(F.xxhash64("node", seed), F.lit(2**30)) / 2**30
-        moves = (lot < share) & (F.col("best.gain") > F.col("staying"))
-        community = F.when(moves, F.col("best.community")).otherwise(F.col("community"))
-        tried = rate(options.select("node", "degree", community.alias("community")))
-        if (change := round(tried[1] - modularity, 12)) > 0:
-            options, modularity, promised = tried
-        share = share / 2 if change < 0 else min(_MOVING_SHARE, share * 1.25)
-    return options.select("node", "community"), modularity > start
-
-
-def _best_options(labels: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
-    """The `labels` with the worth of `staying`, and the `best` community and its `gain`."""
-    degree = F.col("degree")
-    volumes = labels.groupBy("community").agg(F.sum(degree).alias("volume"))
-    current = join_lookup(labels, volumes, ["community"])
-    neighbours = current.select(F.col("node").alias("target"), "community", "volume")
+    with cached(links), cached(nodes):
+        options, modularity, promised = rate(nodes.withColumn("community", F.col("node")))
+        share, start, sweeps = _MOVING_SHARE, modularity, itertools.count()
+        while promised > tolerance:
+            # A number would be part of the generated code, which each sweep would compile anew.
+            seed = F.lit(f"{level}/{next(sweeps)}")
+            lot = F.pmod(F.xxhash64("name", seed), F.lit(2**30)) / 2**30
+            moves = (lot < share) & (F.col("best.gain") > F.col("staying"))
+            community = F.when(moves, F.col("best.community")).otherwise(F.col("community"))
+            tried = rate(options.select("node", "degree", community.alias("community")))
+            if (change := round(tried[1] - modularity, 12)) > 0:
+                options, modularity, promised = tried
+            share = share / 2 if change < 0 else min(_MOVING_SHARE, share * 1.25)
+    return reopened(options, edges.sparkSession).select("node", "community"), modularity > start
+
+
+def _offers(labels: DataFrame, links: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each link with the `community` of its target and that `volume`; only the labels travel."""
+    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    targets = labels.select(F.col("node").alias("target"), "community")
+    sent = hot.replicate(join_lookup(targets, volumes, ["community"])).hint("shuffle_hash")
+    stays = (F.col("node") == F.col("target")).alias("stays")
+    offers = links.join(sent, hot.join_keys)
+    return offers.select("node", "degree", "community", "volume", "weight", stays)
+
+
+def _best_options(offers: DataFrame, hubs: HotKeys, penalty: float) -> DataFrame:
+    """Each node's `community`, the worth of `staying`, and the `best` community and its `gain`."""
+    degree, stays = F.col("degree"), F.col("stays")
     options = (
-        join_lookup(links, neighbours, ["target"])
-        .unionByName(current.withColumn("stays", F.lit(True)), allowMissingColumns=True)
-        .groupBy("node", "degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
+        hubs.scatter(offers, together=["community"])
+        .repartition(*hubs.join_keys)
+        .groupBy(*hubs.join_keys, "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(stays).alias("stays"))
     )
-    stays = F.col("stays")
     others = F.col("volume") - F.when(stays, degree).otherwise(0)
     gain = F.zeroifnull("weight") - penalty * degree * others
-    return options.groupBy("node", "degree").agg(
+    return options.groupBy("node").agg(
         F.max(F.when(stays, F.col("community"))).alias("community"),
         F.max(F.when(stays, gain)).alias("staying"),
         F.max(F.struct(gain.alias("gain"), "community")).alias("best"),

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 from clicksieve.analytics.navigation import item_communities, rank_items_by_navigation
+from clicksieve.operators import graph
 from clicksieve.operators.graph import both_ways, communities, component_roots, page_rank
+from clicksieve.scratch import materialize
 from tests.build import frame
-from tests.compare import assert_rows, rows_of, sql_rows
+from tests.compare import assert_rows, plan_of, rows_of, sql_rows
 
 EDGES = "source int, target int, weight bigint"
 MOVES = """
@@ -105,3 +107,19 @@ def test_item_communities_follow_browsing_and_echo_the_catalogue(spark, small_sh
     assert modularity(by_item["community_id"]) > modularity(by_item["department_name"])
     commonest_share = items.department_name.value_counts(normalize=True).max()
     assert (items.department_name == items.main_department).mean() > 3 * commonest_share
+
+
+def test_sweeps_keep_numbered_links_in_place(spark, monkeypatch):
+    sweeps = []
+
+    def watch(rows, label):
+        if label == "labels":
+            sweeps.append((dict(rows.dtypes)["community"], plan_of(rows)))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(graph, "materialize", watch)
+    pairs = frame(spark, "source string, target string, weight long", [(*"ab", 1), (*"cd", 1)])
+    found = dict(rows_of(communities(both_ways(pairs))))
+    assert found["a"] == found["b"] in "ab" and found["c"] == found["d"] in "cd"
+    assert {kind for kind, _ in sweeps} == {"bigint"}
+    assert all("InMemoryTableScan" in plan and "SortMergeJoin" not in plan for _, plan in sweeps)
