@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ from clicksieve.scratch import materialize
 
 _PAIR_SCHEMA = "item bigint, other bigint, shared_sessions bigint, both_sessions bigint"
 
+# A task works through this many basket entries at a time, so that its working arrays stay small.
+_BLOCK_ENTRIES = 2**17
+
 
 class Baskets:
     """Distinct `session_id` and `item_id` rows, prepared for counting pairs.
@@ -115,26 +119,35 @@ def _partner_counter(min_shared: int, min_similarity: float, top: int | None) ->
     """A task function from the deliveries of one group to the wanted partners of its items."""
 
     def count(rows: pa.Table) -> pa.Table:
-        members, own = (rows[name].combine_chunks() for name in ("members", "own"))
-        sizes, copies = members.value_lengths().to_numpy(), rows["copies"].to_numpy()
-        entries, entry_sessions = map(np.array, members.flatten().flatten())
-        others, first, places = np.unique(entries, return_index=True, return_inverse=True)
-        other_sessions, ends = entry_sessions[first], np.cumsum(sizes)
-        items, sessions, is_spread = map(np.array, own.flatten().flatten())
-        baskets, order = np.repeat(np.arange(len(own)), own.value_lengths()), np.argsort(items)
+        sizes, owned = (pc.list_value_length(rows[name]).to_numpy() for name in ("members", "own"))
+        copies, ends = rows["copies"].to_numpy(), np.cumsum(sizes)
+        others, other_sessions, places = _coded(*pc.list_flatten(rows["members"]).flatten())
+        items, sessions, is_spread = (c.to_numpy() for c in pc.list_flatten(rows["own"]).flatten())
+        baskets, order = np.repeat(np.arange(len(rows)), owned), np.argsort(items)
+
+        def contents(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            lengths = sizes[chosen]
+            starts = np.repeat(ends[chosen] - np.cumsum(lengths), lengths)
+            weights = np.repeat(copies[chosen].astype(float), lengths)
+            return places[starts + np.arange(len(starts))], weights
+
+        def tally(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            reach = np.cumsum(sizes[chosen])
+            if reach[-1] < len(others) // 8:
+                met, weights = contents(chosen)
+                partners, met = np.unique(met, return_inverse=True)
+                return partners, np.bincount(met, weights).astype(np.int64)
+            totals = np.zeros(len(others))
+            for block in np.split(chosen, np.flatnonzero(np.diff(reach // _BLOCK_ENTRIES)) + 1):
+                np.add.at(totals, *contents(block))
+            partners = np.flatnonzero(totals)
+            return partners, totals[partners].astype(np.int64)
 
         found = []
         for uses in np.split(order, np.flatnonzero(np.diff(items[order])) + 1):
-            item, chosen = items[uses[0]], baskets[uses]
-            reach = np.cumsum(sizes[chosen])
-            met = places[np.repeat(ends[chosen] - reach, sizes[chosen]) + np.arange(reach[-1])]
-            partners = np.arange(len(others))
-            if len(met) < len(others) // 8:
-                partners, met = np.unique(met, return_inverse=True)
-            weights = np.repeat(copies[chosen].astype(float), sizes[chosen])
-            shared = np.bincount(met, weights, len(partners)).astype(np.int64)
+            item, (partners, shared) = items[uses[0]], tally(baskets[uses])
             ids, both = others[partners], other_sessions[partners] + sessions[uses[0]]
-            wanted = (shared > 0) & (ids > item if top is None else ids != item)
+            wanted = ids > item if top is None else ids != item
             if not is_spread[uses[0]]:
                 wanted &= shared >= min_shared
                 if min_similarity:
@@ -142,13 +155,27 @@ def _partner_counter(min_shared: int, min_similarity: float, top: int | None) ->
             kept = np.flatnonzero(wanted)
             if top is not None and len(kept) > top and not is_spread[uses[0]]:
                 kept = kept[np.argpartition(kept - shared[kept] * len(ids), top)[:top]]
-            found.append([np.full(len(kept), item), ids[kept], shared[kept], both[kept]])
+            found.append(np.array([np.full(len(kept), item), ids[kept], shared[kept], both[kept]]))
         names = [column.split()[0] for column in _PAIR_SCHEMA.split(",")]
         return pa.table(list(np.hstack(found)), names=names)
 
     return count
 
 
+def _coded(entries: pa.ChunkedArray, sessions: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """The different items of `entries` in order, their sessions, and each entry's place in them."""
+    items = np.concatenate([chunk.to_numpy() for chunk in entries.chunks])
+    items.sort()
+    items = items[np.append(True, items[1:] != items[:-1])]
+    item_sessions, places = np.empty(len(items), np.int64), np.empty(len(entries), np.int32)
+    for start in range(0, len(entries), _BLOCK_ENTRIES):
+        block = slice(start, start + _BLOCK_ENTRIES)
+        distinct, inverse = np.unique(entries[block].to_numpy(), return_inverse=True)
+        places[block] = np.searchsorted(items, distinct)[inverse]
+        item_sessions[places[block]] = sessions[block].to_numpy()
+    return items, item_sessions, places
+
+
 def _long_sessions(views: DataFrame, longer_than: int) -> DataFrame:
     """`session_id`, `length` and `copies` of the long sessions.
 
