@@ -39,7 +39,7 @@ def traffic_cube(views: DataFrame) -> DataFrame:
     is_session = F.col("kind") == "session_id"
     # This row counts nothing, but makes sure that there is a grand total.
     total = views.sparkSession.range(1, numPartitions=1).select(F.lit(7).alias("rolled_up"))
-    counts = summarise_per_key(ids, ["kind", "id"], count_ids, ids)
+    counts = summarise_per_key(ids, ["kind", "id"], count_ids, ids, growth=2)
     cells = counts.unionByName(total, allowMissingColumns=True).groupBy(*cell)
     return cells.agg(
         F.zeroifnull(F.sum(F.when(is_session, F.col("views")))).alias("views"),
