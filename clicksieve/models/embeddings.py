@@ -4,23 +4,32 @@ The method is fast random projection (Chen et al., 2019) of the graph of consecu
 every item starts from a random vector and repeatedly moves towards the items clicked just before
 and after it. Unlike MLlib's Word2Vec, which keeps all vectors in one process and broadcasts
 them, the vectors stay a distributed table, and a step is one join and one aggregation.
+
+The items are dealt to blocks, whose edges stay in place through all steps. A step sends a vector
+once to each block that needs it, so neither edges nor partial sums of ordinary items travel.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.analytics.sessions import count_moves
 from clicksieve.datasets import CLICKS
 from clicksieve.functions.parsing import click_number
-from clicksieve.operators.graph import both_ways
+from clicksieve.operators.graph import both_ways, reopened, with_fixed_width
 from clicksieve.operators.joins import join_lookup
+from clicksieve.operators.skew import HotKeys
 from clicksieve.plans.cleansing import timed_clicks
-from clicksieve.scratch import materialize
+from clicksieve.scratch import cached, materialize
 from clicksieve.sources.inputs import read_input
 
 # How much an item's own vector counts in a step, against the combined pull of its neighbours.
 _INERTIA = 0.5
 
+# A task holds at most one vector for each of the edges of its block.
+_EDGES_PER_BLOCK = 2**22
+
 
 def embed_items(click_log: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
     """A unit-length `embedding` for each item that was ever clicked next to another.
@@ -30,9 +39,13 @@ def embed_items(click_log: DataFrame, dimensions: int = 32, steps: int = 4) -> D
     """
     order = ("event_timestamp", "number", "item_id")
     clicks = timed_clicks(click_log, *CLICKS.keys).withColumn("number", click_number(F.col("id")))
-    once = materialize(clicks.select("session_id", *order).distinct(), "clicks")
-    edges = materialize(both_ways(count_moves(once, "item_id", order)), "edges")
+    clicks = materialize(clicks.select("session_id", *order), "clicks")
+    # Copies of a click make only loops, which are dropped. But a flood would gather in one task.
+    if floods := HotKeys.measure(clicks, clicks.columns):
+        clicks = clicks.where(~floods.matches).union(clicks.where(floods.matches).distinct())
+    edges = materialize(both_ways(count_moves(clicks, "item_id", order)), "edges")
     degrees = edges.groupBy(F.col("source").alias("target")).agg(F.sum("weight").alias("moves"))
+    degrees = materialize(degrees, "degrees")
 
     # A popular item is next to everything, so it says less about its neighbours.
     damped = join_lookup(edges, degrees, ["target"]).select(
@@ -43,8 +56,8 @@ def embed_items(click_log: DataFrame, dimensions: int = 32, steps: int = 4) -> D
 
     signs = F.array(*(F.signum(F.xxhash64("target", F.lit(axis))) for axis in range(dimensions)))
     vectors = degrees.select("target", signs.alias("vector"))
-    for _ in range(steps):
-        vectors = _step(pulls, materialize(vectors, "vectors"), dimensions)
+    if steps > 0:
+        vectors = _propagate(pulls, signs, dimensions, steps)
     return vectors.join(degrees, "target").toDF("item_id", "embedding", "moves")
 
 
@@ -68,11 +81,33 @@ def learn_item_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embed_items(read_input(spark, sf_dir, "click_log"))
 
 
-def _step(pulls: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
+def _propagate(pulls: DataFrame, start: Column, dimensions: int, steps: int) -> DataFrame:
+    """Each item's `vector` after the steps; `start` computes the first one from `target`."""
+    spark, hubs = pulls.sparkSession, HotKeys.measure(pulls, ["source"])
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(pulls.count() / _EDGES_PER_BLOCK))
+    block = F.pmod(F.xxhash64("source"), F.lit(blocks)).cast("int")
+    pulls = with_fixed_width(pulls, blocks).withColumn("block", block)
+    # A hub would draw most vectors into its block, so its sum is taken where the vectors are.
+    of_hubs = pulls.where(hubs.matches)
+    with cached(pulls.where(~hubs.matches).repartitionById(blocks, "block")) as placed:
+        routes = materialize(placed.select("block", "target").distinct(), "routes")
+        pulled, pulled_hubs = (rows.withColumn("vector", start) for rows in (placed, of_hubs))
+        for _ in range(steps):
+            vectors = _step(pulled, dimensions)
+            if hubs:
+                vectors = vectors.union(_step(pulled_hubs, dimensions))
+            vectors = materialize(vectors, "vectors")
+            sent = routes.join(vectors, "target").repartitionById(blocks, "block")
+            pulled = placed.join(sent.hint("shuffle_hash"), ["block", "target"])
+            pulled_hubs = of_hubs.join(vectors, "target")
+    return reopened(vectors, spark)
+
+
+def _step(pulled: DataFrame, dimensions: int) -> DataFrame:
     """Each item's new `vector`: the weighted sum of those that pull on it, at unit length."""
     axes = [f"axis_{axis}" for axis in range(dimensions)]
     sums = (F.sum(F.col("pull") * F.col("vector")[i]).alias(axis) for i, axis in enumerate(axes))
-    moved = join_lookup(pulls, vectors, ["target"]).groupBy("source").agg(*sums)
+    moved = pulled.groupBy("block", "source").agg(*sums)
     measured = moved.withColumn("length", F.sqrt(cosine(F.array(*axes), F.array(*axes))))
     unit = F.array(*(F.zeroifnull(F.try_divide(axis, "length")) for axis in axes))
     return measured.select("source", unit.cast("array<float>")).toDF("target", "vector")
