@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from clicksieve.analytics.sessions import session_summaries
 from clicksieve.analytics.traffic import traffic_by_day_device_source
 from clicksieve.operators.skew import shuffle_width
 from clicksieve.sources.inputs import SCHEMAS
@@ -42,3 +43,10 @@ def test_the_traffic_cube_is_spread_by_size(spark, bulky_shop):
     assert widest_shuffle(cube) >= PARTS > shuffle_width(cube)
     assert_rows(cube.select("views", "sessions", "visitors"), [(2 * PARTS, PARTS, 1)] * 8)
     assert sorted(rows_of(cube.select("rolled_up"))) == list(zip(range(8)))
+
+
+def test_session_summaries_are_spread_by_size(spark, bulky_shop):
+    sessions = session_summaries(spark, bulky_shop)
+    assert widest_shuffle(sessions) >= PARTS
+    summary = (build.START, build.START, 2, 2, "A", "B")
+    assert_rows(sessions, [(f"S{number}", *summary) for number in range(PARTS)])
