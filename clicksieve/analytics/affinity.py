@@ -10,7 +10,7 @@ from clicksieve.operators.baskets import Baskets
 from clicksieve.operators.cleansing import accepted
 from clicksieve.operators.joins import join_lookup
 from clicksieve.scratch import materialize
-from clicksieve.sources.inputs import read_input
+from clicksieve.sources.inputs import read_in_small_tasks
 
 
 def most_coviewed(views: DataFrame, top: int = 5, min_shared: int = 2, **tuning: int) -> DataFrame:
@@ -55,18 +55,18 @@ def frequent_sets(views: DataFrame, min_sessions: int, **tuning: int) -> DataFra
 
 def coviewed_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five `most_coviewed` items of each item in the stored click log."""
-    views = accepted(read_input(spark, sf_dir, "click_log"), CLICKS).select(*CLICKS.keys)
+    views = accepted(read_in_small_tasks(spark, sf_dir, "click_log"), CLICKS).select(*CLICKS.keys)
     return most_coviewed(materialize(views.distinct(), "views"))
 
 
 def approx_similar_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The `similar_audiences` of production, among items with five sessions or more."""
-    return similar_audiences(read_input(spark, sf_dir, "prod_clicks"))
+    return similar_audiences(read_in_small_tasks(spark, sf_dir, "prod_clicks"))
 
 
 def frequent_item_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The `frequent_sets` of production: in ten sessions, and in one of 10,000, at least."""
-    views = read_input(spark, sf_dir, "prod_clicks")
+    views = read_in_small_tasks(spark, sf_dir, "prod_clicks")
     sessions = views.select("session_id").distinct().count()
     return frequent_sets(views, max(10, math.ceil(sessions / 10_000)))
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from clicksieve.analytics.affinity import approx_similar_items
 from clicksieve.analytics.sessions import session_summaries
 from clicksieve.analytics.traffic import traffic_by_day_device_source
 from clicksieve.operators.skew import shuffle_width
@@ -50,3 +51,9 @@ def test_session_summaries_are_spread_by_size(spark, bulky_shop):
     assert widest_shuffle(sessions) >= PARTS
     summary = (build.START, build.START, 2, 2, "A", "B")
     assert_rows(sessions, [(f"S{number}", *summary) for number in range(PARTS)])
+
+
+def test_similar_items_are_found_in_tasks_that_go_by_size(spark, bulky_shop):
+    pairs = approx_similar_items(spark, bulky_shop)
+    assert shuffle_width(pairs) >= PARTS > shuffle_width(spark.range(1))
+    assert_rows(pairs, [("A", "B", 1.0)])
