@@ -9,14 +9,14 @@ they are found exactly without scoring every visitor against every item.
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.dates import utc_midnight
 from clicksieve.operators.dedup import top_per_key
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.ordered import with_position
-from clicksieve.operators.skew import task_count
+from clicksieve.operators.skew import summarise_per_key
 from clicksieve.scratch import materialize
 from clicksieve.sources.inputs import read_input
 
@@ -26,7 +26,7 @@ _SHOP_WEIGHTS = (0.25, 0.5, 0.75)
 _FITTING_SHARE = 0.75
 # Added to a visitor's number of items, so that one or two say little about their taste.
 _PRIOR_ITEMS = 2
-_POSITIONS_PER_ROW = 10_000
+_PAGE_SIZE = 32
 
 
 def recommend(views: DataFrame, top: int = 10, shop_weight: float | None = None) -> DataFrame:
@@ -42,46 +42,61 @@ def fit_shop_weight(views: DataFrame, top: int = 10) -> float:
     """The weight with which the earlier `views` foretell a later one for the most visitors."""
     time = F.unix_micros("event_timestamp")
     cut = views.agg(F.percentile_approx(time, _FITTING_SHARE)).first()[0] or 0
-    later = views.where(time > cut).select("visitor_id", "item_id").distinct()
-    offered = _rankings(views.where(time <= cut), top, _SHOP_WEIGHTS)
+    later = materialize(views.where(time > cut).select("visitor_id", "item_id").distinct(), "later")
+    # Only a visitor who comes back can have a hit.
+    returning = later.select("visitor_id").distinct()
+    offered = _rankings(views.where(time <= cut), top, _SHOP_WEIGHTS, returning)
     hits = offered.join(later, later.columns, "semi")
     visitors = dict(hits.groupBy("weight").agg(F.count_distinct("visitor_id")).collect())
     return max(_SHOP_WEIGHTS, key=lambda weight: (visitors.get(weight, 0), weight))
 
 
-def _rankings(views: DataFrame, top: int, weights: Sequence[float]) -> DataFrame:
-    """The recommendations under each `weight`."""
+def _rankings(
+    views: DataFrame, top: int, weights: Sequence[float], audience: DataFrame | None = None
+) -> DataFrame:
+    """The recommendations under each `weight`, learned from all `views`, for all or an `audience`.
+
+    The candidates are shuffled once, by visitor, and only then copied for each weight.
+    """
     seen = materialize(views.select("visitor_id", "item_id").distinct(), "seen")
     items = _item_shares(views, seen.count())
+    if audience is not None:
+        seen = materialize(join_lookup(seen, audience, ["visitor_id"], "semi"), "seen")
     visitors = seen.groupBy("visitor_id").agg(F.count("*").alias("items_seen"))
+    visitors = materialize(visitors, "visitors")
     tastes = (
         join_lookup(seen, items, ["item_id"])
         .groupBy("visitor_id", "product_type")
         .agg(F.count("*").alias("seen_of_type"))
     )
+    liking = F.col("seen_of_type") / (F.col("items_seen") + _PRIOR_ITEMS)
     tastes = join_lookup(tastes, visitors, ["visitor_id"], key_source=seen)
+    tastes = materialize(tastes.withColumn("liking", liking).drop("items_seen"), "tastes")
 
-    shop_score = F.col("weight") * F.col("shop_share")
-    liking = F.col("seen_of_type") / (F.col("items_seen") + _PRIOR_ITEMS)
-    type_score = shop_score + (1 - F.col("weight")) * liking * F.col("type_share")
-    from_shop = _bestsellers(visitors, items, [], "items_seen", top)
+    keys, factors = ["visitor_id", "item_id"], ["shop_share", "liking", "type_share"]
+    from_shop = _bestsellers(visitors, items, [], "items_seen", top).select(*keys, "shop_share")
     from_types = _bestsellers(tastes, items, ["product_type"], "seen_of_type", top)
-
-    def scored(rows: DataFrame, score: Column) -> DataFrame:
-        weighted = rows.withColumn("weight", F.explode(F.lit(list(weights))))
-        return weighted.select("weight", "visitor_id", "item_id", score.alias("score"))
-
-    # A seen item enters with an infinite score, so one aggregation merges and excludes.
-    unseen = (
-        scored(from_shop, shop_score)
-        .union(scored(from_types, type_score))
-        .union(scored(seen, F.lit(float("inf"))))
-        .groupBy("weight", "visitor_id", "item_id")
-        .agg(F.max("score").alias("score"))
-        .where(F.col("score") < float("inf"))
+    # The seen items enter too, so one aggregation merges and excludes.
+    candidates = (
+        from_types.select(*keys, *factors)
+        .unionByName(from_shop, allowMissingColumns=True)
+        .unionByName(seen.withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
     )
-    order = [F.desc("score"), "item_id"]
-    return top_per_key(unseen, ["weight", "visitor_id"], order, top, "item_rank")
+    shop_score = F.col("weight") * F.col("shop_share")
+    type_score = shop_score + (1 - F.col("weight")) * F.col("liking") * F.col("type_share")
+
+    def rank(rows: DataFrame) -> DataFrame:
+        unseen = (
+            rows.groupBy(*keys)
+            .agg(*(F.max(name).alias(name) for name in (*factors, "is_seen")))
+            .where(F.col("is_seen").isNull())
+            .withColumn("weight", F.explode(F.lit(list(weights))))
+            .select("weight", *keys, F.greatest(shop_score, type_score).alias("score"))
+        )
+        order = [F.desc("score"), "item_id"]
+        return top_per_key(unseen, ["visitor_id", "weight"], order, top, "item_rank")
+
+    return summarise_per_key(candidates, ["visitor_id"], rank, seen, growth=1 + len(weights))
 
 
 def recommend_items(
@@ -115,15 +130,14 @@ def _bestsellers(
 ) -> DataFrame:
     """Pair each visitor row with the head of a ranking, long enough to hold `top` unseen items.
 
-    A crawler needs a long head, so positions are made in blocks that are spread over the tasks.
+    The ranking is fetched by pages, so most rows join once and a crawler's head is spread out.
     """
-    ranking = materialize(with_position(items, within, ["obscurity", "item_id"]), "ranking")
+    ranking = with_position(items, within, ["obscurity", "item_id"])
+    entry = F.struct("position", "item_id", "shop_share", "type_share")
+    pages = ranking.groupBy(*within, F.ceil(F.col("position") / _PAGE_SIZE).alias("page"))
+    pages = materialize(pages.agg(F.sort_array(F.collect_list(entry)).alias("entries")), "ranking")
     depth = F.col(seen) + top
-    starts = F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))
-    block = F.sequence("start", F.least(depth, F.col("start") + _POSITIONS_PER_ROW - 1))
-    positions = (
-        visitors.withColumn("start", F.explode(starts))
-        .repartition(task_count(visitors), "visitor_id", *within, "start")
-        .withColumn("position", F.explode(block))
-    )
-    return join_lookup(positions, ranking, [*within, "position"])
+    needed = F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE)))
+    fetched = join_lookup(visitors.withColumn("page", needed), pages, [*within, "page"])
+    on_page = F.least(depth - (F.col("page") - 1) * _PAGE_SIZE, F.lit(_PAGE_SIZE))
+    return fetched.select(*visitors.columns, F.inline(F.slice("entries", 1, on_page.cast("int"))))
