@@ -108,6 +108,14 @@ def test_a_large_delivery_draws_little_of_the_history_into_the_shuffle(spark):
         assert_rows(new_rows(delivery, history, ["id"]), zip(range(1_000_000, 1_010_000)))
 
 
+def test_no_filter_is_broadcast_for_a_history_about_as_long_as_the_delivery(spark):
+    history, delivery = spark.range(30_000), spark.range(10_000, 30_005)
+    with session_settings(spark, UNAIDED):
+        fresh = new_rows(delivery, history, ["id"])
+        assert "Broadcast" not in plan_of(fresh)
+        assert_rows(fresh, zip(range(30_000, 30_005)))
+
+
 def test_even_or_empty_rows_have_no_hot_keys(spark):
     assert not HotKeys.measure(spark.range(100_000), ["id"])
     assert not HotKeys.measure(spark.range(0), ["id"])
