@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicksieve.datasets import CLICKS, ITEMS, Dataset
 from clicksieve.functions.text import canonical, is_null_like
 from clicksieve.operators.skew import frequent_values
-from clicksieve.sources.inputs import read_input
+from clicksieve.sources.inputs import read_in_small_tasks, read_input
 
 
 def profile_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -60,8 +60,8 @@ def dominant_ids(click_log: DataFrame, column: str, min_share: float) -> DataFra
 
 def profile_raw_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """`profile_columns` of the stored click log and catalogue."""
-    clicks = profile_columns(read_input(spark, sf_dir, "click_log"), CLICKS)
-    return clicks.union(profile_columns(read_input(spark, sf_dir, "item_catalog"), ITEMS))
+    clicks = profile_columns(read_in_small_tasks(spark, sf_dir, "click_log"), CLICKS)
+    return clicks.union(profile_columns(read_in_small_tasks(spark, sf_dir, "item_catalog"), ITEMS))
 
 
 def approx_hot_keys(spark: SparkSession, sf_dir: str, min_share: float = 0.005) -> DataFrame:

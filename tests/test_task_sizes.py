@@ -10,6 +10,7 @@ from clicksieve.analytics.affinity import approx_similar_items
 from clicksieve.analytics.sessions import session_summaries
 from clicksieve.analytics.traffic import traffic_by_day_device_source
 from clicksieve.operators.skew import shuffle_width
+from clicksieve.reports.profiling import profile_raw_columns
 from clicksieve.sources.inputs import SCHEMAS
 from tests import build
 from tests.compare import assert_rows, plan_of, rows_of
@@ -57,3 +58,9 @@ def test_similar_items_are_found_in_tasks_that_go_by_size(spark, bulky_shop):
     pairs = approx_similar_items(spark, bulky_shop)
     assert shuffle_width(pairs) >= PARTS > shuffle_width(spark.range(1))
     assert_rows(pairs, [("A", "B", 1.0)])
+
+
+def test_column_profiles_are_spread_by_size(spark, bulky_shop):
+    profile = profile_raw_columns(spark, bulky_shop)
+    assert widest_shuffle(profile) >= PARTS
+    assert ("click", "session_id", 4 * PARTS, 0, 0, 0, PARTS, PARTS, 2, "S0", 4) in rows_of(profile)
