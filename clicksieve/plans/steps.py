@@ -8,7 +8,7 @@ from clicksieve.operators.cleansing import clean
 from clicksieve.operators.dedup import keep_any, keep_latest
 from clicksieve.operators.keys import NULL_FLAG, has_null_key, rejected_rows, valid_rows
 from clicksieve.operators.messages import pack_delimited, unpack_delimited
-from clicksieve.sources.inputs import read_input
+from clicksieve.sources.inputs import read_in_small_tasks, read_input
 
 
 def cast_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,12 +68,12 @@ def unpack_delimited_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def distinct_click_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clicks as stored, each once however many files delivered it."""
-    return keep_any(_click_text(spark, sf_dir))
+    return keep_any(read_in_small_tasks(spark, sf_dir, "click_log").select(*CLICKS.columns))
 
 
 def dedup_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Any one whole listing for each item id as stored, null included."""
-    return keep_any(read_input(spark, sf_dir, "item_catalog"), ITEMS.keys)
+    return keep_any(read_in_small_tasks(spark, sf_dir, "item_catalog"), ITEMS.keys)
 
 
 def latest_click_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:

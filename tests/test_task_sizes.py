@@ -10,6 +10,7 @@ from clicksieve.analytics.affinity import approx_similar_items
 from clicksieve.analytics.sessions import session_summaries
 from clicksieve.analytics.traffic import traffic_by_day_device_source
 from clicksieve.operators.skew import shuffle_width
+from clicksieve.plans.steps import distinct_click_rows
 from clicksieve.reports.profiling import profile_raw_columns
 from clicksieve.sources.inputs import SCHEMAS
 from tests import build
@@ -64,3 +65,9 @@ def test_column_profiles_are_spread_by_size(spark, bulky_shop):
     profile = profile_raw_columns(spark, bulky_shop)
     assert widest_shuffle(profile) >= PARTS
     assert ("click", "session_id", 4 * PARTS, 0, 0, 0, PARTS, PARTS, 2, "S0", 4) in rows_of(profile)
+
+
+def test_distinct_clicks_are_spread_by_size(spark, bulky_shop):
+    clicks = distinct_click_rows(spark, bulky_shop)
+    assert widest_shuffle(clicks) >= PARTS
+    assert_rows(clicks, [build.click(1, f"S{n}", item) for n in range(PARTS) for item in "AB"])
