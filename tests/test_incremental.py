@@ -8,16 +8,18 @@ from clicksieve.datasets import CLICKS, ENRICHED_SCHEMA, ITEMS
 from clicksieve.errors import EmptyInputError, MissingInputError
 from clicksieve.expected import expected_sql
 from clicksieve.operators.cleansing import rejected
+from clicksieve.plans import incremental
 from clicksieve.plans.catalog import CurrentCatalog, upsert_catalog
 from clicksieve.plans.cleansing import cleanse_clicks, cleanse_items
 from clicksieve.plans.enrichment import enrich_clicks_batch, stage_batch
 from clicksieve.plans.holding import HoldingArea
 from clicksieve.plans.incremental import DailyLoad, load_daily_files_incrementally
 from clicksieve.plans.production import merge_staged, refresh_items
+from clicksieve.scratch import materialize
 from clicksieve.sources.inputs import SCHEMAS, read_input
 from clicksieve.sources.tables import FolderTable
-from tests.build import START, at, day, failing, frame, view
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.build import START, at, click, day, failing, frame, view
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -146,3 +148,21 @@ def test_small_updates_write_only_their_rows_and_add_no_column(spark, as_if_huge
     updated = [view("S1", "I1", at(days=1)), view("S2", "I2", price=3.0)]
     assert_rows(after.exceptAll(before), updated)
     assert after.count() == 500 and spark.read.parquet(*production.live_folders()[1:]).count() == 2
+
+
+def test_a_later_run_picks_its_first_clicks_only_once(spark, as_if_huge, folder, monkeypatch):
+    rows = [(*click(number, f"S{number}", "A"), day(0)) for number in range(20)]
+    rows += [(*click(99, session, "A"), day(1)) for session in ("S0", "S99")]
+    click_log = frame(spark, SCHEMAS["click_log"], rows)
+    item_catalog = frame(spark, SCHEMAS["item_catalog"], [("A", "1", "T", "d", day(0))])
+    load, plans = DailyLoad(spark, folder), []
+
+    def watch(clicks, label):
+        plans.append(plan_of(clicks))
+        return materialize(clicks, label)
+
+    monkeypatch.setattr(incremental, "materialize", watch)
+    for number in (0, 1):
+        load.run(click_log, item_catalog, day(number))
+    assert [plan.count("Window [row_number()") for plan in plans] == [1, 1]
+    assert_rows(load.enriched.read().select("id"), zip(map(str, [*range(20), 99])))
