@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from clicksieve.analytics.affinity import approx_similar_items
 from clicksieve.analytics.sessions import session_summaries
 from clicksieve.analytics.traffic import traffic_by_day_device_source
+from clicksieve.analytics.visitors import visits_by_inactivity
 from clicksieve.operators.skew import shuffle_width
 from clicksieve.plans.steps import distinct_click_rows
 from clicksieve.reports.profiling import profile_raw_columns
@@ -71,3 +72,9 @@ def test_distinct_clicks_are_spread_by_size(spark, bulky_shop):
     clicks = distinct_click_rows(spark, bulky_shop)
     assert widest_shuffle(clicks) >= PARTS
     assert_rows(clicks, [build.click(1, f"S{n}", item) for n in range(PARTS) for item in "AB"])
+
+
+def test_visits_are_spread_by_size(spark, bulky_shop):
+    visits = visits_by_inactivity(spark, bulky_shop)
+    assert widest_shuffle(visits) >= PARTS
+    assert_rows(visits, [("V1", 1, build.START, build.START, 1)])
