@@ -4,7 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from clicksieve.analytics.affinity import approx_similar_items
 from clicksieve.analytics.sessions import session_summaries
@@ -14,6 +14,7 @@ from clicksieve.operators.skew import shuffle_width
 from clicksieve.plans.steps import distinct_click_rows
 from clicksieve.reports.profiling import profile_raw_columns
 from clicksieve.sources.inputs import SCHEMAS
+from clicksieve.sources.replay import Replay
 from tests import build
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -78,3 +79,18 @@ def test_visits_are_spread_by_size(spark, bulky_shop):
     visits = visits_by_inactivity(spark, bulky_shop)
     assert widest_shuffle(visits) >= PARTS
     assert_rows(visits, [("V1", 1, build.START, build.START, 1)])
+
+
+def test_a_replay_keeps_a_file_open_per_period_instead_of_sorting(spark, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    write, open_files = DataFrameWriter.parquet, []
+
+    def watch(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watch)
+    days = [build.day(number) for number in range(3)]
+    Replay(build.frame(spark, "day date", list(zip(days))), "day", days[1:])
+    assert min(open_files) > len(days)
+    assert spark.conf.get(setting) == "0"
