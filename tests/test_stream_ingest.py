@@ -11,6 +11,7 @@ from clicksieve.operators.joins import join_streams
 from clicksieve.operators.messages import unpack_delimited
 from clicksieve.operators.skew import HotKeys
 from clicksieve.sources.inputs import SCHEMAS
+from clicksieve.sources.tables import FolderTable
 from clicksieve.streaming import dedup, ingest
 from clicksieve.streaming.landing import folder_job
 from clicksieve.streaming.sinks import read_stream_rejects
@@ -72,6 +73,36 @@ def test_a_click_waits_for_its_item_through_restarts_and_crashes(
     assert_rows(read_stream_rejects(spark, CLICKS, folder).select("id"), [("3",)])
 
 
+def test_the_ingest_reads_a_message_once_for_staging_and_rejects(spark, clicks, items, raw, folder):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    counted = [rows.mapInArrow(count, rows.schema) for rows in raw]
+    job = ingest.ingest_job(*counted, FolderTable(spark, f"{folder}/staging"), folder)
+    for run in (1, 2):
+        clicks.send(*[(START, click(1, "s", "a")), (START, click(2, "", "a"))] * 2)
+        items.send((START, "a,1,t,d"), (START, "null,1,t,d"))
+        assert_rows(job.drain().select("id", "item_price"), [("1", 1.0)])
+        assert_rows(read_stream_rejects(spark, CLICKS, folder).select("id"), [("2",)] * 2 * run)
+        assert_rows(read_stream_rejects(spark, ITEMS, folder).select("item_id"), [("NULL",)] * run)
+        assert reads.value == 6 * run
+
+
+def test_an_ingest_without_messages_has_no_rejects(spark, raw, folder):
+    assert ingest.ingest_job(*raw, FolderTable(spark, f"{folder}/staging"), folder).run()
+    assert_rows(read_stream_rejects(spark, CLICKS, folder), [])
+
+
+def test_the_ingest_refuses_a_folder_in_which_its_rejects_would_be_hidden(spark, raw, folder):
+    ingest.quarantine_job(*raw, folder).run()
+    with pytest.raises(ValueError, match="file sink"):
+        ingest.ingest_job(*raw, FolderTable(spark, f"{folder}/staging"), folder)
+
+
 def test_state_store_join_emits_a_late_match_once(spark, as_if_huge, clicks, items, raw, folder):
     hot = HotKeys.measure(frame(spark, "item_id string", [("a",)] * 5), ["item_id"])
     assert hot
