@@ -22,7 +22,10 @@ CONVERSIONS = {
         " 03/07/2021 09:05 ": dt.datetime(2021, 3, 7, 9, 5),
         "03/14/2021 2:30": dt.datetime(2021, 3, 14, 2, 30),
         "02/29/2024 23:59": dt.datetime(2024, 2, 29, 23, 59),
+        "12/31/1969 0:08": dt.datetime(1969, 12, 31, 0, 8),
+        "12/30/9999 23:59": dt.datetime(9999, 12, 30, 23, 59),
         "3/7/2021 9:05": None,
+        "13/07/2021 9:05": None,
         "02/29/2021 9:05": None,
         "03/07/2021 24:00": None,
         "03/07/2021 9:05:01": None,

@@ -90,3 +90,19 @@ def test_the_width_of_state_does_not_follow_the_cores_at_the_start(spark, folder
     rows = session.readStream.schema("id bigint").parquet(f"{folder}/in")
     StreamJob(session, [delivery_sink(rows, note, f"{folder}/checkpoint")], list).run()
     assert widths == ["200"]
+
+
+@pytest.mark.parametrize("is_compressed", [False, True])
+def test_a_micro_batch_is_compressed_only_if_the_session_asks(spark, folder, is_compressed):
+    sizes, session, count = [], spark.newSession(), 10_000
+    if is_compressed:
+        session.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "true")
+    session.range(count, numPartitions=1).write.parquet(f"{folder}/in")
+
+    def note(batch, _):
+        cache = batch.select("id")._jdf.queryExecution().optimizedPlan().cacheBuilder()
+        sizes.append(len(cache.cachedColumnBuffers().first().buffers()[0]))
+
+    rows = session.readStream.schema("id bigint").parquet(f"{folder}/in")
+    StreamJob(session, [delivery_sink(rows, note, f"{folder}/checkpoint")], list).run()
+    assert [size < 8 * count for size in sizes] == [is_compressed]
